@@ -55,16 +55,20 @@ def utc_date(epoch_seconds) -> Column:
     return F.to_date(utc_civil(epoch_seconds))
 
 
+def _micros_to_seconds(micros: Column) -> Column:
+    """Whole seconds of a microsecond count, floored, in exact integer arithmetic."""
+    return ((micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)).cast("bigint")
+
+
 def civil_to_epoch(civil: Column, tz=DEFAULT_TZ) -> Column:
     """Zone-less civil time in ``tz`` as whole epoch seconds, any fraction dropped."""
     utc = F.convert_timezone(_zone(tz), F.lit("UTC"), civil)
-    micros = F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, utc)
-    return F.floor(micros / F.lit(1_000_000)).cast("bigint")
+    return _micros_to_seconds(F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, utc))
 
 
 def epoch_of_timestamp(ts) -> Column:
     """Whole epoch seconds of a ``TIMESTAMP`` column, floored."""
-    return F.floor(F.unix_micros(_col(ts)) / F.lit(1_000_000)).cast("bigint")
+    return _micros_to_seconds(F.unix_micros(_col(ts)))
 
 
 def week_of_year_monday(civil: Column) -> Column:

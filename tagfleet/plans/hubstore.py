@@ -162,3 +162,12 @@ def publish_pending_batches(spark: SparkSession, table_dir: str, out_dir: str |
         F.create_map(F.lit("hub_id"), F.col("hub_id")).alias("attributes"),
     ).write.mode("append").parquet(outbox)
     return spark.read.parquet(outbox).select("hub_id", "batch_id", "rows", "body", "data")
+
+
+STREAM_COUNT_BATCHES_SQL = f"""
+WITH {_SIZE_SQL},
+r AS (
+  SELECT hub_id, seq, row_number() OVER (PARTITION BY hub_id ORDER BY seq) AS n, count(*) OVER (PARTITION BY hub_id) AS total
+  FROM payloads WHERE batch_id = 0)
+SELECT hub_id, seq, (n - 1) // s + 1 AS batch_no FROM r, size WHERE (n - 1) // s + 1 <= (total - 1) // s
+"""

@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagfleet.functions.hexcodec import contains_marker
 from tagfleet.functions.text import measurement_csv_line
 from tagfleet.functions.timecols import DEFAULT_TZ, epoch_of_timestamp
 from tagfleet.operators import batching as bat
@@ -187,5 +186,183 @@ def drain_to_warehouse(spark: SparkSession, table_dir: str, out_dir: str | None
     return spark.read.parquet(os.path.join(out_dir, "hex_readings"))
 
 
-def sensor_frames(frames: DataFrame) -> DataFrame:
-    return frames.where(contains_marker("packet_data"))
+# --- reference SQL ------------------------------------------------------------------
+
+def _word_sql(hex_expr: str, pos: int) -> str:
+    """Signed little-endian 16-bit word at 1-based ``pos`` of a hex expression."""
+    raw = f"('0x' || substr({hex_expr}, {pos + 2}, 2) || substr({hex_expr}, {pos}, 2))::INTEGER"
+    return f"(CASE WHEN {raw} >= 32768 THEN {raw} - 65536 ELSE {raw} END)"
+
+
+def _decoded_sql(hex_expr: str) -> str:
+    return (
+        f"((({_word_sql(hex_expr, 1)} / 333.87::DOUBLE + 21) * 9 / 5) + 32) AS temperature, "
+        f"{_word_sql(hex_expr, 5)} / 2048.0 AS x_accel, "
+        f"{_word_sql(hex_expr, 9)} / 2048.0 AS y_accel, "
+        f"{_word_sql(hex_expr, 13)} / 2048.0 AS z_accel"
+    )
+
+
+def _floor_seconds_sql(micros: str) -> str:
+    return f"(({micros}) - ((({micros}) % 1000000) + 1000000) % 1000000) // 1000000"
+
+
+def _csv_sql(places: int) -> str:
+    fields = [
+        "coalesce(hub_id, '')", "coalesce(tag_id, '')", "printf('%.2f', temperature)",
+        f"printf('%.{places}f', x_accel)", f"printf('%.{places}f', y_accel)", f"printf('%.{places}f', z_accel)",
+        "coalesce(rssi::VARCHAR, '')", "coalesce(timestamp::VARCHAR, '')",
+    ]
+    return "concat_ws(',', " + ", ".join(fields) + ")"
+
+
+_ADVERT_PACKETS_SQL = f"""p AS (
+  SELECT seq, hub_id, lower(replace(addr, ':', '')) AS tag_id, rssi, hci,
+         {_floor_seconds_sql('epoch_us(received_at)')} AS timestamp,
+         list_filter(scan_data, lambda e: e.adtype = 255)[-1].value AS mfr_data
+  FROM adverts)"""
+
+_ADVERT_DECODED_SQL = f"""WITH {_ADVERT_PACKETS_SQL},
+s AS (
+  SELECT *, regexp_extract(mfr_data, '(?i)010003000300([0-9a-f]{{16}})$', 1) AS sensor
+  FROM p WHERE rssi >= {dec.DEFAULT_MIN_RSSI} AND mfr_data IS NOT NULL),
+d AS (SELECT seq, hub_id, tag_id, {_decoded_sql('sensor')}, rssi, hci, timestamp FROM s WHERE sensor <> '')"""
+
+STREAM_INGEST_SQL = _ADVERT_DECODED_SQL + "\nSELECT * FROM d"
+
+COLLECTOR_TO_DAILY_CSV_SQL = _ADVERT_DECODED_SQL + f"""
+SELECT seq, hub_id, tag_id, temperature, x_accel, y_accel, z_accel, rssi, timestamp, {_csv_sql(3)} AS csv_line FROM d"""
+
+STREAM_TIMED_EXPORT_SQL = _ADVERT_DECODED_SQL + f"\nSELECT *, {_csv_sql(3)} AS csv_line FROM d"
+
+SNIFF_TO_PAYLOAD_STORE_SQL = f"""WITH {_ADVERT_PACKETS_SQL},
+k AS (
+  SELECT *, row_number() OVER (PARTITION BY hub_id, hci ORDER BY seq) AS n,
+         count(*) OVER (PARTITION BY hub_id, hci) AS total
+  FROM p WHERE mfr_data IS NOT NULL AND contains(upper(mfr_data), '010003000300'))
+SELECT seq, hub_id, 0::BIGINT AS batch_id, timestamp, tag_id, right(mfr_data, 16) AS measurements, hci, rssi
+FROM k WHERE (n - 1) // {BUNDLE_ROWS} < total // {BUNDLE_ROWS}"""
+
+DISCOVERY_RATE_SQL = f"""
+WITH a AS (SELECT *, {_floor_seconds_sql('epoch_us(received_at)')} AS t FROM adverts)
+SELECT hub_id, hci, t - ((t % {SCAN_SECONDS}) + {SCAN_SECONDS}) % {SCAN_SECONDS} AS period_start,
+       count(*) AS discoveries, count(DISTINCT addr) AS devices, count(*) // {SCAN_SECONDS - 1} AS rate
+FROM a GROUP BY 1, 2, 3"""
+
+_DATED_SQL = "'^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\.[0-9]{6}'"
+
+CAPTURE_TO_FRAMES_SQL = f"""
+WITH l AS (SELECT file, line_no, line, regexp_matches(line, {_DATED_SQL}) AS dated FROM dump_lines),
+f AS (
+  SELECT *, max(CASE WHEN dated THEN line_no END)
+              OVER (PARTITION BY file ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS frame
+  FROM l),
+g AS (
+  SELECT file, frame,
+         max(CASE WHEN line_no = frame THEN substr(line, 1, 26) END) AS timestamp,
+         bool_or(line_no = frame AND substr(line, 27, 3) = ' > ') AS incoming,
+         string_agg(regexp_replace(CASE WHEN line_no = frame THEN substr(line, 30) ELSE line END, '\\s', '', 'g'), ''
+                    ORDER BY line_no) AS packet_data
+  FROM f WHERE frame IS NOT NULL GROUP BY file, frame)
+SELECT file, frame AS line_no, timestamp, packet_data
+FROM g WHERE incoming AND contains(upper(packet_data), '010003000300')"""
+
+STREAM_CAPTURE_TO_FRAMES_SQL = CAPTURE_TO_FRAMES_SQL
+
+READ_FRAME_LINES_SQL = """
+WITH b AS (
+  SELECT file, line_no, 'bar' AS layout,
+         CASE WHEN instr(line, '|') > 0 THEN trim(substr(line, instr(line, '|') + 1)) ELSE '' END AS timestamp,
+         trim(split_part(line, '|', 1)) AS packet_data
+  FROM record_lines WHERE kind = 'frame_bar'),
+e AS (
+  SELECT file, line_no, 'epoch' AS layout,
+         coalesce(regexp_extract(line, '(?s)^\\[([0-9]+)\\](.*)$', 1), '') AS timestamp,
+         trim(coalesce(regexp_extract(line, '(?s)^\\[([0-9]+)\\](.*)$', 2), '')) AS packet_data
+  FROM record_lines WHERE kind = 'frame_epoch'),
+u AS (SELECT * FROM b UNION ALL SELECT * FROM e)
+SELECT * FROM u WHERE regexp_full_match(packet_data, '[0-9A-Fa-f]+') AND length(timestamp) > 0"""
+
+_FRAME_ROWS_SQL = f"""WITH j AS (
+  SELECT file, line_no, line->>'timestamp' AS ts, line->>'packet_data' AS p
+  FROM record_lines WHERE kind = 'frame_json' AND json_valid(line) AND json_type(line) = 'OBJECT'),
+v AS (
+  SELECT * FROM j
+  WHERE regexp_full_match(p, '[0-9A-Fa-f]{{72}}') AND upper(substr(p, 27, 8)) = '15020104'
+    AND upper(substr(p, 43, 12)) = '010003000300'),
+d AS (
+  SELECT file, line_no, split_part(file, '/', 2) AS hub_id,
+         lower(substr(p, 25, 2) || substr(p, 23, 2) || substr(p, 21, 2) || substr(p, 19, 2) || substr(p, 17, 2)
+               || substr(p, 15, 2)) AS tag_id,
+         {_decoded_sql('substr(p, 55, 16)')},
+         ('0x' || substr(p, 71, 2))::INTEGER - 256 AS rssi,
+         {_floor_seconds_sql(f"epoch_us(timezone('{TZ}', TRY_CAST(ts AS TIMESTAMP)))")} AS timestamp
+  FROM v)"""
+
+FRAMES_TO_WEEKLY_CSV_SQL = _FRAME_ROWS_SQL + f"\nSELECT *, {_csv_sql(5)} AS csv_line FROM d"
+STREAM_FRAMES_TO_WEEKLY_CSV_SQL = _FRAME_ROWS_SQL + "\nSELECT * FROM d"
+
+
+def _json_number(field: str, types: str, cast: str) -> str:
+    return f"CASE WHEN json_type(line, '$.{field}') IN ({types}) THEN TRY_CAST(line->>'{field}' AS {cast}) END"
+
+
+REPLAY_MEASUREMENT_JSON_SQL = f"""
+SELECT file, line_no, line->>'hub_id' AS hub_id, line->>'tag_id' AS tag_id,
+  {_json_number('temperature', "'DOUBLE', 'BIGINT', 'UBIGINT'", 'DOUBLE')} AS temperature,
+  {_json_number('x_acc', "'DOUBLE', 'BIGINT', 'UBIGINT'", 'DOUBLE')} AS x_accel,
+  {_json_number('y_acc', "'DOUBLE', 'BIGINT', 'UBIGINT'", 'DOUBLE')} AS y_accel,
+  {_json_number('z_acc', "'DOUBLE', 'BIGINT', 'UBIGINT'", 'DOUBLE')} AS z_accel,
+  {_json_number('rssi', "'BIGINT', 'UBIGINT'", 'INTEGER')} AS rssi,
+  {UPLOAD_TS}::BIGINT AS timestamp
+FROM record_lines WHERE kind = 'measurement_json' AND json_valid(line) AND json_type(line) = 'OBJECT'"""
+
+LOAD_MEASUREMENT_CSV_SQL = """
+WITH r AS (SELECT unnest(string_split(line, chr(13))) AS rec FROM record_lines WHERE kind = 'measurement_csv'),
+f AS (
+  SELECT string_split(rec, ',') AS x FROM r WHERE rec <> ''),
+t AS (
+  SELECT x[1] AS hub_id, x[2] AS tag_id, TRY_CAST(x[3] AS DOUBLE) AS temperature, TRY_CAST(x[4] AS DOUBLE) AS x_accel,
+         TRY_CAST(x[5] AS DOUBLE) AS y_accel, TRY_CAST(x[6] AS DOUBLE) AS z_accel, TRY_CAST(x[7] AS INTEGER) AS rssi,
+         TRY_CAST(x[8] AS BIGINT) AS timestamp
+  FROM f WHERE len(x) = 8)
+SELECT *, CAST(to_timestamp(timestamp) AT TIME ZONE 'UTC' AS DATE) AS event_date FROM t
+WHERE temperature IS NOT NULL AND x_accel IS NOT NULL AND y_accel IS NOT NULL AND z_accel IS NOT NULL
+  AND rssi IS NOT NULL AND timestamp IS NOT NULL"""
+
+LOAD_PAYLOAD_CSV_SQL = """
+WITH f AS (SELECT file, line_no, string_split(line, ',') AS x FROM record_lines WHERE kind = 'payload_csv'),
+t AS (
+  SELECT file, line_no, split_part(regexp_replace(file, '^.*/', ''), '-s', 1) AS hub_id, 0::BIGINT AS batch_id,
+         TRY_CAST(x[1] AS BIGINT) AS timestamp, x[2] AS tag_id, x[3] AS measurements,
+         TRY_CAST(x[4] AS INTEGER) AS hci, TRY_CAST(x[5] AS INTEGER) AS rssi
+  FROM f WHERE len(x) = 5)
+SELECT * FROM t WHERE timestamp IS NOT NULL AND hci IS NOT NULL AND rssi IS NOT NULL"""
+
+_BASE64_SQL = "'([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?'"
+
+DRAIN_TO_WAREHOUSE_SQL = f"""
+WITH e AS (
+  SELECT row_number() OVER () AS d, message_id, publish_time, attributes['hub_id'] AS hub_id,
+         CASE WHEN regexp_full_match(data, {_BASE64_SQL}) THEN TRY(decode(from_base64(data))) END AS body
+  FROM envelopes),
+l AS (
+  SELECT d, message_id, publish_time, hub_id, unnest(string_split(body, chr(10))) AS line,
+         unnest(range(1, len(string_split(body, chr(10))) + 1)) AS line_no
+  FROM e WHERE body IS NOT NULL),
+ok AS (
+  SELECT d FROM l GROUP BY d
+  HAVING bool_and(trim(line) = '' OR (len(string_split(line, ',')) = 5
+    AND TRY_CAST(split_part(line, ',', 1) AS BIGINT) IS NOT NULL
+    AND TRY_CAST(split_part(line, ',', 4) AS INTEGER) IS NOT NULL
+    AND TRY_CAST(split_part(line, ',', 5) AS INTEGER) IS NOT NULL))),
+c AS (
+  SELECT l.*, last_value(nullif(split_part(line, ',', 2), '') IGNORE NULLS)
+           OVER (PARTITION BY l.d ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS tag
+  FROM l JOIN ok USING (d))
+SELECT message_id, publish_time, line_no::BIGINT AS line_no, tag AS tag_id, split_part(line, ',', 3) AS measurements,
+       hub_id, TRY_CAST(split_part(line, ',', 1) AS BIGINT) AS timestamp,
+       TRY_CAST(split_part(line, ',', 5) AS INTEGER) AS rssi, TRY_CAST(split_part(line, ',', 4) AS INTEGER) AS hci
+FROM c WHERE trim(line) <> ''"""
+
+STREAM_DRAIN_SQL = DRAIN_TO_WAREHOUSE_SQL

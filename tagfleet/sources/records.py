@@ -80,7 +80,7 @@ def read_frame_lines(lines: DataFrame, layout: str) -> tuple[DataFrame, DataFram
         packet = F.trim(F.substring_index(line, "|", 1))
         stamp = F.when(has_bar, F.trim(F.substr(line, F.instr(line, "|") + 1))).otherwise(F.lit(""))
     elif layout == "epoch":
-        pattern = "^\\[([0-9]+)\\](.*)\\z"
+        pattern = "(?s)^\\[([0-9]+)\\](.*)\\z"
         matched = line.rlike(pattern)
         stamp = F.when(matched, F.regexp_extract(line, pattern, 1)).otherwise(F.lit(""))
         packet = F.when(matched, F.trim(F.regexp_extract(line, pattern, 2))).otherwise(F.lit(""))
