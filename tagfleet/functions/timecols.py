@@ -18,7 +18,10 @@ DEFAULT_TZ = "America/Los_Angeles"
 STATUS_TIME_FORMAT = "EEE MMM dd, yyyy - hh:mm:ss a"
 HUMAN_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c) -> Column:
@@ -31,7 +34,7 @@ def _zone(tz) -> Column:
 
 def utc_civil(epoch_seconds) -> Column:
     """Epoch seconds as a zone-less UTC date-time."""
-    return F.timestamp_add("SECOND", _col(epoch_seconds), _EPOCH_NTZ)
+    return F.timestamp_add("SECOND", _col(epoch_seconds), _epoch_ntz())
 
 
 def local_civil(epoch_seconds, tz=DEFAULT_TZ) -> Column:
@@ -63,7 +66,7 @@ def _micros_to_seconds(micros: Column) -> Column:
 def civil_to_epoch(civil: Column, tz=DEFAULT_TZ) -> Column:
     """Zone-less civil time in ``tz`` as whole epoch seconds, any fraction dropped."""
     utc = F.convert_timezone(_zone(tz), F.lit("UTC"), civil)
-    return _micros_to_seconds(F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, utc))
+    return _micros_to_seconds(F.timestamp_diff("MICROSECOND", _epoch_ntz(), utc))
 
 
 def epoch_of_timestamp(ts) -> Column:

@@ -39,7 +39,7 @@ def average_rssi(m: DataFrame, start: int, seconds: int) -> DataFrame:
 
 def rank_by_signal(survey: DataFrame) -> DataFrame:
     """Number each hub's tags from 1, strongest mean signal first, ties by tag id."""
-    w = Window.partitionBy("hub_id").orderBy(F.desc("avg_rssi"), "tag_id")
+    w = Window.partitionBy("hub_id").orderBy(F.desc("avg_rssi"), F.asc_nulls_last("tag_id"))
     return survey.withColumn("rank", F.row_number().over(w))
 
 

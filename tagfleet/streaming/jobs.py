@@ -41,12 +41,19 @@ MIN_FLUSH_SECONDS = 5
 
 
 def read_stream(spark: SparkSession, table_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """The table ``name`` of ``table_dir`` as a stream of its Parquet files."""
-    schema = spark.read.parquet(table_path(table_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """The table ``name`` of ``table_dir`` as a stream of its Parquet files.
+
+    A table written by Spark is a folder of part files, each new file a new arrival;
+    a single-file table is streamed as one file.
+    """
+    path = table_path(table_dir, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(table_dir)
+    if os.path.isdir(path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(table_dir)
 
 
 def _run(writer, trigger: dict) -> None:
@@ -105,15 +112,15 @@ def _previous_carry(spark: SparkSession, root: str, batch_id: int, schema) -> Da
 
 # --- stateless ingest -----------------------------------------------------------------
 
-def stream_ingest(spark: SparkSession, table_dir: str, out_dir: str | None = None, trigger: dict = AVAILABLE_NOW) -> DataFrame:
+def stream_ingest(spark: SparkSession, table_dir: str, out_dir: str | None = None, files_per_trigger: int | None = None, trigger: dict = AVAILABLE_NOW) -> DataFrame:
     """Arriving advertisements to decoded measurements, row by row."""
     root = out_dir or scratch_dir(spark, "stream-ingest")
-    decoded = dec.decode_adverts(read_stream(spark, table_dir, "adverts"))
+    decoded = dec.decode_adverts(read_stream(spark, table_dir, "adverts", files_per_trigger))
     return spark.read.parquet(_to_parquet(decoded, root, trigger))
 
 
 def stream_timed_export(
-    spark: SparkSession, table_dir: str, out_dir: str | None = None, trigger: dict = AVAILABLE_NOW
+    spark: SparkSession, table_dir: str, out_dir: str | None = None, files_per_trigger: int | None = None, trigger: dict = AVAILABLE_NOW
 ) -> DataFrame:
     """Decode arriving advertisements and flush each processing-time period as daily
     CSV under its upload date; an empty period writes nothing. Returns every
@@ -123,7 +130,7 @@ def stream_timed_export(
         if seconds < MIN_FLUSH_SECONDS:
             raise ValueError(f"flush period must be at least {MIN_FLUSH_SECONDS} seconds")
     root = out_dir or scratch_dir(spark, "stream-timed-export")
-    decoded = dec.decode_adverts(read_stream(spark, table_dir, "adverts")).withColumn(
+    decoded = dec.decode_adverts(read_stream(spark, table_dir, "adverts", files_per_trigger)).withColumn(
         "csv_line", measurement_csv_line(3)
     )
 
@@ -170,6 +177,7 @@ def stream_count_batches(
     spark: SparkSession,
     table_dir: str,
     out_dir: str | None = None,
+    files_per_trigger: int | None = None,
     size: int | None = None,
     strict: bool = True,
     trigger: dict = AVAILABLE_NOW,
@@ -184,7 +192,7 @@ def stream_count_batches(
 
     size = size or store_batch_size(spark, table_dir)
     root = out_dir or scratch_dir(spark, "stream-count-batches")
-    pending = read_stream(spark, table_dir, "payloads").where(F.col("batch_id") == 0).select("hub_id", "seq")
+    pending = read_stream(spark, table_dir, "payloads", files_per_trigger).where(F.col("batch_id") == 0).select("hub_id", "seq")
     batches = pending.groupBy("hub_id").applyInPandasWithState(
         _count_batches(size, strict), BATCH_OUTPUT, BATCH_STATE, "append", GroupStateTimeout.NoTimeout
     )
@@ -202,6 +210,7 @@ def stream_drain(
     spark: SparkSession,
     table_dir: str,
     out_dir: str | None = None,
+    files_per_trigger: int | None = None,
     dedupe: bool = False,
     trigger: dict = AVAILABLE_NOW,
 ) -> DataFrame:
@@ -215,7 +224,7 @@ def stream_drain(
     root = out_dir or scratch_dir(spark, "stream-drain")
     rows_root = os.path.join(root, "hex_readings")
     ids_root = os.path.join(root, "drained_ids")
-    stream = read_stream(spark, table_dir, "envelopes")
+    stream = read_stream(spark, table_dir, "envelopes", files_per_trigger)
 
     def drain(batch: DataFrame, batch_id: int) -> None:
         if dedupe:
@@ -243,7 +252,7 @@ def stream_drain(
 # --- hub health ------------------------------------------------------------------------
 
 def stream_hub_health(
-    spark: SparkSession, table_dir: str, out_dir: str | None = None, base_seq: int | None = None,
+    spark: SparkSession, table_dir: str, out_dir: str | None = None, files_per_trigger: int | None = None, base_seq: int | None = None,
     trigger: dict = AVAILABLE_NOW,
 ) -> DataFrame:
     """Live per-hub counts and growth since a baseline point of the arrival order.
@@ -256,7 +265,7 @@ def stream_hub_health(
     base_seq = middle_seq(spark, table_dir) if base_seq is None else base_seq
     root = out_dir or scratch_dir(spark, "stream-hub-health")
     counts = (
-        read_stream(spark, table_dir, "readings")
+        read_stream(spark, table_dir, "readings", files_per_trigger)
         .where(F.col("hub_id").isNotNull())
         .groupBy("hub_id")
         .agg(F.count(F.lit(1)).alias("current"), F.count_if(F.col("seq") <= F.lit(base_seq)).alias("_base"))
@@ -325,7 +334,7 @@ def _flip_monitor(start: int, step: int, window: int, threshold: float):
 
 
 def stream_flip_monitor(
-    spark: SparkSession, table_dir: str, out_dir: str | None = None, trigger: dict = AVAILABLE_NOW
+    spark: SparkSession, table_dir: str, out_dir: str | None = None, files_per_trigger: int | None = None, trigger: dict = AVAILABLE_NOW
 ) -> DataFrame:
     """Keep a sliding grid per watched tag over arriving readings and report each
     flip once, as soon as the micro-batch holding it is processed.
@@ -335,7 +344,7 @@ def stream_flip_monitor(
     it and are ignored.
     """
     root = out_dir or scratch_dir(spark, "stream-flip-monitor")
-    readings = read_stream(spark, table_dir, "readings").where(F.col("timestamp") >= F.lit(survey.GRID_START))
+    readings = read_stream(spark, table_dir, "readings", files_per_trigger).where(F.col("timestamp") >= F.lit(survey.GRID_START))
     watched = mo.watched_readings(readings, read_table(spark, table_dir, "watchlist")).select(
         "hub_id", F.lower(F.trim("tag_id")).alias("tag_id"), "timestamp", "seq", "z_accel"
     )
@@ -349,7 +358,7 @@ def stream_flip_monitor(
 # --- captures and frame files ----------------------------------------------------------
 
 def stream_capture_to_frames(
-    spark: SparkSession, table_dir: str, out_dir: str | None = None, trigger: dict = AVAILABLE_NOW
+    spark: SparkSession, table_dir: str, out_dir: str | None = None, files_per_trigger: int | None = None, trigger: dict = AVAILABLE_NOW
 ) -> DataFrame:
     """Reassemble arriving capture lines into sensor frames.
 
@@ -361,7 +370,7 @@ def stream_capture_to_frames(
     root = out_dir or scratch_dir(spark, "stream-captures")
     frames_root = os.path.join(root, "frames")
     carry_root = os.path.join(root, "open")
-    stream = read_stream(spark, table_dir, "dump_lines")
+    stream = read_stream(spark, table_dir, "dump_lines", files_per_trigger)
     line_schema = "file string, line_no long, line string"
 
     def reassemble(batch: DataFrame, batch_id: int) -> None:
@@ -388,7 +397,7 @@ def stream_capture_to_frames(
 
 
 def stream_frames_to_weekly_csv(
-    spark: SparkSession, table_dir: str, out_dir: str | None = None, n_sinks: int = 2,
+    spark: SparkSession, table_dir: str, out_dir: str | None = None, files_per_trigger: int | None = None, n_sinks: int = 2,
     tz: str = DEFAULT_TZ, trigger: dict = AVAILABLE_NOW,
 ) -> DataFrame:
     """Decode arriving JSON frame lines and upload bundles of 100 rows per hub as
@@ -397,7 +406,7 @@ def stream_frames_to_weekly_csv(
     root = out_dir or scratch_dir(spark, "stream-weekly-csv")
     held_root = os.path.join(root, "held")
     sent_root = os.path.join(root, "sent")
-    stream = read_stream(spark, table_dir, "record_lines").where(F.col("kind") == "frame_json")
+    stream = read_stream(spark, table_dir, "record_lines", files_per_trigger).where(F.col("kind") == "frame_json")
     sinks = [ingest.weekly_csv_sink(os.path.join(root, f"sink{i}"), ingest.UPLOAD_TS) for i in range(n_sinks)]
     row_schema = (
         "file string, line_no long, hub_id string, tag_id string, temperature double, x_accel double, "
