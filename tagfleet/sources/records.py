@@ -26,10 +26,10 @@ def lines_of_files(spark: SparkSession, path: str, glob: str | None = None) -> D
     Each file is read whole by one task so line numbers are exact; hub files are
     rotated (one hub and hour or day each), which keeps every file small.
     """
-    reader = spark.read.option("wholetext", True).option("recursiveFileLookup", True)
+    reader = spark.read.option("recursiveFileLookup", True)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    files = reader.text(path).select(F.col("_metadata.file_path").alias("file"), "value")
+    files = reader.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file"), "value")
     return files.select(
         "file",
         F.posexplode(F.split(F.regexp_replace("value", "\n\\z", ""), "\n")).alias("pos", "line"),

@@ -90,11 +90,12 @@ def batch_folder(root: str, batch_id: int) -> str:
 
 
 def _read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    """All micro-batch outputs below ``root`` (empty when none was written)."""
+    """All micro-batch outputs below ``root`` with their ``batch`` id (empty when
+    none was written)."""
     try:
-        return spark.read.schema(schema).option("basePath", root).parquet(os.path.join(root, "batch=*"))
+        return spark.read.option("basePath", root).parquet(os.path.join(root, "batch=*"))
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("int"))
 
 
 def _previous_carry(spark: SparkSession, root: str, batch_id: int, schema) -> DataFrame:
@@ -232,7 +233,8 @@ def stream_drain(
             batch = batch.join(first, "message_id").where(F.col("publish_time") == F.col("_first"))
             batch = batch.dropDuplicates(["message_id"]).drop("_first")
             seen = _read_batches(spark, ids_root, "message_id string, publish_date date")
-            horizon = F.date_sub(F.current_date(), REDELIVERY_DAYS)
+            earliest = batch.agg(F.min("publish_time")).first()[0]
+            horizon = F.date_sub(F.to_date(F.lit(earliest)), REDELIVERY_DAYS)
             recent = seen.where((F.col("batch") < batch_id) & (F.col("publish_date") >= horizon))
             batch = batch.join(recent.select("message_id"), "message_id", "left_anti")
             batch.select("message_id", F.to_date("publish_time").alias("publish_date")).write.mode(
