@@ -116,26 +116,30 @@ def filter_collection_hours(
 
 
 def event_reports(m: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
-    """The four event-count reports in one pass: readings per tag and per hub, by
-    local hour and local day.
+    """The four event-count reports: readings per tag and per hub, by local hour and
+    by local day.
 
-    Each reading is fanned out to its four (entity, grain) cells before the partial
-    aggregation, so the scan and the shuffle are shared by all four reports.
+    Readings are counted once per (hub, tag, local hour), which a map-side combine
+    shrinks by the readings per hour of each tag; the four reports are then rolled
+    up from that small table, so raw readings are read and shuffled once.
     """
-    civil = local_civil("timestamp", tz)
-    hour = truncate_hour(civil)
-    day = truncate_day(civil)
+    civil = m.where(F.col("timestamp").isNotNull()).select(
+        "hub_id", "tag_id", local_civil("timestamp", tz).alias("_civil")
+    )
+    hourly = civil.groupBy("hub_id", "tag_id", truncate_hour(F.col("_civil")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    day = F.col("hour").cast("date").cast("timestamp_ntz")
     cells = F.array(
-        F.struct(F.lit("tag").alias("entity"), F.lit("hour").alias("grain"), F.col("tag_id").alias("key"), hour.alias("period")),
-        F.struct(F.lit("hub").alias("entity"), F.lit("hour").alias("grain"), F.col("hub_id").alias("key"), hour.alias("period")),
+        F.struct(F.lit("tag").alias("entity"), F.lit("hour").alias("grain"), F.col("tag_id").alias("key"), F.col("hour").alias("period")),
+        F.struct(F.lit("hub").alias("entity"), F.lit("hour").alias("grain"), F.col("hub_id").alias("key"), F.col("hour").alias("period")),
         F.struct(F.lit("tag").alias("entity"), F.lit("day").alias("grain"), F.col("tag_id").alias("key"), day.alias("period")),
         F.struct(F.lit("hub").alias("entity"), F.lit("day").alias("grain"), F.col("hub_id").alias("key"), day.alias("period")),
     )
     return (
-        m.where(F.col("timestamp").isNotNull())
-        .select(F.inline(cells))
+        hourly.select("n", F.inline(cells))
         .groupBy("entity", "grain", "key", "period")
-        .agg(F.count(F.lit(1)).alias("events"))
+        .agg(F.sum("n").cast("bigint").alias("events"))
     )
 
 

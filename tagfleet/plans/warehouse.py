@@ -170,7 +170,7 @@ def export_event_reports(
 
     out_dir = out_dir or scratch_dir(spark, "event-reports")
     run_date = run_date or dt.date.today().isoformat()
-    reports = event_reports(spark, table_dir)
+    reports = event_reports(spark, table_dir).persist()
     writers.write_event_reports(reports, out_dir, run_date)
     return reports
 

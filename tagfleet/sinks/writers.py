@@ -92,20 +92,9 @@ def write_fanout(df: DataFrame, sinks: Sequence[Sink]) -> None:
         cached.unpersist()
 
 
-def write_event_reports(reports: DataFrame, root: str, run_date: str) -> list[str]:
+def write_event_reports(reports: DataFrame, root: str, run_date: str) -> str:
     """The four event-count reports as CSV with a header under
-    ``root/events/<run_date>/<entity>_per_<grain>``."""
-    written = []
-    cached = reports.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for entity in ("tag", "hub"):
-            for grain in ("hour", "day"):
-                path = os.path.join(root, "events", run_date, f"{entity}_per_{grain}")
-                one = cached.where((F.col("entity") == entity) & (F.col("grain") == grain)).select(
-                    F.col("key").alias(f"{entity}_id"), F.col("period").alias(grain), "events"
-                )
-                one.write.mode("overwrite").option("header", True).csv(path)
-                written.append(path)
-    finally:
-        cached.unpersist()
-    return written
+    ``root/events/<run_date>/entity=<tag|hub>/grain=<hour|day>``, written in one job."""
+    path = os.path.join(root, "events", run_date)
+    reports.write.mode("overwrite").partitionBy("entity", "grain").option("header", True).csv(path)
+    return path
