@@ -122,10 +122,10 @@ def upload_weekly_bundles(rows: DataFrame, sinks: Sequence[Sink]) -> None:
 
 
 def weekly_csv_sink(root: str, upload_ts: int) -> Sink:
-    """A sink writing one CSV file per bundle under ``root/%Y/%m/%W``."""
+    """A sink writing one CSV file per bundle under ``root/%Y/%m/%W/hub_id=<hub>``."""
 
     def sink(df: DataFrame) -> None:
-        writers.write_weekly_csv(df, root, upload_ts, bundle_rows=BUNDLE_ROWS)
+        writers.write_weekly_csv(df, root, upload_ts, bundle_rows=BUNDLE_ROWS, partition_by="hub_id")
 
     return sink
 

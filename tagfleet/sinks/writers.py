@@ -44,17 +44,27 @@ def write_table_version(df: DataFrame, base: str) -> str:
     return version
 
 
-def write_csv_lines(lines: DataFrame, path: str, column: str = "csv_line", max_rows: int | None = None) -> bool:
-    """Headerless CSV text, one prepared line per row. Empty input writes nothing.
+def write_csv_lines(
+    lines: DataFrame,
+    path: str,
+    column: str = "csv_line",
+    max_rows: int | None = None,
+    partition_by: str | None = None,
+) -> bool:
+    """Headerless CSV text, one prepared line per row, optionally in one folder per
+    value of ``partition_by``. Empty input writes nothing.
 
     Returns whether anything was written.
     """
-    text = lines.select(F.col(column).alias("value"))
+    extra = [partition_by] if partition_by else []
+    text = lines.select(F.col(column).alias("value"), *extra)
     if text.isEmpty():
         return False
     writer = text.write.mode("append")
     if max_rows:
         writer = writer.option("maxRecordsPerFile", max_rows)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
     writer.text(path)
     return True
 
@@ -65,11 +75,21 @@ def write_daily_csv(lines: DataFrame, root: str, upload_ts: int, column: str = "
 
 
 def write_weekly_csv(
-    lines: DataFrame, root: str, upload_ts: int, column: str = "csv_line", bundle_rows: int | None = None
+    lines: DataFrame,
+    root: str,
+    upload_ts: int,
+    column: str = "csv_line",
+    bundle_rows: int | None = None,
+    partition_by: str | None = None,
 ) -> bool:
-    """CSV lines under ``root/%Y/%m/%W`` of the upload time, optionally one file per
-    bundle of ``bundle_rows`` (rows must arrive ordered by bundle)."""
-    return write_csv_lines(lines, os.path.join(root, upload_folder(upload_ts, "weekly")), column, bundle_rows)
+    """CSV lines under ``root/%Y/%m/%W`` of the upload time.
+
+    With ``bundle_rows`` each file holds one bundle: the rows must arrive sorted by
+    ``partition_by`` and bundle, every bundle but the last of each ``partition_by``
+    value full, and each bundle within one task.
+    """
+    folder = os.path.join(root, upload_folder(upload_ts, "weekly"))
+    return write_csv_lines(lines, folder, column, bundle_rows, partition_by)
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:

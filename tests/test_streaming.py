@@ -97,3 +97,21 @@ def test_restart_neither_loses_nor_repeats(spark, split_tables, scratch):
     after = streams.stream_ingest(spark, arriving, out)
     assert first < after.count()
     _same(after, ingest.STREAM_INGEST_SQL, tables("sf0.001"))
+
+
+def test_batch_upload_writes_one_file_per_bundle(spark, scratch):
+    ingest.frames_to_weekly_csv(spark, tables("sf0.01"), scratch, n_sinks=1)
+    files = [
+        os.path.join(d, f)
+        for d, _, names in os.walk(os.path.join(scratch, "sink0"))
+        for f in names
+        if f.startswith("part-")
+    ]
+    sizes = {}
+    for path in files:
+        hub = os.path.basename(os.path.dirname(path))
+        with open(path) as fh:
+            sizes.setdefault(hub, []).append(sum(1 for _ in fh))
+    for hub, counts in sizes.items():
+        assert all(c <= ingest.BUNDLE_ROWS for c in counts)
+        assert sum(1 for c in counts if c < ingest.BUNDLE_ROWS) <= 1, hub
