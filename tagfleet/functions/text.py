@@ -17,7 +17,9 @@ def fixed_decimals(x, places: int) -> Column:
     exact binary value half to even (0.0625 prints 0.062). Acceleration values are
     raw/2048, so ``x * 10**places`` is exact and ``rint`` rounds it the C way; the
     result is then the double nearest to the printed decimal, which ``%f`` prints
-    unchanged. The sign of a negative value that rounds to zero is kept (-0.000).
+    unchanged. Temperatures are not exact multiples, but for every one of the 65,536
+    raw temperature words the result agrees with printf as well. The sign of a
+    negative value that rounds to zero is kept (-0.000).
     """
     scale = float(10**places)
     rounded = F.rint(_col(x) * F.lit(scale)) / F.lit(scale)

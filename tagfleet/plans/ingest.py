@@ -186,7 +186,7 @@ def drain_to_warehouse(spark: SparkSession, table_dir: str, out_dir: str | None
     return spark.read.parquet(os.path.join(out_dir, "hex_readings"))
 
 
-# --- reference SQL ------------------------------------------------------------------
+# --- the same results stated in DuckDB SQL ------------------------------------
 
 def _word_sql(hex_expr: str, pos: int) -> str:
     """Signed little-endian 16-bit word at 1-based ``pos`` of a hex expression."""

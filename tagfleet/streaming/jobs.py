@@ -26,7 +26,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tagfleet.functions.text import measurement_csv_line
 from tagfleet.functions.timecols import DEFAULT_TZ
-from tagfleet.operators import batching as bat
 from tagfleet.operators import decode as dec
 from tagfleet.operators import motion as mo
 from tagfleet.operators.ordering import number_in_order

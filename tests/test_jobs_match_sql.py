@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly the rows of that SQL, on the
+"""Every job that has a DuckDB statement of its result returns exactly the rows of that SQL, on the
 regular tables and on the odd ones (nulls, repeated rows, repeated keys)."""
 
 from __future__ import annotations
