@@ -25,11 +25,16 @@ POSITION = "_position"
 
 
 def _ordered_segments(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    spark = df.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Rows range-partitioned on (keys, order), sorted within each partition, with the
+    partition as ``SEGMENT`` and the position in it as ``POSITION``.
+
+    The partition count follows ``spark.sql.shuffle.partitions``; adaptive execution
+    may merge neighbouring small ranges, which keeps every segment a contiguous,
+    sorted run. Both ids are fixed by the checkpoint written here.
+    """
     sort_cols = [F.col(k) for k in keys] + [F.col(o) if isinstance(o, str) else o for o in order]
     ranged = (
-        df.repartitionByRange(partitions, *sort_cols)
+        df.repartitionByRange(*sort_cols)
         .sortWithinPartitions(*sort_cols)
         .withColumn(SEGMENT, F.spark_partition_id())
         .withColumn(POSITION, F.monotonically_increasing_id())

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tagfleet.operators.ordering import carry_last_value, number_in_order
+from tagfleet.operators.ordering import SEGMENT, _ordered_segments, carry_last_value, number_in_order
 
 
 def _rows(n_hot: int = 3000, seed: int = 7):
@@ -49,9 +49,15 @@ def test_numbering_does_not_depend_on_partition_count(spark):
 
 def test_hot_group_is_split_over_segments(spark):
     df = spark.createDataFrame(_rows(4000), "hub string, t int, seq long")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranged = _ordered_segments(df, ["hub"], ["t", "seq"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    hot_segments = ranged.where(F.col("hub") == "hot").select(SEGMENT).distinct().count()
+    assert hot_segments > 1
     numbered = number_in_order(df, ["hub"], ["t", "seq"], "n")
-    per_task = numbered.where(F.col("hub") == "hot").groupBy(F.spark_partition_id().alias("p")).count().collect()
-    assert len(per_task) > 1
+    assert sorted(r["n"] for r in numbered.where(F.col("hub") == "hot").collect()) == list(range(1, 4001))
 
 
 def test_carry_last_value(spark):
