@@ -20,6 +20,7 @@ from tagfleet.functions.timecols import (
     truncate_hour,
     utc_date,
 )
+from tagfleet.session import small_side
 
 READING_COLUMNS = [
     "seq", "hub_id", "tag_id", "temperature", "x_accel", "y_accel", "z_accel", "rssi", "hci", "timestamp",
@@ -101,6 +102,67 @@ def tag_reporting_status(
     )
 
 
+def hub_zones(hubs: DataFrame) -> DataFrame:
+    """One time zone per hub from the hub list; a hub listed twice keeps the least name."""
+    return hubs.where(F.col("hub_id").isNotNull()).groupBy("hub_id").agg(F.min("tz").alias("tz"))
+
+
+def hub_local_tag_status(
+    m: DataFrame, hubs: DataFrame, threshold: int = HOURLY_ON_THRESHOLD, default_tz: str = DEFAULT_TZ
+) -> DataFrame:
+    """Readings per hub, tag and hour of the hub's own local clock; ``on`` above the
+    threshold.
+
+    A fleet spread over several zones reads each hub's hours where the hub is. The
+    zone comes from the hub list; readings of a hub missing from it, or with no hub,
+    are counted in ``default_tz``. The hub list holds one row per hub, so it is
+    broadcast behind a size check and each reading finds its zone without a shuffle;
+    the count is then combined map-side per (hub, tag, hour).
+    """
+    zone = F.coalesce(F.col("tz"), F.lit(default_tz))
+    local = (
+        m.where(F.col("timestamp").isNotNull())
+        .select("hub_id", "tag_id", "timestamp")
+        .join(small_side(hub_zones(hubs)), "hub_id", "left")
+        .select("hub_id", "tag_id", zone.alias("tz"), local_civil("timestamp", zone).alias("_civil"))
+    )
+    return (
+        local.groupBy("hub_id", "tag_id", "tz", truncate_hour(F.col("_civil")).alias("hour"))
+        .agg(F.count(F.lit(1)).alias("readings"))
+        .withColumn("status", F.when(F.col("readings") > threshold, "on").otherwise("off"))
+    )
+
+
+# What one broadcast is: a tag's values at one second, as heard at one hub. Copies
+# stored from other radios of the hub differ only in ``hci`` and ``rssi``.
+BROADCAST_KEY = ["hub_id", "timestamp", "tag_id", "temperature", "x_accel", "y_accel", "z_accel"]
+
+
+def radio_echo_share(m: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Per hub: broadcasts stored, how many were stored by more than one radio, and
+    that share, beside the hub's listed radio count.
+
+    A repeated row from the same radio is not an echo. The per-broadcast step groups
+    on the full broadcast key, so a hot tag spreads over all its seconds; "more than
+    one radio" is ``min(hci) < max(hci)``, which needs no distinct aggregation. The
+    per-hub roll-up combines map-side, and the hub list joins the small result.
+    """
+    per_broadcast = m.groupBy(*BROADCAST_KEY).agg(
+        F.coalesce(F.min("hci") < F.max("hci"), F.lit(False)).alias("_echoed")
+    )
+    per_hub = per_broadcast.groupBy("hub_id").agg(
+        F.count(F.lit(1)).alias("broadcasts"), F.count_if("_echoed").alias("echoed")
+    )
+    radios = hubs.where(F.col("hub_id").isNotNull()).groupBy("hub_id").agg(F.max("radios").alias("radios"))
+    return per_hub.join(radios, "hub_id", "left").select(
+        "hub_id",
+        "radios",
+        "broadcasts",
+        "echoed",
+        (F.col("echoed") / F.col("broadcasts")).alias("echo_share"),
+    )
+
+
 def filter_collection_hours(
     m: DataFrame, tz: str = DEFAULT_TZ, start: int = 8, end: int = 18
 ) -> DataFrame:

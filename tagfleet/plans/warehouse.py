@@ -148,6 +148,42 @@ def collection_hours_tag_status(spark: SparkSession, table_dir: str) -> DataFram
     return rep.tag_reporting_status(scan_hours, "hour", rep.HOURLY_ON_THRESHOLD, TZ)
 
 
+HUB_LOCAL_TAG_STATUS_SQL = f"""
+WITH z AS (SELECT hub_id, min(tz) AS tz FROM hubs WHERE hub_id IS NOT NULL GROUP BY hub_id),
+r AS (
+  SELECT r.hub_id, r.tag_id, coalesce(z.tz, '{TZ}') AS tz, r.timestamp
+  FROM readings r LEFT JOIN z ON r.hub_id = z.hub_id WHERE r.timestamp IS NOT NULL
+)
+SELECT hub_id, tag_id, tz, date_trunc('hour', timezone(tz, to_timestamp(timestamp))) AS hour,
+       count(*) AS readings, CASE WHEN count(*) > {rep.HOURLY_ON_THRESHOLD} THEN 'on' ELSE 'off' END AS status
+FROM r GROUP BY 1, 2, 3, 4
+"""
+
+
+def hub_local_tag_status(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Hourly tag status on each hub's own clock (its zone from the hub list)."""
+    hubs = read_table(spark, table_dir, "hubs")
+    return rep.hub_local_tag_status(_readings(spark, table_dir), hubs, rep.HOURLY_ON_THRESHOLD, TZ)
+
+
+RADIO_ECHO_SHARE_SQL = """
+WITH b AS (
+  SELECT hub_id, coalesce(min(hci) < max(hci), false) AS echoed
+  FROM readings GROUP BY hub_id, timestamp, tag_id, temperature, x_accel, y_accel, z_accel
+),
+h AS (SELECT hub_id, count(*) AS broadcasts, count(*) FILTER (WHERE echoed) AS echoed FROM b GROUP BY hub_id),
+r AS (SELECT hub_id, max(radios) AS radios FROM hubs WHERE hub_id IS NOT NULL GROUP BY hub_id)
+SELECT h.hub_id, r.radios, h.broadcasts, h.echoed, h.echoed / h.broadcasts AS echo_share
+FROM h LEFT JOIN r ON h.hub_id = r.hub_id
+"""
+
+
+def radio_echo_share(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Share of each hub's broadcasts stored by more than one of its radios."""
+    hubs = read_table(spark, table_dir, "hubs")
+    return rep.radio_echo_share(_readings(spark, table_dir), hubs)
+
+
 EXPORT_EVENT_REPORTS_SQL = " UNION ALL ".join(
     f"""SELECT '{entity}' AS entity, '{grain}' AS grain, {key} AS key,
        date_trunc('{grain}', {_LOCAL}) AS period, count(*) AS events

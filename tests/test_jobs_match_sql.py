@@ -19,6 +19,8 @@ CASES = {
     "hub_count_growth": (warehouse.hub_count_growth, warehouse.HUB_COUNT_GROWTH_SQL),
     "tag_status_hourly": (warehouse.tag_status_hourly, warehouse.TAG_STATUS_HOURLY_SQL),
     "tag_status_daily": (warehouse.tag_status_daily, warehouse.TAG_STATUS_DAILY_SQL),
+    "hub_local_tag_status": (warehouse.hub_local_tag_status, warehouse.HUB_LOCAL_TAG_STATUS_SQL),
+    "radio_echo_share": (warehouse.radio_echo_share, warehouse.RADIO_ECHO_SHARE_SQL),
     "collection_hours_tag_status": (warehouse.collection_hours_tag_status, warehouse.COLLECTION_HOURS_TAG_STATUS_SQL),
     "export_event_reports": (warehouse.export_event_reports, warehouse.EXPORT_EVENT_REPORTS_SQL),
     "filter_time_range": (warehouse.filter_time_range, warehouse.FILTER_TIME_RANGE_SQL),

@@ -108,3 +108,50 @@ def test_latest_rows_is_a_top_k(spark):
     top = rep.latest_rows(df, 3)
     assert [r["seq"] for r in top.collect()] == [3, 1, 0]
     assert "TakeOrderedAndProject" in top._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hub_local_status_uses_each_hubs_zone(spark):
+    # 2026-11-02 16:30 UTC is 08:30 in Los Angeles and 10:30 in Chicago.
+    ts = 1793637000
+    rows = [("west", "a", -50, ts), ("central", "a", -50, ts), ("unlisted", "a", -50, ts), (None, "a", -50, ts)]
+    hubs = spark.createDataFrame(
+        [("west", "America/Los_Angeles", 2), ("central", "America/Chicago", 1), ("central", "America/Chicago", 1)],
+        "hub_id string, tz string, radios int",
+    )
+    got = {
+        r["hub_id"]: (r["tz"], r["hour"].hour, r["readings"])
+        for r in rep.hub_local_tag_status(_readings(spark, rows), hubs, default_tz="America/Denver").collect()
+    }
+    assert got == {
+        "west": ("America/Los_Angeles", 8, 1),
+        "central": ("America/Chicago", 10, 1),
+        "unlisted": ("America/Denver", 9, 1),
+        None: ("America/Denver", 9, 1),
+    }
+
+
+def test_radio_echo_share(spark):
+    cols = "seq long, hub_id string, tag_id string, temperature double, x_accel double, y_accel double, " \
+        "z_accel double, rssi int, hci int, timestamp long"
+    rows = [
+        # heard by radios 0 and 1: one echoed broadcast
+        (1, "h", "a", 70.0, 0.0, 0.0, 1.0, -50, 0, 100),
+        (2, "h", "a", 70.0, 0.0, 0.0, 1.0, -61, 1, 100),
+        # the same row stored twice by one radio: not an echo
+        (3, "h", "a", 70.0, 0.0, 0.0, 1.0, -50, 0, 101),
+        (4, "h", "a", 70.0, 0.0, 0.0, 1.0, -50, 0, 101),
+        # same second, other values: a broadcast of its own
+        (5, "h", "a", 71.0, 0.0, 0.0, 1.0, -50, 1, 100),
+        # unknown radio next to a known one is not a second radio
+        (6, "h", "b", 70.0, 0.0, 0.0, None, -50, None, 100),
+        (7, "h", "b", 70.0, 0.0, 0.0, None, -50, 2, 100),
+        # no hub: a group of its own
+        (8, None, "c", 70.0, 0.0, 0.0, 1.0, -50, 0, 100),
+        (9, None, "c", 70.0, 0.0, 0.0, 1.0, -50, 3, 100),
+    ]
+    hubs = spark.createDataFrame([("h", "UTC", 2)], "hub_id string, tz string, radios int")
+    got = {
+        r["hub_id"]: (r["radios"], r["broadcasts"], r["echoed"], r["echo_share"])
+        for r in rep.radio_echo_share(spark.createDataFrame(rows, cols), hubs).collect()
+    }
+    assert got == {"h": (2, 4, 1, 0.25), None: (None, 1, 1, 1.0)}
