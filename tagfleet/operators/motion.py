@@ -134,20 +134,27 @@ def activity_timeline(
     )
 
 
-def flip_order(grids: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def flip_order(grids: DataFrame, threshold: float = DEFAULT_THRESHOLD, align: str = "tag") -> DataFrame:
     """Flipped tags numbered per hub by the age of their last flip, oldest first.
 
-    The age is counted back from each tag's own last slot.
+    With ``align="tag"`` the age is counted back from each tag's own last slot. With
+    ``align="time"`` it is counted back from the hub's latest slot over all its
+    watched tags, so the order is the order in time even when tags stopped reporting
+    at different moments. Tags without a flip get no row.
     """
+    if align not in ("tag", "time"):
+        raise ValueError(f"align must be 'tag' or 'time', not {align!r}")
     d = _deltas(F.col("grid"))
     flipped_at = F.filter(
         F.transform(d, lambda x, i: F.when(F.abs(x) > F.lit(threshold), i)), lambda i: i.isNotNull()
     )
-    last_flip = F.try_element_at(flipped_at, F.lit(-1))
+    last_flip = F.col("first_slot") + F.try_element_at(flipped_at, F.lit(-1)) + F.lit(1)
+    hub = Window.partitionBy("hub_id")
+    reference = F.col("last_slot") if align == "tag" else F.max("last_slot").over(hub)
     aged = grids.select(
         "hub_id",
         "tag_id",
-        (F.col("last_slot") - (F.col("first_slot") + last_flip + F.lit(1))).alias("age"),
+        (reference - last_flip).alias("age"),
     ).where(F.col("age").isNotNull())
     w = Window.partitionBy("hub_id").orderBy(F.desc("age"), "tag_id")
     return aged.withColumn("order", F.row_number().over(w))

@@ -75,3 +75,16 @@ def test_survey_ranks_and_nearest(spark):
     assert ranked == {"d44677e962b0": 1, "f78cdc99bf71": 2, "e294b4af9313": 3, "x": 1}
     near = {(r["hub_id"], r["tag_id"]): (r["rank"], r["short"]) for r in nearest_tags(snaps, 2).collect()}
     assert near == {("h", "d44677e962b0"): (1, False), ("h", "f78cdc99bf71"): (2, False), ("g", "x"): (1, True)}
+
+
+def test_flip_order_in_time_when_tags_stop_early(spark):
+    # bbaa flips at slot 3 and stops at 4; bbcc flips at slot 6 and reports until 20.
+    rows = [
+        (1, "h", "bbaa", 1.0, START + 2), (2, "h", "bbaa", -1.0, START + 3), (3, "h", "bbaa", -1.0, START + 4),
+        (4, "h", "bbcc", 1.0, START + 5), (5, "h", "bbcc", -1.0, START + 6), (6, "h", "bbcc", -1.0, START + 20),
+    ]
+    grids = _grids(spark, rows)
+    by_tag = {r["tag_id"]: (r["age"], r["order"]) for r in mo.flip_order(grids).collect()}
+    assert by_tag == {"bbaa": (1, 2), "bbcc": (14, 1)}
+    by_time = {r["tag_id"]: (r["age"], r["order"]) for r in mo.flip_order(grids, align="time").collect()}
+    assert by_time == {"bbaa": (17, 1), "bbcc": (14, 2)}
