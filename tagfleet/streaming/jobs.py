@@ -19,6 +19,7 @@ import os
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -375,8 +376,10 @@ def stream_capture_to_frames(
     line_schema = "file string, line_no long, line string"
 
     def reassemble(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.select("file", "line_no", "line").unionByName(
-            _previous_carry(spark, carry_root, batch_id, spark.createDataFrame([], line_schema).schema)
+        lines = (
+            batch.select("file", "line_no", "line")
+            .unionByName(_previous_carry(spark, carry_root, batch_id, spark.createDataFrame([], line_schema).schema))
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
         dated = lines.where(F.col("line").rlike(captures.DATED_LINE))
         last_open = dated.groupBy("file").agg(F.max("line_no").alias("_last_open"))
@@ -385,10 +388,13 @@ def stream_capture_to_frames(
             F.col("_last_open").isNull() | (F.col("line_no") >= F.col("_last_open"))
         ).select("file", "line_no", "line")
         closed = marked.where(F.col("line_no") < F.col("_last_open")).select("file", "line_no", "line")
-        frames = captures.capture_to_frames(closed)
-        frames.write.mode("overwrite").json(batch_folder(frames_root, batch_id))
-        frames.write.mode("overwrite").parquet(batch_folder(frames_root + "-table", batch_id))
+        # Reassemble once: the table copy is written first and the JSON lines are
+        # written from it.
+        table = batch_folder(frames_root + "-table", batch_id)
+        captures.capture_to_frames(closed).write.mode("overwrite").parquet(table)
+        spark.read.parquet(table).write.mode("overwrite").json(batch_folder(frames_root, batch_id))
         still_open.write.mode("overwrite").parquet(batch_folder(carry_root, batch_id))
+        lines.unpersist()
 
     _foreach_batch(stream, root, trigger, reassemble)
     schema = "file string, line_no long, timestamp string, packet_data string"
@@ -416,7 +422,8 @@ def stream_frames_to_weekly_csv(
     empty = spark.createDataFrame([], row_schema).schema
 
     def upload(batch: DataFrame, batch_id: int) -> None:
-        rows, refused = ingest.frame_measurements(batch.select("file", "line_no", "line"), tz)
+        lines = batch.select("file", "line_no", "line").persist(StorageLevel.MEMORY_AND_DISK)
+        rows, refused = ingest.frame_measurements(lines, tz)
         refused.write.mode("overwrite").parquet(batch_folder(os.path.join(root, "quarantine"), batch_id))
         pool = rows.unionByName(_previous_carry(spark, held_root, batch_id, empty))
         numbered = number_in_order(pool, ["hub_id"], ["file", "line_no"], "_n")
@@ -430,6 +437,7 @@ def stream_frames_to_weekly_csv(
         sent = spark.read.parquet(batch_folder(sent_root, batch_id))
         ingest.upload_weekly_bundles(sent, sinks)
         placed.where(~full).drop("_n", "_total").write.mode("overwrite").parquet(batch_folder(held_root, batch_id))
+        lines.unpersist()
 
     _foreach_batch(stream, root, trigger, upload)
     tail = _previous_carry(spark, held_root, 1 << 62, empty)
