@@ -101,3 +101,29 @@ def carry_last_value(
     return carried.withColumn(name, F.coalesce(F.col("_local"), F.col("_carry"))).drop(
         SEGMENT, POSITION, "_value", "_local", "_carry"
     )
+
+
+def running_max_before(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column, name: str
+) -> DataFrame:
+    """Add ``name``: the greatest ``value`` among the rows before each row within its
+    group, following ``order``; null for a group's first row and while every earlier
+    value is null."""
+    ranged = _ordered_segments(df.withColumn("_value", value), keys, order)
+    earlier = Window.partitionBy(*keys, SEGMENT).orderBy(POSITION).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    local = ranged.withColumn("_local", F.max("_value").over(earlier))
+    before = (
+        Window.partitionBy(*keys).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    summary = (
+        ranged.groupBy(*keys, SEGMENT)
+        .agg(F.max("_value").alias("_seg_max"))
+        .withColumn("_carry", F.max("_seg_max").over(before))
+        .drop("_seg_max")
+    )
+    carried = _join_segments(local, summary, keys)
+    return carried.withColumn(name, F.greatest(F.col("_local"), F.col("_carry"))).drop(
+        SEGMENT, POSITION, "_value", "_local", "_carry"
+    )

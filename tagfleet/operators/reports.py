@@ -20,6 +20,7 @@ from tagfleet.functions.timecols import (
     truncate_hour,
     utc_date,
 )
+from tagfleet.operators.ordering import running_max_before
 from tagfleet.session import small_side
 
 READING_COLUMNS = [
@@ -163,6 +164,32 @@ def radio_echo_share(m: DataFrame, hubs: DataFrame) -> DataFrame:
     )
 
 
+# A reading is late when it is older than the newest reading its hub had already
+# delivered by more than this many seconds.
+LATE_SECONDS = 3600
+
+
+def arrival_lag(m: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFrame:
+    """Per hub: readings, how many arrived late, and the greatest lag seen.
+
+    The lag of a reading is how far its time lies behind the newest time among the
+    hub's earlier arrivals (by ``seq``); it is what an event-time watermark on the
+    hub's stream would have to tolerate. Rows without a time have no lag; the first
+    row of a hub has none either. The running maximum is computed over range
+    segments of (hub, seq), so one hub holding most rows still spreads over many
+    tasks.
+    """
+    behind = running_max_before(
+        m.select("hub_id", "seq", "timestamp"), ["hub_id"], ["seq"], F.col("timestamp"), "_newest_before"
+    )
+    lag = F.col("_newest_before") - F.col("timestamp")
+    return behind.groupBy("hub_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(lag > F.lit(late_seconds)).alias("late"),
+        F.coalesce(F.max(F.when(lag > 0, lag)), F.lit(0)).cast("bigint").alias("max_lag"),
+    )
+
+
 def filter_collection_hours(
     m: DataFrame, tz: str = DEFAULT_TZ, start: int = 8, end: int = 18
 ) -> DataFrame:

@@ -184,6 +184,24 @@ def radio_echo_share(spark: SparkSession, table_dir: str) -> DataFrame:
     return rep.radio_echo_share(_readings(spark, table_dir), hubs)
 
 
+ARRIVAL_LAG_SQL = f"""
+WITH b AS (
+  SELECT hub_id, timestamp,
+         max(timestamp) OVER (PARTITION BY hub_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           - timestamp AS lag
+  FROM readings
+)
+SELECT hub_id, count(*) AS readings, count(*) FILTER (WHERE lag > {rep.LATE_SECONDS}) AS late,
+       coalesce(max(lag) FILTER (WHERE lag > 0), 0)::BIGINT AS max_lag
+FROM b GROUP BY hub_id
+"""
+
+
+def arrival_lag(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How far behind each hub's readings arrive, in arrival order."""
+    return rep.arrival_lag(_readings(spark, table_dir))
+
+
 EXPORT_EVENT_REPORTS_SQL = " UNION ALL ".join(
     f"""SELECT '{entity}' AS entity, '{grain}' AS grain, {key} AS key,
        date_trunc('{grain}', {_LOCAL}) AS period, count(*) AS events

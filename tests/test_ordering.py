@@ -6,7 +6,13 @@ import random
 
 from pyspark.sql import functions as F
 
-from tagfleet.operators.ordering import SEGMENT, _ordered_segments, carry_last_value, number_in_order
+from tagfleet.operators.ordering import (
+    SEGMENT,
+    _ordered_segments,
+    carry_last_value,
+    number_in_order,
+    running_max_before,
+)
 
 
 def _rows(n_hot: int = 3000, seed: int = 7):
@@ -74,3 +80,20 @@ def test_carry_last_value(spark):
         for _, line, mark in sorted(r for r in data if r[0] == file):
             last = mark if mark is not None else last
             assert got[(file, line)] == last
+
+
+def test_running_max_before_matches_a_scan_per_group(spark):
+    rnd = random.Random(11)
+    data = [(hub, t if rnd.random() > 0.05 else None, seq) for hub, t, seq in _rows(3000)]
+    df = spark.createDataFrame(data, "hub string, t int, seq long").repartition(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r["seq"]: r["m"] for r in running_max_before(df, ["hub"], ["seq"], F.col("t"), "m").collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for hub in {r[0] for r in data}:
+        newest = None
+        for _, t, seq in sorted((r for r in data if r[0] == hub), key=lambda r: r[2]):
+            assert got[seq] == newest
+            if t is not None:
+                newest = t if newest is None else max(newest, t)

@@ -155,3 +155,19 @@ def test_radio_echo_share(spark):
         for r in rep.radio_echo_share(spark.createDataFrame(rows, cols), hubs).collect()
     }
     assert got == {"h": (2, 4, 1, 0.25), None: (None, 1, 1, 1.0)}
+
+
+def test_arrival_lag(spark):
+    rows = [
+        ("h", "a", -50, 10_000),
+        ("h", "a", -50, 10_100),
+        ("h", "a", -50, 6_000),  # 4100 s behind: late
+        ("h", "a", -50, 9_000),  # 1100 s behind: behind, not late
+        ("h", "a", -50, None),
+        ("h", "a", -50, 10_200),
+        ("g", "a", -50, 5),
+        (None, "a", -50, 7),
+        (None, "a", -50, 3),
+    ]
+    got = {r["hub_id"]: (r["readings"], r["late"], r["max_lag"]) for r in rep.arrival_lag(_readings(spark, rows)).collect()}
+    assert got == {"h": (6, 1, 4100), "g": (1, 0, 0), None: (2, 0, 4)}
