@@ -20,6 +20,7 @@ from tagfleet.functions.timecols import (
     truncate_hour,
     utc_date,
 )
+from tagfleet.functions.text import normalized_tag
 from tagfleet.operators.ordering import running_max_before
 from tagfleet.session import small_side
 
@@ -164,6 +165,32 @@ def radio_echo_share(m: DataFrame, hubs: DataFrame) -> DataFrame:
     )
 
 
+def tag_temperature_daily(m: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Per tag (trimmed, lower case) and local day: broadcasts, and the least, greatest
+    and mean temperature over them.
+
+    Each broadcast counts once, however many radios or hubs stored it and however
+    often a row was repeated, so echoes do not weigh the mean. Broadcasts without a
+    temperature count as broadcasts but not in the temperature figures. The distinct
+    step groups on the time as well, so a hot tag spreads over its seconds; the
+    per-day roll-up combines map-side.
+    """
+    broadcasts = (
+        m.where(F.col("timestamp").isNotNull())
+        .select(
+            normalized_tag("tag_id").alias("tag_id"), "timestamp", "temperature", "x_accel", "y_accel", "z_accel"
+        )
+        .distinct()
+    )
+    day = truncate_day(local_civil("timestamp", tz)).alias("day")
+    return broadcasts.groupBy("tag_id", day).agg(
+        F.count(F.lit(1)).alias("broadcasts"),
+        F.min("temperature").alias("min_temperature"),
+        F.max("temperature").alias("max_temperature"),
+        F.avg("temperature").alias("mean_temperature"),
+    )
+
+
 # A reading is late when it is older than the newest reading its hub had already
 # delivered by more than this many seconds.
 LATE_SECONDS = 3600

@@ -202,6 +202,23 @@ def arrival_lag(spark: SparkSession, table_dir: str) -> DataFrame:
     return rep.arrival_lag(_readings(spark, table_dir))
 
 
+TAG_TEMPERATURE_DAILY_SQL = f"""
+WITH b AS (
+  SELECT DISTINCT lower(trim(tag_id)) AS tag_id, timestamp, temperature, x_accel, y_accel, z_accel
+  FROM readings WHERE timestamp IS NOT NULL
+)
+SELECT tag_id, date_trunc('day', {_LOCAL}) AS day, count(*) AS broadcasts,
+       min(temperature) AS min_temperature, max(temperature) AS max_temperature,
+       avg(temperature) AS mean_temperature
+FROM b GROUP BY 1, 2
+"""
+
+
+def tag_temperature_daily(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Daily temperature range and mean of every tag, each broadcast counted once."""
+    return rep.tag_temperature_daily(_readings(spark, table_dir), TZ)
+
+
 EXPORT_EVENT_REPORTS_SQL = " UNION ALL ".join(
     f"""SELECT '{entity}' AS entity, '{grain}' AS grain, {key} AS key,
        date_trunc('{grain}', {_LOCAL}) AS period, count(*) AS events

@@ -171,3 +171,22 @@ def test_arrival_lag(spark):
     ]
     got = {r["hub_id"]: (r["readings"], r["late"], r["max_lag"]) for r in rep.arrival_lag(_readings(spark, rows)).collect()}
     assert got == {"h": (6, 1, 4100), "g": (1, 0, 0), None: (2, 0, 4)}
+
+
+def test_tag_temperature_counts_each_broadcast_once(spark):
+    cols = "seq long, hub_id string, tag_id string, temperature double, x_accel double, y_accel double, " \
+        "z_accel double, rssi int, hci int, timestamp long"
+    ts = 1793637000  # 2026-11-02 08:30 in Los Angeles
+    rows = [
+        (1, "h", "abc", 60.0, 0.0, 0.0, 1.0, -50, 0, ts),
+        (2, "h", "abc", 60.0, 0.0, 0.0, 1.0, -58, 1, ts),  # second radio
+        (3, "g", "ABC ", 60.0, 0.0, 0.0, 1.0, -70, 0, ts),  # other hub, upper case, padded
+        (4, "h", "abc", 63.0, 0.0, 0.0, 1.0, -50, 0, ts + 1),
+        (5, "h", "abc", None, 0.0, 0.0, 1.0, -50, 0, ts + 2),
+        (6, "h", "abc", 99.0, 0.0, 0.0, 1.0, -50, 0, None),  # no time, no day
+    ]
+    got = [
+        (r["tag_id"], r["day"].day, r["broadcasts"], r["min_temperature"], r["max_temperature"], r["mean_temperature"])
+        for r in rep.tag_temperature_daily(spark.createDataFrame(rows, cols)).collect()
+    ]
+    assert got == [("abc", 2, 3, 60.0, 63.0, 61.5)]
