@@ -31,7 +31,7 @@ from tagfleet.operators import decode as dec
 from tagfleet.operators import motion as mo
 from tagfleet.operators.ordering import number_in_order
 from tagfleet.plans import ingest, survey
-from tagfleet.session import read_table, scratch_dir, table_path
+from tagfleet.session import read_table, scratch_dir, small_side, table_path
 from tagfleet.sinks import writers
 from tagfleet.sources import captures, envelopes
 
@@ -98,17 +98,23 @@ def _read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("int"))
 
 
-def _previous_carry(spark: SparkSession, root: str, batch_id: int, schema) -> DataFrame:
-    """Rows carried out of the latest micro-batch before ``batch_id``."""
+def _latest_batch(spark: SparkSession, root: str, before: int) -> int | None:
+    """Id of the latest micro-batch folder below ``root`` written before ``before``,
+    found by its files, so a batch that carried nothing (an empty part file) still
+    counts as the latest."""
     try:
-        carried = spark.read.option("basePath", root).parquet(os.path.join(root, "batch=*"))
+        files = spark.read.format("binaryFile").option("basePath", root).load(os.path.join(root, "batch=*"))
     except AnalysisException:
-        return spark.createDataFrame([], schema)
-    earlier = carried.where(F.col("batch") < batch_id)
-    last = earlier.agg(F.max("batch")).first()[0]
+        return None
+    return files.select("batch").where(F.col("batch") < before).agg(F.max("batch")).first()[0]
+
+
+def _previous_carry(spark: SparkSession, root: str, batch_id: int, schema) -> DataFrame:
+    """Rows carried out of the latest micro-batch before ``batch_id``."""
+    last = _latest_batch(spark, root, batch_id)
     if last is None:
         return spark.createDataFrame([], schema)
-    return earlier.where(F.col("batch") == last).select(*schema.fieldNames())
+    return spark.read.parquet(batch_folder(root, last)).select(*schema.fieldNames())
 
 
 # --- stateless ingest -----------------------------------------------------------------
@@ -150,30 +156,6 @@ def stream_timed_export(
 
 # --- counted batches ------------------------------------------------------------------
 
-BATCH_STATE = "next_batch long, buffered array<long>"
-BATCH_OUTPUT = "hub_id string, seq long, batch_no long"
-
-
-def _count_batches(size: int, strict: bool):
-    def per_hub(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (hub_id,) = key
-        next_batch, buffered = state.get if state.exists else (1, [])
-        seqs = sorted(list(buffered) + [int(s) for f in frames for s in f["seq"]])
-        n = len(seqs)
-        full = ((n - 1) // size if strict else n // size) if n else 0
-        emitted = seqs[: full * size]
-        state.update((next_batch + full, seqs[full * size:]))
-        yield pd.DataFrame(
-            {
-                "hub_id": [hub_id] * len(emitted),
-                "seq": emitted,
-                "batch_no": [next_batch + i // size for i in range(len(emitted))],
-            }
-        )
-
-    return per_hub
-
-
 def stream_count_batches(
     spark: SparkSession,
     table_dir: str,
@@ -186,18 +168,50 @@ def stream_count_batches(
     """Buffer arriving pending payload rows per hub and emit a numbered batch whenever
     more than ``size`` rows (``strict``) or ``size`` rows are buffered.
 
-    The state of a hub is its next batch number and the seqs of at most ``size``
-    buffered rows, kept in the stream's checkpoint across restarts.
+    Each micro-batch pools its rows with the rows still buffered, numbers every hub's
+    pool in ``seq`` order with the segmented numbering (a hot hub spans many tasks),
+    and emits the full batches. What stays buffered (at most ``size`` rows a hub) and
+    each hub's next batch number are written as small tables named by the batch id,
+    so a retried micro-batch recomputes the same result and a restart resumes.
     """
     from tagfleet.plans.hubstore import store_batch_size
 
     size = size or store_batch_size(spark, table_dir)
     root = out_dir or scratch_dir(spark, "stream-count-batches")
+    emitted_root = os.path.join(root, "batches")
+    buffered_root = os.path.join(root, "buffered")
+    next_root = os.path.join(root, "next")
     pending = read_stream(spark, table_dir, "payloads", files_per_trigger).where(F.col("batch_id") == 0).select("hub_id", "seq")
-    batches = pending.groupBy("hub_id").applyInPandasWithState(
-        _count_batches(size, strict), BATCH_OUTPUT, BATCH_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return spark.read.parquet(_to_parquet(batches, root, trigger))
+    buffered_schema = spark.createDataFrame([], "hub_id string, seq long").schema
+    next_schema = spark.createDataFrame([], "hub_id string, next_batch long").schema
+    held_back = 1 if strict else 0
+
+    def cut(batch: DataFrame, batch_id: int) -> None:
+        pool = batch.unionByName(_previous_carry(spark, buffered_root, batch_id, buffered_schema)).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
+        totals = pool.groupBy("hub_id").agg(F.count(F.lit(1)).alias("_total"))
+        earlier = _previous_carry(spark, next_root, batch_id, next_schema).withColumnRenamed("hub_id", "_hub")
+        hubs = totals.join(earlier, totals["hub_id"].eqNullSafe(earlier["_hub"]), "full").select(
+            F.coalesce(F.col("hub_id"), F.col("_hub")).alias("hub_id"),
+            F.coalesce(F.col("next_batch"), F.lit(1)).cast("bigint").alias("first_batch"),
+            F.coalesce(F.floor((F.col("_total") - F.lit(held_back)) / F.lit(size)), F.lit(0)).cast("bigint").alias("full"),
+        )
+        state_path = batch_folder(next_root, batch_id)
+        hubs.withColumn("next_batch", F.col("first_batch") + F.col("full")).write.mode("overwrite").parquet(state_path)
+        state = spark.read.parquet(state_path).withColumnRenamed("hub_id", "_hub")
+        numbered = number_in_order(pool, ["hub_id"], ["seq"], "_n")
+        placed = numbered.join(small_side(state), numbered["hub_id"].eqNullSafe(state["_hub"]))
+        emit = F.col("_n") <= F.col("full") * F.lit(size)
+        batch_no = F.col("first_batch") + F.floor((F.col("_n") - F.lit(1)) / F.lit(size))
+        placed.where(emit).select("hub_id", "seq", batch_no.cast("bigint").alias("batch_no")).write.mode(
+            "overwrite"
+        ).parquet(batch_folder(emitted_root, batch_id))
+        placed.where(~emit).select("hub_id", "seq").write.mode("overwrite").parquet(batch_folder(buffered_root, batch_id))
+        pool.unpersist()
+
+    _foreach_batch(pending, root, trigger, cut)
+    return _read_batches(spark, emitted_root, "hub_id string, seq long, batch_no long").drop("batch")
 
 
 # --- draining messages ------------------------------------------------------------------

@@ -115,3 +115,27 @@ def test_batch_upload_writes_one_file_per_bundle(spark, scratch):
     for hub, counts in sizes.items():
         assert all(c <= ingest.BUNDLE_ROWS for c in counts)
         assert sum(1 for c in counts if c < ingest.BUNDLE_ROWS) <= 1, hub
+
+
+def test_empty_carry_is_the_latest_carry(spark, scratch):
+    root = os.path.join(scratch, "carry")
+    schema = "hub_id string, seq long"
+    spark.createDataFrame([("a", 1)], schema).write.parquet(streams.batch_folder(root, 0))
+    spark.createDataFrame([], schema).write.parquet(streams.batch_folder(root, 1))
+    empty = spark.createDataFrame([], schema).schema
+    assert streams._previous_carry(spark, root, 1, empty).count() == 1
+    assert streams._previous_carry(spark, root, 2, empty).count() == 0
+
+
+def test_count_batches_after_the_buffer_empties(spark, scratch):
+    table_dir = os.path.join(scratch, "tables")
+    schema = "seq long, hub_id string, batch_id long"
+    # Three arrivals of hub a: 3 rows, 1 row, 1 row, cut in batches of 2 rows. The
+    # second arrival empties the buffer; the third must not see older rows again.
+    for part in ([1, 2, 3], [4], [5]):
+        spark.createDataFrame([(s, "a", 0) for s in part], schema).coalesce(1).write.mode("append").parquet(
+            os.path.join(table_dir, "payloads.parquet")
+        )
+        time.sleep(1.1)
+    got = streams.stream_count_batches(spark, table_dir, os.path.join(scratch, "out"), files_per_trigger=1, size=2, strict=False)
+    assert sorted((r["seq"], r["batch_no"]) for r in got.collect()) == [(1, 1), (2, 1), (3, 2), (4, 2)]
