@@ -66,7 +66,13 @@ def tag_grids(
     """One row per watched tag with readings: ``first_slot``, ``last_slot`` and
     ``grid``, the values of its kept slots in slot order (null before its first
     reading)."""
-    slots = slot_values(m, watchlist, start, step, attribute)
+    return grids_from_slots(slot_values(m, watchlist, start, step, attribute), window)
+
+
+def grids_from_slots(slots: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
+    """Grids (``hub_id, tag_id, first_slot, last_slot, grid``) from one value per
+    (hub_id, tag_id, slot): the trailing ``window`` slots of each tag, gaps carried
+    forward from the slot before, null before the tag's first value."""
     last = slots.groupBy("hub_id", "tag_id").agg(F.max("slot").alias("last_slot"))
     placed = slots.join(small_side(last), ["hub_id", "tag_id"])
     in_window = F.col("slot") > F.col("last_slot") - F.lit(window)

@@ -16,14 +16,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tagfleet.functions.text import measurement_csv_line
 from tagfleet.functions.timecols import DEFAULT_TZ
@@ -305,48 +303,8 @@ def stream_hub_health(
 
 # --- flip monitor --------------------------------------------------------------------
 
-FLIP_STATE = "slots array<long>, vals array<double>, seqs array<long>, reported long"
-FLIP_OUTPUT = "hub_id string, tag_id string, slot long, delta double"
-
-
-def _flip_monitor(start: int, step: int, window: int, threshold: float):
-    def per_tag(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        hub_id, tag_id = key
-        if state.exists:
-            slots, vals, seqs, reported = state.get
-            known = {int(s): (float(v) if v is not None else None, int(q)) for s, v, q in zip(slots, vals, seqs)}
-        else:
-            known, reported = {}, -1
-        for f in frames:
-            for ts, seq, z in zip(f["timestamp"], f["seq"], f["z_accel"]):
-                slot = (int(ts) - start) // step
-                value = 0.0 if pd.isna(z) else float(z)
-                if slot not in known or int(seq) > known[slot][1]:
-                    known[slot] = (value, int(seq))
-        last = max(known)
-        keep_from = last - window  # one slot before the window seeds the carry-forward
-        seed = max((s for s in known if s <= keep_from), default=None)
-        kept = {s: known[s] for s in known if s > keep_from or s == seed}
-        grid, current = [], kept[seed][0] if seed is not None else None
-        for s in range(max(0, last - window + 1), last + 1):
-            if s in kept:
-                current = kept[s][0]
-            grid.append((s, current))
-        flips = []
-        for (s0, v0), (s1, v1) in zip(grid, grid[1:]):
-            delta = (v1 - v0) if v0 is not None and v1 is not None else 0.0
-            if abs(delta) > threshold and s1 > reported:
-                flips.append((s1, delta))
-        if flips:
-            reported = flips[-1][0]
-        ordered = sorted(kept)
-        state.update((ordered, [kept[s][0] for s in ordered], [kept[s][1] for s in ordered], reported))
-        yield pd.DataFrame(
-            {"hub_id": [hub_id] * len(flips), "tag_id": [tag_id] * len(flips),
-             "slot": [s for s, _ in flips], "delta": [d for _, d in flips]}
-        )
-
-    return per_tag
+FLIP_STATE_SCHEMA = "hub_id string, tag_id string, slot long, value double, seq long, reported long"
+FLIP_SCHEMA = "hub_id string, tag_id string, slot long, delta double"
 
 
 def stream_flip_monitor(
@@ -355,20 +313,70 @@ def stream_flip_monitor(
     """Keep a sliding grid per watched tag over arriving readings and report each
     flip once, as soon as the micro-batch holding it is processed.
 
-    The watchlist is a static table joined to the stream; each tag's state holds at
-    most ``window + 1`` slots. Readings older than the window are too late to change
-    it and are ignored.
+    Each micro-batch reduces its watched readings to one value per (hub, tag, slot),
+    the latest by ``seq``, with a map-side combine, so a hot tag costs one row per
+    slot. Those slots are merged with the slots carried from the micro-batch before
+    (each tag's trailing ``window`` slots and one earlier slot that seeds the carry
+    forward), the grids are rebuilt, and flips after the last one reported for the
+    tag are written. Readings older than a tag's window are too late to change it
+    and are ignored. The carried slots are a small table named by the micro-batch id.
     """
     root = out_dir or scratch_dir(spark, "stream-flip-monitor")
+    flips_root = os.path.join(root, "flips")
+    state_root = os.path.join(root, "slots")
+    keys = ["hub_id", "tag_id"]
+    window = survey.GRID_WINDOW
     readings = read_stream(spark, table_dir, "readings", files_per_trigger).where(F.col("timestamp") >= F.lit(survey.GRID_START))
     watched = mo.watched_readings(readings, read_table(spark, table_dir, "watchlist")).select(
         "hub_id", F.lower(F.trim("tag_id")).alias("tag_id"), "timestamp", "seq", "z_accel"
     )
-    flips = watched.groupBy("hub_id", "tag_id").applyInPandasWithState(
-        _flip_monitor(survey.GRID_START, survey.GRID_STEP, survey.GRID_WINDOW, survey.FLIP_THRESHOLD),
-        FLIP_OUTPUT, FLIP_STATE, "append", GroupStateTimeout.NoTimeout,
-    )
-    return spark.read.parquet(_to_parquet(flips, root, trigger))
+    state_schema = spark.createDataFrame([], FLIP_STATE_SCHEMA).schema
+
+    def monitor(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.groupBy(
+            *keys, mo.int_div(F.col("timestamp") - F.lit(survey.GRID_START), survey.GRID_STEP).alias("slot")
+        ).agg(F.coalesce(F.max_by("z_accel", "seq"), F.lit(0.0)).alias("value"), F.max("seq").alias("seq"))
+        carried = _previous_carry(spark, state_root, batch_id, state_schema)
+        reported = carried.groupBy(*keys).agg(F.max("reported").alias("_reported"))
+        merged = (
+            arrived.unionByName(carried.drop("reported"))
+            .groupBy(*keys, "slot")
+            .agg(F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq"))
+        )
+        last = merged.groupBy(*keys).agg(F.max("slot").alias("_last"))
+        placed = merged.join(small_side(last), keys)
+        seeds = placed.where(F.col("slot") <= F.col("_last") - F.lit(window)).groupBy(*keys).agg(
+            F.max("slot").alias("_seed")
+        )
+        kept = (
+            placed.join(seeds, keys, "left")
+            .where((F.col("slot") > F.col("_last") - F.lit(window)) | (F.col("slot") == F.col("_seed")))
+            .select(*keys, "slot", "value", "seq")
+        )
+        # Both are recomputed the same way from the micro-batch's files and the
+        # carried table if a cached block is lost.
+        kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
+        flips = (
+            mo.flip_events(mo.grids_from_slots(kept, window), survey.FLIP_THRESHOLD)
+            .where(F.col("flipped"))
+            .join(reported, keys, "left")
+            .where(F.col("slot") > F.coalesce(F.col("_reported"), F.lit(-1)))
+            .select(*keys, "slot", "delta")
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        flips.write.mode("overwrite").parquet(batch_folder(flips_root, batch_id))
+        newest = flips.groupBy(*keys).agg(F.max("slot").alias("_new"))
+        marks = reported.join(newest, keys, "full").select(
+            *keys, F.greatest(F.col("_reported"), F.col("_new")).alias("reported")
+        )
+        kept.join(marks, keys, "left").select(*state_schema.fieldNames()).write.mode("overwrite").parquet(
+            batch_folder(state_root, batch_id)
+        )
+        flips.unpersist()
+        kept.unpersist()
+
+    _foreach_batch(watched, root, trigger, monitor)
+    return _read_batches(spark, flips_root, FLIP_SCHEMA).drop("batch")
 
 
 # --- captures and frame files ----------------------------------------------------------

@@ -139,3 +139,72 @@ def test_count_batches_after_the_buffer_empties(spark, scratch):
         time.sleep(1.1)
     got = streams.stream_count_batches(spark, table_dir, os.path.join(scratch, "out"), files_per_trigger=1, size=2, strict=False)
     assert sorted((r["seq"], r["batch_no"]) for r in got.collect()) == [(1, 1), (2, 1), (3, 2), (4, 2)]
+
+
+def _monitor_model(arrivals, start, step, window, threshold):
+    """Plain-Python flip monitor: per tag, keep the latest value per slot, rebuild the
+    trailing grid after each arrival and report flips past the last reported one."""
+    known, reported, out = {}, {}, []
+    for rows in arrivals:
+        touched = set()
+        for seq, hub, tag, ts, z in rows:
+            key = (hub, tag)
+            slot = (ts - start) // step
+            value = 0.0 if z is None else z
+            slots = known.setdefault(key, {})
+            if slot not in slots or seq > slots[slot][1]:
+                slots[slot] = (value, seq)
+            touched.add(key)
+        for key in touched:
+            slots = known[key]
+            last = max(slots)
+            seed = max((s for s in slots if s <= last - window), default=None)
+            known[key] = slots = {s: v for s, v in slots.items() if s > last - window or s == seed}
+            current = slots[seed][0] if seed is not None else None
+            grid = []
+            for s in range(max(0, last - window + 1), last + 1):
+                if s in slots:
+                    current = slots[s][0]
+                grid.append((s, current))
+            for (_, v0), (s1, v1) in zip(grid, grid[1:]):
+                delta = v1 - v0 if v0 is not None and v1 is not None else 0.0
+                if abs(delta) > threshold and s1 > reported.get(key, -1):
+                    out.append((key[0], key[1], s1, round(delta, 9)))
+                    reported[key] = s1
+    return sorted(out)
+
+
+def test_flip_monitor_matches_a_model_over_arrivals(spark, scratch):
+    import random
+
+    from tagfleet.plans import survey
+
+    rnd = random.Random(5)
+    start, step = survey.GRID_START, survey.GRID_STEP
+    table_dir = os.path.join(scratch, "tables")
+    spark.createDataFrame([("h", "aa"), ("h", "BB"), ("g", "aa")], "hub_id string, tag_id string").write.parquet(
+        os.path.join(table_dir, "watchlist.parquet")
+    )
+    rows, seq = [], 0
+    for part, (lo, hi) in enumerate([(0, 120), (100, 260), (30, 400)]):  # the third arrival is partly late
+        batch = []
+        for hub, tag in (("h", "aa"), ("h", "bb"), ("g", "aa"), ("h", "cc")):
+            z = 1.0
+            for slot in range(lo, hi):
+                for _ in range(rnd.choice([0, 1, 1, 2])):
+                    seq += 1
+                    if rnd.random() < 0.05:
+                        z = -z
+                    value = None if rnd.random() < 0.02 else z
+                    batch.append((seq, hub, tag.upper() if rnd.random() < 0.1 else tag, start + slot * step + rnd.randint(0, step - 1), value))
+        rows.append(batch)
+    cols = "seq long, hub_id string, tag_id string, timestamp long, z_accel double"
+    for batch in rows:
+        spark.createDataFrame(batch, cols).coalesce(1).write.mode("append").parquet(os.path.join(table_dir, "readings.parquet"))
+        time.sleep(1.1)
+    got = streams.stream_flip_monitor(spark, table_dir, os.path.join(scratch, "out"), files_per_trigger=1)
+    got = sorted((r["hub_id"], r["tag_id"], r["slot"], round(r["delta"], 9)) for r in got.collect())
+    watched = [[(s, h, t.lower(), ts, z) for s, h, t, ts, z in b if (h, t.lower()) in {("h", "aa"), ("h", "bb"), ("g", "aa")}] for b in rows]
+    want = _monitor_model(watched, start, step, survey.GRID_WINDOW, survey.FLIP_THRESHOLD)
+    assert got == want
+    assert len(want) > 10
