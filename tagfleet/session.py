@@ -69,6 +69,10 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Sides cached by small_side and not yet released.
+_CACHED_SIDES: list[DataFrame] = []
+
+
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after checking that it holds at most ``limit`` rows.
 
@@ -77,6 +81,18 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     whose skew handling adaptive execution takes care of.
     """
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _CACHED_SIDES.append(cached)
     if cached.limit(limit + 1).count() <= limit:
         return F.broadcast(cached)
     return cached
+
+
+def release_small_sides() -> None:
+    """Drop the cached copies made by ``small_side`` so far.
+
+    A long-running stream calls this after each micro-batch has written its output,
+    so cached lookup sides do not pile up over its lifetime. A plan that still refers
+    to a released side recomputes it and gives the same rows.
+    """
+    while _CACHED_SIDES:
+        _CACHED_SIDES.pop().unpersist()

@@ -29,7 +29,7 @@ from tagfleet.operators import decode as dec
 from tagfleet.operators import motion as mo
 from tagfleet.operators.ordering import number_in_order
 from tagfleet.plans import ingest, survey
-from tagfleet.session import read_table, scratch_dir, small_side, table_path
+from tagfleet.session import read_table, release_small_sides, scratch_dir, small_side, table_path
 from tagfleet.sinks import writers
 from tagfleet.sources import captures, envelopes
 
@@ -75,10 +75,16 @@ def _to_parquet(stream: DataFrame, root: str, trigger: dict, mode: str = "append
 
 
 def _foreach_batch(stream: DataFrame, root: str, trigger: dict, fn: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+    def run(batch: DataFrame, batch_id: int) -> None:
+        try:
+            fn(batch, batch_id)
+        finally:
+            release_small_sides()
+
     writer = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", os.path.join(root, "checkpoint"))
-        .foreachBatch(fn)
+        .foreachBatch(run)
     )
     _run(writer, trigger)
 
@@ -99,7 +105,17 @@ def _read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
 def _latest_batch(spark: SparkSession, root: str, before: int) -> int | None:
     """Id of the latest micro-batch folder below ``root`` written before ``before``,
     found by its files, so a batch that carried nothing (an empty part file) still
-    counts as the latest."""
+    counts as the latest.
+
+    Micro-batch ids follow each other, so the folder of ``before - 1`` is looked at
+    first; only when it is missing are all folders listed.
+    """
+    if 0 < before < 1 << 62:
+        try:
+            spark.read.format("binaryFile").load(batch_folder(root, before - 1)).select("path").limit(1).collect()
+            return before - 1
+        except AnalysisException:
+            pass
     try:
         files = spark.read.format("binaryFile").option("basePath", root).load(os.path.join(root, "batch=*"))
     except AnalysisException:
