@@ -120,26 +120,48 @@ def flip_events(grids: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataF
     )
 
 
-def activity_timeline(
-    grids: DataFrame, threshold: float = DEFAULT_THRESHOLD, width: int = DEFAULT_WIDTH
-) -> DataFrame:
-    """One line per tag: ``|`` for a flipped slot, ``.`` for any other kept slot."""
-    g = F.col("grid")
+def timeline_line(grid: Column, threshold: float = DEFAULT_THRESHOLD, width: int = DEFAULT_WIDTH) -> Column:
+    """The last ``width`` marks of a grid: ``|`` for a flipped slot, ``.`` otherwise."""
     marks = F.transform(
-        F.sequence(F.lit(0), F.size(g) - F.lit(1)),
+        F.sequence(F.lit(0), F.size(grid) - F.lit(1)),
         lambda i: F.when(
-            (i > 0) & (F.abs(F.coalesce(g[i] - g[i - 1], F.lit(0.0))) > F.lit(threshold)), F.lit("|")
+            (i > 0) & (F.abs(F.coalesce(grid[i] - grid[i - 1], F.lit(0.0))) > F.lit(threshold)), F.lit("|")
         ).otherwise(F.lit(".")),
     )
-    line = F.array_join(marks, "")
+    return F.substring(F.array_join(marks, ""), -width, width)
+
+
+def activity_timeline(
+    grids: DataFrame, threshold: float = DEFAULT_THRESHOLD, width: int = DEFAULT_WIDTH
+) -> DataFrame:
+    """One line per tag: ``|`` for a flipped slot, ``.`` for any other kept slot."""
     return grids.select(
         "hub_id",
         "tag_id",
         display_id("tag_id").alias("display_id"),
-        F.substring(line, -width, width).alias("timeline"),
+        timeline_line(F.col("grid"), threshold, width).alias("timeline"),
     )
 
 
+def last_flip_slot(threshold: float = DEFAULT_THRESHOLD) -> Column:
+    """The slot of a grid row's last flip, null when it has none."""
+    d = _deltas(F.col("grid"))
+    flipped_at = F.filter(
+        F.transform(d, lambda x, i: F.when(F.abs(x) > F.lit(threshold), i)), lambda i: i.isNotNull()
+    )
+    return F.col("first_slot") + F.try_element_at(flipped_at, F.lit(-1)) + F.lit(1)
+
+
+def flip_age(threshold: float = DEFAULT_THRESHOLD, align: str = "tag") -> Column:
+    """Slots from a grid row's last flip back from the tag's own last slot
+    (``align="tag"``) or from the hub's latest slot (``align="time"``); null when the
+    tag did not flip."""
+    if align not in ("tag", "time"):
+        raise ValueError(f"align must be 'tag' or 'time', not {align!r}")
+    reference = F.col("last_slot") if align == "tag" else F.max("last_slot").over(Window.partitionBy("hub_id"))
+    return reference - last_flip_slot(threshold)
+
+
 def flip_order(grids: DataFrame, threshold: float = DEFAULT_THRESHOLD, align: str = "tag") -> DataFrame:
     """Flipped tags numbered per hub by the age of their last flip, oldest first.
 
@@ -148,24 +170,27 @@ def flip_order(grids: DataFrame, threshold: float = DEFAULT_THRESHOLD, align: st
     watched tags, so the order is the order in time even when tags stopped reporting
     at different moments. Tags without a flip get no row.
     """
-    if align not in ("tag", "time"):
-        raise ValueError(f"align must be 'tag' or 'time', not {align!r}")
-    d = _deltas(F.col("grid"))
-    flipped_at = F.filter(
-        F.transform(d, lambda x, i: F.when(F.abs(x) > F.lit(threshold), i)), lambda i: i.isNotNull()
-    )
-    last_flip = F.col("first_slot") + F.try_element_at(flipped_at, F.lit(-1)) + F.lit(1)
-    hub = Window.partitionBy("hub_id")
-    reference = F.col("last_slot") if align == "tag" else F.max("last_slot").over(hub)
-    aged = grids.select(
-        "hub_id",
-        "tag_id",
-        (reference - last_flip).alias("age"),
-    ).where(F.col("age").isNotNull())
+    aged = grids.select("hub_id", "tag_id", flip_age(threshold, align).alias("age")).where(F.col("age").isNotNull())
     w = Window.partitionBy("hub_id").orderBy(F.desc("age"), "tag_id")
     return aged.withColumn("order", F.row_number().over(w))
 
 
+def flip_display(
+    grids: DataFrame, threshold: float = DEFAULT_THRESHOLD, width: int = DEFAULT_WIDTH, align: str = "tag"
+) -> DataFrame:
+    """Timeline and flip order of every tag in one pass over its grid: ``display_id``,
+    ``timeline``, ``age`` and ``order`` (both null for a tag that did not flip)."""
+    shown = grids.select(
+        "hub_id",
+        "tag_id",
+        display_id("tag_id").alias("display_id"),
+        timeline_line(F.col("grid"), threshold, width).alias("timeline"),
+        flip_age(threshold, align).alias("age"),
+    )
+    w = Window.partitionBy("hub_id").orderBy(F.desc_nulls_last("age"), "tag_id")
+    return shown.withColumn("order", F.when(F.col("age").isNotNull(), F.row_number().over(w)))
+
+
 def grid_summary(
     m: DataFrame, watchlist: DataFrame, start: int, step: int = 1, window: int = DEFAULT_WINDOW
 ) -> DataFrame:

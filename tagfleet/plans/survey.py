@@ -209,12 +209,10 @@ def tag_flip_identify(spark: SparkSession, table_dir: str) -> DataFrame:
     (null when it did not flip)."""
     nearest = px.nearest_tags(read_table(spark, table_dir, "surveys"), NEAREST_N)
     grids = mo.tag_grids(_readings(spark, table_dir), nearest.select("hub_id", "tag_id"), GRID_START, GRID_STEP, GRID_WINDOW)
-    timeline = mo.activity_timeline(grids, FLIP_THRESHOLD, TIMELINE_WIDTH)
-    order = mo.flip_order(grids, FLIP_THRESHOLD)
+    display = mo.flip_display(grids, FLIP_THRESHOLD, TIMELINE_WIDTH)
     ranks = nearest.select("hub_id", F.lower(F.trim("tag_id")).alias("tag_id"), F.col("rank").alias("survey_rank"))
     return (
-        timeline.join(order, ["hub_id", "tag_id"], "left")
-        .join(ranks, ["hub_id", "tag_id"], "left")
+        display.join(ranks, ["hub_id", "tag_id"], "left")
         .select(
             "hub_id", "tag_id", "display_id", "survey_rank", "timeline",
             F.col("order").isNotNull().alias("flipped"), "age", F.col("order").alias("flip_order"),
