@@ -235,6 +235,16 @@ DRAIN_COLUMNS = ["message_id", "publish_time", "line_no", "tag_id", "measurement
 REDELIVERY_DAYS = 7
 
 
+def _drained_ids(spark: SparkSession, root: str, first: dt.date, last: dt.date) -> DataFrame:
+    """Drained message ids published from ``first`` to ``last``, read from those
+    dates' folders only, so the lookup does not grow with the stream's age."""
+    days = ",".join((first + dt.timedelta(days=d)).isoformat() for d in range((last - first).days + 1))
+    try:
+        return spark.read.option("basePath", root).parquet(os.path.join(root, f"publish_date={{{days}}}"))
+    except AnalysisException:
+        return spark.createDataFrame([], "message_id string, publish_date date, batch int")
+
+
 def stream_drain(
     spark: SparkSession,
     table_dir: str,
@@ -260,14 +270,16 @@ def stream_drain(
             first = batch.groupBy("message_id").agg(F.min("publish_time").alias("_first"))
             batch = batch.join(first, "message_id").where(F.col("publish_time") == F.col("_first"))
             batch = batch.dropDuplicates(["message_id"]).drop("_first")
-            seen = _read_batches(spark, ids_root, "message_id string, publish_date date")
-            earliest = batch.agg(F.min("publish_time")).first()[0]
-            horizon = F.date_sub(F.to_date(F.lit(earliest)), REDELIVERY_DAYS)
-            recent = seen.where((F.col("batch") < batch_id) & (F.col("publish_date") >= horizon))
-            batch = batch.join(recent.select("message_id"), "message_id", "left_anti")
-            batch.select("message_id", F.to_date("publish_time").alias("publish_date")).write.mode(
+            day = F.to_date("publish_time")
+            earliest, latest = batch.agg(F.min(day), F.max(day)).first()
+            if earliest is not None:
+                horizon = earliest - dt.timedelta(days=REDELIVERY_DAYS)
+                recent = _drained_ids(spark, ids_root, horizon, latest + dt.timedelta(days=REDELIVERY_DAYS))
+                recent = recent.where((F.col("batch") < batch_id) & (F.col("publish_date") >= F.lit(horizon)))
+                batch = batch.join(recent.select("message_id"), "message_id", "left_anti")
+            batch.select("message_id", day.alias("publish_date"), F.lit(batch_id).alias("batch")).write.mode(
                 "overwrite"
-            ).parquet(batch_folder(ids_root, batch_id))
+            ).option("partitionOverwriteMode", "dynamic").partitionBy("publish_date", "batch").parquet(ids_root)
         rows, rejected = envelopes.drain_envelopes(batch)
         rows.write.mode("overwrite").option("maxRecordsPerFile", ingest.INSERT_ROWS).parquet(
             batch_folder(rows_root, batch_id)

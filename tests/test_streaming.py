@@ -208,3 +208,32 @@ def test_flip_monitor_matches_a_model_over_arrivals(spark, scratch):
     want = _monitor_model(watched, start, step, survey.GRID_WINDOW, survey.FLIP_THRESHOLD)
     assert got == want
     assert len(want) > 10
+
+
+def test_drain_dedupe_across_arrivals(spark, scratch):
+    import base64
+    import datetime as dt
+
+    table_dir = os.path.join(scratch, "tables")
+    # A made-up one-line message body: time, tag, sensor words, radio, signal.
+    body = base64.b64encode(b"1793577600,aabbccddeeff,0102030405060708,0,-50").decode()
+    day0 = dt.datetime(2026, 11, 2, 12, 0)
+    arrivals = [
+        [("m1", day0), ("m3", day0)],
+        [("m1", day0 + dt.timedelta(days=2)), ("m2", day0 + dt.timedelta(days=3))],
+        [("m2", day0 + dt.timedelta(days=4))],
+        [("m3", day0 + dt.timedelta(days=20))],
+    ]
+    cols = "message_id string, publish_time timestamp, data string, attributes map<string,string>"
+    for part in arrivals:
+        spark.createDataFrame([(m, t, body, {"hub_id": "hub-1"}) for m, t in part], cols).coalesce(1).write.mode(
+            "append"
+        ).parquet(os.path.join(table_dir, "envelopes.parquet"))
+        time.sleep(1.1)
+    got = streams.stream_drain(spark, table_dir, os.path.join(scratch, "out"), files_per_trigger=1, dedupe=True)
+    deliveries = sorted((r["message_id"], r["publish_time"]) for r in got.select("message_id", "publish_time").collect())
+    # m1 and m2 come again within the redelivery horizon; m3's second copy comes in a
+    # micro-batch whose horizon starts after m3 was first drained.
+    assert deliveries == [
+        ("m1", day0), ("m2", day0 + dt.timedelta(days=3)), ("m3", day0), ("m3", day0 + dt.timedelta(days=20)),
+    ]
