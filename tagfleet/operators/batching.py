@@ -144,9 +144,13 @@ def publish_pending_batches(
     is after publishing: new batch ids written, acknowledged rows deleted.
     """
     store = drop_acknowledged(assign_batches(payloads, size), acks)
+    return batch_messages(store), store
+
+
+def batch_messages(store: DataFrame) -> DataFrame:
+    """One message (hub_id, batch_id, rows, body, data) per cut batch of a store."""
     bodies = compact_batches(store.where(F.col("batch_id") > 0))
-    messages = bodies.withColumn("data", encode_body(F.col("body")))
-    return messages, store
+    return bodies.withColumn("data", encode_body(F.col("body")))
 
 
 def release_batches(payloads: DataFrame) -> DataFrame:

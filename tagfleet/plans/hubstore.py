@@ -151,11 +151,14 @@ def publish_pending_batches(spark: SparkSession, table_dir: str, out_dir: str |
     Returns the messages; each is also written with its ``hub_id`` attribute.
     """
     size = store_batch_size(spark, table_dir)
-    messages, store = bat.publish_pending_batches(
+    _, store = bat.publish_pending_batches(
         _payloads(spark, table_dir), read_table(spark, table_dir, "acks"), size
     )
     out_dir = out_dir or scratch_dir(spark, "publish")
-    writers.write_table_version(store, os.path.join(out_dir, "payloads"))
+    # The messages are compacted from the store version as written, so the batches
+    # are cut once.
+    version = writers.write_table_version(store, os.path.join(out_dir, "payloads"))
+    messages = bat.batch_messages(spark.read.parquet(version))
     outbox = os.path.join(out_dir, "outbox")
     messages.select(
         "hub_id", "batch_id", "rows", "body", "data",
