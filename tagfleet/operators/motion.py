@@ -158,8 +158,8 @@ def flip_age(threshold: float = DEFAULT_THRESHOLD, align: str = "tag") -> Column
     tag did not flip."""
     if align not in ("tag", "time"):
         raise ValueError(f"align must be 'tag' or 'time', not {align!r}")
-    reference = F.col("last_slot") if align == "tag" else F.max("last_slot").over(Window.partitionBy("hub_id"))
-    return reference - last_flip_slot(threshold)
+    measured_from = F.col("last_slot") if align == "tag" else F.max("last_slot").over(Window.partitionBy("hub_id"))
+    return measured_from - last_flip_slot(threshold)
 
 
 def flip_order(grids: DataFrame, threshold: float = DEFAULT_THRESHOLD, align: str = "tag") -> DataFrame:
