@@ -166,6 +166,39 @@ def hub_local_tag_status(spark: SparkSession, table_dir: str) -> DataFrame:
     return rep.hub_local_tag_status(_readings(spark, table_dir), hubs, rep.HOURLY_ON_THRESHOLD, TZ)
 
 
+SCAN_HOUR_COVERAGE_SQL = f"""
+WITH z AS (
+  SELECT hub_id, min(tz) AS tz, min(installed_at) AS installed FROM hubs WHERE hub_id IS NOT NULL GROUP BY hub_id
+),
+l AS (
+  SELECT r.hub_id, timezone(coalesce(z.tz, '{{TZ}}'), to_timestamp(r.timestamp)) AS t,
+         CAST(timezone(coalesce(z.tz, '{{TZ}}'), z.installed) AS DATE) AS installed_day
+  FROM readings r LEFT JOIN z ON r.hub_id = z.hub_id
+  WHERE r.timestamp IS NOT NULL AND r.hub_id IS NOT NULL
+),
+h AS (
+  SELECT hub_id, CAST(t AS DATE) AS day, count(DISTINCT hour(t)) AS hours_heard, max(installed_day) AS installed_day
+  FROM l WHERE isodow(t) <= 5 AND hour(t) >= 8 AND hour(t) < 18 GROUP BY 1, 2
+),
+c AS (
+  SELECT hub_id, CAST(d AS DATE) AS day
+  FROM (SELECT hub_id, min(day) AS f, max(day) AS l FROM h
+        WHERE installed_day IS NULL OR day >= installed_day GROUP BY hub_id) s,
+       generate_series(CAST(s.f AS TIMESTAMP), CAST(s.l AS TIMESTAMP), INTERVAL 1 DAY) AS g(d)
+  WHERE isodow(d) <= 5
+)
+SELECT coalesce(c.hub_id, h.hub_id) AS hub_id, coalesce(c.day, h.day) AS day,
+       coalesce(h.hours_heard, 0)::BIGINT AS hours_heard, coalesce(h.hours_heard, 0) / 10 AS coverage
+FROM c FULL JOIN h ON c.hub_id = h.hub_id AND c.day = h.day
+"""
+
+
+def scan_hour_coverage(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Scan hours heard per hub and local weekday, outage days included."""
+    hubs = read_table(spark, table_dir, "hubs")
+    return rep.scan_hour_coverage(_readings(spark, table_dir), hubs, default_tz=TZ)
+
+
 RADIO_ECHO_SHARE_SQL = """
 WITH b AS (
   SELECT hub_id, coalesce(min(hci) < max(hci), false) AS echoed

@@ -23,6 +23,7 @@ CASES = {
     "radio_echo_share": (warehouse.radio_echo_share, warehouse.RADIO_ECHO_SHARE_SQL),
     "arrival_lag": (warehouse.arrival_lag, warehouse.ARRIVAL_LAG_SQL),
     "tag_temperature_daily": (warehouse.tag_temperature_daily, warehouse.TAG_TEMPERATURE_DAILY_SQL),
+    "scan_hour_coverage": (warehouse.scan_hour_coverage, warehouse.SCAN_HOUR_COVERAGE_SQL),
     "collection_hours_tag_status": (warehouse.collection_hours_tag_status, warehouse.COLLECTION_HOURS_TAG_STATUS_SQL),
     "export_event_reports": (warehouse.export_event_reports, warehouse.EXPORT_EVENT_REPORTS_SQL),
     "filter_time_range": (warehouse.filter_time_range, warehouse.FILTER_TIME_RANGE_SQL),

@@ -190,3 +190,35 @@ def test_tag_temperature_counts_each_broadcast_once(spark):
         for r in rep.tag_temperature_daily(spark.createDataFrame(rows, cols)).collect()
     ]
     assert got == [("abc", 2, 3, 60.0, 63.0, 61.5)]
+
+
+def test_scan_hour_coverage(spark):
+    import datetime as _dt
+
+    la = ZoneInfo("America/Los_Angeles")
+
+    def at(day, hour, minute=0):
+        return int(_dt.datetime(2026, 11, day, hour, minute, tzinfo=la).timestamp())
+
+    rows = [
+        ("h", "a", -50, at(2, 8)), ("h", "a", -50, at(2, 8, 30)), ("h", "a", -50, at(2, 17, 59)),  # Monday: 2 hours
+        ("h", "a", -50, at(2, 18)), ("h", "a", -50, at(2, 7)),  # outside the scan hours
+        ("h", "a", -50, at(7, 10)),  # Saturday
+        ("h", "a", -50, at(5, 9)),  # Thursday; Tuesday and Wednesday are outages
+        ("h", "a", -50, 7 * 3600 + 16 * 3600),  # a 1970 clock, Thursday 1970-01-01 15:00 local
+        (None, "a", -50, at(3, 9)),
+    ]
+    hubs = spark.createDataFrame(
+        [("h", "America/Los_Angeles", 1, _dt.datetime(2025, 1, 1))], "hub_id string, tz string, radios int, installed_at timestamp"
+    )
+    got = sorted(
+        (r["hub_id"], r["day"].isoformat(), r["hours_heard"], r["coverage"])
+        for r in rep.scan_hour_coverage(_readings(spark, rows), hubs).collect()
+    )
+    assert got == [
+        ("h", "1970-01-01", 1, 0.1),
+        ("h", "2026-11-02", 2, 0.2),
+        ("h", "2026-11-03", 0, 0.0),
+        ("h", "2026-11-04", 0, 0.0),
+        ("h", "2026-11-05", 1, 0.1),
+    ]
