@@ -324,9 +324,10 @@ def stream_hub_health(
         health.write.mode("overwrite").parquet(batch_folder(table, batch_id))
 
     _foreach_batch(counts, root, trigger, publish, mode="complete")
-    latest = _read_batches(spark, table, "hub_id string, current long, baseline long, growth long")
-    last = latest.agg(F.max("batch")).first()[0]
-    return latest.where(F.col("batch") == F.lit(last)).drop("batch")
+    last = _latest_batch(spark, table, 1 << 62)
+    if last is None:
+        return spark.createDataFrame([], "hub_id string, current long, baseline long, growth long")
+    return spark.read.parquet(batch_folder(table, last))
 
 
 # --- flip monitor --------------------------------------------------------------------
