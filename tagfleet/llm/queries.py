@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagfleet.llm import mixing, quality, rules
+from tagfleet.llm import mixing, quality, rules, simhash
 from tagfleet.session import read_table
 
 
@@ -38,3 +38,8 @@ def rule_verdicts(spark: SparkSession, table_dir: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "log_ratio"
     )
+
+
+def near_duplicate_groups(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicates(read_table(spark, table_dir, "documents"))

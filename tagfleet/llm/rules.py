@@ -1,6 +1,6 @@
 """Quality rules: text statistics and a log-likelihood ratio of hashed n-grams.
 
-Two multinomials over hashed word pairs and single tokens are counted, one over a trusted
+Two multinomials over hashed pairs of neighbouring tokens are counted, one over a trusted
 target and one over the raw corpus. A text's ratio is the mean of log(target / raw) over
 its n-grams; texts below a fixed threshold are dropped. Everything is a column expression
 over one row at a time, so nothing is shuffled but the n-gram counts.
@@ -16,7 +16,7 @@ from tagfleet.llm.sampling import hashed_sample
 
 BUCKETS = 10_000
 # A text is kept if its mean log ratio, in nats per n-gram, is at least this.
-THRESHOLD = -0.1
+THRESHOLD = -0.045
 # About this many trusted texts at most make up the target, chosen by a hash of their id.
 MAX_TRUSTED = 200_000
 
@@ -29,19 +29,21 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")
 
 
-def ngram_buckets(tokens: Column) -> Column:
-    """Bucket of every token and of every pair of neighbouring tokens."""
-    return F.flatten(
-        F.transform(
-            tokens,
-            lambda w, i: F.array(F.pmod(F.hash(w), F.lit(BUCKETS)), F.pmod(F.hash(w, F.get(tokens, i + 1), F.lit(2)), F.lit(BUCKETS))),
-        )
-    )
+def tokens(text: Column) -> Column:
+    """Runs of letters and digits, and runs of symbols, with their case."""
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"), F.lit(0))
+
 
+def neighbours(words_col: str, size: int) -> Column:
+    """One struct per word: the word and the ``size - 1`` after it, null past the end."""
+    return F.arrays_zip(*[
+        (F.slice(words_col, j + 1, F.greatest(F.size(words_col), F.lit(1))) if j else F.col(words_col)).alias(f"w{j}")
+        for j in range(size)
+    ])
 
-def with_tokens(docs: DataFrame, text_col: str) -> DataFrame:
-    """``_tokens``: runs of letters and digits, and runs of symbols, case kept."""
-    return docs.withColumn("_tokens", F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"), F.lit(0)))
+
+def bucket(gram: Column) -> Column:
+    return F.pmod(F.hash(gram), F.lit(BUCKETS))
 
 
 def learn_log_ratios(docs: DataFrame, trusted: DataFrame, text_col: str = "text", max_trusted: int = MAX_TRUSTED) -> np.ndarray:
@@ -52,8 +54,9 @@ def learn_log_ratios(docs: DataFrame, trusted: DataFrame, text_col: str = "text"
     """
     ids = hashed_sample(trusted.select("doc_id").dropna().distinct(), "doc_id", max_trusted).select(F.col("doc_id").alias("_trusted"))
     marked = docs.select("doc_id", text_col).join(F.broadcast(ids), F.col("doc_id") == F.col("_trusted"), "left")
-    grams = with_tokens(marked, text_col).select(F.col("_trusted").isNotNull().alias("good"), F.explode(ngram_buckets(F.col("_tokens"))).alias("bucket"))
-    counted = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count_if("good").alias("target")).collect()
+    marked = marked.select(F.col("_trusted").isNotNull().alias("good"), tokens(F.col(text_col)).alias("_tokens"))
+    grams = marked.select("good", F.explode(neighbours("_tokens", 2)).alias("gram"))
+    counted = grams.groupBy(bucket(F.col("gram")).alias("bucket")).agg(F.count("*").alias("raw"), F.count_if("good").alias("target")).collect()
     raw, target = np.ones(BUCKETS), np.ones(BUCKETS)
     for row in counted:
         raw[row.bucket] += row.raw
@@ -68,25 +71,26 @@ def repeated_window_words(docs: DataFrame, words_col: str, out: str, size: int =
     equal windows become neighbours and the work stays near linear in the text's length.
     """
     n = F.size(words_col)
-    bits = F.ceil(F.log2(n + 1)).cast("int")
     hashed = F.transform(
-        F.slice(words_col, F.lit(1), F.greatest(n - (size - 1), F.lit(0))),
-        lambda w, i: F.call_function("shiftleft", F.xxhash64(w, *[F.get(F.col(words_col), i + j) for j in range(1, size)]), F.col("_bits")).bitwiseOR(i.cast("long")),
-    )
-    window = lambda x: F.call_function("shiftright", x, F.col("_bits"))
-    docs = docs.withColumn("_bits", bits).withColumn("_packed", F.sort_array(hashed))
-    docs = docs.withColumn(
-        "_at",
-        F.sort_array(F.transform(
-            F.filter("_packed", lambda x, j: F.coalesce(window(x) == window(F.get("_packed", j - 1)), F.lit(False)) | F.coalesce(window(x) == window(F.get("_packed", j + 1)), F.lit(False))),
-            lambda x: x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_bits")) - 1),
-        )),
+        F.slice(neighbours(words_col, size), F.lit(1), F.greatest(n - (size - 1), F.lit(0))), lambda window: F.xxhash64(window)
     )
+    bits = F.col("_bits")
+    shift = lambda name, x: F.call_function(name, x, bits)
+    packed = F.sort_array(F.transform("_hashed", lambda x, i: shift("shiftleft", x).bitwiseOR(i.cast("long"))))
+    same = lambda x, other: F.coalesce(x.bitwiseXOR(other).between(0, F.col("_mask")), F.lit(False))
+    docs = docs.withColumns({"_hashed": hashed, "_bits": F.ceil(F.log2(n + 1)).cast("int")})
+    docs = docs.withColumns({
+        # Most texts repeat no window; only the others are sorted.
+        "_packed": F.when(F.size(F.array_distinct("_hashed")) < F.size("_hashed"), packed).otherwise(F.array().cast("array<bigint>")),
+        "_mask": shift("shiftleft", F.lit(1).cast("long")) - 1,
+    }).drop("_hashed")
+    repeated = F.filter("_packed", lambda x, j: same(x, F.get("_packed", j - 1)) | same(x, F.get("_packed", j + 1)))
+    docs = docs.withColumn("_at", F.sort_array(F.transform(repeated, lambda x: x.bitwiseAND(F.col("_mask")))))
     covered = F.aggregate(
         F.transform("_at", lambda p, j: F.least(F.lit(size).cast("long"), F.coalesce(F.get("_at", j + 1) - p, F.lit(size).cast("long")))),
         F.lit(0).cast("long"), lambda total, x: total + x,
     )
-    return docs.withColumn(out, covered).drop("_bits", "_packed", "_at")
+    return docs.withColumn(out, covered).drop("_bits", "_packed", "_mask", "_at")
 
 
 def apply_rules(docs: DataFrame, log_ratios: np.ndarray, text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
@@ -109,9 +113,9 @@ def apply_rules(docs: DataFrame, log_ratios: np.ndarray, text_col: str = "text",
         "n_words": F.size("_words").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
     })
-    out = repeated_window_words(out, "_words", "n_repeat_words")
-    out = with_tokens(out.drop("_words", "_lines"), text_col)
-    total = F.aggregate(ngram_buckets(F.col("_tokens")), F.lit(0.0), lambda total, b: total + F.get(table, b))
-    out = out.withColumn("log_ratio", F.when(F.size("_tokens") > 0, total / (2 * F.size("_tokens"))).otherwise(0.0)).drop("_tokens")
+    total = F.aggregate(neighbours("_tokens", 2), F.lit(0.0), lambda total, gram: total + F.get(table, bucket(gram)))
+    out = out.withColumn("_tokens", tokens(F.col(text_col)))
+    out = out.withColumn("log_ratio", F.when(F.size("_tokens") > 0, total / F.size("_tokens")).otherwise(0.0)).drop("_tokens")
+    out = repeated_window_words(out, "_words", "n_repeat_words").drop("_words", "_lines")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return out.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("log_ratio") >= threshold))
