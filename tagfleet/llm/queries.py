@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagfleet.llm import mixing, quality, rules, simhash
+from tagfleet.llm import mixing, quality, rules, secrets, simhash
 from tagfleet.session import read_table
 
 
@@ -43,3 +43,14 @@ def rule_verdicts(spark: SparkSession, table_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, table_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, table_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Secrets in every document: counts per kind, a digest of the certain ones, all spans."""
+    found = secrets.find_secrets(read_table(spark, table_dir, "documents"), ["doc_id"])
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    certain = secrets.span_text(F.filter("spans", lambda s: ~s["weak"]))
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(certain, 256).alias("base_sha256"), secrets.span_text(F.col("spans")).alias("spans"),
+    )
