@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagfleet.llm import mixing, quality, rules, secrets, simhash
+from tagfleet.llm import mixing, packing, quality, rules, secrets, simhash
 from tagfleet.session import read_table
 
 
@@ -14,11 +14,15 @@ def _remainder(n: int, id_col: str = "doc_id"):
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % n
 
 
+def training_labels(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The two thirds of the labels that may be learned from."""
+    return read_table(spark, table_dir, "labels").filter(_remainder(3) != 1)
+
+
 def quality_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     """Quality of every document, learned from two thirds of the labelled ones."""
     docs = read_table(spark, table_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, table_dir, "labels").filter(_remainder(3) != 1)
-    scored = quality.score_quality(docs, quality.fit_quality_model(docs, labels))
+    scored = quality.score_quality(docs, quality.fit_quality_model(docs, training_labels(spark, table_dir)))
     return scored.select("doc_id", F.coalesce(_remainder(3) == 1, F.lit(False)).alias("held_out"), "score", "predicted")
 
 
@@ -54,3 +58,9 @@ def secret_spans(spark: SparkSession, table_dir: str) -> DataFrame:
         "doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(certain, 256).alias("base_sha256"), secrets.span_text(F.col("spans")).alias("spans"),
     )
+
+
+def packed_sequences(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Where every piece of every tokenized document lies in sequences of 2048 tokens."""
+    docs = read_table(spark, table_dir, "documents")
+    return packing.pack(packing.token_pieces(docs, packing.ranks_path()))
