@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagfleet.llm import mixing, packing, quality, rules, secrets, simhash
+from tagfleet.llm import language_model, mixing, packing, quality, rules, secrets, simhash
 from tagfleet.session import read_table
 
 
@@ -64,3 +64,12 @@ def packed_sequences(spark: SparkSession, table_dir: str) -> DataFrame:
     """Where every piece of every tokenized document lies in sequences of 2048 tokens."""
     docs = read_table(spark, table_dir, "documents")
     return packing.pack(packing.token_pieces(docs, packing.ranks_path()))
+
+
+def language_model_scores(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Log-probability of every document under a model of nine tenths of them."""
+    docs = read_table(spark, table_dir, "documents").select("doc_id", "text")
+    scored = language_model.score_texts(docs, language_model.fit_language_model(docs.filter(_remainder(10) != 0)))
+    return scored.withColumn("held_out", F.coalesce(_remainder(10) == 0, F.lit(False))).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
