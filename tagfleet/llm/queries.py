@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagfleet.llm import language_model, mixing, packing, quality, rules, secrets, simhash
-from tagfleet.session import read_table
+from tagfleet.llm import code_search, language_model, licenses, mixing, packing, quality, rules, secrets, simhash, web_text
+from tagfleet.session import materialize, read_table
 
 
 def _remainder(n: int, id_col: str = "doc_id"):
@@ -73,3 +73,20 @@ def language_model_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     return scored.withColumn("held_out", F.coalesce(_remainder(10) == 0, F.lit(False))).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def page_texts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    texts = web_text.extract_text(read_table(spark, table_dir, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_embeddings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The ten nearest sign codes of every fiftieth embedding, among all embeddings."""
+    codes = materialize(code_search.sign_codes(read_table(spark, table_dir, "embeddings"), "vec_id", "embedding"))
+    return code_search.nearest_codes(codes, codes.filter("id % 50 = 0"), k=10)
+
+
+def license_matches(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Licence texts and notices in all documents."""
+    return licenses.find_licenses(read_table(spark, table_dir, "documents"))
