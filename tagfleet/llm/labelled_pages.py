@@ -46,4 +46,9 @@ PAGES = [
     f"<div data-main><p>{_SHORT}</p></div>",
     "<p data-main>No</p>",
     f"<p data-main>{_SHORT}</p>",
+    f"<main data-main><p>{_SHORT}</p><form data-other><p>Mail</p></form><p>{_LONG}</p></main><footer>Imprint</footer>",
+    f"<article data-main><form data-other><p>Name</p><p>Mail</p></form><p>{_SHORT}</p><aside data-other><p>{_SHORT}</p><p>No</p></aside></article>",
+    f"<main data-main><nav data-other><p>{_SHORT}</p></nav><h1>Yes</h1><p>{_SHORT}</p><footer data-other><p>{_SHORT}</p></footer></main>",
+    f"<div class='content' data-main><p>{_SHORT}</p><div class='ad' data-other><p>{_SHORT}</p><p>No</p></div><p>{_SHORT}</p></div>",
+    f"<article data-main><p>{_LONG}</p><div class='comments' data-other><div><p>{_SHORT}</p><p>{_REPLY}</p></div></div></article>",
 ]
