@@ -19,11 +19,11 @@ def fixed_decimals(x, places: int) -> Column:
     result is then the double nearest to the printed decimal, which ``%f`` prints
     unchanged. Temperatures are not exact multiples, but for every one of the 65,536
     raw temperature words the result agrees with printf as well. The sign of a
-    negative value that rounds to zero is kept (-0.000).
+    negative value that rounds to zero is kept (-0.000); null stays null.
     """
     scale = float(10**places)
     rounded = F.rint(_col(x) * F.lit(scale)) / F.lit(scale)
-    return F.format_string(f"%.{places}f", rounded)
+    return F.when(rounded.isNotNull(), F.format_string(f"%.{places}f", rounded))
 
 
 def display_id(tag_id) -> Column:

@@ -13,13 +13,6 @@ from pyspark.sql import functions as F
 
 DEFAULT_TZ = "America/Los_Angeles"
 
-# Display formats of the reports: the hub status line (like
-# "Mon Oct 15, 2018 - 05:04:27 PM") and the payload store's human time.
-STATUS_TIME_FORMAT = "EEE MMM dd, yyyy - hh:mm:ss a"
-HUMAN_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
-
-
 def _epoch_ntz() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
@@ -42,6 +35,19 @@ def local_civil(epoch_seconds, tz=DEFAULT_TZ) -> Column:
     return F.convert_timezone(F.lit("UTC"), _zone(tz), utc_civil(epoch_seconds))
 
 
+def status_text(civil: Column) -> Column:
+    """Civil time as the hub status line shows it: ``Mon Oct 15, 2018 - 05:04:27 PM``."""
+    two = lambda part: F.lpad(part.cast("string"), 2, "0")
+    clock = F.concat_ws(":", two((F.hour(civil) + 11) % 12 + 1), two(F.minute(civil)), two(F.second(civil).cast("int")))
+    half = F.when(F.hour(civil) < 12, " AM").otherwise(" PM")
+    return F.concat(F.date_format(F.to_date(civil), "EEE MMM dd, yyyy - "), clock, half)
+
+
+def human_text(civil: Column) -> Column:
+    """Civil time as ``2018-10-15 17:04:27``."""
+    return civil.cast("string")
+
+
 def truncate_hour(civil: Column) -> Column:
     """Civil time cut to the hour, staying ``TIMESTAMP_NTZ``."""
     return F.make_timestamp_ntz(

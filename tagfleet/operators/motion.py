@@ -99,10 +99,11 @@ def motion_grid(grids: DataFrame) -> DataFrame:
 
 def _deltas(grid: Column) -> Column:
     """Change from each kept slot to the next; 0 when either side is null."""
-    return F.transform(
-        F.sequence(F.lit(1), F.size(grid) - F.lit(1)),
-        lambda i: F.coalesce(grid[i] - grid[i - 1], F.lit(0.0)),
+    changes = F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(grid) - F.lit(1), F.lit(1))),
+        lambda i: F.coalesce(F.get(grid, i) - F.get(grid, i - 1), F.lit(0.0)),
     )
+    return F.slice(changes, F.lit(1), F.size(grid) - F.lit(1))  # none for a single slot
 
 
 def flip_events(grids: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:

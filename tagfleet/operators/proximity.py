@@ -76,15 +76,23 @@ def new_snapshot(setup: DataFrame, now: int) -> DataFrame:
     return setup.select("hub_id", "tag_id", "avg_rssi", F.lit(now).cast("bigint").alias("taken_at"))
 
 
+def replace_surveys(surveys: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """The survey table with the surveyed hubs' earlier surveys replaced by ``snapshot``.
+    Readings without a tag id are left out."""
+    hubs = small_side(snapshot.select("hub_id").distinct())
+    return surveys.join(hubs, "hub_id", "left_anti").unionByName(snapshot.where(F.col("tag_id").isNotNull()))
+
+
 def nearest_tags(snapshots: DataFrame, n: int) -> DataFrame:
     """The ``n`` strongest tags of each hub's latest survey; ``short`` flags a hub whose
-    survey has fewer than ``n`` tags."""
+    survey has fewer than ``n`` tags. A tag listed twice counts once, at its strongest."""
     if n <= 0:
         raise ValueError("n must be positive")
     latest = snapshots.groupBy("hub_id").agg(F.max("taken_at").alias("taken_at"))
     current = snapshots.join(small_side(latest), ["hub_id", "taken_at"], "left_semi").where(
         F.col("avg_rssi").isNotNull()
     )
+    current = current.groupBy("hub_id", "tag_id").agg(F.max("avg_rssi").alias("avg_rssi"))
     ranked = rank_by_signal(current)
     sizes = Window.partitionBy("hub_id")
     return (

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tagfleet.functions.timecols import (
     DEFAULT_TZ,
-    HUMAN_TIME_FORMAT,
-    STATUS_TIME_FORMAT,
+    human_text,
+    status_text,
     local_civil,
     truncate_day,
     truncate_hour,
@@ -55,7 +55,7 @@ def hub_status(m: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
         .select(
             "hub_id",
             "readings",
-            F.date_format(local_civil("_last", tz), STATUS_TIME_FORMAT).alias("last_seen"),
+            status_text(local_civil("_last", tz)).alias("last_seen"),
         )
     )
 
@@ -67,14 +67,12 @@ def hub_last_seen(m: DataFrame, hub_id: str, tz: str = DEFAULT_TZ) -> DataFrame:
     )
 
 
-def hub_activity_summary(m: DataFrame, exact: bool = False) -> DataFrame:
+def hub_activity_summary(m: DataFrame) -> DataFrame:
     """Per hub: summed RSSI, dated rows and the distinct UTC days with readings.
 
-    The day count is a HyperLogLog estimate unless ``exact``; its relative standard
-    deviation is 5%.
+    A hub has few days, so they are counted exactly.
     """
-    day = utc_date("timestamp")
-    days = F.count_distinct(day) if exact else F.approx_count_distinct(day)
+    days = F.count_distinct(utc_date("timestamp"))
     return (
         m.groupBy("hub_id")
         .agg(
@@ -366,7 +364,7 @@ def latest_rows(payloads: DataFrame, n: int = 20, tz: str = DEFAULT_TZ) -> DataF
     """The ``n`` newest rows with a local human-readable time (a top-k, not a sort)."""
     cols = [c for c in payloads.columns]
     top = payloads.orderBy(F.desc_nulls_last("timestamp"), F.desc("seq")).limit(n)
-    human = F.date_format(local_civil("timestamp", tz), HUMAN_TIME_FORMAT).alias("human_time")
+    human = human_text(local_civil("timestamp", tz)).alias("human_time")
     out = ["seq", "hub_id", "batch_id", human, *[c for c in cols if c not in ("seq", "hub_id", "batch_id")]]
     return top.select(*out)
 

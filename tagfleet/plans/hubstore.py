@@ -1,8 +1,6 @@
 """Jobs over the hubs' payload store (``payloads``) and delivery results (``acks``).
 
-The batch size of the batching jobs is the size the store already uses: the row
-count of its largest cut batch, or the default of 20,000 rows for a store that has
-never cut one.
+The batching jobs cut batches of ``size`` rows, 20,000 unless told otherwise.
 """
 
 from __future__ import annotations
@@ -15,7 +13,7 @@ from pyspark.sql import functions as F
 from tagfleet.functions.timecols import DEFAULT_TZ
 from tagfleet.operators import batching as bat
 from tagfleet.operators import reports as rep
-from tagfleet.session import read_table, scratch_dir
+from tagfleet.session import read_table, run_dir, scratch_dir
 from tagfleet.sinks import writers
 
 TZ = DEFAULT_TZ
@@ -27,16 +25,7 @@ def _payloads(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, "payloads")
 
 
-def store_batch_size(spark: SparkSession, table_dir: str) -> int:
-    """Rows per batch in the store: its largest cut batch, else the default."""
-    sizes = _payloads(spark, table_dir).where(F.col("batch_id") > 0).groupBy("hub_id", "batch_id").count()
-    largest = sizes.agg(F.max("count")).first()[0]
-    return int(largest) if largest else bat.DEFAULT_BATCH_SIZE
-
-
-_SIZE_SQL = f"""size AS (
-  SELECT coalesce(max(c), {bat.DEFAULT_BATCH_SIZE}) AS s
-  FROM (SELECT count(*) AS c FROM payloads WHERE batch_id > 0 GROUP BY hub_id, batch_id))"""
+_SIZE_SQL = f"size AS (SELECT {bat.DEFAULT_BATCH_SIZE} AS s)"
 
 BATCH_INVENTORY_SQL = "SELECT hub_id, batch_id, count(*) AS rows FROM payloads GROUP BY hub_id, batch_id"
 
@@ -53,8 +42,8 @@ FROM p, size
 """
 
 
-def batch_backlog(spark: SparkSession, table_dir: str) -> DataFrame:
-    return bat.batch_backlog(_payloads(spark, table_dir), store_batch_size(spark, table_dir))
+def batch_backlog(spark: SparkSession, table_dir: str, size: int = bat.DEFAULT_BATCH_SIZE) -> DataFrame:
+    return bat.batch_backlog(_payloads(spark, table_dir), size)
 
 
 LATEST_READINGS_SQL = f"""
@@ -117,9 +106,11 @@ assigned AS (
 ASSIGN_BATCHES_SQL = _ASSIGNED_SQL + "\nSELECT * FROM assigned"
 
 
-def assign_batches(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+def assign_batches(
+    spark: SparkSession, table_dir: str, out_dir: str | None = None, size: int = bat.DEFAULT_BATCH_SIZE
+) -> DataFrame:
     """Cut due batches and write the store back with the new batch ids."""
-    assigned = bat.assign_batches(_payloads(spark, table_dir), store_batch_size(spark, table_dir))
+    assigned = bat.assign_batches(_payloads(spark, table_dir), size)
     version = writers.write_table_version(assigned, out_dir or scratch_dir(spark, "payloads"))
     return spark.read.parquet(version)
 
@@ -144,17 +135,18 @@ FROM lined GROUP BY hub_id, batch_id
 """
 
 
-def publish_pending_batches(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+def publish_pending_batches(
+    spark: SparkSession, table_dir: str, out_dir: str | None = None, size: int = bat.DEFAULT_BATCH_SIZE
+) -> DataFrame:
     """Cut due batches, compact every unacknowledged batch into a message and write
     the store back without the acknowledged rows.
 
     Returns the messages; each is also written with its ``hub_id`` attribute.
     """
-    size = store_batch_size(spark, table_dir)
     _, store = bat.publish_pending_batches(
         _payloads(spark, table_dir), read_table(spark, table_dir, "acks"), size
     )
-    out_dir = out_dir or scratch_dir(spark, "publish")
+    out_dir = run_dir(spark, out_dir, "publish")
     # The messages are compacted from the store version as written, so the batches
     # are cut once.
     version = writers.write_table_version(store, os.path.join(out_dir, "payloads"))

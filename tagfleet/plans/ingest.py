@@ -14,7 +14,7 @@ from tagfleet.functions.text import measurement_csv_line
 from tagfleet.functions.timecols import DEFAULT_TZ, epoch_of_timestamp
 from tagfleet.operators import batching as bat
 from tagfleet.operators import decode as dec
-from tagfleet.session import read_table, scratch_dir
+from tagfleet.session import read_table, run_dir
 from tagfleet.sinks import writers
 from tagfleet.sinks.writers import Sink
 from tagfleet.sources import captures, envelopes, records
@@ -35,6 +35,12 @@ def _lines(spark: SparkSession, table_dir: str, *kinds: str) -> DataFrame:
     return rl.where(F.col("kind").isin(*kinds)).select("file", "line_no", "line")
 
 
+def written_once(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back, so that later uses don't compute it again."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # --- advertisements -----------------------------------------------------------------
 
 def collector_measurements(adverts: DataFrame, min_rssi: int = dec.DEFAULT_MIN_RSSI) -> DataFrame:
@@ -48,7 +54,8 @@ def collector_to_daily_csv(spark: SparkSession, table_dir: str, out_dir: str | N
     """Decode scanner advertisements and write them as headerless daily CSV bundles
     under the upload date; nothing is written for empty input."""
     rows = collector_measurements(read_table(spark, table_dir, "adverts"))
-    out_dir = out_dir or scratch_dir(spark, "daily-csv")
+    out_dir = run_dir(spark, out_dir, "daily-csv")
+    rows = written_once(rows, os.path.join(out_dir, "decoded"))
     writers.write_daily_csv(rows, out_dir, UPLOAD_TS)
     return rows
 
@@ -65,7 +72,7 @@ def sniffed_payloads(adverts: DataFrame, bundle_rows: int = BUNDLE_ROWS) -> Data
 def sniff_to_payload_store(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the full bundles of sniffed sensor payloads to the store as pending."""
     rows = sniffed_payloads(read_table(spark, table_dir, "adverts"))
-    path = os.path.join(out_dir or scratch_dir(spark, "payload-store"), "payloads")
+    path = os.path.join(run_dir(spark, out_dir, "payload-store"), "payloads")
     rows.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
@@ -88,7 +95,7 @@ def capture_to_frames(spark: SparkSession, table_dir: str, out_dir: str | None =
     """Reassemble capture text into frames, keep sensor frames and write them as JSON
     lines with ``timestamp`` and ``packet_data``."""
     frames = captures.capture_to_frames(read_table(spark, table_dir, "dump_lines"))
-    path = os.path.join(out_dir or scratch_dir(spark, "frames"), "frames")
+    path = os.path.join(run_dir(spark, out_dir, "frames"), "frames")
     frames.write.mode("append").parquet(path + "-table")
     kept = spark.read.parquet(path + "-table")
     writers.write_json_lines(kept.select("timestamp", "packet_data"), path)
@@ -121,11 +128,11 @@ def upload_weekly_bundles(rows: DataFrame, sinks: Sequence[Sink]) -> None:
     writers.write_fanout(ordered, sinks)
 
 
-def weekly_csv_sink(root: str, upload_ts: int) -> Sink:
+def weekly_csv_sink(root: str, upload_ts: int, mode: str = "append") -> Sink:
     """A sink writing one CSV file per bundle under ``root/%Y/%m/%W/hub_id=<hub>``."""
 
     def sink(df: DataFrame) -> None:
-        writers.write_weekly_csv(df, root, upload_ts, bundle_rows=BUNDLE_ROWS, partition_by="hub_id")
+        writers.write_weekly_csv(df, root, upload_ts, bundle_rows=BUNDLE_ROWS, partition_by="hub_id", mode=mode)
 
     return sink
 
@@ -136,7 +143,8 @@ def frames_to_weekly_csv(
     """Decode JSON frame lines, quarantine refused lines and upload bundles of 100
     rows per hub as weekly CSV to every sink (here ``n_sinks`` folders)."""
     rows, refused = frame_measurements(_lines(spark, table_dir, "frame_json"))
-    out_dir = out_dir or scratch_dir(spark, "weekly-csv")
+    out_dir = run_dir(spark, out_dir, "weekly-csv")
+    rows = written_once(rows, os.path.join(out_dir, "decoded"))
     refused.write.mode("append").parquet(os.path.join(out_dir, "quarantine"))
     sinks = [weekly_csv_sink(os.path.join(out_dir, f"sink{i}"), UPLOAD_TS) for i in range(n_sinks)]
     upload_weekly_bundles(rows, sinks)
@@ -148,8 +156,10 @@ def frames_to_weekly_csv(
 def replay_measurement_json(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay measurement JSON lines stamped with the ingest time and write them as
     daily CSV under the upload date."""
-    rows, _ = records.read_measurement_json(_lines(spark, table_dir, "measurement_json"), UPLOAD_TS)
-    out_dir = out_dir or scratch_dir(spark, "replay")
+    rows, refused = records.read_measurement_json(_lines(spark, table_dir, "measurement_json"), UPLOAD_TS)
+    out_dir = run_dir(spark, out_dir, "replay")
+    rows = written_once(rows, os.path.join(out_dir, "decoded"))
+    refused.write.parquet(os.path.join(out_dir, "rejected"))
     writers.write_daily_csv(rows.withColumn("csv_line", measurement_csv_line(3)), out_dir, UPLOAD_TS)
     return rows
 
@@ -158,17 +168,17 @@ def load_measurement_csv(spark: SparkSession, table_dir: str, out_dir: str | Non
     """Append 8-column CSV bundles to the measurement table by ``event_date`` and
     keep the rejected records beside it."""
     loaded, rejected = records.read_measurement_csv(_lines(spark, table_dir, "measurement_csv"))
-    out_dir = out_dir or scratch_dir(spark, "measurement-csv")
+    out_dir = run_dir(spark, out_dir, "measurement-csv")
     writers.write_partitioned_table(loaded, os.path.join(out_dir, "readings"))
     rejected.write.mode("append").parquet(os.path.join(out_dir, "rejected"))
-    return spark.read.parquet(os.path.join(out_dir, "readings")).select(*MEASUREMENT_COLUMNS, "event_date")
+    return spark.read.schema(loaded.schema).parquet(os.path.join(out_dir, "readings")).select(*MEASUREMENT_COLUMNS, "event_date")
 
 
 def load_payload_csv(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append 5-column payload CSV lines to the store as pending; rejected lines are
     kept for the report."""
     loaded, rejected = records.read_payload_csv(_lines(spark, table_dir, "payload_csv"))
-    out_dir = out_dir or scratch_dir(spark, "payload-csv")
+    out_dir = run_dir(spark, out_dir, "payload-csv")
     loaded.write.mode("append").parquet(os.path.join(out_dir, "payloads"))
     rejected.write.mode("append").parquet(os.path.join(out_dir, "rejected"))
     return spark.read.parquet(os.path.join(out_dir, "payloads"))
@@ -180,7 +190,7 @@ def drain_to_warehouse(spark: SparkSession, table_dir: str, out_dir: str | None
     """Unpack and expand every delivery, append the rows to the hex warehouse table
     in inserts of at most 10,000 rows and quarantine refused messages."""
     rows, rejected = envelopes.drain_envelopes(read_table(spark, table_dir, "envelopes"))
-    out_dir = out_dir or scratch_dir(spark, "drain")
+    out_dir = run_dir(spark, out_dir, "drain")
     writers.write_chunked(rows, os.path.join(out_dir, "hex_readings"), INSERT_ROWS)
     rejected.write.mode("append").parquet(os.path.join(out_dir, "quarantine"))
     return spark.read.parquet(os.path.join(out_dir, "hex_readings"))

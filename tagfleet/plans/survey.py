@@ -1,7 +1,7 @@
 """Tag survey and flip identification jobs over ``readings``, ``watchlist``,
 ``surveys`` and ``hubs``.
 
-The grid jobs count minute slots from the first Monday of the readings and keep the
+The grid jobs count seconds from the first Monday of the readings and keep the
 last 80 of each watched tag, the flip display's width.
 """
 
@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from tagfleet.operators import motion as mo
 from tagfleet.operators import proximity as px
-from tagfleet.session import read_table, scratch_dir
+from tagfleet.session import read_table, run_dir
 
-# Grid origin 2026-10-19 00:00 UTC, one-minute slots, 80 slots kept.
+# Grid origin 2026-10-19 00:00 UTC, one-second slots, 80 slots kept.
 GRID_START = 1792368000
-GRID_STEP = 60
+GRID_STEP = 1
 GRID_WINDOW = mo.DEFAULT_WINDOW
 FLIP_THRESHOLD = mo.DEFAULT_THRESHOLD
 TIMELINE_WIDTH = mo.DEFAULT_WIDTH
@@ -156,19 +156,23 @@ FROM a LEFT JOIN prev ON a.hub_id = prev.hub_id AND a.tag_id = prev.tag_id
 
 
 def tag_survey_setup(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Survey each hub's tags, rank them, compare with the previous survey and save
-    the new survey as the hub's latest snapshot."""
-    setup = px.survey_setup(_readings(spark, table_dir), read_table(spark, table_dir, "surveys"), SURVEY_START, SURVEY_SECONDS)
-    path = os.path.join(out_dir or scratch_dir(spark, "surveys"), "surveys")
-    setup.write.mode("append").parquet(path + "-setup")
-    result = spark.read.parquet(path + "-setup")
-    px.new_snapshot(result, SURVEY_NOW).write.mode("append").parquet(path)
+    """Survey each hub's tags, rank them, compare with the previous survey and save a new
+    version of the survey table, ``surveys.parquet``, in which the new surveys stand in
+    place of their hubs' old ones."""
+    surveys = read_table(spark, table_dir, "surveys")
+    setup = px.survey_setup(_readings(spark, table_dir), surveys, SURVEY_START, SURVEY_SECONDS)
+    out_dir = run_dir(spark, out_dir, "surveys")
+    setup.write.parquet(os.path.join(out_dir, "setup"))
+    result = spark.read.parquet(os.path.join(out_dir, "setup"))
+    px.replace_surveys(surveys, px.new_snapshot(result, SURVEY_NOW)).write.parquet(os.path.join(out_dir, "surveys.parquet"))
     return result
 
 
 NEAREST_TAGS_SQL = f"""
 WITH latest AS (SELECT hub_id, max(taken_at) AS taken_at FROM surveys GROUP BY hub_id),
-cur AS (SELECT s.* FROM surveys s JOIN latest USING (hub_id, taken_at) WHERE s.avg_rssi IS NOT NULL),
+cur AS (
+  SELECT hub_id, tag_id, max(avg_rssi) AS avg_rssi FROM surveys JOIN latest USING (hub_id, taken_at)
+  WHERE avg_rssi IS NOT NULL GROUP BY hub_id, tag_id),
 ranked AS (
   SELECT hub_id, tag_id, avg_rssi,
          row_number() OVER (PARTITION BY hub_id ORDER BY avg_rssi DESC, tag_id) AS rank,

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tagfleet.functions.timecols import DEFAULT_TZ
 from tagfleet.operators import decode as dec
 from tagfleet.operators import reports as rep
-from tagfleet.session import read_table, scratch_dir
+from tagfleet.session import read_table, run_dir, scratch_dir
 from tagfleet.sinks import writers
 
 # Time range of the range queries: the second week of readings, 2026-10-26 00:00 UTC
@@ -356,11 +356,12 @@ def decode_hex_table(spark: SparkSession, table_dir: str, out_dir: str | None =
     a quarantine folder, then returns the decoded table as written.
     """
     hex_rows = read_table(spark, table_dir, "hex_readings")
-    out_dir = out_dir or scratch_dir(spark, "decode-hex")
+    out_dir = run_dir(spark, out_dir, "decode-hex")
     decoded_path = os.path.join(out_dir, "readings")
-    writers.write_partitioned_table(dec.decode_hex_table(hex_rows), decoded_path)
+    decoded = dec.decode_hex_table(hex_rows)
+    writers.write_partitioned_table(decoded, decoded_path)
     dec.rejected_hex_rows(hex_rows).write.mode("append").parquet(os.path.join(out_dir, "quarantine"))
-    return spark.read.parquet(decoded_path).select(
+    return spark.read.schema(decoded.schema).parquet(decoded_path).select(
         "seq", "hub_id", "tag_id", "temperature", "x_accel", "y_accel", "z_accel", "rssi", "hci", "timestamp",
         "event_date",
     )

@@ -59,6 +59,12 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(checkpoint_root(spark), "tagfleet", purpose, uuid.uuid4().hex)
 
 
+def run_dir(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
+    """A new folder for what one run writes: below ``out_dir``, or below the checkpoint
+    root if none is given. Runs never mix, so a job returns exactly what it wrote."""
+    return os.path.join(out_dir, f"run={uuid.uuid4().hex}") if out_dir else scratch_dir(spark, purpose)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage so that a plan with physical partition ids is computed exactly once.
 

@@ -50,6 +50,7 @@ def write_csv_lines(
     column: str = "csv_line",
     max_rows: int | None = None,
     partition_by: str | None = None,
+    mode: str = "append",
 ) -> bool:
     """Headerless CSV text, one prepared line per row, optionally in one folder per
     value of ``partition_by``. Empty input writes nothing.
@@ -60,7 +61,7 @@ def write_csv_lines(
     text = lines.select(F.col(column).alias("value"), *extra)
     if text.isEmpty():
         return False
-    writer = text.write.mode("append")
+    writer = text.write.mode(mode)
     if max_rows:
         writer = writer.option("maxRecordsPerFile", max_rows)
     if partition_by:
@@ -69,9 +70,9 @@ def write_csv_lines(
     return True
 
 
-def write_daily_csv(lines: DataFrame, root: str, upload_ts: int, column: str = "csv_line") -> bool:
+def write_daily_csv(lines: DataFrame, root: str, upload_ts: int, column: str = "csv_line", mode: str = "append") -> bool:
     """CSV lines under ``root/%Y/%m/%d`` of the upload time."""
-    return write_csv_lines(lines, os.path.join(root, upload_folder(upload_ts, "daily")), column)
+    return write_csv_lines(lines, os.path.join(root, upload_folder(upload_ts, "daily")), column, mode=mode)
 
 
 def write_weekly_csv(
@@ -81,6 +82,7 @@ def write_weekly_csv(
     column: str = "csv_line",
     bundle_rows: int | None = None,
     partition_by: str | None = None,
+    mode: str = "append",
 ) -> bool:
     """CSV lines under ``root/%Y/%m/%W`` of the upload time.
 
@@ -89,7 +91,7 @@ def write_weekly_csv(
     value full, and each bundle within one task.
     """
     folder = os.path.join(root, upload_folder(upload_ts, "weekly"))
-    return write_csv_lines(lines, folder, column, bundle_rows, partition_by)
+    return write_csv_lines(lines, folder, column, bundle_rows, partition_by, mode)
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tagfleet.functions.timecols import utc_date
 
-FRAME_JSON_SCHEMA = "timestamp string, packet_data string"
 MEASUREMENT_JSON_SCHEMA = (
     "hub_id string, tag_id string, temperature double, x_acc double, y_acc double, z_acc double, rssi int"
 )
@@ -50,8 +49,21 @@ def hub_from_file_name(file: Column) -> Column:
 
 
 def is_json_object(line: Column) -> Column:
-    """True when the text parses as one JSON object (a byte-order mark does not)."""
-    return F.coalesce(F.json_object_keys(line).isNotNull(), F.lit(False))
+    """True when the text is one JSON object and nothing else.
+
+    JSON functions ignore what follows a value, so the text is parsed as the first of two
+    members: anything after it breaks the second.
+    """
+    framed = F.concat(F.lit('{"line":'), line, F.lit(',"end":1}'))
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(framed), "$.line", "variant"))
+    whole = (F.size(F.json_object_keys(framed)) == 2) & (F.try_variant_get(F.try_parse_json(framed), "$.end", "int") == 1)
+    return F.coalesce(kind.startswith("OBJECT") & whole, F.lit(False))
+
+
+def text_member(line: Column, name: str) -> Column:
+    """A text member of a JSON object; null if it is missing or of another type."""
+    value = F.try_variant_get(F.try_parse_json(line), f"$.{name}", "variant")
+    return F.when(F.schema_of_variant(value) == "STRING", F.get_json_object(line, f"$.{name}"))
 
 
 # --- frames -------------------------------------------------------------------------
@@ -60,11 +72,10 @@ def read_frame_json(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """JSON frame lines ``{"timestamp", "packet_data"}`` as frames, and the lines that
     are not JSON objects."""
     ok = is_json_object(F.col("line"))
-    parsed = lines.where(ok).withColumn("_j", F.from_json("line", FRAME_JSON_SCHEMA))
-    frames = parsed.select(
+    frames = lines.where(ok).select(
         *[c for c in lines.columns if c != "line"],
-        F.col("_j.timestamp").alias("timestamp"),
-        F.col("_j.packet_data").alias("packet_data"),
+        text_member(F.col("line"), "timestamp").alias("timestamp"),
+        text_member(F.col("line"), "packet_data").alias("packet_data"),
     )
     rejected = lines.where(~ok).withColumn("reason", F.lit("not a JSON object"))
     return frames, rejected
@@ -110,8 +121,8 @@ def read_measurement_json(lines: DataFrame, ingest_ts: int) -> tuple[DataFrame,
     parsed = lines.where(ok).withColumn("_j", F.from_json("line", MEASUREMENT_JSON_SCHEMA))
     rows = parsed.select(
         *[c for c in lines.columns if c != "line"],
-        F.col("_j.hub_id").alias("hub_id"),
-        F.col("_j.tag_id").alias("tag_id"),
+        text_member(F.col("line"), "hub_id").alias("hub_id"),
+        text_member(F.col("line"), "tag_id").alias("tag_id"),
         F.col("_j.temperature").alias("temperature"),
         F.col("_j.x_acc").alias("x_accel"),
         F.col("_j.y_acc").alias("y_accel"),

@@ -20,13 +20,14 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagfleet.functions.text import measurement_csv_line
 from tagfleet.functions.timecols import DEFAULT_TZ
 from tagfleet.operators import decode as dec
 from tagfleet.operators import motion as mo
+from tagfleet.operators.batching import DEFAULT_BATCH_SIZE
 from tagfleet.operators.ordering import number_in_order
 from tagfleet.plans import ingest, survey
 from tagfleet.session import read_table, release_small_sides, scratch_dir, small_side, table_path
@@ -49,7 +50,8 @@ def read_stream(spark: SparkSession, table_dir: str, name: str, files_per_trigge
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if os.path.isdir(path):
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(table_dir)
 
@@ -131,6 +133,19 @@ def _previous_carry(spark: SparkSession, root: str, batch_id: int, schema) -> Da
     return spark.read.parquet(batch_folder(root, last)).select(*schema.fieldNames())
 
 
+def _kept_setting(spark: SparkSession, root: str, name: str, value: int) -> int:
+    """The value a stream first started with, stored beside its checkpoint, so that a
+    restart goes on with it."""
+    path = os.path.join(root, "settings", name)
+    try:
+        return spark.read.schema("value long").parquet(path).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    spark.createDataFrame([(value,)], "value long").coalesce(1).write.parquet(path)
+    return value
+
+
 # --- stateless ingest -----------------------------------------------------------------
 
 def stream_ingest(spark: SparkSession, table_dir: str, out_dir: str | None = None, files_per_trigger: int | None = None, trigger: dict = AVAILABLE_NOW) -> DataFrame:
@@ -147,7 +162,8 @@ def stream_timed_export(
     CSV under its upload date; an empty period writes nothing. Returns every
     flushed row."""
     if "processingTime" in trigger:
-        seconds = float(str(trigger["processingTime"]).split()[0])
+        period = F.lit(0).cast("timestamp") + F.expr(f"interval {trigger['processingTime']}")
+        seconds = spark.range(1).select(F.unix_millis(period) / 1000).first()[0]
         if seconds < MIN_FLUSH_SECONDS:
             raise ValueError(f"flush period must be at least {MIN_FLUSH_SECONDS} seconds")
     root = out_dir or scratch_dir(spark, "stream-timed-export")
@@ -160,7 +176,7 @@ def stream_timed_export(
             return
         upload_ts = int(dt.datetime.now(dt.timezone.utc).timestamp())
         cached = batch.persist()
-        writers.write_daily_csv(cached, os.path.join(root, "csv", f"batch={batch_id}"), upload_ts)
+        writers.write_daily_csv(cached, os.path.join(root, "csv", f"batch={batch_id}"), upload_ts, mode="overwrite")
         cached.write.mode("overwrite").parquet(batch_folder(os.path.join(root, "flushed"), batch_id))
         cached.unpersist()
 
@@ -175,7 +191,7 @@ def stream_count_batches(
     table_dir: str,
     out_dir: str | None = None,
     files_per_trigger: int | None = None,
-    size: int | None = None,
+    size: int = DEFAULT_BATCH_SIZE,
     strict: bool = True,
     trigger: dict = AVAILABLE_NOW,
 ) -> DataFrame:
@@ -188,10 +204,8 @@ def stream_count_batches(
     each hub's next batch number are written as small tables named by the batch id,
     so a retried micro-batch recomputes the same result and a restart resumes.
     """
-    from tagfleet.plans.hubstore import store_batch_size
-
-    size = size or store_batch_size(spark, table_dir)
     root = out_dir or scratch_dir(spark, "stream-count-batches")
+    size = _kept_setting(spark, root, "size", size)
     emitted_root = os.path.join(root, "batches")
     buffered_root = os.path.join(root, "buffered")
     next_root = os.path.join(root, "next")
@@ -231,19 +245,6 @@ def stream_count_batches(
 # --- draining messages ------------------------------------------------------------------
 
 DRAIN_COLUMNS = ["message_id", "publish_time", "line_no", "tag_id", "measurements", "hub_id", "timestamp", "rssi", "hci"]
-# Redelivered copies of a message arrive within this many days of the first one.
-REDELIVERY_DAYS = 7
-
-
-def _drained_ids(spark: SparkSession, root: str, first: dt.date, last: dt.date) -> DataFrame:
-    """Drained message ids published from ``first`` to ``last``, read from those
-    dates' folders only, so the lookup does not grow with the stream's age."""
-    days = ",".join((first + dt.timedelta(days=d)).isoformat() for d in range((last - first).days + 1))
-    try:
-        return spark.read.option("basePath", root).parquet(os.path.join(root, f"publish_date={{{days}}}"))
-    except AnalysisException:
-        return spark.createDataFrame([], "message_id string, publish_date date, batch int")
-
 
 def stream_drain(
     spark: SparkSession,
@@ -257,38 +258,32 @@ def stream_drain(
 
     Each micro-batch is written to its own folder, so a retried micro-batch is
     written once. With ``dedupe`` only the earliest-published delivery of a message
-    is drained: within a micro-batch by publish time, and against the ids drained in
-    the previous ``REDELIVERY_DAYS`` days.
+    is returned, however late or out of order its copies arrive: every delivery is
+    stored with its publish time and the earliest is chosen when the rows are read.
     """
     root = out_dir or scratch_dir(spark, "stream-drain")
     rows_root = os.path.join(root, "hex_readings")
-    ids_root = os.path.join(root, "drained_ids")
     stream = read_stream(spark, table_dir, "envelopes", files_per_trigger)
 
     def drain(batch: DataFrame, batch_id: int) -> None:
         if dedupe:
-            first = batch.groupBy("message_id").agg(F.min("publish_time").alias("_first"))
-            batch = batch.join(first, "message_id").where(F.col("publish_time") == F.col("_first"))
-            batch = batch.dropDuplicates(["message_id"]).drop("_first")
-            day = F.to_date("publish_time")
-            earliest, latest = batch.agg(F.min(day), F.max(day)).first()
-            if earliest is not None:
-                horizon = earliest - dt.timedelta(days=REDELIVERY_DAYS)
-                recent = _drained_ids(spark, ids_root, horizon, latest + dt.timedelta(days=REDELIVERY_DAYS))
-                recent = recent.where((F.col("batch") < batch_id) & (F.col("publish_date") >= F.lit(horizon)))
-                batch = batch.join(recent.select("message_id"), "message_id", "left_anti")
-            batch.select("message_id", day.alias("publish_date"), F.lit(batch_id).alias("batch")).write.mode(
-                "overwrite"
-            ).option("partitionOverwriteMode", "dynamic").partitionBy("publish_date", "batch").parquet(ids_root)
+            batch = batch.dropDuplicates(["message_id", "publish_time"])
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         rows, rejected = envelopes.drain_envelopes(batch)
         rows.write.mode("overwrite").option("maxRecordsPerFile", ingest.INSERT_ROWS).parquet(
             batch_folder(rows_root, batch_id)
         )
         rejected.write.mode("overwrite").parquet(batch_folder(os.path.join(root, "quarantine"), batch_id))
+        batch.unpersist()
 
     _foreach_batch(stream, root, trigger, drain)
     schema = "message_id string, publish_time timestamp, line_no long, tag_id string, measurements string, hub_id string, timestamp long, rssi int, hci int"
-    return _read_batches(spark, rows_root, schema).select(*DRAIN_COLUMNS)
+    rows = _read_batches(spark, rows_root, schema)
+    if dedupe:
+        delivery = F.struct("publish_time", "batch")
+        first = rows.groupBy("message_id").agg(F.min(delivery).alias("_first"))
+        rows = rows.join(first, "message_id").where(delivery == F.col("_first"))
+    return rows.select(*DRAIN_COLUMNS)
 
 
 # --- hub health ------------------------------------------------------------------------
@@ -304,8 +299,8 @@ def stream_hub_health(
     """
     from tagfleet.plans.warehouse import middle_seq
 
-    base_seq = middle_seq(spark, table_dir) if base_seq is None else base_seq
     root = out_dir or scratch_dir(spark, "stream-hub-health")
+    base_seq = _kept_setting(spark, root, "base_seq", middle_seq(spark, table_dir) if base_seq is None else base_seq)
     counts = (
         read_stream(spark, table_dir, "readings", files_per_trigger)
         .where(F.col("hub_id").isNotNull())
@@ -332,80 +327,51 @@ def stream_hub_health(
 
 # --- flip monitor --------------------------------------------------------------------
 
-FLIP_STATE_SCHEMA = "hub_id string, tag_id string, slot long, value double, seq long, reported long"
-FLIP_SCHEMA = "hub_id string, tag_id string, slot long, delta double"
+SLOT_SCHEMA = "hub_id string, tag_id string, slot long, value double, seq long"
+
+
+def _flips_of_slots(slots: DataFrame) -> DataFrame:
+    """Flips between each filled slot of a tag and the filled slot before it; empty slots
+    repeat the one before, so they hold none."""
+    keys = ["hub_id", "tag_id"]
+    newest = slots.groupBy(*keys, "slot").agg(F.max_by("value", "seq").alias("value"))
+    before = F.lag("value").over(Window.partitionBy(*keys).orderBy("slot"))
+    changes = newest.withColumn("delta", F.col("value") - before)
+    return changes.where(F.abs("delta") > F.lit(survey.FLIP_THRESHOLD)).select(*keys, "slot", "delta")
 
 
 def stream_flip_monitor(
     spark: SparkSession, table_dir: str, out_dir: str | None = None, files_per_trigger: int | None = None, trigger: dict = AVAILABLE_NOW
 ) -> DataFrame:
-    """Keep a sliding grid per watched tag over arriving readings and report each
-    flip once, as soon as the micro-batch holding it is processed.
-
-    Each micro-batch reduces its watched readings to one value per (hub, tag, slot),
-    the latest by ``seq``, with a map-side combine, so a hot tag costs one row per
-    slot. Those slots are merged with the slots carried from the micro-batch before
-    (each tag's trailing ``window`` slots and one earlier slot that seeds the carry
-    forward), the grids are rebuilt, and flips after the last one reported for the
-    tag are written. Readings older than a tag's window are too late to change it
-    and are ignored. The carried slots are a small table named by the micro-batch id.
+    """Follow watched tags over arriving readings and report flips as they happen.
+
+    Each micro-batch reduces its readings to one value per (hub, tag, slot), the latest by
+    ``seq``, and stores them in a folder of its own. The flips of the tags it touched are
+    found over all their stored slots and published, so a late reading corrects what was
+    reported before. Returns the flips of all slots, the same in whatever order and
+    number of arrivals the readings came.
     """
     root = out_dir or scratch_dir(spark, "stream-flip-monitor")
-    flips_root = os.path.join(root, "flips")
-    state_root = os.path.join(root, "slots")
+    slots_root = os.path.join(root, "slots")
     keys = ["hub_id", "tag_id"]
-    window = survey.GRID_WINDOW
     readings = read_stream(spark, table_dir, "readings", files_per_trigger).where(F.col("timestamp") >= F.lit(survey.GRID_START))
     watched = mo.watched_readings(readings, read_table(spark, table_dir, "watchlist")).select(
         "hub_id", F.lower(F.trim("tag_id")).alias("tag_id"), "timestamp", "seq", "z_accel"
     )
-    state_schema = spark.createDataFrame([], FLIP_STATE_SCHEMA).schema
 
     def monitor(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.groupBy(
-            *keys, mo.int_div(F.col("timestamp") - F.lit(survey.GRID_START), survey.GRID_STEP).alias("slot")
-        ).agg(F.coalesce(F.max_by("z_accel", "seq"), F.lit(0.0)).alias("value"), F.max("seq").alias("seq"))
-        carried = _previous_carry(spark, state_root, batch_id, state_schema)
-        reported = carried.groupBy(*keys).agg(F.max("reported").alias("_reported"))
-        merged = (
-            arrived.unionByName(carried.drop("reported"))
-            .groupBy(*keys, "slot")
-            .agg(F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq"))
-        )
-        last = merged.groupBy(*keys).agg(F.max("slot").alias("_last"))
-        placed = merged.join(small_side(last), keys)
-        seeds = placed.where(F.col("slot") <= F.col("_last") - F.lit(window)).groupBy(*keys).agg(
-            F.max("slot").alias("_seed")
-        )
-        kept = (
-            placed.join(seeds, keys, "left")
-            .where((F.col("slot") > F.col("_last") - F.lit(window)) | (F.col("slot") == F.col("_seed")))
-            .select(*keys, "slot", "value", "seq")
-        )
-        # Both are recomputed the same way from the micro-batch's files and the
-        # carried table if a cached block is lost.
-        kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
-        flips = (
-            mo.flip_events(mo.grids_from_slots(kept, window), survey.FLIP_THRESHOLD)
-            .where(F.col("flipped"))
-            .join(reported, keys, "left")
-            .where(F.col("slot") > F.coalesce(F.col("_reported"), F.lit(-1)))
-            .select(*keys, "slot", "delta")
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        slot = mo.int_div(F.col("timestamp") - F.lit(survey.GRID_START), survey.GRID_STEP)
+        arrived = batch.groupBy(*keys, slot.alias("slot")).agg(
+            F.coalesce(F.max_by("z_accel", "seq"), F.lit(0.0)).alias("value"), F.max("seq").alias("seq")
         )
-        flips.write.mode("overwrite").parquet(batch_folder(flips_root, batch_id))
-        newest = flips.groupBy(*keys).agg(F.max("slot").alias("_new"))
-        marks = reported.join(newest, keys, "full").select(
-            *keys, F.greatest(F.col("_reported"), F.col("_new")).alias("reported")
-        )
-        kept.join(marks, keys, "left").select(*state_schema.fieldNames()).write.mode("overwrite").parquet(
-            batch_folder(state_root, batch_id)
-        )
-        flips.unpersist()
-        kept.unpersist()
+        path = batch_folder(slots_root, batch_id)
+        arrived.write.mode("overwrite").parquet(path)
+        touched = small_side(spark.read.parquet(path).select(*keys).distinct())
+        stored = _read_batches(spark, slots_root, SLOT_SCHEMA).drop("batch").join(touched, keys, "left_semi")
+        _flips_of_slots(stored).write.mode("overwrite").parquet(batch_folder(os.path.join(root, "flips"), batch_id))
 
     _foreach_batch(watched, root, trigger, monitor)
-    return _read_batches(spark, flips_root, FLIP_SCHEMA).drop("batch")
+    return _flips_of_slots(_read_batches(spark, slots_root, SLOT_SCHEMA))
 
 
 # --- captures and frame files ----------------------------------------------------------
@@ -451,7 +417,10 @@ def stream_capture_to_frames(
     schema = "file string, line_no long, timestamp string, packet_data string"
     emitted = _read_batches(spark, frames_root + "-table", schema).drop("batch")
     tails = _previous_carry(spark, carry_root, 1 << 62, spark.createDataFrame([], line_schema).schema)
-    return emitted.unionByName(captures.capture_to_frames(tails))
+    last = captures.capture_to_frames(tails)
+    # A later line may still belong to these frames, so every stop replaces them.
+    last.write.mode("overwrite").json(os.path.join(root, "last-frames"))
+    return emitted.unionByName(last)
 
 
 def stream_frames_to_weekly_csv(
@@ -465,7 +434,11 @@ def stream_frames_to_weekly_csv(
     held_root = os.path.join(root, "held")
     sent_root = os.path.join(root, "sent")
     stream = read_stream(spark, table_dir, "record_lines", files_per_trigger).where(F.col("kind") == "frame_json")
-    sinks = [ingest.weekly_csv_sink(os.path.join(root, f"sink{i}"), ingest.UPLOAD_TS) for i in range(n_sinks)]
+
+    def sinks(part: str) -> list[writers.Sink]:
+        folders = [os.path.join(root, f"sink{i}", part) for i in range(n_sinks)]
+        return [ingest.weekly_csv_sink(folder, ingest.UPLOAD_TS, mode="overwrite") for folder in folders]
+
     row_schema = (
         "file string, line_no long, hub_id string, tag_id string, temperature double, x_accel double, "
         "y_accel double, z_accel double, rssi int, timestamp long, csv_line string"
@@ -478,7 +451,7 @@ def stream_frames_to_weekly_csv(
         refused.write.mode("overwrite").parquet(batch_folder(os.path.join(root, "quarantine"), batch_id))
         pool = rows.unionByName(_previous_carry(spark, held_root, batch_id, empty))
         numbered = number_in_order(pool, ["hub_id"], ["file", "line_no"], "_n")
-        totals = pool.groupBy("hub_id").agg(F.count(F.lit(1)).alias("_total"))
+        totals = small_side(pool.groupBy("hub_id").agg(F.count(F.lit(1)).alias("_total")))
         placed = numbered.join(totals, [numbered["hub_id"].eqNullSafe(totals["hub_id"])]).select(
             numbered["*"], totals["_total"]
         )
@@ -486,13 +459,18 @@ def stream_frames_to_weekly_csv(
         ready = placed.where(full).drop("_n", "_total")
         ready.write.mode("overwrite").parquet(batch_folder(sent_root, batch_id))
         sent = spark.read.parquet(batch_folder(sent_root, batch_id))
-        ingest.upload_weekly_bundles(sent, sinks)
+        ingest.upload_weekly_bundles(sent, sinks(f"batch={batch_id}"))
         placed.where(~full).drop("_n", "_total").write.mode("overwrite").parquet(batch_folder(held_root, batch_id))
         lines.unpersist()
 
     _foreach_batch(stream, root, trigger, upload)
-    tail = _previous_carry(spark, held_root, 1 << 62, empty)
-    if not tail.isEmpty():
-        ingest.upload_weekly_bundles(tail, sinks)
-    sent = _read_batches(spark, sent_root, empty).drop("batch")
-    return sent.unionByName(tail).drop("csv_line")
+    last = _latest_batch(spark, held_root, 1 << 62)
+    if last is not None:
+        # The tail goes out once: it is stored as sent, and then nothing is held any more.
+        tail = spark.read.parquet(batch_folder(held_root, last))
+        if not tail.isEmpty():
+            flushed = batch_folder(sent_root, -1 - last)
+            tail.write.mode("overwrite").parquet(flushed)
+            ingest.upload_weekly_bundles(spark.read.parquet(flushed), sinks(f"tail={last}"))
+            spark.createDataFrame([], empty).write.mode("overwrite").parquet(batch_folder(held_root, last))
+    return _read_batches(spark, sent_root, empty).drop("batch", "csv_line")

@@ -17,7 +17,7 @@ PAYLOAD_SCHEMA = "seq long, hub_id string, batch_id long, timestamp long, tag_id
 
 def _pending(spark, n: int, hub: str = "hub-1", first_seq: int = 1):
     return spark.createDataFrame(
-        [(first_seq + i, hub, 0, 1000 + i // 3, f"t{i % 4}", "f5039700f3ffc208", i % 2, -50) for i in range(n)],
+        [(first_seq + i, hub, 0, 1000 + i // 3, f"t{i % 4}", "0102030405060708", i % 2, -50) for i in range(n)],
         PAYLOAD_SCHEMA,
     )
 
@@ -56,16 +56,16 @@ def test_acknowledged_batches_are_dropped_in_any_case(spark):
 def test_compacted_body_blanks_repeated_tags(spark):
     store = spark.createDataFrame(
         [
-            (3, "h", 1, 1539648250, "tag2", "f5039700f3ffc208", 0, -57),
-            (1, "h", 1, 1539648250, "tag1", "f5039700f3ffc208", 0, -57),
-            (2, "h", 1, 1539648251, "tag1", "71036a00c5ff1bf8", 1, -60),
+            (8, "h", 1, 400, "oak", "00", 2, -31),
+            (5, "h", 1, 402, "elm", "01", 3, -32),
+            (6, "h", 1, 401, "elm", "02", 2, -33),
         ],
         PAYLOAD_SCHEMA,
     )
     r = bat.compact_batches(store).first()
     assert r["rows"] == 3
     assert r["body"] == (
-        "1539648250,tag1,f5039700f3ffc208,0,-57\n1539648251,,71036a00c5ff1bf8,1,-60\n1539648250,tag2,f5039700f3ffc208,0,-57"
+        "402,elm,01,3,-32\n401,,02,2,-33\n400,oak,00,2,-31"
     )
 
 
@@ -81,14 +81,14 @@ def _b64(text: str) -> str:
 
 
 def test_expansion_carries_tags_within_one_message_only(spark):
-    # Made-up message bodies in the compacted layout; an empty tag repeats the one before.
-    first = "1,tag1,aa,0,-57\n1,,aa,0,-57\n2,tag2,bb,1,-50\n2,,bb,1,-50\n\n2,,bb,1,-50\n3,tag3,cc,0,-40\n3,,cc,0,-40\n"
-    second = "4,,dd,0,-30\n4,tag4,dd,0,-30"
-    rows, rejected = drain_envelopes(_envelopes(spark, [_b64(first), _b64(second)]))
+    # Made-up message bodies: a tag id left out repeats the one before, but not across messages.
+    evening = "70,oak,0a,2,-81\n71,,0b,2,-82\n\n72,elm,0c,3,-33"
+    morning = "90,,0d,1,-44\n91,,0e,1,-45\n92,fir,0f,1,-46\n93,,10,1,-47\n"
+    rows, rejected = drain_envelopes(_envelopes(spark, [_b64(evening), _b64(morning)]))
     got = sorted((r["message_id"], r["line_no"], r["tag_id"]) for r in rows.collect())
     assert got == [
-        ("m0", 1, "tag1"), ("m0", 2, "tag1"), ("m0", 3, "tag2"), ("m0", 4, "tag2"), ("m0", 6, "tag2"),
-        ("m0", 7, "tag3"), ("m0", 8, "tag3"), ("m1", 1, None), ("m1", 2, "tag4"),
+        ("m0", 1, "oak"), ("m0", 2, "oak"), ("m0", 4, "elm"),
+        ("m1", 1, None), ("m1", 2, None), ("m1", 3, "fir"), ("m1", 4, "fir"),
     ]
     assert rejected.count() == 0
 
@@ -102,7 +102,7 @@ def test_bad_messages_are_refused_whole(spark):
 
 
 line = st.tuples(
-    st.integers(0, 2_000_000_000), st.sampled_from(["d04f911803c7", "f6c5b1ebf970", "fe191f780f4e"]),
+    st.integers(0, 2_000_000_000), st.sampled_from(["oak", "elm", "fir"]),
     st.text("0123456789abcdef", min_size=16, max_size=16), st.integers(0, 3), st.integers(-120, -20),
 )
 

@@ -10,16 +10,14 @@ from pyspark.sql import functions as F
 from tagfleet.functions import hexcodec as hx
 from tagfleet.functions.text import display_id, fixed_decimals, measurement_csv_line
 
-# Sensor words as a tag sends them, with their decoded values.
-WORDS = [
-    ("7F03A503C4FFA907", 74.62523137748225, 0.45556640625, -0.029296875, 0.95751953125),
-    ("4C036100BDFF0F08", 74.3502740587654, 0.04736328125, -0.03271484375, 1.00732421875),
-    ("FC01770045000A08", 72.53879054721898, 0.05810546875, 0.03369140625, 1.0048828125),
-    ("1d0459000a004608", 75.47705993350705, 0.04345703125, 0.0048828125, 1.0341796875),
-    ("f5039700f3ffc208", 75.26140713451343, 0.07373046875, -0.00634765625, 1.0947265625),
-    ("71036a00c5ff1bf8", 74.54975289783448, 0.0517578125, -0.02880859375, -0.98681640625),
-    ("0080ff7fffff8000", -106.86277293557373, 15.99951171875, -0.00048828125, 0.0625),
-]
+def _word(raw: tuple[int, int, int, int]) -> tuple:
+    """A made-up sensor word with the values that it stands for."""
+    t, x, y, z = raw
+    return struct.pack("<4h", *raw).hex(), ((t / 333.87 + 21) * 9 / 5) + 32, x / 2048, y / 2048, z / 2048
+
+
+# Raw temperature and x, y, z, the last row at the limits of a signed 16-bit number.
+WORDS = [_word(r) for r in [(0, 0, 0, 0), (1500, -77, 310, 2048), (-900, 2047, -2049, -1), (-32768, 32767, -1, 128)]]
 
 
 def test_sensor_words_decode(spark):
@@ -66,17 +64,18 @@ def test_signed_words_cover_both_limits(spark):
 
 
 def test_display_id(spark):
-    df = spark.createDataFrame([("d06c25c44d8b",), ("abcdefgh",), ("abcdef",), ("",)], "t string")
+    df = spark.createDataFrame([("0123456789ab",), ("abcdefgh",), ("abcdef",), ("",)], "t string")
     got = [r["d"] for r in df.select(display_id("t").alias("d")).collect()]
-    assert got == ["D06C 25C4 4D8B", "ABCD EFGH", "ABCD EF", ""]
+    assert got == ["0123 4567 89AB", "ABCD EFGH", "ABCD EF", ""]
 
 
 def test_frame_fields(spark):
-    # A capture frame of a sensor tag heard at -68 dBm.
-    frame = "043E21020103" + "01F2461FBDA1D4" + "1502010411FF5900" + "010003000300" + "FC01770045000A08" + "BC"
+    # A made-up frame of tag 0102030405a6 heard at -40 dBm.
+    sensor = WORDS[1][0].upper()
+    frame = "00" * 7 + "A60504030201" + "15020104" + "00000000" + "010003000300" + sensor + f"{256 - 40:02X}"
     df = spark.createDataFrame([(frame,)], "p string")
     r = df.select(
         hx.frame_is_sensor("p").alias("ok"), hx.frame_tag_id("p").alias("tag"), hx.frame_rssi("p").alias("rssi"),
         hx.frame_sensor_hex("p").alias("hex"),
     ).first()
-    assert (r["ok"], r["tag"], r["rssi"], r["hex"]) == (True, "d4a1bd1f46f2", -68, "FC01770045000A08")
+    assert (r["ok"], r["tag"], r["rssi"], r["hex"]) == (True, "0102030405a6", -40, sensor)

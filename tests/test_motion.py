@@ -15,20 +15,20 @@ def _grids(spark, rows, window=80, step=1):
     return mo.tag_grids(readings, watch, START, step, window)
 
 
-ROWS = [(1, "h", "bbaa", 1.0302734375, START + 4), (2, "h", "bbaa", 0.1220703125, START + 8), (3, "h", "BBCC", 0.06103515625, START + 6)]
+ROWS = [(1, "h", "bbaa", 0.75, START + 2), (2, "h", "bbaa", -0.5, START + 5), (3, "h", "BBCC", 0.25, START + 3)]
 
 
 def test_grid_fills_forward_with_leading_nulls(spark):
     grid = {(r["tag_id"], r["slot"]): r["value"] for r in mo.motion_grid(_grids(spark, ROWS)).collect()}
-    assert [grid[("bbaa", s)] for s in range(9)] == [None] * 4 + [1.0302734375] * 4 + [0.1220703125]
-    assert [grid[("bbcc", s)] for s in range(7)] == [None] * 6 + [0.06103515625]
+    assert [grid[("bbaa", s)] for s in range(6)] == [None] * 2 + [0.75] * 3 + [-0.5]
+    assert [grid[("bbcc", s)] for s in range(4)] == [None] * 3 + [0.25]
 
 
 def test_derivative_and_flips(spark):
     events = {(r["tag_id"], r["slot"]): (r["delta"], r["flipped"]) for r in mo.flip_events(_grids(spark, ROWS)).collect()}
-    assert [events[("bbaa", s)][0] for s in range(1, 9)] == [0.0] * 7 + [0.1220703125 - 1.0302734375]
-    assert [s for (t, s), (_, f) in events.items() if f] == [8]
-    assert len([k for k in events if k[0] == "bbcc"]) == 6
+    assert [events[("bbaa", s)][0] for s in range(1, 6)] == [0.0] * 4 + [-1.25]
+    assert [s for (t, s), (_, f) in events.items() if f] == [5]
+    assert len([k for k in events if k[0] == "bbcc"]) == 3
 
 
 def test_change_of_exactly_threshold_is_no_flip(spark):
@@ -49,11 +49,11 @@ def test_last_reading_in_a_slot_wins_and_null_is_zero(spark):
 
 
 def test_timeline_and_order(spark):
-    rows = ROWS + [(4, "h", "bbcc", -1.0, START + 7), (5, "h", "bbcc", -1.0, START + 9)]
+    rows = ROWS + [(4, "h", "bbcc", -1.0, START + 4), (5, "h", "bbcc", -1.0, START + 6)]
     grids = _grids(spark, rows)
     timeline = {r["tag_id"]: (r["display_id"], r["timeline"]) for r in mo.activity_timeline(grids).collect()}
-    assert timeline["bbaa"] == ("BBAA", "........|")
-    assert timeline["bbcc"] == ("BBCC", ".......|..")
+    assert timeline["bbaa"] == ("BBAA", ".....|")
+    assert timeline["bbcc"] == ("BBCC", "....|..")
     order = {r["tag_id"]: (r["age"], r["order"]) for r in mo.flip_order(grids).collect()}
     assert order == {"bbaa": (0, 2), "bbcc": (2, 1)}
 
@@ -62,19 +62,19 @@ def test_summary(spark):
     readings = spark.createDataFrame(ROWS, READING_SCHEMA)
     watch = spark.createDataFrame([("h", "bbaa"), ("h", "bbcc")], "hub_id string, tag_id string")
     r = mo.grid_summary(readings, watch, START).first()
-    assert (r["tags"], r["longest"]) == (["bbaa", "bbcc"], 9)
+    assert (r["tags"], r["longest"]) == (["bbaa", "bbcc"], 6)
 
 
 def test_survey_ranks_and_nearest(spark):
     snaps = spark.createDataFrame(
-        [("h", "d44677e962b0", -24, 5), ("h", "f78cdc99bf71", -40, 5), ("h", "e294b4af9313", -50, 5), ("h", "old", -10, 1),
+        [("h", "near", -31, 5), ("h", "near", -31, 5), ("h", "middle", -47, 5), ("h", "far", -62, 5), ("h", "old", -10, 1),
          ("g", "x", -30, 5)],
         "hub_id string, tag_id string, avg_rssi long, taken_at long",
     )
-    ranked = {r["tag_id"]: r["rank"] for r in rank_by_signal(snaps.where("taken_at = 5")).collect()}
-    assert ranked == {"d44677e962b0": 1, "f78cdc99bf71": 2, "e294b4af9313": 3, "x": 1}
+    ranked = {r["tag_id"]: r["rank"] for r in rank_by_signal(snaps.where("taken_at = 5").distinct()).collect()}
+    assert ranked == {"near": 1, "middle": 2, "far": 3, "x": 1}
     near = {(r["hub_id"], r["tag_id"]): (r["rank"], r["short"]) for r in nearest_tags(snaps, 2).collect()}
-    assert near == {("h", "d44677e962b0"): (1, False), ("h", "f78cdc99bf71"): (2, False), ("g", "x"): (1, True)}
+    assert near == {("h", "near"): (1, False), ("h", "middle"): (2, False), ("g", "x"): (1, True)}
 
 
 def test_flip_order_in_time_when_tags_stop_early(spark):
@@ -88,3 +88,10 @@ def test_flip_order_in_time_when_tags_stop_early(spark):
     assert by_tag == {"bbaa": (1, 2), "bbcc": (14, 1)}
     by_time = {r["tag_id"]: (r["age"], r["order"]) for r in mo.flip_order(grids, align="time").collect()}
     assert by_time == {"bbaa": (17, 1), "bbcc": (14, 2)}
+
+
+def test_a_tag_with_one_slot_has_no_flip(spark):
+    grids = _grids(spark, [(1, "h", "bbaa", 1.0, START)])
+    assert mo.flip_order(grids).collect() == []
+    shown = mo.flip_display(grids).collect()
+    assert [(r["tag_id"], r["timeline"], r["age"]) for r in shown] == [("bbaa", ".", None)]

@@ -4,26 +4,32 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import struct
 
 from pyspark.sql import functions as F
 
 from tagfleet.operators import decode as dec
 from tagfleet.sources import captures, records
 
-# A capture as the radio tool prints it: two banner lines, then frames over several
-# lines, one outgoing command and one sensor frame.
-CAPTURE = """HCI sniffer - Bluetooth packet analyzer ver 5.50
-device: hci1 snap_len: 1500 filter: 0xffffffffffffffff
-2018-07-26 21:15:44.913214 > 04 3E 2B 02 01 00 01 1B 0B 2C 7F 41 5E 1F 02 01 1A 03 03 6F
-  FD 17 16 6F FD 8E 86 B2 2C 88 F2 2C 9A A4 F7 2F 4F 52 BA 16
-  1B AC 0E 4E B0
-2018-07-26 21:15:44.916436 < 01 0C 20 02 00 00
-2018-07-26 21:15:45.272482 > 04 3E 21 02 01 03 01 F2 46 1F BD A1 D4 15 02 01 04 11 FF 59
-  00 01 00 03 00 03 00 FC 01 77 00 45 00 0A 08 BC
+SENSOR = struct.pack("<4h", 1200, -40, 90, 2000).hex().upper()
 
-2018-07-26 21:15:45.301254 > 04 0E 04 01 0C 20 00
-2018-07-26 21:15:45.640021 > 04 3E 21 02 01 03 01 F2 46 1F BD A1 D4 15 02 01 04 11 FF 59
-  00 01 00 03 00 03 00 FC 01 77 00 45 00 0A 08 BA"""
+
+def _frame(rssi: int) -> str:
+    """A made-up sensor frame of tag 0102030405a6."""
+    return "043E21020103" + "01" + "A60504030201" + "15020104" + "11FF5900" + "010003000300" + SENSOR + f"{256 + rssi:02X}"
+
+
+def _printed(time: str, frame: str) -> str:
+    """A frame as a capture prints it: dated, in spaced bytes, twenty to a line."""
+    pairs = [frame[i : i + 2] for i in range(0, len(frame), 2)]
+    return f"2026-11-04 {time} > " + "\n  ".join(" ".join(pairs[i : i + 20]) for i in range(0, len(pairs), 20))
+
+
+# Two banner lines, another device's frame, a command sent out, and two sensor frames.
+CAPTURE = "\n".join([
+    "capture tool", "device: radio1", _printed("09:30:00.000001", "AB" * 45), "2026-11-04 09:30:00.000002 < 01 02 03",
+    _printed("09:30:01.500000", _frame(-70)), "", _printed("09:30:01.600000", "0405060708"), _printed("09:30:02.250000", _frame(-71)),
+])
 
 
 def _lines(spark, text: str, file: str = "captures/h/c.log"):
@@ -35,12 +41,10 @@ def _lines(spark, text: str, file: str = "captures/h/c.log"):
 def test_capture_frames(spark):
     frames = captures.reassemble_frames(_lines(spark, CAPTURE)).orderBy("line_no").collect()
     assert [r["line_no"] for r in frames] == [3, 7, 10, 11]
-    assert frames[1]["packet_data"] == (
-        "043E21020103" + "01F2461FBDA1D4" + "1502010411FF5900" + "010003000300" + "FC01770045000A08" + "BC"
-    )
+    assert frames[1]["packet_data"] == _frame(-70)
     sensor = captures.capture_to_frames(_lines(spark, CAPTURE)).orderBy("line_no").collect()
     assert [(r["line_no"], r["timestamp"]) for r in sensor] == [
-        (7, "2018-07-26 21:15:45.272482"), (11, "2018-07-26 21:15:45.640021")
+        (7, "2026-11-04 09:30:01.500000"), (11, "2026-11-04 09:30:02.250000")
     ]
 
 
@@ -53,8 +57,8 @@ def test_capture_frames_stay_in_their_file(spark):
 def test_decoded_capture_frame(spark):
     frames = captures.capture_to_frames(_lines(spark, CAPTURE))
     r = dec.decode_frames(frames, "UTC").orderBy("line_no").first()
-    assert (r["tag_id"], r["rssi"]) == ("d4a1bd1f46f2", -68)
-    assert r["timestamp"] == int(dt.datetime(2018, 7, 26, 21, 15, 45, tzinfo=dt.timezone.utc).timestamp())
+    assert (r["tag_id"], r["rssi"]) == ("0102030405a6", -70)
+    assert r["timestamp"] == int(dt.datetime(2026, 11, 4, 9, 30, 1, tzinfo=dt.timezone.utc).timestamp())
 
 
 def entry(adtype: int, value: str) -> tuple:
@@ -71,17 +75,17 @@ def test_adverts(spark):
     when = dt.datetime(2026, 11, 2, 12, 0, 0, 900000)
     adverts = spark.createDataFrame(
         [
-            (1, "h", "fd:d5:77:79:1b:47", -60, 0, when, [entry(1, "06"), entry(255, "59000100030003001d0459000a004608")]),
-            (2, "h", "8c:85:90:cc:3f:66", -60, 0, when, [entry(255, "4c0010020b00")]),
-            (3, "h", "aa:bb:cc:dd:ee:ff", -60, 0, when, [entry(255, "59000100030003001d0459000a004608"), entry(255, "4c00")]),
+            (1, "h", "01:02:03:04:05:a6", -60, 0, when, [entry(1, "06"), entry(255, "59000100030003000102030405060708")]),
+            (2, "h", "01:02:03:04:05:a7", -60, 0, when, [entry(255, "4c0010020b00")]),
+            (3, "h", "aa:bb:cc:dd:ee:ff", -60, 0, when, [entry(255, "59000100030003000102030405060708"), entry(255, "4c00")]),
             (4, "h", "aa:bb:cc:dd:ee:00", -60, 0, when, []),
             (5, "h", "aa:bb:cc:dd:ee:01", -60, 0, when, None),
-            (6, "h", "aa:bb:cc:dd:ee:02", -501, 0, when, [entry(255, "59000100030003001d0459000a004608")]),
+            (6, "h", "aa:bb:cc:dd:ee:02", -501, 0, when, [entry(255, "59000100030003000102030405060708")]),
         ],
         ADVERT_SCHEMA,
     )
     decoded = dec.decode_adverts(adverts, -500).collect()
-    assert [(r["seq"], r["tag_id"]) for r in decoded] == [(1, "fdd577791b47")]
+    assert [(r["seq"], r["tag_id"]) for r in decoded] == [(1, "0102030405a6")]
     assert decoded[0]["timestamp"] == int(adverts.select(F.unix_seconds("received_at")).first()[0])
     payloads = dec.reduce_to_payloads(dec.filter_sensor_packets(dec.extract_packets(adverts))).collect()
     assert sorted(r["seq"] for r in payloads) == [1, 6]
@@ -126,3 +130,12 @@ def test_lines_of_files(spark, scratch):
     loaded, _ = records.read_payload_csv(records.lines_of_files(spark, folder))
     assert {r["hub_id"] for r in loaded.collect()} == {"hub-1"}
     assert loaded.select(F.sum("rssi")).first()[0] == -3
+
+
+def test_json_lines_are_whole_objects(spark):
+    # Made-up lines: text after the object, a number where text belongs, and a list.
+    texts = ['{"hub_id":"h","tag_id":"t","rssi":-5}', '{"hub_id":123,"tag_id":"t"}', '{"hub_id":"h"} junk', '{"hub_id":"h"} {}', "[1]", ""]
+    lines = spark.createDataFrame([("f", i, t) for i, t in enumerate(texts)], "file string, line_no long, line string")
+    rows, refused = records.read_measurement_json(lines, 9)
+    assert sorted((r["line_no"], r["hub_id"], r["tag_id"], r["rssi"]) for r in rows.collect()) == [(0, "h", "t", -5), (1, None, "t", None)]
+    assert sorted(r["line_no"] for r in refused.collect()) == [2, 3, 4, 5]

@@ -103,9 +103,9 @@ def test_batch_upload_writes_one_file_per_bundle(spark, scratch):
     ingest.frames_to_weekly_csv(spark, tables("sf0.01"), scratch, n_sinks=1)
     files = [
         os.path.join(d, f)
-        for d, _, names in os.walk(os.path.join(scratch, "sink0"))
+        for d, _, names in os.walk(scratch)
         for f in names
-        if f.startswith("part-")
+        if f.startswith("part-") and "/sink0/" in d
     ]
     sizes = {}
     for path in files:
@@ -141,36 +141,21 @@ def test_count_batches_after_the_buffer_empties(spark, scratch):
     assert sorted((r["seq"], r["batch_no"]) for r in got.collect()) == [(1, 1), (2, 1), (3, 2), (4, 2)]
 
 
-def _monitor_model(arrivals, start, step, window, threshold):
-    """Plain-Python flip monitor: per tag, keep the latest value per slot, rebuild the
-    trailing grid after each arrival and report flips past the last reported one."""
-    known, reported, out = {}, {}, []
-    for rows in arrivals:
-        touched = set()
-        for seq, hub, tag, ts, z in rows:
-            key = (hub, tag)
-            slot = (ts - start) // step
-            value = 0.0 if z is None else z
-            slots = known.setdefault(key, {})
-            if slot not in slots or seq > slots[slot][1]:
-                slots[slot] = (value, seq)
-            touched.add(key)
-        for key in touched:
-            slots = known[key]
-            last = max(slots)
-            seed = max((s for s in slots if s <= last - window), default=None)
-            known[key] = slots = {s: v for s, v in slots.items() if s > last - window or s == seed}
-            current = slots[seed][0] if seed is not None else None
-            grid = []
-            for s in range(max(0, last - window + 1), last + 1):
-                if s in slots:
-                    current = slots[s][0]
-                grid.append((s, current))
-            for (_, v0), (s1, v1) in zip(grid, grid[1:]):
-                delta = v1 - v0 if v0 is not None and v1 is not None else 0.0
-                if abs(delta) > threshold and s1 > reported.get(key, -1):
-                    out.append((key[0], key[1], s1, round(delta, 9)))
-                    reported[key] = s1
+def _flips_model(arrivals, start, step, threshold):
+    """Plain-Python flips: the latest value per slot, each compared with the slot before."""
+    slots = {}
+    for seq, hub, tag, ts, z in (row for rows in arrivals for row in rows):
+        known = slots.setdefault((hub, tag), {})
+        slot = (ts - start) // step
+        if slot not in known or seq > known[slot][0]:
+            known[slot] = (seq, 0.0 if z is None else z)
+    out = []
+    for (hub, tag), known in slots.items():
+        filled = sorted(known)
+        for earlier, later in zip(filled, filled[1:]):
+            delta = known[later][1] - known[earlier][1]
+            if abs(delta) > threshold:
+                out.append((hub, tag, later, round(delta, 9)))
     return sorted(out)
 
 
@@ -205,7 +190,7 @@ def test_flip_monitor_matches_a_model_over_arrivals(spark, scratch):
     got = streams.stream_flip_monitor(spark, table_dir, os.path.join(scratch, "out"), files_per_trigger=1)
     got = sorted((r["hub_id"], r["tag_id"], r["slot"], round(r["delta"], 9)) for r in got.collect())
     watched = [[(s, h, t.lower(), ts, z) for s, h, t, ts, z in b if (h, t.lower()) in {("h", "aa"), ("h", "bb"), ("g", "aa")}] for b in rows]
-    want = _monitor_model(watched, start, step, survey.GRID_WINDOW, survey.FLIP_THRESHOLD)
+    want = _flips_model(watched, start, step, survey.FLIP_THRESHOLD)
     assert got == want
     assert len(want) > 10
 
@@ -221,7 +206,7 @@ def test_drain_dedupe_across_arrivals(spark, scratch):
     arrivals = [
         [("m1", day0), ("m3", day0)],
         [("m1", day0 + dt.timedelta(days=2)), ("m2", day0 + dt.timedelta(days=3))],
-        [("m2", day0 + dt.timedelta(days=4))],
+        [("m2", day0 + dt.timedelta(days=1))],
         [("m3", day0 + dt.timedelta(days=20))],
     ]
     cols = "message_id string, publish_time timestamp, data string, attributes map<string,string>"
@@ -232,8 +217,25 @@ def test_drain_dedupe_across_arrivals(spark, scratch):
         time.sleep(1.1)
     got = streams.stream_drain(spark, table_dir, os.path.join(scratch, "out"), files_per_trigger=1, dedupe=True)
     deliveries = sorted((r["message_id"], r["publish_time"]) for r in got.select("message_id", "publish_time").collect())
-    # m1 and m2 come again within the redelivery horizon; m3's second copy comes in a
-    # micro-batch whose horizon starts after m3 was first drained.
-    assert deliveries == [
-        ("m1", day0), ("m2", day0 + dt.timedelta(days=3)), ("m3", day0), ("m3", day0 + dt.timedelta(days=20)),
-    ]
+    # m2's earlier-published copy arrives last; m3 comes again after twenty days.
+    assert deliveries == [("m1", day0), ("m2", day0 + dt.timedelta(days=1)), ("m3", day0)]
+
+
+@pytest.mark.parametrize("stream", ["stream_ingest", "stream_count_batches", "stream_drain", "stream_flip_monitor", "stream_hub_health"])
+def test_a_table_folder_given_by_uri_gives_the_same(spark, split_tables, scratch, stream):
+    run = getattr(streams, stream)
+    by_path = run(spark, split_tables, os.path.join(scratch, "path")).collect()
+    by_uri = run(spark, f"file://{split_tables}", os.path.join(scratch, "uri")).collect()
+    assert sorted(map(str, by_path)) == sorted(map(str, by_uri))
+
+
+def test_restart_uploads_the_tail_once(spark, split_tables, scratch):
+    sent = lambda: spark.read.option("recursiveFileLookup", True).text(os.path.join(scratch, "sink0")).count()
+    first = streams.stream_frames_to_weekly_csv(spark, split_tables, scratch).count()
+    assert sent() == first > 0
+    assert streams.stream_frames_to_weekly_csv(spark, split_tables, scratch).count() == first == sent()
+
+
+def test_flush_period_needs_five_seconds(spark, split_tables):
+    with pytest.raises(ValueError, match="at least 5 seconds"):
+        streams.stream_timed_export(spark, split_tables, trigger={"processingTime": "500 milliseconds"})
