@@ -16,14 +16,24 @@ from tagfleet.llm.queries import MIX_WEIGHTS, training_labels
 from tagfleet.session import read_table, scratch_dir
 
 
+# Texts go to Python workers in batches of this size, which bounds the workers' memory.
+BATCH_BYTES = "8m"
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
+    _bound_batches(spark)
     model = quality.fit_quality_model(docs, training_labels(spark, table_dir))
     return quality.score_quality(docs, model).filter("predicted = 1").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Keep one document of every group of near-duplicates."""
+    _bound_batches(spark)
     return simhash.keep_one_of_each(docs)
 
 
@@ -39,6 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Place the tokenized documents in sequences of 2048 tokens."""
+    _bound_batches(spark)
     return packing.pack(packing.token_pieces(docs, packing.ranks_path()))
 
 

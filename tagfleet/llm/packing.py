@@ -35,7 +35,7 @@ GROUP_PIECES = 50_000
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A space inside white space may belong to the token before it.
 _JOINED_SPACE = re.compile(r"\s \s|\s \Z")
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 100_000
 
 
 def ranks_path() -> str:

@@ -148,6 +148,7 @@ def small_batches(batches: Iterator[pa.RecordBatch], text_col: str, max_bytes: i
             hi = max(lo + 1, int(np.searchsorted(upto, used + max_bytes, "right")))
             yield batch.slice(lo, hi - lo)
             lo = hi
+    pa.default_memory_pool().release_unused()  # Python workers live on after their task
 
 
 def sum_by_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
