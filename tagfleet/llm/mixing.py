@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 
 from tagfleet.session import materialize, small_side
 
-# Slices of the random order in which a source's sizes are first added up.
-SLICES = 1 << 16
+# A source's sizes are added up per slice of the random order. Each level cuts the slice in
+# question into 2**SLICE_BITS smaller ones, so no task sees more slices of a source than that.
+PLACE_BITS = 62
+SLICE_BITS = 10
+LEVELS = 2
 
 
 def word_count(text: Column) -> Column:
@@ -67,25 +70,30 @@ def plan_repetition(sized: DataFrame, targets: DataFrame) -> DataFrame:
     order (``last_place``) whose document is taken once more.
 
     ``sized`` has source, size and place. Sizes are added up per slice of the random order
-    first; only the slice in which the fraction runs out is looked at document by document.
+    first; only the slice in which the fraction runs out is looked at more closely, at last
+    document by document.
     The words taken miss the target by at most half a document.
     """
-    slice_of = F.shiftright("place", 62 - 16)
-    slices = sized.filter("size > 0").groupBy("source", slice_of.alias("slice")).agg(F.sum("size").alias("size"))
     want = targets.select(
         F.col("source").alias("_source"), "source_size", "target",
         F.floor(F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0)).alias("whole"),
     ).withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
     want = small_side(want)
-    upto = F.sum("size").over(Window.partitionBy("source").orderBy("slice"))
-    cut = (
-        slices.withColumn("before", upto - F.col("size"))
-        .join(want, F.col("source").eqNullSafe(F.col("_source")))
-        .filter((F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("size")))
-        .select("_source", F.col("slice").alias("_slice"), (F.col("rest") - F.col("before")).alias("left"))
-    )
-    cut = small_side(cut)
-    inside = sized.filter("size > 0").join(cut, F.col("source").eqNullSafe(F.col("_source")) & (slice_of == F.col("_slice")))
+    slice_of = lambda level: F.shiftright("place", PLACE_BITS - SLICE_BITS * level)
+    in_cut = lambda level: F.col("source").eqNullSafe(F.col("_source")) & (slice_of(level) == F.col("_slice"))
+    sized = sized.filter("size > 0")
+    cut = want.select("_source", F.lit(0).cast("long").alias("_slice"), F.col("rest").alias("left"))
+    for level in range(LEVELS):
+        slices = sized.join(cut, in_cut(level)).groupBy("source", slice_of(level + 1).alias("slice")).agg(
+            F.sum("size").alias("size"), F.first("left").alias("left")
+        )
+        upto = F.sum("size").over(Window.partitionBy("source").orderBy("slice"))
+        cut = small_side(
+            slices.withColumn("before", upto - F.col("size"))
+            .filter((F.col("before") <= F.col("left")) & (F.col("left") < F.col("before") + F.col("size")))
+            .select(F.col("source").alias("_source"), F.col("slice").alias("_slice"), (F.col("left") - F.col("before")).alias("left"))
+        )
+    inside = sized.join(cut, in_cut(LEVELS))
     order = Window.partitionBy("source").orderBy("place")
     taken = (
         inside.groupBy("source", "place").agg(F.sum("size").alias("size"), F.first("left").alias("left"))
@@ -93,7 +101,7 @@ def plan_repetition(sized: DataFrame, targets: DataFrame) -> DataFrame:
         .filter("middle <= left")
         .groupBy("source").agg(F.max("place").alias("last_place"))
     )
-    first_of_slice = F.shiftleft(F.col("_slice").cast("long"), 62 - 16) - 1
+    first_of_slice = F.shiftleft(F.col("_slice"), PLACE_BITS - SLICE_BITS * LEVELS) - 1
     ends = cut.select("_source", first_of_slice.alias("slice_start")).join(taken, F.col("_source").eqNullSafe(F.col("source")), "left")
     ends = ends.select(F.col("_source").alias("_cut_source"), F.coalesce("last_place", "slice_start").alias("last_place"))
     return want.join(small_side(ends), F.col("_source").eqNullSafe(F.col("_cut_source")), "left").select(
