@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from pathlib import Path
@@ -33,9 +32,6 @@ GROUP_PIECES = 50_000
 
 # How the vocabulary's tokenizer cuts text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A space inside white space may belong to the token before it.
-_JOINED_SPACE = re.compile(r"\s \s|\s \Z")
-_CACHED_WORDS = 100_000
 
 
 def ranks_path() -> str:
@@ -44,31 +40,14 @@ def ranks_path() -> str:
 
 
 class TokenBytes:
-    """Token ids of texts as little-endian 32-bit numbers, from a file of merge ranks.
-
-    A space always starts a new token unless white space surrounds it, so texts are cut at
-    spaces and the ids of each piece are remembered.
-    """
+    """Token ids of texts as little-endian 32-bit numbers, from a file of merge ranks."""
 
     def __init__(self, ranks: bytes):
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
-        self._known: dict[str, bytes] = {}
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self._encoding.encode_ordinary(text), "<u4").tobytes()
 
     def __call__(self, text: str) -> bytes:
-        if _JOINED_SPACE.search(text):
-            return self._encode(text)
-        first, *rest = text.split(" ")
-        known = self._known
-        for piece in set(rest).difference(known):
-            known[piece] = self._encode(" " + piece)
-        ids = self._encode(first) + b"".join(map(known.__getitem__, rest))
-        if len(known) > _CACHED_WORDS:
-            known.clear()
-        return ids
+        return self._encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
 
 
 def token_pieces(docs: DataFrame, ranks_file: str, text_col: str = "text", window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
