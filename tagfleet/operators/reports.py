@@ -8,6 +8,8 @@ no report sorts or collects a whole group.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -134,41 +136,48 @@ def hub_local_tag_status(
 
 
 def scan_hour_coverage(
-    m: DataFrame, hubs: DataFrame, start: int = 8, end: int = 18, default_tz: str = DEFAULT_TZ
+    m: DataFrame, hubs: DataFrame, start: int = 8, end: int = 18, default_tz: str = DEFAULT_TZ, now: int | None = None
 ) -> DataFrame:
     """Per hub and local weekday: how many of the scan hours [start, end) on the hub's
     own clock heard at least one reading, and that share.
 
     Every weekday from the hub's first to its last scan-hour day since installation
     gets a row, so a day without any reading shows as 0 (an outage). Days before
-    installation come from a wrong clock (such as 1970); they are listed as heard
-    but do not stretch the calendar. Readings are reduced to (hub, day, hour) map-side
-    before the shuffle; the calendar is one row per hub and weekday.
+    installation or after ``now`` (epoch seconds, by default the current time) come from
+    a wrong clock; they are listed as heard but do not stretch the calendar. Readings are
+    reduced to (hub, day, hour) map-side before the shuffle; the calendar is one row per
+    hub and weekday.
     """
+    now = int(time.time()) if now is None else now
     zones = hubs.where(F.col("hub_id").isNotNull()).groupBy("hub_id").agg(
         F.min("tz").alias("tz"), F.min("installed_at").alias("_installed")
     )
     zone = F.coalesce(F.col("tz"), F.lit(default_tz))
     installed_day = F.to_date(local_civil(F.unix_seconds(F.col("_installed")), zone))
+    today = F.to_date(local_civil(F.lit(now).cast("long"), zone))
     civil = (
         m.where(F.col("timestamp").isNotNull() & F.col("hub_id").isNotNull())
         .select("hub_id", "timestamp")
         .join(small_side(zones), "hub_id", "left")
-        .select("hub_id", local_civil("timestamp", zone).alias("_civil"), installed_day.alias("_installed_day"))
+        .select(
+            "hub_id", local_civil("timestamp", zone).alias("_civil"), installed_day.alias("_installed_day"), today.alias("_today")
+        )
     )
     hour = F.hour("_civil")
     heard = (
         civil.where((F.weekday("_civil") < 5) & (hour >= start) & (hour < end))
         .groupBy("hub_id", F.to_date("_civil").alias("day"))
-        .agg(F.count_distinct(hour).alias("hours_heard"), F.max("_installed_day").alias("_installed_day"))
+        .agg(
+            F.count_distinct(hour).alias("hours_heard"), F.max("_installed_day").alias("_installed_day"), F.max("_today").alias("_today")
+        )
     )
     in_service = F.col("_installed_day").isNull() | (F.col("day") >= F.col("_installed_day"))
-    span = heard.where(in_service).groupBy("hub_id").agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
+    span = heard.where(in_service & (F.col("day") <= F.col("_today"))).groupBy("hub_id").agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
     calendar = span.select("hub_id", F.explode(F.sequence("_first", "_last")).alias("day")).where(
         F.weekday("day") < 5
     )
     hours = F.coalesce(F.col("hours_heard"), F.lit(0))
-    return calendar.join(heard.drop("_installed_day"), ["hub_id", "day"], "full").select(
+    return calendar.join(heard.drop("_installed_day", "_today"), ["hub_id", "day"], "full").select(
         "hub_id",
         "day",
         hours.cast("bigint").alias("hours_heard"),

@@ -26,7 +26,6 @@ TIMELINE_WIDTH = mo.DEFAULT_WIDTH
 # Survey period: the week from 2026-11-02 00:00 UTC, saved at its end.
 SURVEY_START = 1793577600
 SURVEY_SECONDS = 7 * 86400
-SURVEY_NOW = SURVEY_START + SURVEY_SECONDS
 NEAREST_N = 3
 
 
@@ -34,10 +33,8 @@ def _readings(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, "readings")
 
 
-def _grids(spark: SparkSession, table_dir: str) -> DataFrame:
-    return mo.tag_grids(
-        _readings(spark, table_dir), read_table(spark, table_dir, "watchlist"), GRID_START, GRID_STEP, GRID_WINDOW
-    )
+def _grids(spark: SparkSession, table_dir: str, start: int, step: int, window: int) -> DataFrame:
+    return mo.tag_grids(_readings(spark, table_dir), read_table(spark, table_dir, "watchlist"), start, step, window)
 
 
 WATCHED_READINGS_SQL = """
@@ -58,8 +55,8 @@ WHERE NOT EXISTS (
 """
 
 
-def silent_tags(spark: SparkSession, table_dir: str) -> DataFrame:
-    return px.silent_tags(read_table(spark, table_dir, "watchlist"), _readings(spark, table_dir), GRID_START)
+def silent_tags(spark: SparkSession, table_dir: str, start: int = GRID_START) -> DataFrame:
+    return px.silent_tags(read_table(spark, table_dir, "watchlist"), _readings(spark, table_dir), start)
 
 
 _DISPLAY_SQL = "array_to_string(list_transform(range(0, (length({t}) + 3) // 4), lambda i: substr(upper({t}), i * 4 + 1, 4)), ' ')"
@@ -114,26 +111,37 @@ SELECT hub_id, list_sort(list(DISTINCT tag_id)) AS tags, max(least({GRID_WINDOW}
 FROM l GROUP BY hub_id"""
 
 
-def motion_grid(spark: SparkSession, table_dir: str) -> DataFrame:
-    return mo.motion_grid(_grids(spark, table_dir))
+def motion_grid(
+    spark: SparkSession, table_dir: str, start: int = GRID_START, step: int = GRID_STEP, window: int = GRID_WINDOW
+) -> DataFrame:
+    return mo.motion_grid(_grids(spark, table_dir, start, step, window))
 
 
-def flip_events(spark: SparkSession, table_dir: str) -> DataFrame:
-    return mo.flip_events(_grids(spark, table_dir), FLIP_THRESHOLD)
+def flip_events(
+    spark: SparkSession, table_dir: str, start: int = GRID_START, step: int = GRID_STEP, window: int = GRID_WINDOW,
+    threshold: float = FLIP_THRESHOLD,
+) -> DataFrame:
+    return mo.flip_events(_grids(spark, table_dir, start, step, window), threshold)
 
 
-def activity_timeline(spark: SparkSession, table_dir: str) -> DataFrame:
-    return mo.activity_timeline(_grids(spark, table_dir), FLIP_THRESHOLD, TIMELINE_WIDTH)
+def activity_timeline(
+    spark: SparkSession, table_dir: str, start: int = GRID_START, step: int = GRID_STEP, window: int = GRID_WINDOW,
+    threshold: float = FLIP_THRESHOLD, width: int = TIMELINE_WIDTH,
+) -> DataFrame:
+    return mo.activity_timeline(_grids(spark, table_dir, start, step, window), threshold, width)
 
 
-def flip_order(spark: SparkSession, table_dir: str) -> DataFrame:
-    return mo.flip_order(_grids(spark, table_dir), FLIP_THRESHOLD)
+def flip_order(
+    spark: SparkSession, table_dir: str, start: int = GRID_START, step: int = GRID_STEP, window: int = GRID_WINDOW,
+    threshold: float = FLIP_THRESHOLD,
+) -> DataFrame:
+    return mo.flip_order(_grids(spark, table_dir, start, step, window), threshold)
 
 
-def grid_summary(spark: SparkSession, table_dir: str) -> DataFrame:
-    return mo.grid_summary(
-        _readings(spark, table_dir), read_table(spark, table_dir, "watchlist"), GRID_START, GRID_STEP, GRID_WINDOW
-    )
+def grid_summary(
+    spark: SparkSession, table_dir: str, start: int = GRID_START, step: int = GRID_STEP, window: int = GRID_WINDOW
+) -> DataFrame:
+    return mo.grid_summary(_readings(spark, table_dir), read_table(spark, table_dir, "watchlist"), start, step, window)
 
 
 TAG_SURVEY_SETUP_SQL = f"""
@@ -155,16 +163,18 @@ FROM a LEFT JOIN prev ON a.hub_id = prev.hub_id AND a.tag_id = prev.tag_id
 """
 
 
-def tag_survey_setup(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Survey each hub's tags, rank them, compare with the previous survey and save a new
-    version of the survey table, ``surveys.parquet``, in which the new surveys stand in
-    place of their hubs' old ones."""
+def tag_survey_setup(
+    spark: SparkSession, table_dir: str, out_dir: str | None = None, start: int = SURVEY_START, seconds: int = SURVEY_SECONDS
+) -> DataFrame:
+    """Survey each hub's tags over ``seconds`` from ``start``, rank them, compare with the
+    previous survey and save a new version of the survey table, ``surveys.parquet``, in
+    which the new surveys stand in place of their hubs' old ones."""
     surveys = read_table(spark, table_dir, "surveys")
-    setup = px.survey_setup(_readings(spark, table_dir), surveys, SURVEY_START, SURVEY_SECONDS)
+    setup = px.survey_setup(_readings(spark, table_dir), surveys, start, seconds)
     out_dir = run_dir(spark, out_dir, "surveys")
     setup.write.parquet(os.path.join(out_dir, "setup"))
     result = spark.read.parquet(os.path.join(out_dir, "setup"))
-    px.replace_surveys(surveys, px.new_snapshot(result, SURVEY_NOW)).write.parquet(os.path.join(out_dir, "surveys.parquet"))
+    px.replace_surveys(surveys, px.new_snapshot(result, start + seconds)).write.parquet(os.path.join(out_dir, "surveys.parquet"))
     return result
 
 
@@ -182,8 +192,8 @@ SELECT hub_id, tag_id, rank::INTEGER AS rank, avg_rssi, n < {NEAREST_N} AS short
 """
 
 
-def nearest_tags(spark: SparkSession, table_dir: str) -> DataFrame:
-    return px.nearest_tags(read_table(spark, table_dir, "surveys"), NEAREST_N)
+def nearest_tags(spark: SparkSession, table_dir: str, n: int = NEAREST_N) -> DataFrame:
+    return px.nearest_tags(read_table(spark, table_dir, "surveys"), n)
 
 
 def freshness_now(spark: SparkSession, table_dir: str) -> int:
@@ -207,13 +217,16 @@ def snapshot_freshness(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
-def tag_flip_identify(spark: SparkSession, table_dir: str) -> DataFrame:
-    """For each hub's nearest tags in its latest survey, the flip display: a timeline
+def tag_flip_identify(
+    spark: SparkSession, table_dir: str, n: int = NEAREST_N, start: int = GRID_START, step: int = GRID_STEP,
+    window: int = GRID_WINDOW, threshold: float = FLIP_THRESHOLD, width: int = TIMELINE_WIDTH,
+) -> DataFrame:
+    """For each hub's ``n`` nearest tags in its latest survey, the flip display: a timeline
     line per tag with readings, whether it flipped and the order of its last flip
     (null when it did not flip)."""
-    nearest = px.nearest_tags(read_table(spark, table_dir, "surveys"), NEAREST_N)
-    grids = mo.tag_grids(_readings(spark, table_dir), nearest.select("hub_id", "tag_id"), GRID_START, GRID_STEP, GRID_WINDOW)
-    display = mo.flip_display(grids, FLIP_THRESHOLD, TIMELINE_WIDTH)
+    nearest = px.nearest_tags(read_table(spark, table_dir, "surveys"), n)
+    grids = mo.tag_grids(_readings(spark, table_dir), nearest.select("hub_id", "tag_id"), start, step, window)
+    display = mo.flip_display(grids, threshold, width)
     ranks = nearest.select("hub_id", F.lower(F.trim("tag_id")).alias("tag_id"), F.col("rank").alias("survey_rank"))
     return (
         display.join(ranks, ["hub_id", "tag_id"], "left")

@@ -88,8 +88,8 @@ FROM readings GROUP BY hub_id
 """
 
 
-def hub_status_report(spark: SparkSession, table_dir: str) -> DataFrame:
-    return rep.hub_status(_readings(spark, table_dir), TZ)
+def hub_status_report(spark: SparkSession, table_dir: str, tz: str = TZ) -> DataFrame:
+    return rep.hub_status(_readings(spark, table_dir), tz)
 
 
 HUB_LAST_SEEN_SQL = f"""
@@ -98,8 +98,8 @@ FROM readings WHERE hub_id = (SELECT min(hub_id) FROM hubs)
 """
 
 
-def hub_last_seen(spark: SparkSession, table_dir: str) -> DataFrame:
-    return rep.hub_last_seen(_readings(spark, table_dir), first_hub(spark, table_dir), TZ)
+def hub_last_seen(spark: SparkSession, table_dir: str, hub_id: str | None = None, tz: str = TZ) -> DataFrame:
+    return rep.hub_last_seen(_readings(spark, table_dir), hub_id or first_hub(spark, table_dir), tz)
 
 
 def hub_activity_summary(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -135,17 +135,19 @@ _SCAN_HOURS = f"AND isodow({_LOCAL}) <= 5 AND hour({_LOCAL}) >= 8 AND hour({_LOC
 COLLECTION_HOURS_TAG_STATUS_SQL = _status_sql("hour", rep.HOURLY_ON_THRESHOLD, _SCAN_HOURS)
 
 
-def tag_status_hourly(spark: SparkSession, table_dir: str) -> DataFrame:
-    return rep.tag_reporting_status(_readings(spark, table_dir), "hour", rep.HOURLY_ON_THRESHOLD, TZ)
+def tag_status_hourly(spark: SparkSession, table_dir: str, threshold: int = rep.HOURLY_ON_THRESHOLD, tz: str = TZ) -> DataFrame:
+    return rep.tag_reporting_status(_readings(spark, table_dir), "hour", threshold, tz)
 
 
-def tag_status_daily(spark: SparkSession, table_dir: str) -> DataFrame:
-    return rep.tag_reporting_status(_readings(spark, table_dir), "day", rep.DAILY_ON_THRESHOLD, TZ)
+def tag_status_daily(spark: SparkSession, table_dir: str, threshold: int = rep.DAILY_ON_THRESHOLD, tz: str = TZ) -> DataFrame:
+    return rep.tag_reporting_status(_readings(spark, table_dir), "day", threshold, tz)
 
 
-def collection_hours_tag_status(spark: SparkSession, table_dir: str) -> DataFrame:
-    scan_hours = rep.filter_collection_hours(_readings(spark, table_dir), TZ)
-    return rep.tag_reporting_status(scan_hours, "hour", rep.HOURLY_ON_THRESHOLD, TZ)
+def collection_hours_tag_status(
+    spark: SparkSession, table_dir: str, threshold: int = rep.HOURLY_ON_THRESHOLD, tz: str = TZ
+) -> DataFrame:
+    scan_hours = rep.filter_collection_hours(_readings(spark, table_dir), tz)
+    return rep.tag_reporting_status(scan_hours, "hour", threshold, tz)
 
 
 HUB_LOCAL_TAG_STATUS_SQL = f"""
@@ -171,19 +173,21 @@ WITH z AS (
   SELECT hub_id, min(tz) AS tz, min(installed_at) AS installed FROM hubs WHERE hub_id IS NOT NULL GROUP BY hub_id
 ),
 l AS (
-  SELECT r.hub_id, timezone(coalesce(z.tz, '{{TZ}}'), to_timestamp(r.timestamp)) AS t,
-         CAST(timezone(coalesce(z.tz, '{{TZ}}'), z.installed) AS DATE) AS installed_day
+  SELECT r.hub_id, timezone(coalesce(z.tz, '{TZ}'), to_timestamp(r.timestamp)) AS t,
+         CAST(timezone(coalesce(z.tz, '{TZ}'), z.installed) AS DATE) AS installed_day,
+         CAST(timezone(coalesce(z.tz, '{TZ}'), now()) AS DATE) AS today
   FROM readings r LEFT JOIN z ON r.hub_id = z.hub_id
   WHERE r.timestamp IS NOT NULL AND r.hub_id IS NOT NULL
 ),
 h AS (
-  SELECT hub_id, CAST(t AS DATE) AS day, count(DISTINCT hour(t)) AS hours_heard, max(installed_day) AS installed_day
+  SELECT hub_id, CAST(t AS DATE) AS day, count(DISTINCT hour(t)) AS hours_heard, max(installed_day) AS installed_day,
+         max(today) AS today
   FROM l WHERE isodow(t) <= 5 AND hour(t) >= 8 AND hour(t) < 18 GROUP BY 1, 2
 ),
 c AS (
   SELECT hub_id, CAST(d AS DATE) AS day
   FROM (SELECT hub_id, min(day) AS f, max(day) AS l FROM h
-        WHERE installed_day IS NULL OR day >= installed_day GROUP BY hub_id) s,
+        WHERE (installed_day IS NULL OR day >= installed_day) AND day <= today GROUP BY hub_id) s,
        generate_series(CAST(s.f AS TIMESTAMP), CAST(s.l AS TIMESTAMP), INTERVAL 1 DAY) AS g(d)
   WHERE isodow(d) <= 5
 )
@@ -284,8 +288,8 @@ def export_event_reports(
 FILTER_TIME_RANGE_SQL = f"SELECT * FROM readings WHERE timestamp > {RANGE_AFTER} AND timestamp < {RANGE_BEFORE}"
 
 
-def filter_time_range(spark: SparkSession, table_dir: str) -> DataFrame:
-    return rep.filter_time_range(_readings(spark, table_dir), RANGE_AFTER, RANGE_BEFORE)
+def filter_time_range(spark: SparkSession, table_dir: str, after: int = RANGE_AFTER, before: int = RANGE_BEFORE) -> DataFrame:
+    return rep.filter_time_range(_readings(spark, table_dir), after, before)
 
 
 HUB_READINGS_SINCE_SQL = f"""
@@ -293,23 +297,23 @@ SELECT * FROM readings WHERE hub_id = (SELECT min(hub_id) FROM hubs) AND timesta
 """
 
 
-def hub_readings_since(spark: SparkSession, table_dir: str) -> DataFrame:
-    return rep.hub_readings_since(_readings(spark, table_dir), first_hub(spark, table_dir), RANGE_BEFORE)
+def hub_readings_since(spark: SparkSession, table_dir: str, hub_id: str | None = None, after: int = RANGE_BEFORE) -> DataFrame:
+    return rep.hub_readings_since(_readings(spark, table_dir), hub_id or first_hub(spark, table_dir), after)
 
 
 FILTER_COLLECTION_HOURS_SQL = f"SELECT * FROM readings WHERE timestamp IS NOT NULL {_SCAN_HOURS}"
 
 
-def filter_collection_hours(spark: SparkSession, table_dir: str) -> DataFrame:
-    return rep.filter_collection_hours(_readings(spark, table_dir), TZ)
+def filter_collection_hours(spark: SparkSession, table_dir: str, tz: str = TZ, start: int = 8, end: int = 18) -> DataFrame:
+    return rep.filter_collection_hours(_readings(spark, table_dir), tz, start, end)
 
 
 PURGE_HUB_SQL = "SELECT * FROM readings WHERE hub_id IS DISTINCT FROM (SELECT min(hub_id) FROM hubs)"
 
 
-def purge_hub(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+def purge_hub(spark: SparkSession, table_dir: str, out_dir: str | None = None, hub_id: str | None = None) -> DataFrame:
     """Delete one hub's readings by writing the rest as a new table version."""
-    kept = rep.purge_hub(_readings(spark, table_dir), first_hub(spark, table_dir))
+    kept = rep.purge_hub(_readings(spark, table_dir), hub_id or first_hub(spark, table_dir))
     base = out_dir or scratch_dir(spark, "readings")
     version = writers.write_table_version(kept, base)
     return spark.read.parquet(version)

@@ -7,6 +7,7 @@ same code runs in a notebook, a scheduled job or a test.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 # Per-hub and per-watched-tag lookup tables stay far below it; anything above falls
 # back to a shuffle join.
 BROADCAST_ROW_LIMIT = 1_000_000
+# The same in bytes of the rows written as JSON.
+BROADCAST_BYTE_LIMIT = 256 << 20
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -41,7 +44,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; name a shared folder for checkpoints and job output"
             )
@@ -80,15 +83,18 @@ _CACHED_SIDES: list[DataFrame] = []
 
 
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it holds at most ``limit`` rows.
+    """Mark ``df`` for broadcast only after checking that it holds at most ``limit`` rows
+    and BROADCAST_BYTE_LIMIT bytes.
 
     The side is cached first so the count and the join read the same computed rows.
-    Above the limit the frame is returned unmarked and Spark plans a shuffle join,
+    Above a limit the frame is returned unmarked and Spark plans a shuffle join,
     whose skew handling adaptive execution takes care of.
     """
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     _CACHED_SIDES.append(cached)
-    if cached.limit(limit + 1).count() <= limit:
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    rows, size = cached.agg(F.count(F.lit(1)), F.coalesce(size, F.lit(0))).first()
+    if rows <= limit and size <= BROADCAST_BYTE_LIMIT:
         return F.broadcast(cached)
     return cached
 

@@ -206,6 +206,7 @@ def test_scan_hour_coverage(spark):
         ("h", "a", -50, at(7, 10)),  # Saturday
         ("h", "a", -50, at(5, 9)),  # Thursday; Tuesday and Wednesday are outages
         ("h", "a", -50, 7 * 3600 + 16 * 3600),  # a 1970 clock, Thursday 1970-01-01 15:00 local
+        ("h", "a", -50, int(_dt.datetime(2099, 6, 1, 9, tzinfo=la).timestamp())),  # a clock far ahead, on a Monday
         (None, "a", -50, at(3, 9)),
     ]
     hubs = spark.createDataFrame(
@@ -213,7 +214,7 @@ def test_scan_hour_coverage(spark):
     )
     got = sorted(
         (r["hub_id"], r["day"].isoformat(), r["hours_heard"], r["coverage"])
-        for r in rep.scan_hour_coverage(_readings(spark, rows), hubs).collect()
+        for r in rep.scan_hour_coverage(_readings(spark, rows), hubs, now=at(6, 12)).collect()
     )
     assert got == [
         ("h", "1970-01-01", 1, 0.1),
@@ -221,4 +222,5 @@ def test_scan_hour_coverage(spark):
         ("h", "2026-11-03", 0, 0.0),
         ("h", "2026-11-04", 0, 0.0),
         ("h", "2026-11-05", 1, 0.1),
+        ("h", "2099-06-01", 1, 0.1),
     ]
