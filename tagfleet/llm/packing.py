@@ -32,6 +32,8 @@ GROUP_PIECES = 50_000
 
 # How the vocabulary's tokenizer cuts text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Marks that are one token wherever a text holds them.
+MARKS = {"<|endoftext|>": 50256}
 
 
 def ranks_path() -> str:
@@ -44,10 +46,10 @@ class TokenBytes:
 
     def __init__(self, ranks: bytes):
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+        self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=MARKS)
 
     def __call__(self, text: str) -> bytes:
-        return self._encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+        return self._encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
 
 def token_pieces(docs: DataFrame, ranks_file: str, text_col: str = "text", window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
