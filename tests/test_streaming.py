@@ -8,6 +8,7 @@ import shutil
 import time
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -127,6 +128,18 @@ def test_empty_carry_is_the_latest_carry(spark, scratch):
     assert streams._previous_carry(spark, root, 2, empty).count() == 0
 
 
+def test_only_missing_output_counts_as_none(spark, scratch):
+    root = os.path.join(scratch, "outputs")
+    assert streams._read_batches(spark, root, "n long").count() == 0
+    assert streams._latest_batch(spark, root, 5) is None
+    os.makedirs(streams.batch_folder(root, 0))
+    assert streams._read_batches(spark, root, "n long").count() == 0
+    with pytest.raises(AnalysisException) as other:
+        spark.range(1).select("absent").collect()
+    with pytest.raises(AnalysisException):
+        streams._raise_unless_absent(other.value)
+
+
 def test_count_batches_after_the_buffer_empties(spark, scratch):
     table_dir = os.path.join(scratch, "tables")
     schema = "seq long, hub_id string, batch_id long"
