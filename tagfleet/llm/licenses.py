@@ -20,6 +20,7 @@ from tagfleet.llm.words import LETTERS_ONLY, hash_words, mix, small_batches
 
 GRAM = 5
 WINNOW = 4
+# Places that words may shift within a licence: a tenth of its words, this many at least.
 BAND = 8
 LEAST_COVERAGE = 0.7
 
@@ -43,32 +44,35 @@ def winnow(grams: np.ndarray, window: int = WINNOW) -> list[int]:
     return sorted(chosen)
 
 
-def align(template: list[int], words: list[int], shift: int, band: int = BAND) -> tuple[int, int, int]:
+def align(template: np.ndarray, words: np.ndarray, shift: int, band: int) -> tuple[int, int, int]:
     """Words matched, and first and last matched place, of the best local alignment.
 
     ``template[i]`` may stand up to ``band`` places from ``words[i + shift]``. A match
-    scores 1; a changed, added or dropped word costs 1.
+    scores 1; a changed, added or dropped word costs 1. Words are numbers from 0 up, and
+    words that the template lacks are -1.
     """
-    best = (0, 0, 0, 0)
-    above = [(0, 0, -1, -1)] * (2 * band + 2)
-    for i, word in enumerate(template):
-        row = []
-        for b in range(2 * band + 1):
-            j = i + shift + b - band
-            score, matched, first, last = above[b]  # the word before in both
-            if 0 <= j < len(words) and words[j] == word:
-                cell = (score + 1, matched + 1, first if matched else j, j)
-            else:
-                cell = (score - 1, matched, first, last)
-            cell = max(cell, (above[b + 1][0] - 1, *above[b + 1][1:]))
-            if row:
-                cell = max(cell, (row[-1][0] - 1, *row[-1][1:]))
-            if cell[0] <= 0:
-                cell = (0, 0, -1, -1)
-            row.append(cell)
-            best = max(best, cell)
-        above = [*row, (0, 0, -1, -1)]
-    return best[1:]
+    # A cell holds score, matched words and first matched place, 20 bits each, so that the
+    # greatest cell is the best alignment.
+    point, match = 1 << 40, (1 << 40) + (1 << 20)
+    width = 2 * band + 1
+    left, right = max(0, band - shift), max(0, len(template) + shift + band - len(words))
+    padded = np.concatenate([np.full(left, -1), words, np.full(right, -1)])
+    steps = np.arange(width) * point
+    above = np.zeros(width + 1, np.int64)  # the cell behind the last stays empty
+    best, end = 0, 0
+    for i, word in enumerate(template.tolist()):
+        lo = i + shift - band
+        same = padded[lo + left : lo + left + width] == word
+        before = above[:-1]
+        row = np.where(same, before + match + (before == 0) * np.arange(lo, lo + width), before - point)
+        np.maximum(row, above[1:] - point, out=row)
+        row = np.maximum.accumulate(row + steps) - steps
+        row[row < point] = 0
+        at = int(row.argmax())
+        if row[at] > best:
+            best, end = int(row[at]), lo + at
+        above[:-1] = row
+    return best >> 20 & 0xFFFFF, best & 0xFFFFF, end
 
 
 class LicenseIndex:
@@ -80,31 +84,55 @@ class LicenseIndex:
         self.words = [words.hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
         entries = sorted((int(grams[at]), n, at) for n, grams in enumerate(map(_grams, self.words)) for at in winnow(grams))
         self.keys = np.array([e[0] for e in entries], np.uint64)
-        self.entries = [e[1:] for e in entries]
-        self.lists = [w.tolist() for w in self.words]
+        self.entries = np.array([e[1:] for e in entries], np.int64).reshape(-1, 2)
+        self.bands = [max(BAND, len(w) // 10) for w in self.words]
+        self.known = [np.unique(w, return_inverse=True, return_counts=True) for w in self.words]
+
+    def match(self, n: int, words: np.ndarray, shift: int) -> tuple[int, int, int] | None:
+        """Words of licence ``n`` found near ``shift``, and the first and last place of them,
+        if they are enough to report."""
+        size, band = len(self.words[n]), self.bands[n]
+        lo = max(0, shift - band)
+        part = words[lo : shift + size + band]
+        if len(part) < LEAST_COVERAGE * size:
+            return None
+        known, template, times = self.known[n]
+        at = np.minimum(np.searchsorted(known, part), len(known) - 1)
+        at[known[at] != part] = -1
+        # No alignment matches more words than the two have in common in any order.
+        if np.minimum(np.bincount(at[at >= 0], minlength=len(known)), times).sum() < LEAST_COVERAGE * size:
+            return None
+        matched, first, last = align(template, at, shift - lo, band)
+        return (matched, lo + first, lo + last) if matched >= LEAST_COVERAGE * size else None
 
     def scan(self, words: np.ndarray, grams: np.ndarray, hits: np.ndarray) -> list[tuple[str, float, int, int]]:
-        """Licence, coverage, first and last word of every match; of matches that overlap,
-        the one with most matched words."""
-        seeds = []
-        for at in hits.tolist():
-            lo, hi = np.searchsorted(self.keys, grams[at]), np.searchsorted(self.keys, grams[at], "right")
-            seeds += [(n, at - place, at) for n, place in self.entries[lo:hi]]
-        found, tried = [], {}
-        for n, shift, at in sorted(seeds, key=lambda s: (s[0], s[2])):
-            if n in tried and abs(shift - tried[n]) <= BAND // 2:
-                continue  # the alignment of the seed before covers it
-            tried[n] = shift
-            lo = max(0, shift - BAND)
-            part = words[lo : shift + len(self.lists[n]) + BAND].tolist()
-            matched, first, last = align(self.lists[n], part, shift - lo)
-            if matched >= LEAST_COVERAGE * len(self.lists[n]):
-                found.append((matched, n, lo + first, lo + last))
+        """Licence, coverage, first and last word of every match.
+
+        Of matches that overlap, the one stays that explains the words best: matched words
+        count for it, the licence's missing words and foreign words in between against it.
+        """
+        lo, hi = np.searchsorted(self.keys, grams[hits]), np.searchsorted(self.keys, grams[hits], "right")
+        times = hi - lo
+        entry = np.arange(times.sum()) + np.repeat(lo - (np.cumsum(times) - times), times)
+        number, shift = self.entries[entry, 0], np.repeat(hits, times) - self.entries[entry, 1]
+        found = []
+        for n in np.unique(number).tolist():
+            size, shifts = len(self.words[n]), np.sort(shift[number == n])
+            while len(shifts):
+                # Begin where most grams agree. Two copies that are each complete enough to
+                # report can't be closer than this, so shifts in between mean the same copy.
+                reach = self.bands[n] // 2
+                votes = np.searchsorted(shifts, shifts + reach, "right") - np.searchsorted(shifts, shifts - reach)
+                best = int(shifts[votes.argmax()])
+                if match := self.match(n, words, best):
+                    matched, first, last = match
+                    found.append((3 * matched - size - (last - first + 1), matched, n, first, last))
+                shifts = shifts[np.abs(shifts - best) >= max((2 * LEAST_COVERAGE - 1) * size - reach, 1)]
         kept: list[tuple] = []
-        for matched, n, first, last in sorted(found, key=lambda f: (-f[0], len(self.lists[f[1]]), f[1], f[2])):
+        for _, matched, n, first, last in sorted(found, key=lambda f: (-f[0], *f[2:])):
             if all(last < a or first > b for _, _, a, b in kept):
                 kept.append((matched, n, first, last))
-        return [(self.names[n], matched / len(self.lists[n]), a, b) for matched, n, a, b in sorted(kept, key=lambda k: k[2])]
+        return [(self.names[n], matched / len(self.words[n]), a, b) for matched, n, a, b in sorted(kept, key=lambda k: k[2])]
 
 
 def find_licenses(docs: DataFrame, text_col: str = "text", texts: dict[str, str] = LICENSES) -> DataFrame:
