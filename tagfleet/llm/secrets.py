@@ -3,7 +3,8 @@
 Some patterns are telling alone: assigned passwords and tokens, cloud access ids, long hex
 strings. Others, such as a login name, an address or a bare 40-character key, are weak:
 they are reported only where complementary parts of a credential stand close by. Parts of
-a text are joined by interval: a part's scope reaches ``SCOPE`` characters to either side.
+a text are joined by interval: a part's scope reaches ``SCOPE`` characters before its start
+and after its end, however long the part is.
 
 Texts are searched row by row; only the few short rows that describe matches are shuffled.
 """
@@ -68,8 +69,8 @@ def find_secrets(docs: DataFrame, keep: list[str], text_col: str = "text", scope
     """One row per row of ``docs``: the columns ``keep`` and ``spans``, sorted by start and kind.
 
     A span has kind, start and end in characters, end exclusive, and weak. A null or empty
-    text has no spans. Weak identifiers need a secret within ``scope`` characters, weak
-    secrets an identifier, and endpoints both.
+    text has no spans. Weak identifiers need a secret with at most ``scope`` characters in
+    between, weak secrets an identifier, and endpoints both.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     none = F.array().cast("array<struct<kind:int,place:int,gap:bigint,length:bigint,long_enough:boolean>>")
@@ -79,7 +80,12 @@ def find_secrets(docs: DataFrame, keep: list[str], text_col: str = "text", scope
     types = "array<struct<start:bigint,order:int,kind:int,end:bigint,weak:boolean>>"
 
     upto = Window.partitionBy("_row", "kind").orderBy("place")
-    near = Window.partitionBy("_row").orderBy("start").rangeBetween(-scope, scope)
+    before = Window.partitionBy("_row").orderBy("start").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    after = Window.partitionBy("_row").orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    # A part of a role is near if the last end before, or the first start after, is in scope.
+    near = lambda role: F.coalesce(F.col("start") - F.max(F.when(F.col("role") == role, F.col("end"))).over(before) <= scope, F.lit(False)) | F.coalesce(
+        F.min(F.when(F.col("role") == role, F.col("start"))).over(after) - F.col("end") <= scope, F.lit(False)
+    )
     numbered = lambda name, values: F.element_at(F.array(*[F.lit(v) for v in values]), F.col(name) + 1)
     parts = (
         rows.filter(F.size("_found") > 0).select("_kept", "_row", F.inline("_found"))
@@ -88,7 +94,7 @@ def find_secrets(docs: DataFrame, keep: list[str], text_col: str = "text", scope
         .filter("long_enough")
         .withColumn("role", numbered("kind", [p.role for p in PARTS]))
         .withColumn("weak", numbered("kind", [p.weak for p in PARTS]))
-        .withColumns({f"has_{r}": F.max(F.col("role") == r).over(near) for r in ROLES})
+        .withColumns({f"has_{r}": near(r) for r in ROLES if r != "endpoint"})
     )
     linked = (
         F.when(F.col("role") == "identifier", F.col("has_secret"))
