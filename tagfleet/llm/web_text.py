@@ -25,8 +25,9 @@ from tagfleet.llm.words import put_column, small_batches
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>""", re.S)
 _ATTRIBUTE = re.compile(r"""(class|id|role|data-main|data-other)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
-_HIDDEN = {"script", "style", "noscript", "template", "head", "title", "iframe", "object", "svg", "select", "textarea", "button"}
+_HIDDEN = {"script", "style", "noscript", "template", "title", "iframe", "object", "svg", "select", "textarea", "button"}
 _RAW = {"script", "style", "title", "textarea", "iframe", "noscript"}
+_CLOSABLE = re.compile(rf"<(/?)({'|'.join(sorted(_HIDDEN - _RAW))})(?=[\s/>])", re.I)
 _BLOCKS = set(
     "html body article main section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption "
     "blockquote pre figure figcaption nav header footer aside form fieldset address details summary hr center".split()
@@ -63,11 +64,29 @@ class Block:
     runs: list[int] = field(default_factory=list)
 
 
+def _closed(html: str) -> set[int]:
+    """Where hidden elements begin that have an end tag of their own."""
+    begun, closed = {}, set()
+    for tag in _CLOSABLE.finditer(html):
+        same = begun.setdefault(tag[2].lower(), [])
+        if not tag[1]:
+            same.append(tag.start())
+        elif same:
+            closed.add(same.pop())
+    return closed
+
+
 def parse(html: str) -> tuple[list[Block], list[tuple[int, str]]]:
-    """Blocks in page order, parents first, and the text runs with the block each is in."""
+    """Blocks in page order, parents first, and the text runs with the block each is in.
+
+    Text right inside the head belongs to the body, which begins there. A hidden element
+    without an end tag ends with the block that it is in.
+    """
     blocks = [Block(-1, "html")]
     open_blocks, runs, text = [0], [], []
     hidden, links, at = "", 0, 0
+    inside: list[str] = []  # blocks open inside the hidden element
+    closed, has_end = None, False
 
     def flush() -> None:
         if text:
@@ -94,22 +113,36 @@ def parse(html: str) -> tuple[list[Block], list[tuple[int, str]]]:
             continue
         closing, tag = found[1], found[2].lower()
         if hidden:
+            if closing and tag in inside:
+                while inside.pop() != tag:
+                    pass
+                continue
             if closing and tag == hidden:
                 hidden = ""
-            elif hidden == "head" and tag == "body" and not closing:
-                hidden = ""
+                continue
+            if tag in ("head", "body", "html"):
+                ends = not has_end
+            elif closing:
+                ends = any(blocks[b].tag == tag for b in open_blocks[1:])
             else:
+                ends = not has_end and (tag == hidden or not inside and tag in _ENDED_BY.get(blocks[open_blocks[-1]].tag, ()))
+            if not ends:
                 if tag in _RAW and not closing:
                     end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
                     at = end.end() if end else len(html)
+                elif not closing and (tag in _BLOCKS and tag != "hr" or tag == hidden) and not found[3].endswith("/"):
+                    inside.append(tag)
                 continue
+            hidden = ""
         if tag in _HIDDEN:
             if not closing and not found[3].endswith("/"):
                 if tag in _RAW:
                     end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
                     at = end.end() if end else len(html)
                 else:
-                    hidden = tag
+                    closed = _closed(html) if closed is None else closed
+                    hidden, has_end = tag, found.start() in closed
+                    inside.clear()
         elif tag == "a":
             links = 0 if closing else 1
         elif tag == "br":
