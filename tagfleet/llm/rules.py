@@ -12,13 +12,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagfleet.llm.sampling import hashed_sample
+from tagfleet.session import small_side
 
 BUCKETS = 10_000
 # A text is kept if its mean log ratio, in nats per n-gram, is at least this.
 THRESHOLD = -0.045
-# About this many trusted texts at most make up the target, chosen by a hash of their id.
-MAX_TRUSTED = 200_000
+# Ids of trusted texts up to this number are sent to all tasks; beyond it texts are shuffled to them.
+TRUSTED_BROADCAST_ROWS = 200_000
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
@@ -46,14 +46,14 @@ def bucket(gram: Column) -> Column:
     return F.pmod(F.hash(gram), F.lit(BUCKETS))
 
 
-def learn_log_ratios(docs: DataFrame, trusted: DataFrame, text_col: str = "text", max_trusted: int = MAX_TRUSTED) -> np.ndarray:
+def learn_log_ratios(docs: DataFrame, trusted: DataFrame, text_col: str = "text", broadcast_rows: int = TRUSTED_BROADCAST_ROWS) -> np.ndarray:
     """log(target / raw) of every bucket, each count smoothed by one.
 
-    The raw counts cover all of ``docs``; the target is those whose ``doc_id`` is in
+    The raw counts cover all of ``docs``; the target is all those whose ``doc_id`` is in
     ``trusted``. The result has BUCKETS values whatever the corpus.
     """
-    ids = hashed_sample(trusted.select("doc_id").dropna().distinct(), "doc_id", max_trusted).select(F.col("doc_id").alias("_trusted"))
-    marked = docs.select("doc_id", text_col).join(F.broadcast(ids), F.col("doc_id") == F.col("_trusted"), "left")
+    ids = small_side(trusted.select(F.col("doc_id").alias("_trusted")).dropna().distinct(), broadcast_rows)
+    marked = docs.select("doc_id", text_col).join(ids, F.col("doc_id") == F.col("_trusted"), "left")
     marked = marked.select(F.col("_trusted").isNotNull().alias("good"), tokens(F.col(text_col)).alias("_tokens"))
     grams = marked.select("good", F.explode(neighbours("_tokens", 2)).alias("gram"))
     counted = grams.groupBy(bucket(F.col("gram")).alias("bucket")).agg(F.count("*").alias("raw"), F.count_if("good").alias("target")).collect()
