@@ -22,6 +22,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tagfleet.llm.words import small_batches
 from tagfleet.session import materialize
@@ -42,27 +43,40 @@ def ranks_path() -> str:
 
 
 class TokenBytes:
-    """Token ids of texts as little-endian 32-bit numbers, from a file of merge ranks."""
+    """Token ids of texts as little-endian 32-bit numbers, from a file of merge ranks.
 
-    def __init__(self, ranks: bytes):
+    ``description`` is the same vocabulary in the JSON form of the ``tokenizers`` library.
+    It encodes the few texts that the faster encoder refuses: those with some hundred
+    thousand white-space characters in a row.
+    """
+
+    def __init__(self, ranks: bytes, description: str):
+        self._description = description
+        self._slow: Tokenizer | None = None
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=MARKS)
 
     def __call__(self, text: str) -> bytes:
-        return self._encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        try:
+            ids = self._encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            self._slow = self._slow or Tokenizer.from_str(self._description)
+            ids = np.array(self._slow.encode(text, add_special_tokens=False).ids)
+        return ids.astype("<u4").tobytes()
 
 
 def token_pieces(docs: DataFrame, ranks_file: str, text_col: str = "text", window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
     """Every document's tokens, its end token included, cut into windows and a shorter rest.
 
     One row per piece: doc_id, start, length, ids_crc32 (of the ids as little-endian 32-bit
-    numbers) and doc_tokens. A null or empty text is its end token alone.
+    numbers) and doc_tokens. A null or empty text is its end token alone. Beside
+    ``ranks_file`` lies the same vocabulary with the ending ``.json``.
     """
-    ranks = Path(ranks_file).read_bytes()
+    ranks, description = Path(ranks_file).read_bytes(), Path(ranks_file).with_suffix(".json").read_text()
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = TokenBytes(ranks)
+        tokens = TokenBytes(ranks, description)
         for batch in small_batches(batches, text_col):
             row, start, length, crc, total = [], [], [], [], []
             for i, text in enumerate(batch.column(text_col).to_pylist()):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagfleet.llm import code_search, language_model, licenses, mixing, packing, quality, rules, secrets, simhash, web_text
+from tagfleet.llm import clustering, code_search, language_model, licenses, minhash, mixing, packing, quality, rules, secrets, simhash, web_text
 from tagfleet.session import materialize, read_table
 
 
@@ -90,3 +90,18 @@ def nearest_embeddings(spark: SparkSession, table_dir: str) -> DataFrame:
 def license_matches(spark: SparkSession, table_dir: str) -> DataFrame:
     """Licence texts and notices in all documents."""
     return licenses.find_licenses(read_table(spark, table_dir, "documents"))
+
+
+EMBEDDING_SIZE = 64
+
+
+def embedding_clusters(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Cluster of every embedding after three rounds from 16 of them."""
+    points = clustering.grid_points(read_table(spark, table_dir, "embeddings"), "vec_id", "embedding", EMBEDDING_SIZE)
+    found = clustering.cluster_points(points, clustering.seeded_centroids(points, k=16), rounds=3)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def near_duplicate_texts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their three-word shingles."""
+    return minhash.near_duplicates(read_table(spark, table_dir, "documents"), size=3, percent=85)
