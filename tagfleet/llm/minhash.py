@@ -4,11 +4,12 @@ A text's signature holds, for each of ``HASHES`` hash functions, the low ``BITS`
 least hash among its word shingles, packed into a few numbers. Bands of ``ROWS`` full minima
 propose candidates; two texts at the threshold share a band all but certainly. Bit counts of
 two packed signatures estimate the similarity, corrected for low bits that agree by chance,
-and drop candidates far below the threshold. The rest are compared on their full sets.
+and drop candidates far below the threshold. The rest form families, and within each family
+links are confirmed on full sets.
 
-Texts with equal sets are one node, so a group of copies costs one row. First every node is
-compared with the likeliest of the first nodes of its bands, which links most groups. Then
-all candidates in different groups are compared, in blocks where a band is crowded.
+Texts with equal sets are one node, so a group of copies costs one row. No comparison gives
+more links than it has nodes, as pairs joined through others are passed over. Crowded bands
+and large families are compared as pairs of blocks, each by a task of its own.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagfleet.llm.components import components
@@ -31,8 +32,9 @@ ROWS = 4
 BITS = 2
 # Six standard deviations of an estimate from 128 pairs of two low bits.
 ESTIMATE_ROOM = 0.22
-# Nodes of one band that a task compares at once.
-BAND_BLOCK = 4096
+# Nodes of one band, and shingles of one family, that a task compares at once with as many others.
+BAND_BLOCK = 2048
+FAMILY_BLOCK = 1 << 17
 
 _RANDOM = np.random.default_rng(12)
 _FACTORS = _RANDOM.integers(0, 1 << 63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -108,110 +110,147 @@ def _add_sets(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, size: int) -> DataFrame:
-    """``node`` and ``shingles``, the hashes of its different shingles."""
+    """``node``, ``component`` and ``shingles``, the hashes of the text's different shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             hashes, first = shingle_sets(batch.column("text"), size)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(hashes.view(np.int64), first)], names=["node", "shingles"])
-
-    return docs.mapInArrow(run, f"node {docs.schema['doc_id'].dataType.simpleString()}, shingles array<bigint>")
-
-
-def estimated_similarity(a: Column, b: Column) -> Column:
-    """Similarity of two sets by the share of equal low bits in their packed signatures."""
-    fields = sum(1 << (BITS * i) for i in range(64 // BITS))
-    lowest = F.lit(fields - (1 << 64) if fields >> 63 else fields)
-
-    def unequal(x: Column, y: Column) -> Column:
-        bits = x.bitwiseXOR(y)
-        any_bit = bits
-        for i in range(1, BITS):
-            any_bit = any_bit.bitwiseOR(F.shiftrightunsigned(bits, i))
-        return F.bit_count(any_bit.bitwiseAND(lowest))
-
-    differ = F.aggregate(F.zip_with(a, b, unequal), F.lit(0), lambda total, n: total + n)
-    return 1 - differ / F.lit(HASHES * (1 - 0.5**BITS))
-
-
-def _compare_bands(least: float):
-    """Candidates between different groups in each band; rows arrive sorted by band."""
-    fields = np.uint64(sum(1 << (BITS * i) for i in range(64 // BITS)))
-    most = (1 - least) * HASHES * (1 - 0.5**BITS)
-
-    def pairs(table: pa.Table) -> pa.RecordBatch:
-        band = table["band"].to_numpy()
-        group = table["group"].combine_chunks().dictionary_encode().indices.to_numpy()
-        bits = table["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(band), -1)
-        cut = np.flatnonzero(np.diff(band)) + 1
-        found_a, found_b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for lo, hi in zip(np.r_[0, cut].tolist(), np.r_[cut, len(band)].tolist()):
-            for at in range(lo, hi - 1):
-                other = bits[at + 1 : hi] ^ bits[at]
-                any_bit = other.copy()
-                for i in range(1, BITS):
-                    any_bit |= other >> np.uint64(i)
-                differ = np.bitwise_count(any_bit & fields).sum(axis=1)
-                near = np.flatnonzero((differ <= most) & (group[at + 1 : hi] != group[at])) + at + 1
-                found_a.append(np.full(len(near), at))
-                found_b.append(near)
-        node = table["node"].combine_chunks()
-        return pa.RecordBatch.from_arrays([node.take(pa.array(np.concatenate(found_a))), node.take(pa.array(np.concatenate(found_b)))], names=["a", "b"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("component"), _lists(hashes.view(np.int64), first)], names=["node", "component", "shingles"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(run, f"node {kind}, component {kind}, shingles array<bigint>")
+
+
+_LOWEST = np.uint64(sum(1 << (BITS * i) for i in range(64 // BITS)))
+
+
+def estimated_similarity(bits: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Similarity of one packed signature to ``others``, by the share of equal low bits less
+    those that agree by chance."""
+    differing = bits ^ others
+    for i in range(1, BITS):
+        differing = differing | (differing >> np.uint64(i))
+    unequal = np.bitwise_count(differing & _LOWEST).sum(axis=-1)
+    return 1 - unequal / (HASHES * (1 - 0.5**BITS))
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, list[int]]]:
+    """Rows sorted by a number ``key``, in tables that part no group, with the borders of the groups."""
+
+    def table(parts: list[pa.RecordBatch]) -> tuple[pa.Table, list[int]]:
+        whole = pa.Table.from_batches(parts).combine_chunks()
+        return whole, [0, *(np.flatnonzero(np.diff(whole[key].to_numpy())) + 1).tolist(), len(whole)]
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        keys = batch.column(key).to_numpy()
+        start = int(np.searchsorted(keys, keys[-1]))  # the last group may go on in the next batch
+        if start:
+            yield table([*held, batch.slice(0, start)])
+            held = []
+        held.append(batch.slice(start))
+    if held:
+        yield table(held)
+
+
+def _node_pairs(table: pa.Table, links: list[tuple[int, int]]) -> pa.RecordBatch:
+    node = table["node"].combine_chunks()
+    node = node.chunk(0) if isinstance(node, pa.ChunkedArray) else node
+    at = np.array(links, np.int64).reshape(-1, 2)
+    return pa.RecordBatch.from_arrays([node.take(pa.array(at[:, 0])), node.take(pa.array(at[:, 1]))], names=["a", "b"])
+
+
+def _matrix(table: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of a list column and the position where each row's begin."""
+    column = table[name].combine_chunks()
+    lists = column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
+    offsets = lists.offsets.to_numpy().astype(np.int64)
+    return lists.flatten().to_numpy().view(np.uint64), offsets - offsets[0]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            band = batch.column("band").to_numpy()
-            start = int(np.searchsorted(band, band[-1]))  # the last band may go on in the next batch
-            if start:
-                yield pairs(pa.Table.from_batches([*held, batch.slice(0, start)]))
-                held = []
-            held.append(batch.slice(start))
-        if held:
-            yield pairs(pa.Table.from_batches(held))
-
-    return run
-
-
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` whose full sets are at least ``percent`` alike."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("_node")).distinct()
-    sets = materialize(_full_sets(docs.join(small_side(wanted), F.col("doc_id") == F.col("_node"), "left_semi"), size))
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"))
-    both = F.size(F.array_intersect("set_a", "set_b"))
-    alike = 100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)
-    return pairs.join(side("a"), "a").join(side("b"), "b").filter(alike).select("a", "b").distinct()
+
+def likely_links(bits: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Fewer links than signatures that join all estimated at ``least`` alike, directly or through others."""
+    links, rest = [], np.arange(len(bits))
+    while len(rest) > 1:
+        waiting, rest = [int(rest[0])], rest[1:]
+        while waiting and len(rest):
+            at = waiting.pop()
+            close = estimated_similarity(bits[at], bits[rest]) >= least
+            found = rest[close].tolist()
+            links += [(at, other) for other in found]
+            waiting += found
+            rest = rest[~close]
+    return links
+
+
+def confirmed_links(hashes: np.ndarray, first: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links between sets at least ``percent`` alike that join all that belong together.
+
+    Pairs that are joined already are passed over.
+    """
+    number = np.unique(hashes, return_inverse=True)[1]
+    size, group, links = np.diff(first), np.arange(len(first) - 1), []
+    own = np.zeros(len(number), bool)
+    for at in range(len(size) - 1):
+        fits = 100 * np.minimum(size[at + 1 :], size[at]) >= percent * np.maximum(size[at + 1 :], size[at])
+        others = np.flatnonzero(fits & (group[at + 1 :] != group[at])) + at + 1
+        if not len(others):
+            continue
+        own[number[first[at] : first[at + 1]]] = True
+        within = np.arange(size[others].sum()) + np.repeat(first[others] - np.r_[0, np.cumsum(size[others])[:-1]], size[others])
+        both = np.add.reduceat(own[number[within]], np.r_[0, np.cumsum(size[others])[:-1]], dtype=np.int64)
+        own[number[first[at] : first[at + 1]]] = False
+        near = others[100 * both >= percent * (size[at] + size[others] - both)]
+        links += [(at, other) for other in near.tolist()]
+        group[np.isin(group, group[near])] = group[at]
+    return links
 
 
 def _links(sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Links that join all nodes of ``sets`` (``node``, ``bands``, ``bits``) that belong together."""
     least = percent / 100 - ESTIMATE_ROOM
-    members = sets.select("node", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("node").alias("head"), F.count("*").alias("size")).filter("size > 1").withColumnRenamed("band", "_band")
-    crowd = materialize(members.join(shared, F.col("band") == F.col("_band")).select("band", "node", "head", "size"))
-
-    bits = lambda name: sets.select(F.col("node").alias(name), F.col("bits").alias(f"bits_{name}"))
-    heads = crowd.filter("node <> head").select(F.col("node").alias("a"), F.col("head").alias("b")).distinct()
-    likely = heads.join(bits("a"), "a").join(bits("b"), "b").withColumn("similarity", estimated_similarity(F.col("bits_a"), F.col("bits_b")))
-    nearest = likely.filter(F.col("similarity") >= least).groupBy("a").agg(F.max_by("b", F.struct("similarity", "b")).alias("b"))
-    links = materialize(_confirmed(materialize(nearest), docs, size, percent))
-
-    groups = components(links).withColumnRenamed("node", "_node")
-    grouped = crowd.join(groups, F.col("node") == F.col("_node"), "left").select("band", "node", "size", F.coalesce("component", "node").alias("group"))
-    mixed = grouped.groupBy(F.col("band").alias("_band")).agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low <> high")
-    open_bands = grouped.join(mixed, F.col("band") == F.col("_band"), "left_semi")
-    # A crowded band's nodes are dealt into blocks, and every pair of blocks is compared apart.
-    blocks = F.ceil(F.col("size") / BAND_BLOCK).cast("int")
-    mine = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    meetings = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.xxhash64("band", F.least(other, mine), F.greatest(other, mine)))
-    dealt = open_bands.withColumn("band", F.explode(F.when(blocks > 1, meetings).otherwise(F.array("band"))))
-    together = dealt.join(sets.select("node", "bits"), "node").select("band", "node", "group", "bits").repartition("band").sortWithinPartitions("band")
     kind = sets.schema["node"].dataType.simpleString()
-    candidates = together.mapInArrow(_compare_bands(least), f"a {kind}, b {kind}")
-    candidates = materialize(candidates.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    return links.union(_confirmed(candidates, docs, size, percent))
+
+    def compare_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, borders in _whole_groups(batches, "key"):
+            bits = _matrix(table, "bits")[0].reshape(len(table), -1)
+            yield _node_pairs(table, [(lo + a, lo + b) for lo, hi in zip(borders, borders[1:]) for a, b in likely_links(bits[lo:hi], least)])
+
+    def compare_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, borders in _whole_groups(batches, "key"):
+            hashes, first = _matrix(table, "shingles")
+            found = []
+            for lo, hi in zip(borders, borders[1:]):
+                own = confirmed_links(hashes[first[lo] : first[hi]], first[lo : hi + 1] - first[lo], percent)
+                found += [(lo + a, lo + b) for a, b in own]
+            yield _node_pairs(table, found)
+
+    members = sets.select("node", F.explode("bands").alias("band"))
+    shared = members.groupBy(F.col("band").alias("_band")).agg(F.count("*").alias("members")).filter("members > 1")
+    crowd = members.join(shared, F.col("band") == F.col("_band")).withColumn("blocks", F.ceil(F.col("members") / BAND_BLOCK).cast("int"))
+    compared = _dealt(crowd, "band").join(sets.select("node", "bits"), "node").select("key", "node", "bits")
+    likely = compared.repartition("key").sortWithinPartitions("key").mapInArrow(compare_signatures, f"a {kind}, b {kind}")
+
+    families = components(likely).withColumnRenamed("node", "_node")
+    texts = docs.join(small_side(families), F.col("doc_id") == F.col("_node"))
+    full = materialize(_full_sets(texts.select("doc_id", "text", "component"), size))
+    sizes = full.groupBy(F.col("component").alias("_component")).agg(F.sum(F.size("shingles")).alias("shingles_in"), F.count("*").alias("members"))
+    blocks = F.greatest(F.lit(1), F.least(F.ceil(F.col("shingles_in") / FAMILY_BLOCK), F.floor(F.col("members") / 16))).cast("int")
+    sized = full.join(small_side(sizes.withColumn("blocks", blocks)), F.col("component") == F.col("_component"))
+    return _dealt(sized, "component").select("key", "node", "shingles").repartition("key").sortWithinPartitions("key").mapInArrow(compare_sets, f"a {kind}, b {kind}")
+
+
+def _dealt(rows: DataFrame, group: str) -> DataFrame:
+    """Rows with a ``key`` for every comparison they take part in.
+
+    A group of several ``blocks`` has its nodes dealt into them, and each pair of blocks is
+    compared apart from the others.
+    """
+    mine = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    meetings = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.xxhash64(group, F.least(other, mine), F.greatest(other, mine)))
+    return rows.withColumn("key", F.explode(meetings))
 
 
 def near_duplicates(docs: DataFrame, text_col: str = "text", size: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:

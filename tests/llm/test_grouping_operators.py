@@ -82,6 +82,7 @@ def similar_texts() -> list[str | None]:
 @pytest.mark.parametrize(("size", "percent", "block"), [(3, 85, 4096), (5, 80, 4096), (3, 85, 4)])
 def test_near_duplicates_match_comparing_all(spark, monkeypatch, similar_texts, size, percent, block):
     monkeypatch.setattr(minhash, "BAND_BLOCK", block)
+    monkeypatch.setattr(minhash, "FAMILY_BLOCK", 64 * block)
     table = spark.createDataFrame(list(enumerate(similar_texts)), "doc_id long, text string").withColumn("node", F.lit(1)).repartition(4)
     found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in minhash.near_duplicates(table, size=size, percent=percent).collect()}
     sets = [shingles(t, size) for t in similar_texts]
@@ -98,15 +99,13 @@ def test_near_duplicates_without_ids_or_rows(spark):
     assert minhash.near_duplicates(table.filter("false")).count() == 0
 
 
-def test_packed_bits_estimate_similarity(spark):
+def test_packed_bits_estimate_similarity():
     rng = np.random.default_rng(1)
     for shared in (0.0, 0.5, 0.9):
         both = rng.integers(0, 1 << 63, int(4000 * shared), np.uint64)
         rest = rng.integers(0, 1 << 63, (2, 4000 - len(both)), np.uint64)
-        hashes = np.concatenate([both, rest[0], both, rest[1]])
-        _, bits = minhash.signatures(hashes, np.array([0, 4000, 8000]))
-        row = spark.createDataFrame([(bits[0].tolist(), bits[1].tolist())], "a array<bigint>, b array<bigint>")
-        estimate = row.select(minhash.estimated_similarity(F.col("a"), F.col("b"))).first()[0]
+        _, bits = minhash.signatures(np.concatenate([both, rest[0], both, rest[1]]), np.array([0, 4000, 8000]))
+        [estimate] = minhash.estimated_similarity(bits.view(np.uint64)[0], bits.view(np.uint64)[1:])
         assert abs(estimate - len(both) / (8000 - len(both))) < minhash.ESTIMATE_ROOM
 
 
