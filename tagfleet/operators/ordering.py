@@ -13,7 +13,7 @@ computed exactly one time even if an executor is lost later.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -127,3 +127,46 @@ def running_max_before(
     return carried.withColumn(name, F.greatest(F.col("_local"), F.col("_carry"))).drop(
         SEGMENT, POSITION, "_value", "_local", "_carry"
     )
+
+
+def _add_previous(ranged: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
+    """``value`` of the row before each row of its group, across segment borders."""
+    inside = Window.partitionBy(*keys, SEGMENT).orderBy(POSITION)
+    local = ranged.withColumn(name, F.lag(value).over(inside)).withColumn("_opens", F.row_number().over(inside) == 1)
+    last = ranged.groupBy(*keys, SEGMENT).agg(F.max_by(value, POSITION).alias("_last"))
+    summary = last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy(SEGMENT))).drop("_last")
+    carried = _join_segments(local, summary, keys)
+    return carried.withColumn(name, F.when(F.col("_opens"), F.col("_carry")).otherwise(F.col(name))).drop("_opens", "_carry")
+
+
+def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column, name: str) -> DataFrame:
+    """Add ``name``: ``value`` of the row before each row within its group, following
+    ``order``; null for a group's first row."""
+    return _add_previous(_ordered_segments(df, keys, order), keys, value, name).drop(SEGMENT, POSITION)
+
+
+def number_runs(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column, starts: Callable[[Column, Column], Column], name: str
+) -> DataFrame:
+    """Add ``name``: the number, from 1, of the run that each row belongs to within its group.
+
+    A run begins at a group's first row and wherever ``starts(previous, current)`` is true
+    for the ``value`` (never null) of neighbouring rows. Runs may cross segments: each
+    segment numbers its own and adds those begun in the group's earlier segments. Group by
+    ``keys`` and ``name`` to summarise runs; rows of one run lie together, so most of that
+    happens before the shuffle.
+    """
+    ranged = _add_previous(_ordered_segments(df, keys, order), keys, value, "_previous")
+    begins = F.col("_previous").isNull() | starts(F.col("_previous"), value)
+    flagged = ranged.withColumn("_begins", begins.cast("int")).drop("_previous")
+    upto = Window.partitionBy(*keys, SEGMENT).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, 0)
+    local = flagged.withColumn("_runs", F.sum("_begins").over(upto))
+    earlier = Window.partitionBy(*keys).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
+    summary = (
+        flagged.groupBy(*keys, SEGMENT)
+        .agg(F.sum("_begins").alias("_begun"))
+        .withColumn("_offset", F.coalesce(F.sum("_begun").over(earlier), F.lit(0)))
+        .drop("_begun")
+    )
+    numbered = _join_segments(local, summary, keys)
+    return numbered.withColumn(name, F.col("_runs") + F.col("_offset")).drop(SEGMENT, POSITION, "_begins", "_runs", "_offset")
