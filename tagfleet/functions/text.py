@@ -11,19 +11,23 @@ def _col(c) -> Column:
 
 
 def fixed_decimals(x, places: int) -> Column:
-    """``x`` printed with ``places`` decimals, ties rounded to even on the exact value.
-
-    ``format_string`` rounds ties away from zero, while C-style ``printf`` rounds the
-    exact binary value half to even (0.0625 prints 0.062). Acceleration values are
-    raw/2048, so ``x * 10**places`` is exact and ``rint`` rounds it the C way; the
-    result is then the double nearest to the printed decimal, which ``%f`` prints
-    unchanged. Temperatures are not exact multiples, but for every one of the 65,536
-    raw temperature words the result agrees with printf as well. The sign of a
-    negative value that rounds to zero is kept (-0.000); null stays null.
+    """``x`` printed with ``places`` decimals as C's ``printf`` does: the exact binary value
+    rounded, ties to even, so 2.675 gives 2.67 and 0.0625 gives 0.062.
+
+    Only where ``x * 10**places`` comes out as a tie can its own rounding have decided the
+    digit. There the exact error of the product, from the upper and lower half of the bits of
+    ``x``, tells on which side the value lies. The result is the double nearest to the
+    printed decimal, which ``%f`` prints unchanged. This holds up to 2^52 / 10**places; the
+    sign of a negative value that rounds to zero is kept (-0.000) and null stays null.
     """
-    scale = float(10**places)
-    rounded = F.rint(_col(x) * F.lit(scale)) / F.lit(scale)
-    return F.when(rounded.isNotNull(), F.format_string(f"%.{places}f", rounded))
+    x, scale = _col(x), F.lit(float(10**places))
+    product = x * scale
+    shifted = x * F.lit(134217729.0)  # 2^27 + 1
+    upper = shifted - (shifted - x)
+    error = (upper * scale - product) + (x - upper) * scale
+    tie = F.abs(product - F.rint(product)) == 0.5
+    rounded = F.when(tie & (error != 0), F.rint(product + F.signum(error) * 0.25)).otherwise(F.rint(product))
+    return F.when(x.isNotNull(), F.format_string(f"%.{places}f", rounded / scale))
 
 
 def display_id(tag_id) -> Column:

@@ -184,6 +184,16 @@ def load_payload_csv(spark: SparkSession, table_dir: str, out_dir: str | None =
     return spark.read.parquet(os.path.join(out_dir, "payloads"))
 
 
+def rejected_rows(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """List every record of the text files that the readers refuse, with the reason, and count
+    them per kind of file and reason in ``counts``."""
+    rejected = records.rejected_rows(read_table(spark, table_dir, "record_lines"))
+    out_dir = run_dir(spark, out_dir, "rejected")
+    rejected = written_once(rejected, os.path.join(out_dir, "records"))
+    rejected.groupBy("kind", "reason").count().coalesce(1).write.parquet(os.path.join(out_dir, "counts"))
+    return rejected
+
+
 # --- delivered messages ---------------------------------------------------------------
 
 def drain_to_warehouse(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -204,7 +214,7 @@ def _word_sql(hex_expr: str, pos: int) -> str:
     return f"(CASE WHEN {raw} >= 32768 THEN {raw} - 65536 ELSE {raw} END)"
 
 
-def _decoded_sql(hex_expr: str) -> str:
+def decoded_sql(hex_expr: str) -> str:
     return (
         f"((({_word_sql(hex_expr, 1)} / 333.87::DOUBLE + 21) * 9 / 5) + 32) AS temperature, "
         f"{_word_sql(hex_expr, 5)} / 2048.0 AS x_accel, "
@@ -236,7 +246,7 @@ _ADVERT_DECODED_SQL = f"""WITH {_ADVERT_PACKETS_SQL},
 s AS (
   SELECT *, regexp_extract(mfr_data, '(?i)010003000300([0-9a-f]{{16}})$', 1) AS sensor
   FROM p WHERE rssi >= {dec.DEFAULT_MIN_RSSI} AND mfr_data IS NOT NULL),
-d AS (SELECT seq, hub_id, tag_id, {_decoded_sql('sensor')}, rssi, hci, timestamp FROM s WHERE sensor <> '')"""
+d AS (SELECT seq, hub_id, tag_id, {decoded_sql('sensor')}, rssi, hci, timestamp FROM s WHERE sensor <> '')"""
 
 STREAM_INGEST_SQL = _ADVERT_DECODED_SQL + "\nSELECT * FROM d"
 
@@ -261,8 +271,7 @@ FROM a GROUP BY 1, 2, 3"""
 
 _DATED_SQL = "'^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\.[0-9]{6}'"
 
-CAPTURE_TO_FRAMES_SQL = f"""
-WITH l AS (SELECT file, line_no, line, regexp_matches(line, {_DATED_SQL}) AS dated FROM dump_lines),
+FRAMES_OF_DUMPS_SQL = f"""l AS (SELECT file, line_no, line, regexp_matches(line, {_DATED_SQL}) AS dated FROM dump_lines),
 f AS (
   SELECT *, max(CASE WHEN dated THEN line_no END)
               OVER (PARTITION BY file ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS frame
@@ -273,17 +282,20 @@ g AS (
          bool_or(line_no = frame AND substr(line, 27, 3) = ' > ') AS incoming,
          string_agg(regexp_replace(CASE WHEN line_no = frame THEN substr(line, 30) ELSE line END, '\\s', '', 'g'), ''
                     ORDER BY line_no) AS packet_data
-  FROM f WHERE frame IS NOT NULL GROUP BY file, frame)
-SELECT file, frame AS line_no, timestamp, packet_data
-FROM g WHERE incoming AND contains(upper(packet_data), '010003000300')"""
+  FROM f WHERE frame IS NOT NULL GROUP BY file, frame),
+frames AS (SELECT file, frame AS line_no, timestamp, packet_data FROM g WHERE incoming)"""
+
+CAPTURE_TO_FRAMES_SQL = f"""
+WITH {FRAMES_OF_DUMPS_SQL}
+SELECT * FROM frames WHERE contains(upper(packet_data), '010003000300')"""
 
 STREAM_CAPTURE_TO_FRAMES_SQL = CAPTURE_TO_FRAMES_SQL
 
 READ_FRAME_LINES_SQL = """
 WITH b AS (
   SELECT file, line_no, 'bar' AS layout,
-         CASE WHEN instr(line, '|') > 0 THEN trim(substr(line, instr(line, '|') + 1)) ELSE '' END AS timestamp,
-         trim(split_part(line, '|', 1)) AS packet_data
+         CASE WHEN instr(line, '|') > 0 THEN regexp_replace(substr(line, instr(line, '|') + 1), '^\\s+|\\s+$', '', 'g') ELSE '' END AS timestamp,
+         regexp_replace(split_part(line, '|', 1), '^\\s+|\\s+$', '', 'g') AS packet_data
   FROM record_lines WHERE kind = 'frame_bar'),
 e AS (
   SELECT file, line_no, 'epoch' AS layout,
@@ -293,6 +305,11 @@ e AS (
 u AS (SELECT * FROM b UNION ALL SELECT * FROM e)
 SELECT * FROM u WHERE regexp_full_match(packet_data, '[0-9A-Fa-f]+') AND length(timestamp) > 0"""
 
+def frame_tag_sql(p: str) -> str:
+    """The tag id of a frame: the bytes at 15-26 in reverse order."""
+    return "lower(" + " || ".join(f"substr({p}, {i}, 2)" for i in range(25, 13, -2)) + ")"
+
+
 _FRAME_ROWS_SQL = f"""WITH j AS (
   SELECT file, line_no, line->>'timestamp' AS ts, line->>'packet_data' AS p
   FROM record_lines WHERE kind = 'frame_json' AND json_valid(line) AND json_type(line) = 'OBJECT'),
@@ -302,9 +319,8 @@ v AS (
     AND upper(substr(p, 43, 12)) = '010003000300'),
 d AS (
   SELECT file, line_no, split_part(file, '/', 2) AS hub_id,
-         lower(substr(p, 25, 2) || substr(p, 23, 2) || substr(p, 21, 2) || substr(p, 19, 2) || substr(p, 17, 2)
-               || substr(p, 15, 2)) AS tag_id,
-         {_decoded_sql('substr(p, 55, 16)')},
+         {frame_tag_sql('p')} AS tag_id,
+         {decoded_sql('substr(p, 55, 16)')},
          ('0x' || substr(p, 71, 2))::INTEGER - 256 AS rssi,
          {_floor_seconds_sql(f"epoch_us(timezone('{TZ}', TRY_CAST(ts AS TIMESTAMP)))")} AS timestamp
   FROM v)"""

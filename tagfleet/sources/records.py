@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagfleet.functions.timecols import utc_date
+from tagfleet.operators.decode import frame_reject_reason
 
 MEASUREMENT_JSON_SCHEMA = (
     "hub_id string, tag_id string, temperature double, x_acc double, y_acc double, z_acc double, rssi int"
@@ -48,22 +49,103 @@ def hub_from_file_name(file: Column) -> Column:
     return F.substring_index(base, "-s", 1)
 
 
+# --- what each kind of record must look like --------------------------------------------
+
+# White space around hex digits, times and numbers doesn't matter.
+WHITE_SPACE = " \t\n\r\f\v"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_BAR_FRAME = "(?s)^([^|]*)\\|(.*)\\z"
+_EPOCH_FRAME = "(?s)^\\[([0-9]+)\\](.*)\\z"
+
+
+def trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
 def is_json_object(line: Column) -> Column:
-    """True when the text is one JSON object and nothing else.
+    """True when the text is one JSON object and nothing else; it may repeat a key.
 
     JSON functions ignore what follows a value, so the text is parsed as the first of two
     members: anything after it breaks the second.
     """
     framed = F.concat(F.lit('{"line":'), line, F.lit(',"end":1}'))
-    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(framed), "$.line", "variant"))
-    whole = (F.size(F.json_object_keys(framed)) == 2) & (F.try_variant_get(F.try_parse_json(framed), "$.end", "int") == 1)
-    return F.coalesce(kind.startswith("OBJECT") & whole, F.lit(False))
+    parsed = F.from_json(framed, "line map<string,string>, end int", _STRICT_JSON)
+    members = F.json_object_keys(framed) == F.array(F.lit("line"), F.lit("end"))
+    return F.coalesce(parsed["line"].isNotNull() & (parsed["end"] == 1) & members, F.lit(False))
 
 
 def text_member(line: Column, name: str) -> Column:
-    """A text member of a JSON object; null if it is missing or of another type."""
-    value = F.try_variant_get(F.try_parse_json(line), f"$.{name}", "variant")
-    return F.when(F.schema_of_variant(value) == "STRING", F.get_json_object(line, f"$.{name}"))
+    """A text member of a JSON object, the last of that name; null if it is missing or of
+    another type."""
+    value = F.from_json(line, f"`{name}` variant", _STRICT_JSON)[name]
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def double_field(text: Column) -> Column:
+    """A number in decimal notation; null for anything else, type suffixes (``1d``) and
+    hexadecimal numbers included."""
+    return F.when(~text.rlike("(?i)0x|[0-9.][df]\\s*$"), text.try_cast("double"))
+
+
+def _csv_refusal(record: Column, width: int, doubles: list[int], integers: list[tuple[int, str]]) -> Column:
+    fields = F.split(record, ",", -1)
+    number = F.lit(True)
+    for i in doubles:
+        number = number & double_field(_field(fields, i)).isNotNull()
+    for i, kind in integers:
+        number = number & _field(fields, i).try_cast(kind).isNotNull()
+    return F.when(F.size(fields) != width, f"not {width} fields").when(~number, "number does not parse")
+
+
+def _hex_refusal(packet: Column, time_ok: Column, matched: Column) -> Column:
+    return (
+        F.when(~matched, "not in the layout of the file")
+        .when(~trimmed(packet).rlike("^[0-9A-Fa-f]+\\z"), "packet_data empty or not hex")
+        .when(~time_ok, "no time")
+    )
+
+
+def refusal(kind: str, record: Column) -> Column:
+    """Why a record of a text file is not loaded, null if it is. Readers and the reject report
+    share these rules."""
+    if kind in ("measurement_json", "frame_json"):
+        reason = F.when(~is_json_object(record), "not a JSON object")
+        return reason if kind == "measurement_json" else F.coalesce(reason, frame_reject_reason(text_member(record, "packet_data")))
+    if kind == "frame_bar":
+        packet, time = F.regexp_extract(record, _BAR_FRAME, 1), F.regexp_extract(record, _BAR_FRAME, 2)
+        return _hex_refusal(packet, trimmed(time) != "", record.rlike(_BAR_FRAME))
+    if kind == "frame_epoch":
+        return _hex_refusal(F.regexp_extract(record, _EPOCH_FRAME, 2), F.lit(True), record.rlike(_EPOCH_FRAME))
+    if kind == "measurement_csv":
+        return _csv_refusal(record, 8, [3, 4, 5, 6], [(7, "int"), (8, "bigint")])
+    if kind == "payload_csv":
+        return _csv_refusal(record, 5, [], [(1, "bigint"), (4, "int"), (5, "int")])
+    return F.lit("unknown kind of file")
+
+
+KINDS = ["measurement_json", "frame_json", "frame_bar", "frame_epoch", "measurement_csv", "payload_csv"]
+
+
+def csv_records(line: Column) -> Column:
+    """The records of a line of measurement CSV: a carriage return parts two, except at the end."""
+    return F.split(F.regexp_replace(line, "\r\\z", ""), "\r")
+
+
+def rejected_rows(lines: DataFrame) -> DataFrame:
+    """Every record that no reader loads: ``kind``, ``file``, ``line_no``, ``record_no`` (from 1
+    within the line), ``raw`` (the record unchanged) and ``reason``.
+
+    ``lines`` has ``kind``, ``file``, ``line_no`` and ``line``. A null line is an empty record.
+    """
+    line = F.coalesce("line", F.lit(""))
+    records = lines.select(
+        "kind", "file", "line_no",
+        F.posexplode(F.when(F.col("kind") == "measurement_csv", csv_records(line)).otherwise(F.array(line))).alias("_place", "raw"),
+    )
+    reason = F.when(F.col("kind").isNull() | ~F.col("kind").isin(KINDS), refusal("", F.col("raw")))
+    for kind in KINDS:
+        reason = reason.when(F.col("kind") == kind, refusal(kind, F.col("raw")))
+    return records.select("kind", "file", "line_no", (F.col("_place") + 1).alias("record_no"), "raw", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 # --- frames -------------------------------------------------------------------------
@@ -71,7 +153,7 @@ def text_member(line: Column, name: str) -> Column:
 def read_frame_json(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """JSON frame lines ``{"timestamp", "packet_data"}`` as frames, and the lines that
     are not JSON objects."""
-    ok = is_json_object(F.col("line"))
+    ok = is_json_object(F.coalesce("line", F.lit("")))
     frames = lines.where(ok).select(
         *[c for c in lines.columns if c != "line"],
         text_member(F.col("line"), "timestamp").alias("timestamp"),
@@ -85,27 +167,15 @@ def read_frame_lines(lines: DataFrame, layout: str) -> tuple[DataFrame, DataFram
     """One-line frames in the ``bar`` layout (``HEX|TIME``) or the ``epoch`` layout
     (``[DIGITS] HEX``). Kept when the hex is non-empty hex only and the time is
     non-empty."""
-    line = F.col("line")
-    if layout == "bar":
-        has_bar = F.instr(line, "|") > 0
-        packet = F.trim(F.substring_index(line, "|", 1))
-        stamp = F.when(has_bar, F.trim(F.substr(line, F.instr(line, "|") + 1))).otherwise(F.lit(""))
-    elif layout == "epoch":
-        pattern = "(?s)^\\[([0-9]+)\\](.*)\\z"
-        matched = line.rlike(pattern)
-        stamp = F.when(matched, F.regexp_extract(line, pattern, 1)).otherwise(F.lit(""))
-        packet = F.when(matched, F.trim(F.regexp_extract(line, pattern, 2))).otherwise(F.lit(""))
-    else:
+    if layout not in ("bar", "epoch"):
         raise ValueError(f"layout must be 'bar' or 'epoch', not {layout!r}")
-    staged = lines.withColumn("timestamp", stamp).withColumn("packet_data", packet)
-    hex_ok = F.col("packet_data").rlike("^[0-9A-Fa-f]+\\z")
-    time_ok = F.length("timestamp") > 0
-    keep = F.coalesce(hex_ok & time_ok, F.lit(False))
-    cols = [c for c in lines.columns if c != "line"]
-    frames = staged.where(keep).select(*cols, F.lit(layout).alias("layout"), "timestamp", "packet_data")
-    reason = F.when(~F.coalesce(hex_ok, F.lit(False)), "packet_data empty or not hex").otherwise("no time")
-    rejected = staged.where(~keep).select(*lines.columns, reason.alias("reason"))
-    return frames, rejected
+    pattern, packet, stamp = (_BAR_FRAME, 1, 2) if layout == "bar" else (_EPOCH_FRAME, 2, 1)
+    checked = lines.withColumn("reason", refusal(f"frame_{layout}", F.coalesce("line", F.lit(""))))
+    part = lambda group: trimmed(F.regexp_extract("line", pattern, group))
+    frames = checked.where(F.col("reason").isNull()).select(
+        *[c for c in lines.columns if c != "line"], F.lit(layout).alias("layout"), part(stamp).alias("timestamp"), part(packet).alias("packet_data")
+    )
+    return frames, checked.where(F.col("reason").isNotNull())
 
 
 # --- decoded measurements -----------------------------------------------------------
@@ -134,11 +204,6 @@ def read_measurement_json(lines: DataFrame, ingest_ts: int) -> tuple[DataFrame,
     return rows, rejected
 
 
-def _csv_fields(record: Column, n: int) -> tuple[Column, Column]:
-    fields = F.split(record, ",", -1)
-    return fields, F.size(fields) == n
-
-
 def _field(fields: Column, i: int) -> Column:
     return F.try_element_at(fields, F.lit(i))
 
@@ -149,63 +214,34 @@ def read_measurement_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Returns the loaded rows (with ``event_date``) and the rejected records.
     """
-    records = lines.select(
-        *[c for c in lines.columns if c != "line"],
-        F.posexplode(F.split("line", "\r")).alias("record_no", "record"),
-    ).where(F.col("record") != "")
-    fields, width_ok = _csv_fields(F.col("record"), 8)
-    typed = records.select(
-        "*",
-        width_ok.alias("_width_ok"),
+    passed = [c for c in lines.columns if c != "line"]
+    records = lines.select(*passed, F.posexplode(csv_records(F.coalesce("line", F.lit("")))).alias("record_no", "record"))
+    checked = records.withColumn("record_no", F.col("record_no") + 1).withColumn("reason", refusal("measurement_csv", F.col("record")))
+    fields = F.split("record", ",", -1)
+    loaded = checked.where(F.col("reason").isNull()).select(
         _field(fields, 1).alias("hub_id"),
         _field(fields, 2).alias("tag_id"),
-        (_field(fields, 3)).try_cast("double").alias("temperature"),
-        (_field(fields, 4)).try_cast("double").alias("x_accel"),
-        (_field(fields, 5)).try_cast("double").alias("y_accel"),
-        (_field(fields, 6)).try_cast("double").alias("z_accel"),
-        (_field(fields, 7)).try_cast("int").alias("rssi"),
-        (_field(fields, 8)).try_cast("bigint").alias("timestamp"),
-    )
-    numbers = ["temperature", "x_accel", "y_accel", "z_accel", "rssi", "timestamp"]
-    good = F.col("_width_ok")
-    for c in numbers:
-        good = good & F.col(c).isNotNull()
-    good = F.coalesce(good, F.lit(False))
-    loaded = typed.where(good).select(
-        "hub_id", "tag_id", *numbers, utc_date("timestamp").alias("event_date")
+        *[double_field(_field(fields, i)).alias(c) for i, c in enumerate(["temperature", "x_accel", "y_accel", "z_accel"], 3)],
+        _field(fields, 7).try_cast("int").alias("rssi"),
+        _field(fields, 8).try_cast("bigint").alias("timestamp"),
     )
-    reason = F.when(~F.col("_width_ok"), "not 8 fields").otherwise("number does not parse")
-    rejected = typed.where(~good).select(
-        *[c for c in lines.columns if c != "line"], "record_no", "record", reason.alias("reason")
-    )
-    return loaded, rejected
+    return loaded.withColumn("event_date", utc_date("timestamp")), checked.where(F.col("reason").isNotNull())
 
 
 def read_payload_csv(lines: DataFrame, hub_id: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Headerless 5-column payload CSV (timestamp, tag_id, measurements, hci, rssi) as
     pending rows of the hub payload store. The hub is taken from the file name
     unless given."""
-    fields, width_ok = _csv_fields(F.col("line"), 5)
-    hub = hub_id if hub_id is not None else hub_from_file_name(F.col("file"))
-    typed = lines.select(
-        "*",
-        width_ok.alias("_width_ok"),
-        hub.alias("hub_id"),
+    checked = lines.withColumn("reason", refusal("payload_csv", F.coalesce("line", F.lit(""))))
+    fields = F.split("line", ",", -1)
+    loaded = checked.where(F.col("reason").isNull()).select(
+        *[c for c in lines.columns if c != "line"],
+        (hub_id if hub_id is not None else hub_from_file_name(F.col("file"))).alias("hub_id"),
         F.lit(0).cast("bigint").alias("batch_id"),
-        (_field(fields, 1)).try_cast("bigint").alias("timestamp"),
+        _field(fields, 1).try_cast("bigint").alias("timestamp"),
         _field(fields, 2).alias("tag_id"),
         _field(fields, 3).alias("measurements"),
-        (_field(fields, 4)).try_cast("int").alias("hci"),
-        (_field(fields, 5)).try_cast("int").alias("rssi"),
-    )
-    good = F.coalesce(
-        F.col("_width_ok") & F.col("timestamp").isNotNull() & F.col("hci").isNotNull() & F.col("rssi").isNotNull(),
-        F.lit(False),
-    )
-    cols = [c for c in lines.columns if c != "line"]
-    loaded = typed.where(good).select(
-        *cols, "hub_id", "batch_id", "timestamp", "tag_id", "measurements", "hci", "rssi"
+        _field(fields, 4).try_cast("int").alias("hci"),
+        _field(fields, 5).try_cast("int").alias("rssi"),
     )
-    reason = F.when(~F.col("_width_ok"), "not 5 fields").otherwise("integer does not parse")
-    rejected = typed.where(~good).select(*lines.columns, reason.alias("reason"))
-    return loaded, rejected
+    return loaded, checked.where(F.col("reason").isNotNull())

@@ -30,7 +30,7 @@ from tagfleet.operators import motion as mo
 from tagfleet.operators.batching import DEFAULT_BATCH_SIZE
 from tagfleet.operators.ordering import number_in_order
 from tagfleet.plans import ingest, survey
-from tagfleet.session import read_table, release_small_sides, scratch_dir, small_side, table_path
+from tagfleet.session import raise_unless_absent, read_table, release_small_sides, scratch_dir, small_side, table_path
 from tagfleet.sinks import writers
 from tagfleet.sources import captures, envelopes
 
@@ -95,23 +95,13 @@ def batch_folder(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch={batch_id}")
 
 
-# What Spark answers for a folder that is missing or holds no Parquet file yet.
-NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-
-
-def _raise_unless_absent(error: AnalysisException) -> None:
-    """Pass over errors that only say that nothing was written yet."""
-    if error.getCondition() not in NOTHING_WRITTEN:
-        raise error
-
-
 def _read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     """All micro-batch outputs below ``root`` with their ``batch`` id (empty when
     none was written)."""
     try:
         return spark.read.option("basePath", root).parquet(os.path.join(root, "batch=*"))
     except AnalysisException as error:
-        _raise_unless_absent(error)
+        raise_unless_absent(error)
         return spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("int"))
 
 
@@ -128,11 +118,11 @@ def _latest_batch(spark: SparkSession, root: str, before: int) -> int | None:
             spark.read.format("binaryFile").load(batch_folder(root, before - 1)).select("path").limit(1).collect()
             return before - 1
         except AnalysisException as error:
-            _raise_unless_absent(error)
+            raise_unless_absent(error)
     try:
         files = spark.read.format("binaryFile").option("basePath", root).load(os.path.join(root, "batch=*"))
     except AnalysisException as error:
-        _raise_unless_absent(error)
+        raise_unless_absent(error)
         return None
     return files.select("batch").where(F.col("batch") < before).agg(F.max("batch")).first()[0]
 
@@ -152,7 +142,7 @@ def _kept_setting(spark: SparkSession, root: str, name: str, value: int) -> int:
     try:
         return spark.read.schema("value long").parquet(path).first()[0]
     except AnalysisException as error:
-        _raise_unless_absent(error)
+        raise_unless_absent(error)
     spark.createDataFrame([(value,)], "value long").coalesce(1).write.parquet(path)
     return value
 

@@ -76,3 +76,15 @@ def rows(df: pd.DataFrame) -> list[tuple]:
     """Rows of a pandas frame in a canonical, order-free form."""
     clean = df.astype(object).where(df.notna(), None)
     return sorted((tuple(_value(v) for v in r) for r in clean.itertuples(index=False)), key=repr)
+
+
+READING_SCHEMA = (
+    "seq long, hub_id string, tag_id string, temperature double, x_accel double, y_accel double, z_accel double, rssi int, hci int, timestamp long"
+)
+
+
+def readings(spark, given: list[dict]):
+    """Readings made up for a test: each names only the fields that matter to it."""
+    usual = {"hub_id": "h1", "tag_id": "t1", "temperature": 70.0, "x_accel": 0.0, "y_accel": 0.0, "z_accel": 1.0, "rssi": -60, "hci": 0, "timestamp": 0}
+    names = [f.split()[0] for f in READING_SCHEMA.split(", ")]
+    return spark.createDataFrame([tuple(({"seq": i} | usual | r)[n] for n in names) for i, r in enumerate(given)], READING_SCHEMA)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from tagfleet.plans import hubstore, ingest, survey, warehouse
+from tagfleet.plans import history, hubstore, ingest, survey, upkeep, warehouse
 from tagfleet.streaming import jobs as streams
 
 from conftest import duck, rows, tables
@@ -60,6 +60,17 @@ CASES = {
     "load_measurement_csv": (ingest.load_measurement_csv, ingest.LOAD_MEASUREMENT_CSV_SQL),
     "load_payload_csv": (ingest.load_payload_csv, ingest.LOAD_PAYLOAD_CSV_SQL),
     "drain_to_warehouse": (ingest.drain_to_warehouse, ingest.DRAIN_TO_WAREHOUSE_SQL),
+    "tag_stays": (history.tag_stays, history.TAG_STAYS_SQL),
+    "assets_moved_together": (history.assets_moved_together, history.ASSETS_MOVED_TOGETHER_SQL),
+    "temperature_excursions": (history.temperature_excursions, history.TEMPERATURE_EXCURSIONS_SQL),
+    "handling_periods": (history.handling_periods, history.HANDLING_PERIODS_SQL),
+    "hub_outages": (history.hub_outages, history.HUB_OUTAGES_SQL),
+    "sensor_bias": (history.sensor_bias, history.SENSOR_BIAS_SQL),
+    "restore_archive": (upkeep.restore_archive, upkeep.RESTORE_ARCHIVE_SQL),
+    "backfill_from_captures": (upkeep.backfill_from_captures, upkeep.BACKFILL_FROM_CAPTURES_SQL),
+    "merge_broadcasts": (upkeep.merge_broadcasts, upkeep.MERGE_BROADCASTS_SQL),
+    "downsample_history": (upkeep.downsample_history, upkeep.DOWNSAMPLE_HISTORY_SQL),
+    "refresh_watchlist": (upkeep.refresh_watchlist, upkeep.REFRESH_WATCHLIST_SQL),
     "stream_ingest": (streams.stream_ingest, ingest.STREAM_INGEST_SQL),
     "stream_timed_export": (streams.stream_timed_export, ingest.STREAM_TIMED_EXPORT_SQL),
     "stream_drain": (streams.stream_drain, ingest.STREAM_DRAIN_SQL),
