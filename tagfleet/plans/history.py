@@ -141,3 +141,9 @@ SELECT tag_id, count(*) AS hours, round(avg(mean - middle), 3) AS bias FROM mean
 def sensor_bias(spark: SparkSession, table_dir: str) -> DataFrame:
     """Find miscalibrated sensors: how far each tag reads from the tags around it."""
     return hi.sensor_bias(_readings(spark, table_dir))
+
+
+TAG_STATE_SQL = """
+SELECT lower(trim(tag_id)) AS tag_id, seq, timestamp, hub_id, temperature, x_accel, y_accel, z_accel, rssi, hci
+FROM readings WHERE tag_id IS NOT NULL AND timestamp IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY lower(trim(tag_id)) ORDER BY timestamp DESC, rssi DESC NULLS LAST, seq DESC) = 1"""

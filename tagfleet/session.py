@@ -79,10 +79,14 @@ def run_dir(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
     return os.path.join(out_dir, f"run={uuid.uuid4().hex}") if out_dir else scratch_dir(spark, purpose)
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a job finished writing the folder ``path``."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)
+
+
 def remove_written(spark: SparkSession, path: str) -> None:
-    """Delete a folder below the checkpoint root that the caller wrote in this same run."""
-    if not path.startswith(os.path.join(checkpoint_root(spark), "tagfleet")):
-        raise ValueError(f"not a job's own folder: {path}")
+    """Delete a folder that the caller itself wrote in this same run."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop, True)
 

@@ -20,7 +20,7 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagfleet.functions.text import measurement_csv_line
@@ -28,9 +28,9 @@ from tagfleet.functions.timecols import DEFAULT_TZ
 from tagfleet.operators import decode as dec
 from tagfleet.operators import motion as mo
 from tagfleet.operators.batching import DEFAULT_BATCH_SIZE
-from tagfleet.operators.ordering import number_in_order
+from tagfleet.operators.ordering import number_in_order, previous_value
 from tagfleet.plans import ingest, survey
-from tagfleet.session import raise_unless_absent, read_table, release_small_sides, scratch_dir, small_side, table_path
+from tagfleet.session import is_written, raise_unless_absent, read_table, release_small_sides, remove_written, scratch_dir, small_side, table_path
 from tagfleet.sinks import writers
 from tagfleet.sources import captures, envelopes
 
@@ -261,9 +261,10 @@ def stream_drain(
     written once. With ``dedupe`` only the earliest-published delivery of a message
     is returned, however late or out of order its copies arrive: every delivery is
     stored with its publish time and the earliest is chosen when the rows are read.
+    If that one was refused, its message gives no rows.
     """
     root = out_dir or scratch_dir(spark, "stream-drain")
-    rows_root = os.path.join(root, "hex_readings")
+    rows_root, deliveries_root = os.path.join(root, "hex_readings"), os.path.join(root, "deliveries")
     stream = read_stream(spark, table_dir, "envelopes", files_per_trigger)
 
     def drain(batch: DataFrame, batch_id: int) -> None:
@@ -275,6 +276,7 @@ def stream_drain(
             batch_folder(rows_root, batch_id)
         )
         rejected.write.mode("overwrite").parquet(batch_folder(os.path.join(root, "quarantine"), batch_id))
+        batch.select("message_id", "publish_time").write.mode("overwrite").parquet(batch_folder(deliveries_root, batch_id))
         batch.unpersist()
 
     _foreach_batch(stream, root, trigger, drain)
@@ -282,7 +284,8 @@ def stream_drain(
     rows = _read_batches(spark, rows_root, schema)
     if dedupe:
         delivery = F.struct("publish_time", "batch")
-        first = rows.groupBy("message_id").agg(F.min(delivery).alias("_first"))
+        deliveries = _read_batches(spark, deliveries_root, "message_id string, publish_time timestamp")
+        first = deliveries.groupBy("message_id").agg(F.min(delivery).alias("_first"))
         rows = rows.join(first, "message_id").where(delivery == F.col("_first"))
     return rows.select(*DRAIN_COLUMNS)
 
@@ -326,6 +329,45 @@ def stream_hub_health(
     return spark.read.parquet(batch_folder(table, last))
 
 
+# --- newest reading per tag ---------------------------------------------------------------
+
+STATE_COLUMNS = ["tag_id", "seq", "timestamp", "hub_id", "temperature", "x_accel", "y_accel", "z_accel", "rssi", "hci"]
+
+
+def newest_readings(readings: DataFrame) -> DataFrame:
+    """Each tag's reading with the greatest time, then signal (null lowest), then ``seq``."""
+    rest = [c for c in STATE_COLUMNS if c not in ("tag_id", "timestamp", "rssi", "seq")]
+    newest = F.max(F.struct("timestamp", "rssi", "seq", *rest)).alias("_newest")
+    return readings.groupBy("tag_id").agg(newest).select("tag_id", "_newest.*").select(*STATE_COLUMNS)
+
+
+def stream_tag_state(
+    spark: SparkSession, table_dir: str, out_dir: str | None = None, files_per_trigger: int | None = None, trigger: dict = AVAILABLE_NOW
+) -> DataFrame:
+    """Keep a live table with every tag's newest reading, one whole row per tag.
+
+    Each micro-batch is reduced to one reading per tag and merged with the table as the
+    micro-batch before left it, into a version of its own, so a retry gives the same table and
+    a late reading never replaces a newer one. Versions older than the last two that this
+    run wrote are removed. Returns the table after the last micro-batch.
+    """
+    root = out_dir or scratch_dir(spark, "stream-tag-state")
+    table, written = os.path.join(root, "state"), []
+    readings = read_stream(spark, table_dir, "readings", files_per_trigger).where(
+        F.col("tag_id").isNotNull() & F.col("timestamp").isNotNull()
+    ).withColumn("tag_id", F.lower(F.trim("tag_id"))).select(*STATE_COLUMNS)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        before = _previous_carry(spark, table, batch_id, readings.schema)
+        newest_readings(batch.unionByName(before)).write.mode("overwrite").parquet(batch_folder(table, batch_id))
+        written.append(batch_folder(table, batch_id))
+        if len(written) > 2:
+            remove_written(spark, written.pop(0))
+
+    _foreach_batch(readings, root, trigger, merge)
+    return _previous_carry(spark, table, 1 << 62, readings.schema)
+
+
 # --- flip monitor --------------------------------------------------------------------
 
 SLOT_SCHEMA = "hub_id string, tag_id string, slot long, value double, seq long"
@@ -336,8 +378,7 @@ def _flips_of_slots(slots: DataFrame) -> DataFrame:
     repeat the one before, so they hold none."""
     keys = ["hub_id", "tag_id"]
     newest = slots.groupBy(*keys, "slot").agg(F.max_by("value", "seq").alias("value"))
-    before = F.lag("value").over(Window.partitionBy(*keys).orderBy("slot"))
-    changes = newest.withColumn("delta", F.col("value") - before)
+    changes = previous_value(newest, keys, ["slot"], F.col("value"), "_before").withColumn("delta", F.col("value") - F.col("_before"))
     return changes.where(F.abs("delta") > F.lit(survey.FLIP_THRESHOLD)).select(*keys, "slot", "delta")
 
 
@@ -430,10 +471,16 @@ def stream_frames_to_weekly_csv(
 ) -> DataFrame:
     """Decode arriving JSON frame lines and upload bundles of 100 rows per hub as
     weekly CSV to every sink. A hub's short tail waits for the next micro-batch and
-    is flushed when the stream stops; refused lines are quarantined."""
+    is flushed when the stream stops; refused lines are quarantined.
+
+    A tail counts as sent once it is stored among the sent rows, so the next run no longer
+    takes it up. A run that was stopped between storing and uploading a tail, or earlier,
+    finishes that first.
+    """
     root = out_dir or scratch_dir(spark, "stream-weekly-csv")
     held_root = os.path.join(root, "held")
     sent_root = os.path.join(root, "sent")
+    uploaded_root = os.path.join(root, "uploaded-tails")
     stream = read_stream(spark, table_dir, "record_lines", files_per_trigger).where(F.col("kind") == "frame_json")
 
     def sinks(part: str) -> list[writers.Sink]:
@@ -446,11 +493,26 @@ def stream_frames_to_weekly_csv(
     )
     empty = spark.createDataFrame([], row_schema).schema
 
+    def held_before(batch_id: int) -> DataFrame:
+        last = _latest_batch(spark, held_root, batch_id)
+        if last is None or is_written(spark, batch_folder(sent_root, -1 - last)):
+            return spark.createDataFrame([], empty)
+        return spark.read.schema(empty).parquet(batch_folder(held_root, last))
+
+    def flush_tail(last: int) -> None:
+        tail, uploaded = batch_folder(sent_root, -1 - last), batch_folder(uploaded_root, last)
+        if not is_written(spark, tail):
+            spark.read.schema(empty).parquet(batch_folder(held_root, last)).write.mode("overwrite").parquet(tail)
+        if not is_written(spark, uploaded):
+            sent = spark.read.schema(empty).parquet(tail)
+            ingest.upload_weekly_bundles(sent, sinks(f"tail={last}"))
+            sent.select("hub_id").distinct().write.mode("overwrite").parquet(uploaded)
+
     def upload(batch: DataFrame, batch_id: int) -> None:
         lines = batch.select("file", "line_no", "line").persist(StorageLevel.MEMORY_AND_DISK)
         rows, refused = ingest.frame_measurements(lines, tz)
         refused.write.mode("overwrite").parquet(batch_folder(os.path.join(root, "quarantine"), batch_id))
-        pool = rows.unionByName(_previous_carry(spark, held_root, batch_id, empty))
+        pool = rows.unionByName(held_before(batch_id))
         numbered = number_in_order(pool, ["hub_id"], ["file", "line_no"], "_n")
         totals = small_side(pool.groupBy("hub_id").agg(F.count(F.lit(1)).alias("_total")))
         placed = numbered.join(totals, [numbered["hub_id"].eqNullSafe(totals["hub_id"])]).select(
@@ -464,14 +526,11 @@ def stream_frames_to_weekly_csv(
         placed.where(~full).drop("_n", "_total").write.mode("overwrite").parquet(batch_folder(held_root, batch_id))
         lines.unpersist()
 
+    stopped_at = _latest_batch(spark, held_root, 1 << 62)
+    if stopped_at is not None and _latest_batch(spark, sent_root, -stopped_at) == -1 - stopped_at:
+        flush_tail(stopped_at)
     _foreach_batch(stream, root, trigger, upload)
     last = _latest_batch(spark, held_root, 1 << 62)
     if last is not None:
-        # The tail goes out once: it is stored as sent, and then nothing is held any more.
-        tail = spark.read.parquet(batch_folder(held_root, last))
-        if not tail.isEmpty():
-            flushed = batch_folder(sent_root, -1 - last)
-            tail.write.mode("overwrite").parquet(flushed)
-            ingest.upload_weekly_bundles(spark.read.parquet(flushed), sinks(f"tail={last}"))
-            spark.createDataFrame([], empty).write.mode("overwrite").parquet(batch_folder(held_root, last))
+        flush_tail(last)
     return _read_batches(spark, sent_root, empty).drop("batch", "csv_line")

@@ -71,6 +71,7 @@ CASES = {
     "merge_broadcasts": (upkeep.merge_broadcasts, upkeep.MERGE_BROADCASTS_SQL),
     "downsample_history": (upkeep.downsample_history, upkeep.DOWNSAMPLE_HISTORY_SQL),
     "refresh_watchlist": (upkeep.refresh_watchlist, upkeep.REFRESH_WATCHLIST_SQL),
+    "stream_tag_state": (streams.stream_tag_state, history.TAG_STATE_SQL),
     "stream_ingest": (streams.stream_ingest, ingest.STREAM_INGEST_SQL),
     "stream_timed_export": (streams.stream_timed_export, ingest.STREAM_TIMED_EXPORT_SQL),
     "stream_drain": (streams.stream_drain, ingest.STREAM_DRAIN_SQL),

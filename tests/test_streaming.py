@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tagfleet.plans import hubstore, ingest, warehouse
+from tagfleet.plans import history, hubstore, ingest, warehouse
 from tagfleet.streaming import jobs as streams
 
 from conftest import duck, rows, tables
@@ -137,7 +137,7 @@ def test_only_missing_output_counts_as_none(spark, scratch):
     with pytest.raises(AnalysisException) as other:
         spark.range(1).select("absent").collect()
     with pytest.raises(AnalysisException):
-        streams._raise_unless_absent(other.value)
+        streams.raise_unless_absent(other.value)
 
 
 def test_count_batches_after_the_buffer_empties(spark, scratch):
@@ -249,6 +249,61 @@ def test_restart_uploads_the_tail_once(spark, split_tables, scratch):
     assert streams.stream_frames_to_weekly_csv(spark, split_tables, scratch).count() == first == sent()
 
 
+def _arrive(split_tables, arriving: str, name: str, parts) -> None:
+    os.makedirs(os.path.join(arriving, f"{name}.parquet"), exist_ok=True)
+    files = sorted(p for p in os.listdir(os.path.join(split_tables, f"{name}.parquet")) if p.endswith(".parquet"))
+    for i in parts:
+        shutil.copy(os.path.join(split_tables, f"{name}.parquet", files[i]), os.path.join(arriving, f"{name}.parquet"))
+
+
+@pytest.mark.parametrize("failing", [1, 2, 3, 4])
+def test_weekly_upload_stopped_at_any_write(spark, split_tables, scratch, monkeypatch, failing):
+    """Two uploads to two sinks in the first run; each test stops it at another one, before new data arrives."""
+    arriving, out = os.path.join(scratch, "arriving"), os.path.join(scratch, "out")
+    _arrive(split_tables, arriving, "record_lines", [0])
+    calls, write = [], ingest.writers.write_weekly_csv
+
+    def stop_once(*args, **kwargs):
+        calls.append(1)
+        if len(calls) == failing:
+            raise RuntimeError("stopped")
+        return write(*args, **kwargs)
+
+    monkeypatch.setattr(ingest.writers, "write_weekly_csv", stop_once)
+    with pytest.raises(Exception, match="stopped"):
+        streams.stream_frames_to_weekly_csv(spark, arriving, out)
+    _arrive(split_tables, arriving, "record_lines", [1, 2])
+    got = streams.stream_frames_to_weekly_csv(spark, arriving, out)
+    _same(got, ingest.STREAM_FRAMES_TO_WEEKLY_CSV_SQL, tables("sf0.001"))
+    for sink in ("sink0", "sink1"):
+        assert spark.read.option("recursiveFileLookup", True).text(os.path.join(out, sink)).count() == got.count()
+
+
+def test_a_refused_first_delivery_is_not_replaced_by_a_copy(spark, scratch):
+    import base64
+    import datetime as dt
+
+    # Made-up deliveries of one message: the earliest is not valid base64.
+    body = base64.b64encode(b"1793577600,aabbccddeeff,0102030405060708,0,-50").decode()
+    day = dt.datetime(2026, 11, 2)
+    sent = [("m1", day, "%%"), ("m1", day + dt.timedelta(hours=1), body), ("m2", day, body)]
+    rows_ = [(m, t, data, {"hub_id": "hub-1"}) for m, t, data in sent]
+    spark.createDataFrame(rows_, "message_id string, publish_time timestamp, data string, attributes map<string,string>").write.parquet(
+        os.path.join(scratch, "envelopes.parquet")
+    )
+    got = streams.stream_drain(spark, scratch, os.path.join(scratch, "out"), dedupe=True)
+    assert [r.message_id for r in got.collect()] == ["m2"]
+
+
+def test_tag_state_keeps_the_newest_reading(spark, split_tables, scratch):
+    arriving, out = os.path.join(scratch, "arriving"), os.path.join(scratch, "out")
+    for part in (2, 0, 1):  # the newest arrive first, with a restart before every part
+        _arrive(split_tables, arriving, "readings", [part])
+        got = streams.stream_tag_state(spark, arriving, out)
+    _same(got, history.TAG_STATE_SQL, tables("sf0.001"))
+    _same(streams.stream_tag_state(spark, split_tables, os.path.join(scratch, "once"), files_per_trigger=1), history.TAG_STATE_SQL, tables("sf0.001"))
+
+
 def test_flush_period_needs_five_seconds(spark, split_tables):
     with pytest.raises(ValueError, match="at least 5 seconds"):
         streams.stream_timed_export(spark, split_tables, trigger={"processingTime": "500 milliseconds"})
