@@ -54,15 +54,15 @@ FROM payloads ORDER BY timestamp DESC NULLS LAST, seq DESC LIMIT {LATEST_ROWS}
 """
 
 
-def latest_readings(spark: SparkSession, table_dir: str) -> DataFrame:
-    return rep.latest_rows(_payloads(spark, table_dir), LATEST_ROWS, TZ)
+def latest_readings(spark: SparkSession, table_dir: str, n: int = LATEST_ROWS, tz: str = TZ) -> DataFrame:
+    return rep.latest_rows(_payloads(spark, table_dir), n, tz)
 
 
 PREVIEW_ROWS_SQL = f"SELECT * FROM payloads ORDER BY seq LIMIT {PREVIEW_ROWS}"
 
 
-def preview_rows(spark: SparkSession, table_dir: str) -> DataFrame:
-    return rep.preview_rows(_payloads(spark, table_dir), PREVIEW_ROWS)
+def preview_rows(spark: SparkSession, table_dir: str, n: int = PREVIEW_ROWS) -> DataFrame:
+    return rep.preview_rows(_payloads(spark, table_dir), n)
 
 
 OLDEST_UNSENT_BATCH_SQL = """

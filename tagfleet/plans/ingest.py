@@ -50,13 +50,15 @@ def collector_measurements(adverts: DataFrame, min_rssi: int = dec.DEFAULT_MIN_R
     )
 
 
-def collector_to_daily_csv(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+def collector_to_daily_csv(
+    spark: SparkSession, table_dir: str, out_dir: str | None = None, min_rssi: int = dec.DEFAULT_MIN_RSSI, upload_ts: int = UPLOAD_TS
+) -> DataFrame:
     """Decode scanner advertisements and write them as headerless daily CSV bundles
     under the upload date; nothing is written for empty input."""
-    rows = collector_measurements(read_table(spark, table_dir, "adverts"))
+    rows = collector_measurements(read_table(spark, table_dir, "adverts"), min_rssi)
     out_dir = run_dir(spark, out_dir, "daily-csv")
     rows = written_once(rows, os.path.join(out_dir, "decoded"))
-    writers.write_daily_csv(rows, out_dir, UPLOAD_TS)
+    writers.write_daily_csv(rows, out_dir, upload_ts)
     return rows
 
 
@@ -77,15 +79,15 @@ def sniff_to_payload_store(spark: SparkSession, table_dir: str, out_dir: str | N
     return spark.read.parquet(path)
 
 
-def discovery_rate(spark: SparkSession, table_dir: str) -> DataFrame:
+def discovery_rate(spark: SparkSession, table_dir: str, scan_seconds: int = SCAN_SECONDS) -> DataFrame:
     """Per hub radio and scan period: adverts, distinct devices, discoveries per second."""
     adverts = read_table(spark, table_dir, "adverts")
     epoch = epoch_of_timestamp("received_at")
-    period = (epoch - F.pmod(epoch, F.lit(SCAN_SECONDS))).alias("period_start")
+    period = (epoch - F.pmod(epoch, F.lit(scan_seconds))).alias("period_start")
     grouped = adverts.groupBy("hub_id", "hci", period).agg(
         F.count(F.lit(1)).alias("discoveries"), F.count_distinct("addr").alias("devices")
     )
-    rate = ((F.col("discoveries") - F.pmod("discoveries", F.lit(SCAN_SECONDS - 1))) / F.lit(SCAN_SECONDS - 1)).cast("bigint")
+    rate = ((F.col("discoveries") - F.pmod("discoveries", F.lit(scan_seconds - 1))) / F.lit(scan_seconds - 1)).cast("bigint")
     return grouped.withColumn("rate", rate)
 
 
@@ -138,7 +140,7 @@ def weekly_csv_sink(root: str, upload_ts: int, mode: str = "append") -> Sink:
 
 
 def frames_to_weekly_csv(
-    spark: SparkSession, table_dir: str, out_dir: str | None = None, n_sinks: int = 2
+    spark: SparkSession, table_dir: str, out_dir: str | None = None, n_sinks: int = 2, upload_ts: int = UPLOAD_TS
 ) -> DataFrame:
     """Decode JSON frame lines, quarantine refused lines and upload bundles of 100
     rows per hub as weekly CSV to every sink (here ``n_sinks`` folders)."""
@@ -146,21 +148,21 @@ def frames_to_weekly_csv(
     out_dir = run_dir(spark, out_dir, "weekly-csv")
     rows = written_once(rows, os.path.join(out_dir, "decoded"))
     refused.write.mode("append").parquet(os.path.join(out_dir, "quarantine"))
-    sinks = [weekly_csv_sink(os.path.join(out_dir, f"sink{i}"), UPLOAD_TS) for i in range(n_sinks)]
+    sinks = [weekly_csv_sink(os.path.join(out_dir, f"sink{i}"), upload_ts) for i in range(n_sinks)]
     upload_weekly_bundles(rows, sinks)
     return rows
 
 
 # --- decoded measurement and payload files -------------------------------------------
 
-def replay_measurement_json(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+def replay_measurement_json(spark: SparkSession, table_dir: str, out_dir: str | None = None, ingest_ts: int = UPLOAD_TS) -> DataFrame:
     """Replay measurement JSON lines stamped with the ingest time and write them as
     daily CSV under the upload date."""
-    rows, refused = records.read_measurement_json(_lines(spark, table_dir, "measurement_json"), UPLOAD_TS)
+    rows, refused = records.read_measurement_json(_lines(spark, table_dir, "measurement_json"), ingest_ts)
     out_dir = run_dir(spark, out_dir, "replay")
     rows = written_once(rows, os.path.join(out_dir, "decoded"))
     refused.write.parquet(os.path.join(out_dir, "rejected"))
-    writers.write_daily_csv(rows.withColumn("csv_line", measurement_csv_line(3)), out_dir, UPLOAD_TS)
+    writers.write_daily_csv(rows.withColumn("csv_line", measurement_csv_line(3)), out_dir, ingest_ts)
     return rows
 
 

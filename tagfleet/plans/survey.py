@@ -211,10 +211,9 @@ FROM hubs h LEFT JOIN latest l ON h.hub_id = l.hub_id, now
 """
 
 
-def snapshot_freshness(spark: SparkSession, table_dir: str) -> DataFrame:
-    return px.snapshot_freshness(
-        read_table(spark, table_dir, "hubs"), read_table(spark, table_dir, "surveys"), freshness_now(spark, table_dir)
-    )
+def snapshot_freshness(spark: SparkSession, table_dir: str, now: int | None = None, max_age: int = px.DEFAULT_MAX_AGE) -> DataFrame:
+    now = freshness_now(spark, table_dir) if now is None else now
+    return px.snapshot_freshness(read_table(spark, table_dir, "hubs"), read_table(spark, table_dir, "surveys"), now, max_age)
 
 
 def tag_flip_identify(

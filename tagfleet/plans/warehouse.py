@@ -117,8 +117,8 @@ FROM readings WHERE hub_id IS NOT NULL GROUP BY hub_id
 """
 
 
-def hub_count_growth(spark: SparkSession, table_dir: str) -> DataFrame:
-    return rep.hub_count_growth(_readings(spark, table_dir), middle_seq(spark, table_dir))
+def hub_count_growth(spark: SparkSession, table_dir: str, base_seq: int | None = None) -> DataFrame:
+    return rep.hub_count_growth(_readings(spark, table_dir), middle_seq(spark, table_dir) if base_seq is None else base_seq)
 
 
 def _status_sql(grain: str, threshold: int, where: str = "") -> str:
@@ -327,9 +327,14 @@ WHERE r.tag_id = p.tag_id AND r.hub_id = p.hub_id AND timestamp > {RANGE_AFTER}
 """
 
 
-def tag_history(spark: SparkSession, table_dir: str) -> DataFrame:
-    tag_id, hub_id = first_pair(spark, table_dir)
-    return rep.tag_history(_readings(spark, table_dir), tag_id, hub_id, RANGE_AFTER, RANGE_BEFORE, TZ)
+def tag_history(
+    spark: SparkSession, table_dir: str, tag_id: str | None = None, hub_id: str | None = None, after: int = RANGE_AFTER,
+    before: int = RANGE_BEFORE, tz: str = TZ,
+) -> DataFrame:
+    """One tag at one hub, newest first; without both ids, those of the first reading with a hub."""
+    if tag_id is None or hub_id is None:
+        tag_id, hub_id = first_pair(spark, table_dir)
+    return rep.tag_history(_readings(spark, table_dir), tag_id, hub_id, after, before, tz)
 
 
 # --- hex table ----------------------------------------------------------------------

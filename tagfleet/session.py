@@ -15,12 +15,13 @@ from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 # Largest number of rows a side may hold to be sent to every task as a broadcast.
 # Per-hub and per-watched-tag lookup tables stay far below it; anything above falls
 # back to a shuffle join.
 BROADCAST_ROW_LIMIT = 1_000_000
-# The same in bytes of the rows written as JSON.
+# The same in bytes.
 BROADCAST_BYTE_LIMIT = 256 << 20
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -115,8 +116,13 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     _CACHED_SIDES.append(cached)
-    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
-    rows, size = cached.agg(F.count(F.lit(1)), F.coalesce(size, F.lit(0))).first()
+    # Few values vary in length, so only those are measured; the rest take 8 bytes each at most.
+    texts = [F.octet_length(f.name) for f in df.schema.fields if isinstance(f.dataType, (StringType, BinaryType))]
+    nested = [F.octet_length(F.to_json(F.struct(f.name))) for f in df.schema.fields if isinstance(f.dataType, (ArrayType, MapType, StructType))]
+    size = F.lit(8 * len(df.columns))
+    for length in texts + nested:
+        size = size + F.coalesce(length, F.lit(0))
+    rows, size = cached.agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
     if rows <= limit and size <= BROADCAST_BYTE_LIMIT:
         return F.broadcast(cached)
     return cached

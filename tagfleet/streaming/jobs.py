@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -467,10 +468,10 @@ def stream_capture_to_frames(
 
 def stream_frames_to_weekly_csv(
     spark: SparkSession, table_dir: str, out_dir: str | None = None, files_per_trigger: int | None = None, n_sinks: int = 2,
-    tz: str = DEFAULT_TZ, trigger: dict = AVAILABLE_NOW,
+    tz: str = DEFAULT_TZ, upload_ts: int | None = None, trigger: dict = AVAILABLE_NOW,
 ) -> DataFrame:
     """Decode arriving JSON frame lines and upload bundles of 100 rows per hub as
-    weekly CSV to every sink. A hub's short tail waits for the next micro-batch and
+    CSV to every sink, filed under the week of the upload (``upload_ts``, or the current time). A hub's short tail waits for the next micro-batch and
     is flushed when the stream stops; refused lines are quarantined.
 
     A tail counts as sent once it is stored among the sent rows, so the next run no longer
@@ -485,7 +486,9 @@ def stream_frames_to_weekly_csv(
 
     def sinks(part: str) -> list[writers.Sink]:
         folders = [os.path.join(root, f"sink{i}", part) for i in range(n_sinks)]
-        return [ingest.weekly_csv_sink(folder, ingest.UPLOAD_TS, mode="overwrite") for folder in folders]
+        # A repeated upload goes to the week of its first attempt and so replaces it.
+        week_of = _kept_setting(spark, root, f"upload-{part}", int(time.time()) if upload_ts is None else upload_ts)
+        return [ingest.weekly_csv_sink(folder, week_of, mode="overwrite") for folder in folders]
 
     row_schema = (
         "file string, line_no long, hub_id string, tag_id string, temperature double, x_accel double, "

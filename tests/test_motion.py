@@ -1,97 +1,101 @@
-"""Motion grids, derivatives and flips on hand-built readings."""
+"""Motion grids and what is read from them, against a plain-Python model on random readings, and a
+few cases worked out by hand."""
 
 from __future__ import annotations
 
-from tagfleet.operators import motion as mo
-from tagfleet.operators.proximity import nearest_tags, rank_by_signal
-
-READING_SCHEMA = "seq long, hub_id string, tag_id string, z_accel double, timestamp long"
-START = 1000
-
-
-def _grids(spark, rows, window=80, step=1):
-    readings = spark.createDataFrame(rows, READING_SCHEMA)
-    watch = spark.createDataFrame([("h", "BBAA "), ("h", "bbcc"), ("h", "bbaa"), ("h", "never")], "hub_id string, tag_id string")
-    return mo.tag_grids(readings, watch, START, step, window)
-
-
-ROWS = [(1, "h", "bbaa", 0.75, START + 2), (2, "h", "bbaa", -0.5, START + 5), (3, "h", "BBCC", 0.25, START + 3)]
+import random
 
+import pytest
 
-def test_grid_fills_forward_with_leading_nulls(spark):
-    grid = {(r["tag_id"], r["slot"]): r["value"] for r in mo.motion_grid(_grids(spark, ROWS)).collect()}
-    assert [grid[("bbaa", s)] for s in range(6)] == [None] * 2 + [0.75] * 3 + [-0.5]
-    assert [grid[("bbcc", s)] for s in range(4)] == [None] * 3 + [0.25]
-
-
-def test_derivative_and_flips(spark):
-    events = {(r["tag_id"], r["slot"]): (r["delta"], r["flipped"]) for r in mo.flip_events(_grids(spark, ROWS)).collect()}
-    assert [events[("bbaa", s)][0] for s in range(1, 6)] == [0.0] * 4 + [-1.25]
-    assert [s for (t, s), (_, f) in events.items() if f] == [5]
-    assert len([k for k in events if k[0] == "bbcc"]) == 3
+from tagfleet.operators import motion as mo
+from tagfleet.operators.proximity import nearest_tags, rank_by_signal
 
+from conftest import readings
+
+START = 50_000
+CRATES = {"dock": ["pallet-1", "pallet-2", "keg", "crate"], "yard": ["keg", "drum"]}
+
+
+def modelled(given: list[dict], step: int, window: int) -> dict[tuple[str, str], dict[int, float | None]]:
+    """Kept slots of every watched tag: the last arrival in a slot counts, null as 0, and empty
+    slots repeat the one before."""
+    filled: dict = {}
+    for seq, r in enumerate(given):
+        tag = r["tag_id"].strip().lower()
+        if r["timestamp"] >= START and tag in CRATES.get(r["hub_id"], []):
+            filled.setdefault((r["hub_id"], tag), {})[(r["timestamp"] - START) // step] = r["z_accel"] or 0.0
+    grids = {}
+    for key, slots in filled.items():
+        value, series = None, {}
+        for slot in range(max(slots) + 1):
+            value = slots.get(slot, value)
+            series[slot] = value
+        grids[key] = {s: v for s, v in series.items() if s > max(slots) - window}
+    return grids
+
+
+def changes(grid: dict[int, float | None]) -> dict[int, float]:
+    slots = sorted(grid)
+    return {b: 0.0 if grid[a] is None or grid[b] is None else grid[b] - grid[a] for a, b in zip(slots, slots[1:])}
+
+
+@pytest.fixture(scope="module")
+def given() -> list[dict]:
+    random.seed(21)
+    return [
+        {"hub_id": (hub := random.choice(["dock", "yard", None])), "tag_id": random.choice(["Pallet-1", "pallet-2 ", "keg", "drum", "stray"]),
+         "z_accel": random.choice([1.0, 0.5, 0.0, -1.0, None]), "timestamp": START + random.randrange(-20, 90 if hub == "dock" else 240)}
+        for _ in range(260)
+    ]
 
-def test_change_of_exactly_threshold_is_no_flip(spark):
-    rows = [(1, "h", "bbaa", 1.0, START), (2, "h", "bbaa", 0.5, START + 1), (3, "h", "bbaa", -0.25, START + 2)]
-    flips = [(r["slot"], r["flipped"]) for r in mo.flip_events(_grids(spark, rows)).orderBy("slot").collect()]
-    assert flips == [(1, False), (2, True)]
 
+@pytest.fixture(scope="module")
+def watchlist(spark):
+    return spark.createDataFrame([(h, t.upper()) for h, tags in CRATES.items() for t in tags * 2], "hub_id string, tag_id string")
 
-def test_window_keeps_trailing_slots_and_carries_the_seed(spark):
-    rows = [(1, "h", "bbaa", 1.0, START + 2), (2, "h", "bbaa", -1.0, START + 200)]
-    grid = mo.motion_grid(_grids(spark, rows, window=5)).orderBy("slot").collect()
-    assert [(r["slot"], r["value"]) for r in grid] == [(196, 1.0), (197, 1.0), (198, 1.0), (199, 1.0), (200, -1.0)]
 
+@pytest.mark.parametrize(("step", "window"), [(1, 80), (7, 5)])
+def test_grids_flips_and_display_follow_the_model(spark, given, watchlist, step, window):
+    want = modelled(given, step, window)
+    grids = mo.tag_grids(readings(spark, given), watchlist, START, step, window).cache()
+    key = lambda r: (r.hub_id, r.tag_id)
+    found: dict = {}
+    for r in mo.motion_grid(grids).collect():
+        found.setdefault(key(r), {})[r.slot] = r.value
+    assert found == want
 
-def test_last_reading_in_a_slot_wins_and_null_is_zero(spark):
-    rows = [(5, "h", "bbaa", 1.0, START), (9, "h", "bbaa", None, START)]
-    assert [r["value"] for r in mo.motion_grid(_grids(spark, rows)).collect()] == [0.0]
+    events = {(*key(r), r.slot): (r.delta, r.flipped) for r in mo.flip_events(grids).collect()}
+    assert events == {(*k, s): (d, abs(d) > 0.5) for k, grid in want.items() for s, d in changes(grid).items()}
 
+    flips = {k: [s for s, d in changes(grid).items() if abs(d) > 0.5] for k, grid in want.items()}
+    lines = {k: "".join("|" if s in flips[k] else "." for s in sorted(grid)) for k, grid in want.items()}
+    assert {key(r): r.timeline for r in mo.activity_timeline(grids).collect()} == lines
 
-def test_timeline_and_order(spark):
-    rows = ROWS + [(4, "h", "bbcc", -1.0, START + 4), (5, "h", "bbcc", -1.0, START + 6)]
-    grids = _grids(spark, rows)
-    timeline = {r["tag_id"]: (r["display_id"], r["timeline"]) for r in mo.activity_timeline(grids).collect()}
-    assert timeline["bbaa"] == ("BBAA", ".....|")
-    assert timeline["bbcc"] == ("BBCC", "....|..")
-    order = {r["tag_id"]: (r["age"], r["order"]) for r in mo.flip_order(grids).collect()}
-    assert order == {"bbaa": (0, 2), "bbcc": (2, 1)}
+    for align in ("tag", "time"):
+        newest = lambda k: max(max(g) for other, g in want.items() if other[0] == k[0] and (align == "time" or other == k))
+        ages = {k: newest(k) - max(s) for k, s in flips.items() if s}
+        order = {k: 1 + sum(o[0] == k[0] and (-a, o[1]) < (-ages[k], k[1]) for o, a in ages.items()) for k in ages}
+        assert {key(r): (r.age, r.order) for r in mo.flip_order(grids, align=align).collect()} == {k: (a, order[k]) for k, a in ages.items()}
+        shown = {key(r): (r.timeline, r.age, r.order) for r in mo.flip_display(grids, align=align).collect()}
+        assert shown == {k: (line, ages.get(k), order.get(k)) for k, line in lines.items()}
 
 
-def test_summary(spark):
-    readings = spark.createDataFrame(ROWS, READING_SCHEMA)
-    watch = spark.createDataFrame([("h", "bbaa"), ("h", "bbcc")], "hub_id string, tag_id string")
-    r = mo.grid_summary(readings, watch, START).first()
-    assert (r["tags"], r["longest"]) == (["bbaa", "bbcc"], 6)
+def test_summary_lists_tags_with_readings(spark, given, watchlist):
+    want = modelled(given, 1, 60)
+    found = {r.hub_id: (r.tags, r.longest) for r in mo.grid_summary(readings(spark, given), watchlist, START, window=60).collect()}
+    assert found == {h: (sorted(t for hub, t in want if hub == h), max(len(g) for (hub, _), g in want.items() if hub == h)) for h in CRATES}
 
 
-def test_survey_ranks_and_nearest(spark):
-    snaps = spark.createDataFrame(
-        [("h", "near", -31, 5), ("h", "near", -31, 5), ("h", "middle", -47, 5), ("h", "far", -62, 5), ("h", "old", -10, 1),
-         ("g", "x", -30, 5)],
-        "hub_id string, tag_id string, avg_rssi long, taken_at long",
-    )
-    ranked = {r["tag_id"]: r["rank"] for r in rank_by_signal(snaps.where("taken_at = 5").distinct()).collect()}
-    assert ranked == {"near": 1, "middle": 2, "far": 3, "x": 1}
-    near = {(r["hub_id"], r["tag_id"]): (r["rank"], r["short"]) for r in nearest_tags(snaps, 2).collect()}
-    assert near == {("h", "near"): (1, False), ("h", "middle"): (2, False), ("g", "x"): (1, True)}
+def test_half_a_g_is_no_flip_and_one_reading_neither(spark, watchlist):
+    leaning = [{"hub_id": "yard", "tag_id": "drum", "z_accel": z, "timestamp": START + i} for i, z in enumerate([0.75, 0.25, 0.75, 0.2])]
+    once = {"hub_id": "dock", "tag_id": "crate", "timestamp": START}
+    grids = mo.tag_grids(readings(spark, [*leaning, once]), watchlist, START)
+    assert {r.tag_id: (r.timeline, r.age) for r in mo.flip_display(grids).collect()} == {"drum": ("...|", 0), "crate": (".", None)}
 
 
-def test_flip_order_in_time_when_tags_stop_early(spark):
-    # bbaa flips at slot 3 and stops at 4; bbcc flips at slot 6 and reports until 20.
-    rows = [
-        (1, "h", "bbaa", 1.0, START + 2), (2, "h", "bbaa", -1.0, START + 3), (3, "h", "bbaa", -1.0, START + 4),
-        (4, "h", "bbcc", 1.0, START + 5), (5, "h", "bbcc", -1.0, START + 6), (6, "h", "bbcc", -1.0, START + 20),
-    ]
-    grids = _grids(spark, rows)
-    by_tag = {r["tag_id"]: (r["age"], r["order"]) for r in mo.flip_order(grids).collect()}
-    assert by_tag == {"bbaa": (1, 2), "bbcc": (14, 1)}
-    by_time = {r["tag_id"]: (r["age"], r["order"]) for r in mo.flip_order(grids, align="time").collect()}
-    assert by_time == {"bbaa": (17, 1), "bbcc": (14, 2)}
-
-
-def test_a_tag_with_one_slot_has_no_flip(spark):
-    grids = _grids(spark, [(1, "h", "bbaa", 1.0, START)])
-    assert mo.flip_order(grids).collect() == []
-    shown = mo.flip_display(grids).collect()
-    assert [(r["tag_id"], r["timeline"], r["age"]) for r in shown] == [("bbaa", ".", None)]
+def test_nearest_tags_of_the_latest_survey(spark):
+    survey = [("dock", "keg", -44, 70), ("dock", "keg", -39, 70), ("dock", "crate", -71, 70), ("dock", "drum", None, 70), ("dock", "lid", -71, 70), ("dock", "gone", -5, 69), ("yard", "keg", -90, 3)]
+    table = spark.createDataFrame(survey, "hub_id string, tag_id string, avg_rssi long, taken_at long")
+    assert {(r.hub_id, r.tag_id): r.rank for r in rank_by_signal(table.where("taken_at = 69 or hub_id = 'yard'")).collect()} == {("dock", "gone"): 1, ("yard", "keg"): 1}
+    found = sorted((r.hub_id, r.rank, r.tag_id, r.avg_rssi, r.short) for r in nearest_tags(table, 2).collect())
+    assert found == [("dock", 1, "keg", -39, False), ("dock", 2, "crate", -71, False), ("yard", 1, "keg", -90, True)]
