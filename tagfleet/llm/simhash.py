@@ -218,15 +218,18 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", size: int = SHINGLE
 def keep_one_of_each(docs: DataFrame, text_col: str = "text", size: int = SHINGLE_WORDS, most: int = MAX_DISTANCE) -> DataFrame:
     """The row with the smallest ``doc_id`` of every group of near-duplicates, columns unchanged.
 
-    Of several rows with that id one stays; rows without an id all stay.
+    Rows without an id all stay. Of rows that share an id, one of each fingerprint stays if it
+    is the first of its group, so different texts are both kept.
     """
     found = materialize(near_duplicates(docs, text_col, size, most))
+    repeated = small_side(found.filter("doc_id is not null").groupBy(F.col("doc_id").alias("_again")).count().filter("count > 1").select("_again"))
     gone = found.filter("doc_id <> component_id").select(F.col("doc_id").alias("_gone")).distinct()
-    kept = docs.join(small_side(gone), F.col("doc_id") == F.col("_gone"), "left_anti")
-    repeated = small_side(found.filter("doc_id = component_id").groupBy(F.col("doc_id").alias("_again")).count().filter("count > 1").select("_again"))
-    if repeated.isEmpty():
-        return kept
     again = F.col("doc_id") == F.col("_again")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(text_col))
-    one = kept.join(repeated, again, "left_semi").withColumn("_place", place).filter("_place = 1").drop("_place")
-    return kept.join(repeated, again, "left_anti").unionByName(one)
+    if repeated.isEmpty():
+        return docs.join(small_side(gone), F.col("doc_id") == F.col("_gone"), "left_anti")
+    once = docs.join(repeated, again, "left_anti").join(small_side(gone), F.col("doc_id") == F.col("_gone"), "left_anti")
+    first = found.filter("doc_id = component_id").select(F.col("doc_id").alias("_first"), F.conv("fingerprint", 16, -10).cast("long").alias("_own")).distinct()
+    prints = add_fingerprints(docs.join(repeated, again, "left_semi"), text_col, "_print", size)
+    kept = prints.join(first, (F.col("doc_id") == F.col("_first")) & (F.col("_print") == F.col("_own")), "left_semi")
+    place = F.row_number().over(Window.partitionBy("doc_id", "_print").orderBy(text_col))
+    return once.unionByName(kept.withColumn("_place", place).filter("_place = 1").select(docs.columns))
