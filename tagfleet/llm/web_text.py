@@ -24,6 +24,8 @@ from tagfleet.llm.labelled_pages import PAGES
 from tagfleet.llm.words import put_column, small_batches
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>""", re.S)
+# A comment or declaration that nothing ends hides the rest of the page.
+_UNFINISHED = re.compile("<[!?]")
 _ATTRIBUTE = re.compile(r"""(class|id|role|data-main|data-other)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 _HIDDEN = {"script", "style", "noscript", "template", "title", "iframe", "object", "svg", "select", "textarea", "button"}
 _RAW = {"script", "style", "title", "textarea", "iframe", "noscript"}
@@ -102,13 +104,17 @@ def parse(html: str) -> tuple[list[Block], list[tuple[int, str]]]:
             block.length += len(piece)
             block.linked += len(piece) * (links > 0)
 
+    last = html.rfind(">") + 1  # no tag ends later, so none is looked for
     while at < len(html):
-        found = _TAG.search(html, at)
+        found = _TAG.search(html, at, last) if at < last else None
         if not found:
-            add(html[at:])
+            unfinished = _UNFINISHED.search(html, at)
+            add(html[at : unfinished.start()] if unfinished else html[at:])
             break
         add(html[at : found.start()])
         at = found.end()
+        if html.startswith("<!--", found.start()) and not html.endswith("-->", found.start() + 4, at):
+            break  # a comment without end
         if not found[2]:
             continue
         closing, tag = found[1], found[2].lower()
