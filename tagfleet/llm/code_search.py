@@ -29,19 +29,22 @@ LEAST_BLOCKS = 16
 
 
 def sign_codes(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """``id`` and ``code``: bit i is set if entry i of the vector is above 0, for the first 64.
+    """``id`` and ``code``: bit i is set if entry i of the vector is above 0.
 
-    Missing entries give 0. Rows with a null id or vector are left out.
+    Missing entries give 0. Rows with a null id or vector are left out. A vector of more than
+    64 entries does not fit a code and stops the job, so none is searched by a part of it.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column("vector")
             lengths = column.value_lengths().to_numpy(zero_copy_only=False)
+            if len(lengths) and lengths.max() > BITS:
+                raise ValueError(f"a code holds {BITS} entries, but a vector has {lengths.max()}")
             values = np.nan_to_num(column.flatten().to_numpy(zero_copy_only=False).astype(np.float64))
             row = np.repeat(np.arange(len(lengths)), lengths)
             place = np.arange(len(values)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            on = (values > 0) & (place < BITS)
+            on = values > 0
             codes = np.zeros(len(lengths), np.uint64)
             np.bitwise_or.at(codes, row[on], np.uint64(1) << place[on].astype(np.uint64))
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(codes.view(np.int64))], names=["id", "code"])
