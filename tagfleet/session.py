@@ -102,7 +102,8 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-# Sides cached by small_side and not yet released.
+# Sides cached by small_side and not yet released; beyond this number the oldest go.
+MOST_CACHED_SIDES = 64
 _CACHED_SIDES: list[DataFrame] = []
 
 
@@ -116,6 +117,8 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     _CACHED_SIDES.append(cached)
+    while len(_CACHED_SIDES) > MOST_CACHED_SIDES:
+        _CACHED_SIDES.pop(0).unpersist()
     # Few values vary in length, so only those are measured; the rest take 8 bytes each at most.
     texts = [F.octet_length(f.name) for f in df.schema.fields if isinstance(f.dataType, (StringType, BinaryType))]
     nested = [F.octet_length(F.to_json(F.struct(f.name))) for f in df.schema.fields if isinstance(f.dataType, (ArrayType, MapType, StructType))]

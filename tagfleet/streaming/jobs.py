@@ -38,6 +38,8 @@ from tagfleet.sources import captures, envelopes
 AVAILABLE_NOW = {"availableNow": True}
 DEFAULT_FLUSH = {"processingTime": "10 seconds"}
 MIN_FLUSH_SECONDS = 5
+# Groups of capture files whose open frames are stored together.
+OPEN_GROUPS = 64
 
 
 def read_stream(spark: SparkSession, table_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -425,42 +427,57 @@ def stream_capture_to_frames(
     """Reassemble arriving capture lines into sensor frames.
 
     A frame is final once a later dated line of its file has arrived; the lines of
-    each file's last, still open frame are carried to the next micro-batch and are
-    emitted when the stream stops (the files are then complete). Frames go out as
-    JSON lines; each micro-batch writes its own folder, so a restart repeats none.
+    each file's last, still open frame wait for the next micro-batch that holds lines of
+    it and are emitted when the stream stops (the files are then complete). Frames go out
+    as JSON lines; each micro-batch writes its own folder, so a restart repeats none.
+
+    Open lines are stored in ``OPEN_GROUPS`` groups of files. A micro-batch reads and
+    rewrites only the groups that it has lines for, and notes which micro-batch wrote each
+    group last.
     """
     root = out_dir or scratch_dir(spark, "stream-captures")
     frames_root = os.path.join(root, "frames")
-    carry_root = os.path.join(root, "open")
+    open_root, newest_root = os.path.join(root, "open"), os.path.join(root, "open-newest")
     stream = read_stream(spark, table_dir, "dump_lines", files_per_trigger)
     line_schema = "file string, line_no long, line string"
+    newest_schema = spark.createDataFrame([], "files int, written_by long").schema
+    group = F.pmod(F.xxhash64("file"), F.lit(OPEN_GROUPS)).cast("int").alias("files")
+
+    def newest_before(batch_id: int) -> dict[int, int]:
+        return {r["files"]: r["written_by"] for r in _previous_carry(spark, newest_root, batch_id, newest_schema).collect()}
+
+    def open_lines(newest: dict[int, int]) -> DataFrame:
+        paths = [os.path.join(batch_folder(open_root, written_by), f"files={files}") for files, written_by in newest.items()]
+        return spark.read.schema(line_schema).parquet(*paths) if paths else spark.createDataFrame([], line_schema)
 
     def reassemble(batch: DataFrame, batch_id: int) -> None:
-        lines = (
-            batch.select("file", "line_no", "line")
-            .unionByName(_previous_carry(spark, carry_root, batch_id, spark.createDataFrame([], line_schema).schema))
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
+        arrived = batch.select("file", "line_no", "line").persist(StorageLevel.MEMORY_AND_DISK)
+        touched = {r["files"] for r in arrived.select(group).distinct().collect()}
+        newest = newest_before(batch_id)
+        lines = arrived.unionByName(open_lines({files: by for files, by in newest.items() if files in touched}))
         dated = lines.where(F.col("line").rlike(captures.DATED_LINE))
         last_open = dated.groupBy("file").agg(F.max("line_no").alias("_last_open"))
         marked = lines.join(last_open, "file", "left")
-        still_open = marked.where(
-            F.col("_last_open").isNull() | (F.col("line_no") >= F.col("_last_open"))
-        ).select("file", "line_no", "line")
+        still_open = marked.where(F.col("_last_open").isNull() | (F.col("line_no") >= F.col("_last_open")))
         closed = marked.where(F.col("line_no") < F.col("_last_open")).select("file", "line_no", "line")
         # Reassemble once: the table copy is written first and the JSON lines are
         # written from it.
         table = batch_folder(frames_root + "-table", batch_id)
         captures.capture_to_frames(closed).write.mode("overwrite").parquet(table)
         spark.read.parquet(table).write.mode("overwrite").json(batch_folder(frames_root, batch_id))
-        still_open.write.mode("overwrite").parquet(batch_folder(carry_root, batch_id))
-        lines.unpersist()
+        still_open.select("file", "line_no", "line", group).hint("rebalance", "files").write.mode("overwrite").partitionBy(
+            "files"
+        ).parquet(batch_folder(open_root, batch_id))
+        newest |= dict.fromkeys(touched, batch_id)
+        spark.createDataFrame(list(newest.items()), newest_schema).coalesce(1).write.mode("overwrite").parquet(
+            batch_folder(newest_root, batch_id)
+        )
+        arrived.unpersist()
 
     _foreach_batch(stream, root, trigger, reassemble)
     schema = "file string, line_no long, timestamp string, packet_data string"
     emitted = _read_batches(spark, frames_root + "-table", schema).drop("batch")
-    tails = _previous_carry(spark, carry_root, 1 << 62, spark.createDataFrame([], line_schema).schema)
-    last = captures.capture_to_frames(tails)
+    last = captures.capture_to_frames(open_lines(newest_before(1 << 62)))
     # A later line may still belong to these frames, so every stop replaces them.
     last.write.mode("overwrite").json(os.path.join(root, "last-frames"))
     return emitted.unionByName(last)

@@ -12,7 +12,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tagfleet import session
 from tagfleet.plans import history, hubstore, ingest, warehouse
+from tagfleet.sources import captures
 from tagfleet.streaming import jobs as streams
 
 from conftest import duck, rows, tables
@@ -307,3 +309,26 @@ def test_tag_state_keeps_the_newest_reading(spark, split_tables, scratch):
 def test_flush_period_needs_five_seconds(spark, split_tables):
     with pytest.raises(ValueError, match="at least 5 seconds"):
         streams.stream_timed_export(spark, split_tables, trigger={"processingTime": "500 milliseconds"})
+
+
+def test_open_frames_wait_until_their_file_goes_on(spark, scratch):
+    lines = spark.read.parquet(os.path.join(tables("sf0.001"), "dump_lines.parquet")).select("file", "line_no", "line")
+    files = sorted(r.file for r in lines.select("file").distinct().limit(3).collect())
+    lines = lines.where(F.col("file").isin(files)).persist()
+    arriving, out = os.path.join(scratch, "arriving"), os.path.join(scratch, "out")
+    middle = lines.groupBy("file").agg(F.median("line_no").alias("middle"))
+    early = F.col("line_no") <= F.col("middle")
+    for arrival in [early, *[~early & (F.col("file") == f) for f in files]]:
+        lines.join(middle, "file").where(arrival).drop("middle").coalesce(1).write.mode("append").parquet(os.path.join(arriving, "dump_lines.parquet"))
+        found = streams.stream_capture_to_frames(spark, arriving, out)
+    assert rows(found.toPandas()) == rows(captures.capture_to_frames(lines).toPandas())
+    groups = [len([g for g in os.listdir(os.path.join(out, "open", f"batch={i}")) if g.startswith("files=")]) for i in range(4)]
+    assert groups[0] >= 1 and groups[1:] == [1, 1, 1]
+
+
+def test_cached_sides_do_not_pile_up(spark, monkeypatch):
+    monkeypatch.setattr(session, "MOST_CACHED_SIDES", 2)
+    session.release_small_sides()
+    sides = [session.small_side(spark.range(n + 1)) for n in range(4)]
+    assert len(session._CACHED_SIDES) == 2
+    assert [side.count() for side in sides] == [1, 2, 3, 4]
