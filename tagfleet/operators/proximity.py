@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tagfleet.functions.text import display_id, normalized_tag
 from tagfleet.session import small_side
 
-SNAPSHOT_COLUMNS = ["hub_id", "tag_id", "avg_rssi", "taken_at"]
+SNAPSHOT_SCHEMA = "hub_id string, tag_id string, avg_rssi long, taken_at long"
 # A survey older than this many seconds is too old to pick tags from.
 DEFAULT_MAX_AGE = 1200
 

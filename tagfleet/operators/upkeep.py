@@ -104,7 +104,7 @@ def renewed_surveys(surveys: DataFrame, m: DataFrame, now: int, seconds: int, ma
     fresh = small_side(fresh.select("hub_id"))
     heard = px.average_rssi(m.where(F.col("tag_id").isNotNull()), now - seconds, seconds)
     renewed = heard.join(fresh, "hub_id", "left_anti").withColumn("taken_at", F.lit(now).cast("bigint"))
-    return surveys.join(fresh, "hub_id", "left_semi").select(*px.SNAPSHOT_COLUMNS).unionByName(renewed)
+    return surveys.join(fresh, "hub_id", "left_semi").select(*renewed.columns).unionByName(renewed)
 
 
 # --- coverage --------------------------------------------------------------------------------------

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagfleet.operators import motion as mo
 from tagfleet.operators import proximity as px
-from tagfleet.session import read_table, run_dir
+from tagfleet.session import raise_unless_absent, read_table, run_dir
 
 # Grid origin 2026-10-19 00:00 UTC, one-second slots, 80 slots kept.
 GRID_START = 1792368000
@@ -33,6 +34,15 @@ def _readings(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, "readings")
 
 
+def stored_surveys(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The survey table, empty as long as no survey was saved."""
+    try:
+        return read_table(spark, table_dir, "surveys")
+    except AnalysisException as error:
+        raise_unless_absent(error)
+        return spark.createDataFrame([], px.SNAPSHOT_SCHEMA)
+
+
 def _grids(spark: SparkSession, table_dir: str, start: int, step: int, window: int) -> DataFrame:
     return mo.tag_grids(_readings(spark, table_dir), read_table(spark, table_dir, "watchlist"), start, step, window)
 
@@ -169,7 +179,7 @@ def tag_survey_setup(
     """Survey each hub's tags over ``seconds`` from ``start``, rank them, compare with the
     previous survey and save a new version of the survey table, ``surveys.parquet``, in
     which the new surveys stand in place of their hubs' old ones."""
-    surveys = read_table(spark, table_dir, "surveys")
+    surveys = stored_surveys(spark, table_dir)
     setup = px.survey_setup(_readings(spark, table_dir), surveys, start, seconds)
     out_dir = run_dir(spark, out_dir, "surveys")
     setup.write.parquet(os.path.join(out_dir, "setup"))
@@ -193,12 +203,12 @@ SELECT hub_id, tag_id, rank::INTEGER AS rank, avg_rssi, n < {NEAREST_N} AS short
 
 
 def nearest_tags(spark: SparkSession, table_dir: str, n: int = NEAREST_N) -> DataFrame:
-    return px.nearest_tags(read_table(spark, table_dir, "surveys"), n)
+    return px.nearest_tags(stored_surveys(spark, table_dir), n)
 
 
 def freshness_now(spark: SparkSession, table_dir: str) -> int:
     """A clock just old enough that the newest survey is exactly at the age limit."""
-    newest = read_table(spark, table_dir, "surveys").agg(F.max("taken_at")).first()[0]
+    newest = stored_surveys(spark, table_dir).agg(F.max("taken_at")).first()[0]
     return int(newest or 0) + px.DEFAULT_MAX_AGE
 
 
@@ -213,7 +223,7 @@ FROM hubs h LEFT JOIN latest l ON h.hub_id = l.hub_id, now
 
 def snapshot_freshness(spark: SparkSession, table_dir: str, now: int | None = None, max_age: int = px.DEFAULT_MAX_AGE) -> DataFrame:
     now = freshness_now(spark, table_dir) if now is None else now
-    return px.snapshot_freshness(read_table(spark, table_dir, "hubs"), read_table(spark, table_dir, "surveys"), now, max_age)
+    return px.snapshot_freshness(read_table(spark, table_dir, "hubs"), stored_surveys(spark, table_dir), now, max_age)
 
 
 def tag_flip_identify(
@@ -223,7 +233,7 @@ def tag_flip_identify(
     """For each hub's ``n`` nearest tags in its latest survey, the flip display: a timeline
     line per tag with readings, whether it flipped and the order of its last flip
     (null when it did not flip)."""
-    nearest = px.nearest_tags(read_table(spark, table_dir, "surveys"), n)
+    nearest = px.nearest_tags(stored_surveys(spark, table_dir), n)
     grids = mo.tag_grids(_readings(spark, table_dir), nearest.select("hub_id", "tag_id"), start, step, window)
     display = mo.flip_display(grids, threshold, width)
     ranks = nearest.select("hub_id", F.lower(F.trim("tag_id")).alias("tag_id"), F.col("rank").alias("survey_rank"))

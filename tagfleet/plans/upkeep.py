@@ -221,7 +221,7 @@ def refresh_watchlist(
         raise ValueError("n must be positive")
     now = survey.freshness_now(spark, table_dir) if now is None else now
     path = os.path.join(run_dir(spark, out_dir, "watchlist"), "surveys.parquet")
-    up.renewed_surveys(read_table(spark, table_dir, "surveys"), _readings(spark, table_dir), now, seconds, max_age).write.parquet(path)
+    up.renewed_surveys(survey.stored_surveys(spark, table_dir), _readings(spark, table_dir), now, seconds, max_age).write.parquet(path)
     store = spark.read.parquet(path)
     taken = store.groupBy("hub_id").agg(F.max("taken_at").alias("taken_at"))
     return px.nearest_tags(store, n).join(taken, "hub_id").select("hub_id", "tag_id", "rank", "avg_rssi", "taken_at")
