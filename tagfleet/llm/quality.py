@@ -5,8 +5,9 @@ is the sum of the index vectors of its neighbours over the whole corpus. A text
 mean and the spread of its words' vectors, and a two-layer network turns that into a
 probability, whose temperature is set on labelled texts that the network did not see.
 
-Words share a fixed number of hash buckets, so the vector table has the same size for any
-corpus. Each task adds up its own table and one aggregation merges them.
+The most frequent words have a vector each; rarer ones share a fixed number of hash buckets,
+so the vector table is bounded for any corpus. Each task adds up its own table and one
+aggregation merges them.
 """
 
 from __future__ import annotations
@@ -20,10 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagfleet.llm.sampling import hashed_sample
+from tagfleet.llm.sampling import hashed_sample, most_frequent
 from tagfleet.llm.words import LETTERS_OR_SYMBOLS, hash_words, put_column, small_batches, sum_by_text
+from tagfleet.session import materialize
 
-BUCKETS = 8192
+OWN_WORDS = 1 << 14
+BUCKETS = 1 << 13
 DIMENSIONS = 32
 NONZEROS = 2
 # The network is fitted on about this many labelled texts at most, chosen by a hash of their id.
@@ -43,18 +46,45 @@ def _index_positions(hashes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     return out
 
 
-def _buckets(hashes: np.ndarray) -> np.ndarray:
-    return (hashes % np.uint64(BUCKETS)).astype(np.int64)
+@dataclass(frozen=True)
+class WordVectors:
+    """``table`` has one row for each of the frequent words, whose hashes ``own`` lists in
+    ascending order, and then ``BUCKETS`` rows that all other words share."""
+
+    own: np.ndarray
+    table: np.ndarray
+
+    def places(self, hashes: np.ndarray) -> np.ndarray:
+        """The row of every word."""
+        return _places(self.own, hashes)
+
+
+def _places(own: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    shared = (hashes % np.uint64(BUCKETS)).astype(np.int64) + len(own)
+    if not len(own):
+        return shared
+    at = np.minimum(np.searchsorted(own, hashes), len(own) - 1)
+    return np.where(own[at] == hashes, at, shared)
+
+
+def _count_words(text_col: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, text_col):
+            found, n = np.unique(hash_words(batch.column(text_col), LETTERS_OR_SYMBOLS, lower=False).hashes, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["word", "n"])
+
+    return run
 
 
-def _context_tables(text_col: str):
+def _context_tables(text_col: str, own: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = BUCKETS * DIMENSIONS
-        table, own, count = np.zeros(size), np.zeros(size), np.zeros(BUCKETS, np.int64)
+        rows = len(own) + BUCKETS
+        size = rows * DIMENSIONS
+        table, count = np.zeros(size), np.zeros(rows, np.int64)
         for batch in small_batches(batches, text_col):
             words = hash_words(batch.column(text_col), LETTERS_OR_SYMBOLS, lower=False)
-            ids = _buckets(words.hashes)
-            count += np.bincount(ids, minlength=BUCKETS)
+            ids = _places(own, words.hashes)
+            count += np.bincount(ids, minlength=rows)
             inner = np.ones(max(len(ids) - 1, 0), bool)  # neighbours of one text
             cuts = words.first[1:-1]
             inner[cuts[(cuts > 0) & (cuts < len(ids))] - 1] = False
@@ -62,40 +92,38 @@ def _context_tables(text_col: str):
             for at, sign in _index_positions(words.hashes):
                 table += np.bincount(ids[left] * DIMENSIONS + at[left + 1], sign[left + 1], size)
                 table += np.bincount(ids[left + 1] * DIMENSIONS + at[left], sign[left], size)
-                own += np.bincount(ids * DIMENSIONS + at, sign, size)
-        table = (table + own).astype(np.int64).reshape(BUCKETS, DIMENSIONS)
+                table += np.bincount(ids * DIMENSIONS + at, sign, size)
+        table = table.astype(np.int64).reshape(rows, DIMENSIONS)
         used = np.flatnonzero(count)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(used), pa.array(count[used])] + [pa.array(table[used, d]) for d in range(DIMENSIONS)],
-            names=["bucket", "words"] + [f"v{d}" for d in range(DIMENSIONS)],
-        )
+        yield pa.RecordBatch.from_arrays([pa.array(used)] + [pa.array(table[used, d]) for d in range(DIMENSIONS)], names=["place"] + [f"v{d}" for d in range(DIMENSIONS)])
 
     return run
 
 
-def learn_word_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Context vectors of all word buckets, counted over every text of ``docs``.
+def learn_word_vectors(docs: DataFrame, text_col: str = "text", own_words: int = OWN_WORDS) -> WordVectors:
+    """Context vectors counted over every text of ``docs``.
 
-    Unused buckets are zero. The result has BUCKETS rows whatever the corpus.
+    The ``own_words`` most frequent words get a vector each. Unused rows are zero.
     """
+    texts = docs.select(F.col(text_col))
+    counts = texts.mapInArrow(_count_words(text_col), "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    own = np.sort(most_frequent(materialize(counts), own_words)["word"].to_numpy().view(np.uint64))
     sums = [f"v{d}" for d in range(DIMENSIONS)]
-    schema = ", ".join(f"{c} bigint" for c in ["bucket", "words", *sums])
-    tables = docs.select(F.col(text_col)).mapInArrow(_context_tables(text_col), schema)
-    merged = tables.groupBy("bucket").agg(*[F.sum(c).alias(c) for c in ["words", *sums]]).toArrow()
-    vectors = np.zeros((BUCKETS, DIMENSIONS), np.float32)
+    tables = texts.mapInArrow(_context_tables(text_col, own), ", ".join(f"{c} bigint" for c in ["place", *sums]))
+    merged = tables.groupBy("place").agg(*[F.sum(c).alias(c) for c in sums]).toArrow()
+    vectors = np.zeros((len(own) + BUCKETS, DIMENSIONS), np.float32)
     if merged.num_rows:
-        at = merged["bucket"].to_numpy()
         raw = np.stack([merged[c].to_numpy() for c in sums], axis=1).astype(np.float64)
-        vectors[at] = raw / np.maximum(np.linalg.norm(raw, axis=1, keepdims=True), 1e-9)
-    return vectors
+        vectors[merged["place"].to_numpy()] = raw / np.maximum(np.linalg.norm(raw, axis=1, keepdims=True), 1e-9)
+    return WordVectors(own, vectors)
 
 
-def pool(column: pa.Array, vectors: np.ndarray) -> np.ndarray:
+def pool(column: pa.Array, vectors: WordVectors) -> np.ndarray:
     """One row per text: mean and standard deviation of its words' vectors, the log of its
     word count and the share of words equal to the word before. A text without words gives
     zeros."""
     words = hash_words(column, LETTERS_OR_SYMBOLS, lower=False)
-    ids = _buckets(words.hashes)
+    ids = vectors.places(words.hashes)
     n = len(words.first) - 1
     total, squares = np.zeros((n, DIMENSIONS)), np.zeros((n, DIMENSIONS))
     for lo in range(0, len(ids), _CHUNK_WORDS):
@@ -103,7 +131,7 @@ def pool(column: pa.Array, vectors: np.ndarray) -> np.ndarray:
         a = int(np.searchsorted(words.first, lo, "right")) - 1
         b = int(np.searchsorted(words.first, hi, "left"))
         first = np.clip(words.first[a : b + 1], lo, hi) - lo
-        part = vectors[ids[lo:hi]]
+        part = vectors.table[ids[lo:hi]]
         total[a:b] += sum_by_text(part, first)
         squares[a:b] += sum_by_text(part * part, first)
     count = np.maximum(np.diff(words.first), 1)[:, None]
@@ -119,7 +147,7 @@ def pool(column: pa.Array, vectors: np.ndarray) -> np.ndarray:
 class QualityModel:
     """Word vectors and the fitted network; ``score`` gives the probability of label 1."""
 
-    vectors: np.ndarray
+    vectors: WordVectors
     centre: np.ndarray
     scale: np.ndarray
     layers: tuple[np.ndarray, np.ndarray, np.ndarray, float]
@@ -141,7 +169,7 @@ def _log_loss(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(np.mean(np.logaddexp(0, logits) - labels * logits))
 
 
-def fit_network(vectors: np.ndarray, features: np.ndarray, labels: np.ndarray, hidden: int = 24, epochs: int = 60, seed: int = 7) -> QualityModel:
+def fit_network(vectors: WordVectors, features: np.ndarray, labels: np.ndarray, hidden: int = 24, epochs: int = 60, seed: int = 7) -> QualityModel:
     """Fit the network on four fifths of the rows and its temperature on the rest.
 
     Without labelled rows every text scores 0.5; with labels of one value only, the score

@@ -123,8 +123,7 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", scope: int = SCOPE)
 
     Spans that overlap become one mark. An ``n_chars`` column follows the new text's length.
     """
-    key = [F.xxhash64(text_col), F.length(text_col)]
-    keyed = docs.select(F.col(text_col).alias("_text"), key[0].alias("_hash"), key[1].alias("_length"))
+    keyed = docs.select(F.col(text_col).alias("_text"), F.xxhash64(text_col).alias("_hash"), F.length(text_col).alias("_length"))
     found = find_secrets(keyed, ["_hash", "_length"], "_text", scope).filter(F.size("spans") > 0).dropDuplicates(["_hash", "_length"])
     merged = (
         found.select("_hash", "_length", F.inline("spans"))
@@ -135,13 +134,21 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", scope: int = SCOPE)
             F.max("end").alias("_last"),
         )
     )
-    secrets = small_side(merged.withColumnsRenamed({"_hash": "_secret_hash", "_length": "_secret_length"}), REDACT_BROADCAST_ROWS)
-    text = F.col(text_col)
+    secrets = small_side(merged, REDACT_BROADCAST_ROWS)
+    text, gaps = docs[text_col], secrets["_gaps"]
     pieces = F.transform(
-        F.concat("_gaps", F.array(F.struct(F.col("_last").alias("at"), F.length(text).cast("long").alias("to")))),
+        F.concat(gaps, F.array(F.struct(secrets["_last"].alias("at"), F.length(text).cast("long").alias("to")))),
         lambda g: F.substring(text, (g["at"] + 1).cast("int"), (g["to"] - g["at"]).cast("int")),
     )
-    clean = F.when(F.col("_gaps").isNull(), text).otherwise(F.array_join(pieces, MARK))
-    joined = docs.join(secrets, (key[0] == F.col("_secret_hash")) & (key[1] == F.col("_secret_length")), "left").withColumn("_clean", clean)
-    value = lambda c: F.col("_clean") if c == text_col else F.when(F.col("_gaps").isNull(), F.col("n_chars")).otherwise(F.length("_clean")) if c == "n_chars" else F.col(f"`{c}`")
-    return joined.select(*[value(f.name).cast(f.dataType).alias(f.name) for f in docs.schema.fields])
+    clean = F.when(gaps.isNull(), text).otherwise(F.array_join(pieces, MARK))
+    same = (F.xxhash64(text) == secrets["_hash"]) & (F.length(text) == secrets["_length"])
+    # The columns are numbered on the way, so their names can be any.
+    given = [docs[f"`{f.name}`"].alias(f"given{i}") for i, f in enumerate(docs.schema.fields)]
+    joined = docs.join(secrets, same, "left").select(*given, gaps.isNotNull().alias("changed"), clean.alias("clean"))
+
+    def value(i: int, name: str) -> Column:
+        if name == text_col:
+            return F.col("clean")
+        return F.when(F.col("changed"), F.length("clean")).otherwise(F.col(f"given{i}")) if name == "n_chars" else F.col(f"given{i}")
+
+    return joined.select(*[value(i, f.name).cast(f.dataType).alias(f.name) for i, f in enumerate(docs.schema.fields)])

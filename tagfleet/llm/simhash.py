@@ -222,14 +222,15 @@ def keep_one_of_each(docs: DataFrame, text_col: str = "text", size: int = SHINGL
     is the first of its group, so different texts are both kept.
     """
     found = materialize(near_duplicates(docs, text_col, size, most))
-    repeated = small_side(found.filter("doc_id is not null").groupBy(F.col("doc_id").alias("_again")).count().filter("count > 1").select("_again"))
-    gone = found.filter("doc_id <> component_id").select(F.col("doc_id").alias("_gone")).distinct()
-    again = F.col("doc_id") == F.col("_again")
+    repeated = small_side(found.filter("doc_id is not null").groupBy(F.col("doc_id").alias("again")).count().filter("count > 1").select("again"))
+    gone = small_side(found.filter("doc_id <> component_id").select(F.col("doc_id").alias("gone")).distinct())
+    again, late = docs["doc_id"] == repeated["again"], docs["doc_id"] == gone["gone"]
     if repeated.isEmpty():
-        return docs.join(small_side(gone), F.col("doc_id") == F.col("_gone"), "left_anti")
-    once = docs.join(repeated, again, "left_anti").join(small_side(gone), F.col("doc_id") == F.col("_gone"), "left_anti")
-    first = found.filter("doc_id = component_id").select(F.col("doc_id").alias("_first"), F.conv("fingerprint", 16, -10).cast("long").alias("_own")).distinct()
-    prints = add_fingerprints(docs.join(repeated, again, "left_semi"), text_col, "_print", size)
-    kept = prints.join(first, (F.col("doc_id") == F.col("_first")) & (F.col("_print") == F.col("_own")), "left_semi")
-    place = F.row_number().over(Window.partitionBy("doc_id", "_print").orderBy(text_col))
-    return once.unionByName(kept.withColumn("_place", place).filter("_place = 1").select(docs.columns))
+        return docs.join(gone, late, "left_anti")
+    once = docs.join(repeated, again, "left_anti").join(gone, late, "left_anti")
+    first = found.filter("doc_id = component_id").select("doc_id", F.conv("fingerprint", 16, -10).cast("long").alias("print")).distinct()
+    whole = F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("whole")
+    unclear = docs.join(repeated, again, "left_semi").select(docs["doc_id"], docs[text_col].alias("text"), whole)
+    kept = add_fingerprints(unclear, "text", "print", size).join(first, ["doc_id", "print"], "left_semi")
+    place = F.row_number().over(Window.partitionBy("doc_id", "print").orderBy("text"))
+    return once.unionByName(kept.withColumn("place", place).filter("place = 1").select("whole.*"))
