@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagfleet.llm import mixing, packing, quality, secrets, simhash
 from tagfleet.llm.queries import MIX_WEIGHTS, training_labels
-from tagfleet.session import read_table, scratch_dir
-
+from tagfleet.session import read_table, remove_written, scratch_dir
 
 # Texts go to Python workers in batches of this size, which bounds the workers' memory.
 BATCH_BYTES = "8m"
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def _bound_batches(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
@@ -63,11 +63,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, table_dir: str) -> DataFrame:
-    """All stages over the documents table; what they write lies in the checkpoint folder."""
+    """All stages over the documents table. What they write lies in the checkpoint folder;
+    only the last stage's output stays there."""
     docs = read_table(spark, table_dir, "documents")
     folder = scratch_dir(spark, "corpus")
-    for number, (_, stage) in enumerate(STAGES):
-        path = os.path.join(folder, str(number))
-        stage(spark, docs, table_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    batch_bytes = spark.conf.get(BATCH_SETTING)
+    written = None
+    try:
+        for number, (_, stage) in enumerate(STAGES):
+            path = os.path.join(folder, str(number))
+            stage(spark, docs, table_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
+            if written:
+                remove_written(spark, written)
+            written = path
+    finally:
+        spark.conf.set(BATCH_SETTING, batch_bytes)
     return docs
