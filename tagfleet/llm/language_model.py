@@ -2,8 +2,8 @@
 
 The most frequent words are known to the neural model one by one; all others share an entry
 for each ending (their last two letters) and are weighted within it by smoothed counts. The
-model sees the last words of a text and is trained on examples from the whole corpus, more of
-them the larger it is (``log_bilinear``).
+model sees the last words of a text and learns from every word of the corpus
+(``log_bilinear``): tasks train copies of it on their texts, and the copies are averaged.
 
 Counts of all words stay in a distributed table. Only those of the most frequent words
 travel to the tasks; the rarer words of a text look theirs up in a join, which has no hot
@@ -18,22 +18,26 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagfleet.llm.log_bilinear import CONTEXT, LogBilinear, fit_log_bilinear
+from tagfleet.llm.log_bilinear import CONTEXT, RATE, LogBilinear, Training, begin_training
 from tagfleet.llm.sampling import most_frequent
-from tagfleet.llm.words import Words, hash_words, mix, small_batches, sum_by_text
+from tagfleet.llm.words import Words, hash_words, small_batches, sum_by_text
 from tagfleet.session import materialize
 
 OWN_WORDS = 1 << 14
 ENDINGS = 255
 FREQUENT_WORDS = 1 << 17
 SMOOTHING = 0.1
-# Training examples grow with the square root of the corpus; small corpora are shown repeatedly.
-EXAMPLES_PER_ROOT = 200
-LEAST_PRESENTATIONS = 1 << 21
+# The copies that tasks train are averaged after each round. A round takes its share of the texts;
+# in corpora of fewer words than this it takes all, repeatedly if need be.
+ROUNDS = 4
+LEAST_PRESENTATIONS = 1 << 22
 _HELD_WORDS = 1 << 20
+_PART_ROWS = 256
 
 
 def _ending(words: Words) -> np.ndarray:
@@ -104,6 +108,7 @@ class LanguageModel:
     ends: int
     lookup: Lookup
     network: LogBilinear
+    presentations: int  # words and ends that the neural model was shown, repeats included
 
 
 def _with_context(numbers: np.ndarray, first: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,6 +124,63 @@ def _with_context(numbers: np.ndarray, first: np.ndarray, end: int) -> tuple[np.
     return np.stack(before, axis=1), now, at
 
 
+def _parts(training: Training) -> list[tuple[int, slice]]:
+    """The model's tables cut into pieces of a few hundred rows."""
+    return [(i, slice(lo, lo + _PART_ROWS)) for i, table in enumerate(training.tables) for lo in range(0, len(table), _PART_ROWS)]
+
+
+def _train_round(texts: DataFrame, text_col: str, lookup: Lookup, training: Training, number: int, repeats: int) -> tuple[Training, int]:
+    """Train a copy of the model in every task and average them; also, how many words were shown.
+
+    A row counts by how much each task moved it, so that a word which few tasks met keeps
+    what they learned. Pieces of the tables are averaged apart from each other.
+    """
+    parts = _parts(training)
+    rate = RATE * (1 - number / ROUNDS)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
+        rng, mine, held, size, shown = np.random.default_rng([number, task]), training.copy(), [], 0, 0
+
+        def show() -> int:
+            before, now = (np.concatenate(x) for x in zip(*held))
+            for _ in range(repeats):
+                mine.learn(before, now, rate, rng)
+            return repeats * len(now)
+
+        for batch in small_batches(batches, text_col):
+            words = hash_words(batch.column(text_col))
+            before, now, _ = _with_context(lookup.find(words)[1], words.first, lookup.end)
+            held.append((before.astype(np.int16), now.astype(np.int16)))
+            size += len(now)
+            if size > _HELD_WORDS:
+                shown += show()
+                held, size = [], 0
+        if held:
+            shown += show()
+        if shown:
+            for part, (i, rows) in enumerate(parts):
+                weight = (mine.moved[i][rows] - training.moved[i][rows])[:, None]
+                data = np.hstack([weight * mine.tables[i][rows], weight * mine.moved[i][rows, None], weight])
+                yield pa.RecordBatch.from_pydict({"part": [part], "task": [task], "shown": [shown if part == 0 else 0], "data": [data.tobytes()]}, schema)
+
+    def add(group: pa.Table) -> pa.Table:
+        group = group.sort_by("task")
+        total = sum(np.frombuffer(x.as_py(), np.float32).astype(float) for x in group["data"])
+        return pa.table({"part": group["part"][:1], "shown": [pc.sum(group["shown"]).as_py()], "data": [total.tobytes()]})
+
+    schema = pa.schema([("part", pa.int32()), ("task", pa.int32()), ("shown", pa.int64()), ("data", pa.binary())])
+    sums = texts.mapInArrow(learn, "part int, task int, shown bigint, data binary").groupBy("part").applyInArrow(add, "part int, shown bigint, data binary").collect()
+    average = training.copy()
+    for row in sums:
+        i, rows = parts[row.part]
+        total = np.frombuffer(row.data).reshape(len(average.moved[i][rows]), -1)
+        moved = total[:, -1] > 0
+        mean = total[moved, :-1] / total[moved, -1:]
+        average.tables[i][rows][moved], average.moved[i][rows][moved] = mean[:, :-1], mean[:, -1]
+    return average, sum(r.shown for r in sums)
+
+
 def fit_language_model(docs: DataFrame, text_col: str = "text") -> LanguageModel:
     """Learn word counts and the neural model from the texts of ``docs``.
 
@@ -148,22 +210,14 @@ def fit_language_model(docs: DataFrame, text_col: str = "text") -> LanguageModel
     order = np.argsort(hashes)
     ending_size = np.log10(left[:, 0] + SMOOTHING * (left[:, 1] + 1))
     lookup = Lookup(hashes[order], n[order], own[order], number[known:-1], int(number[-1]), ending_size)
-    share = min(1.0, EXAMPLES_PER_ROOT / math.sqrt(max(tokens, 1)))
-
-    def choose_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, text_col):
-            words = hash_words(batch.column(text_col))
-            before, now, at = _with_context(lookup.find(words)[1], words.first, lookup.end)
-            text = np.repeat(sum_by_text(words.hashes, words.first), np.diff(at))
-            place = (np.arange(len(now)) - np.repeat(at[:-1], np.diff(at))).astype(np.uint64)
-            chosen = mix(text + place * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(11) < int(share * (1 << 53))
-            rows = np.hstack([before[chosen], now[chosen, None]]).astype(np.int16)
-            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in rows.T], names=[f"w{i}" for i in range(CONTEXT + 1)])
-
-    schema = ", ".join(f"w{i} smallint" for i in range(CONTEXT + 1))
-    examples = np.stack([c.to_numpy() for c in texts.mapInArrow(choose_examples, schema).toArrow().columns], axis=1)
-    network = fit_log_bilinear(often[by_frequency], examples, max(LEAST_PRESENTATIONS, len(examples)))
-    return LanguageModel(counts, tokens, sum(r.words for r in sizes) + (ends > 0), ends, lookup, network)
+    training, shown = begin_training(often[by_frequency]), 0
+    slices = ROUNDS if tokens >= LEAST_PRESENTATIONS else 1
+    repeats = math.ceil(LEAST_PRESENTATIONS / ROUNDS / max(tokens, 1)) if slices == 1 else 1
+    for i in range(ROUNDS if tokens else 0):
+        part = texts.filter(F.pmod(F.xxhash64(text_col), F.lit(slices)) == i % slices)
+        training, n = _train_round(part, text_col, lookup, training, i, repeats)
+        shown += n
+    return LanguageModel(counts, tokens, sum(r.words for r in sizes) + (ends > 0), ends, lookup, training.model(), shown)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:

@@ -8,6 +8,7 @@ normalised by batched matrix products over a few hundred scores instead of all w
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,9 +16,9 @@ import numpy as np
 CONTEXT = 3
 DIMENSIONS = 32
 CLASSES = 160
-CLASS_NOISE, WORD_NOISE = 64, 4
-BATCH = 2048
-RATE = 2.0
+CLASS_NOISE, WORD_NOISE = 64, 16
+BATCH = 8192
+RATE = 0.2
 
 
 @dataclass(frozen=True)
@@ -70,74 +71,123 @@ def class_starts(often: np.ndarray, classes: int = CLASSES) -> np.ndarray:
     return np.r_[np.unique(np.searchsorted(upto, upto[-1] * np.arange(classes) / classes)), len(often)]
 
 
-def _add_rows(table: np.ndarray, squares: np.ndarray, rows: np.ndarray, slopes: np.ndarray, rate: float) -> None:
-    """One step down the ``slopes`` of ``rows``, shorter the more a row was moved before."""
+def _slope(score: np.ndarray) -> np.ndarray:
+    """Logistic function, in place."""
+    score *= 0.5
+    np.tanh(score, out=score)
+    score += 1
+    score *= 0.5
+    return score
+
+
+def _add_up(total: np.ndarray, rows: np.ndarray, slopes: np.ndarray) -> None:
+    """Add every row of ``slopes`` to the row of ``total`` that ``rows`` names."""
+    if not len(rows):
+        return
     order = np.argsort(rows, kind="stable")
-    first = np.flatnonzero(np.r_[True, np.diff(rows[order]) != 0])
-    total, rows = np.add.reduceat(slopes[order], first, axis=0), rows[order][first]
-    squares[rows] += (total * total).mean(axis=1) if total.ndim > 1 else total * total
-    length = rate / np.sqrt(squares[rows] + 1e-8)
-    table[rows] -= total * (length[:, None] if total.ndim > 1 else length)
+    rows = rows[order]
+    first = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
+    pairs = np.take(slopes, order, axis=0).view(np.complex64)  # adds two numbers at a time
+    total[rows[first]] += np.add.reduceat(pairs, first, axis=0).view(np.float32)
 
 
-def fit_log_bilinear(often: np.ndarray, examples: np.ndarray, presentations: int, seed: int = 5) -> LogBilinear:
-    """Learn from ``examples``: rows of ``CONTEXT`` words, the nearest first, and the word after them.
+@dataclass(frozen=True)
+class Training:
+    """A model while it learns: the vectors of words as context, those of words and classes as
+    predictions with their bias last, and a row for the matrix of each position. ``moved`` tells
+    for every row how far it was moved so far; steps get shorter with it."""
 
-    ``often`` holds the words' counts in falling order. Examples are told from noise: classes
-    drawn by frequency, and words drawn by frequency from the right word's class. Without
-    examples the model gives the words' frequencies.
-    """
+    share: np.ndarray
+    starts: np.ndarray
+    tables: list[np.ndarray]
+    moved: list[np.ndarray]
+
+    def learn(self, before: np.ndarray, target: np.ndarray, rate: float, rng: np.random.Generator) -> None:
+        """Show every example once, in random order.
+
+        Examples are told from noise: classes drawn by frequency, and words drawn by frequency
+        from the right word's class. Examples of one batch share the noise.
+        """
+        order = rng.permutation(len(target))
+        for lo in range(0, len(order), BATCH):
+            some = order[lo : lo + BATCH]
+            some = some[np.argsort(target[some], kind="stable")]
+            self._step(before[some], target[some], rate, rng)
+
+    def _step(self, before: np.ndarray, target: np.ndarray, rate: float, rng: np.random.Generator) -> None:
+        context, words, classes, position = self.tables
+        turns = position.reshape(CONTEXT, DIMENSIONS, DIMENSIONS)
+        sizes, class_share = np.diff(self.starts), np.add.reduceat(self.share, self.starts[:-1])
+        slopes = [np.zeros_like(t) for t in self.tables]
+        seen = [np.take(context, before[:, i], axis=0) for i in range(CONTEXT)]
+        predicted = sum(s @ turn for s, turn in zip(seen, turns))
+        predicted[:, -1] = 1
+
+        own = np.searchsorted(self.starts, target, "right") - 1
+        other = rng.choice(len(sizes), CLASS_NOISE, p=class_share)
+        noise = np.log(CLASS_NOISE * class_share).astype(np.float32)
+        vectors = np.take(classes, own, axis=0)
+        right = _slope(np.einsum("bd,bd->b", predicted, vectors) - noise[own]) - 1
+        wrong = _slope(predicted @ classes[other].T - noise[other])
+        back = right[:, None] * vectors + wrong @ classes[other]
+        _add_up(slopes[2], np.r_[own, other], np.concatenate([right[:, None] * predicted, wrong.T @ predicted]))
+
+        noise = np.log(WORD_NOISE * self.share / np.repeat(class_share, sizes)).astype(np.float32)
+        vectors = np.take(words, target, axis=0)
+        right = _slope(np.einsum("bd,bd->b", predicted, vectors) - noise[target]) - 1
+        right[sizes[own] == 1] = 0
+        back += right[:, None] * vectors
+        _add_up(slopes[1], target, right[:, None] * predicted)
+        border = np.searchsorted(own, np.arange(len(sizes) + 1))
+        upto = np.r_[0, np.cumsum(self.share)]
+        many = np.flatnonzero((np.diff(border) > 0) & (sizes > 1))
+        drawn = upto[self.starts[many]][:, None] + rng.random((len(many), WORD_NOISE)) * class_share[many][:, None]
+        rows = np.clip(np.searchsorted(upto, drawn, "right") - 1, self.starts[many][:, None], self.starts[many + 1][:, None] - 1)
+        vectors, turned = words[rows], np.empty((*rows.shape, DIMENSIONS), np.float32)
+        for i, (a, b) in enumerate(zip(border[many], border[many + 1])):
+            wrong = _slope(predicted[a:b] @ vectors[i].T - noise[rows[i]])
+            back[a:b] += wrong @ vectors[i]
+            turned[i] = wrong.T @ predicted[a:b]
+        _add_up(slopes[1], rows.reshape(-1), turned.reshape(-1, DIMENSIONS))
+
+        back[:, -1] = 0
+        for i, turn in enumerate(turns):
+            _add_up(slopes[0], before[:, i], back @ turn.T)
+            slopes[3][i] = (seen[i].T @ back).reshape(-1)
+        for table, moved, slope, length in zip(self.tables, self.moved, slopes, (rate, rate, rate, rate / 10)):
+            moved += np.einsum("rd,rd->r", slope, slope) / slope.shape[1]
+            slope *= (length / np.sqrt(moved))[:, None]
+            table -= slope
+
+    def copy(self) -> Training:
+        return Training(self.share, self.starts, [t.copy() for t in self.tables], [m.copy() for m in self.moved])
+
+    def model(self) -> LogBilinear:
+        context, words, classes, position = self.tables
+        turned = np.stack([context @ turn for turn in position.reshape(CONTEXT, DIMENSIONS, DIMENSIONS)])
+        turned[:, :, -1] = np.array([[1]] + [[0]] * (CONTEXT - 1))
+        return LogBilinear(turned, words, classes, self.starts)
+
+
+def begin_training(often: np.ndarray, seed: int = 5) -> Training:
+    """A model that gives the words' frequencies. ``often`` holds their counts in falling order."""
     rng = np.random.default_rng(seed)
     share = (often + 0.5) / (often + 0.5).sum()
     starts = class_starts(share)
-    sizes = np.diff(starts)
     class_share = np.add.reduceat(share, starts[:-1])
-    upto = np.r_[0, np.cumsum(share)]
-    real = np.float32
-    context = rng.normal(0, 0.1, (len(share), DIMENSIONS)).astype(real)
-    position = np.stack([np.eye(DIMENSIONS) / (i + 1) for i in range(CONTEXT)]).astype(real)
-    words, classes = np.zeros((len(share), DIMENSIONS), real), rng.normal(0, 0.01, (len(sizes), DIMENSIONS)).astype(real)
-    inside = np.log(share / np.repeat(class_share, sizes)).astype(real)
-    word_bias, class_bias = inside.copy(), np.log(class_share).astype(real)
-    moved = [np.full(len(t), 1e-2 if t.ndim > 1 else 1.0, real) for t in (context, words, word_bias, classes, class_bias)]
-    turn_moved = np.full(CONTEXT, 1.0)
-    slope = lambda score: 0.5 * (np.tanh(score / 2) + 1)
-    steps = presentations // BATCH if len(examples) else 0
-    for step in range(steps):
-        rate = RATE * (1 - step / steps)
-        some = examples[rng.integers(0, len(examples), BATCH)]
-        before, target = some[:, :CONTEXT], some[:, CONTEXT]
-        seen = context[before]
-        predicted = sum(seen[:, i] @ position[i] for i in range(CONTEXT))
-        own = np.searchsorted(starts, target, "right") - 1
-
-        other = np.minimum(np.searchsorted(np.cumsum(class_share), rng.random(CLASS_NOISE)), len(sizes) - 1)
-        noise = np.log(CLASS_NOISE * class_share).astype(real)
-        right = slope((predicted * classes[own]).sum(1) + class_bias[own] - noise[own]) - 1
-        wrong = slope(predicted @ classes[other].T + class_bias[other] - noise[other])
-        back = right[:, None] * classes[own] + wrong @ classes[other]
-        class_rows = np.r_[own, other]
-        class_slopes = np.concatenate([right[:, None] * predicted, wrong.T @ predicted]), np.r_[right, wrong.sum(0)]
-
-        drawn = upto[starts[own]][:, None] + rng.random((BATCH, WORD_NOISE)) * class_share[own][:, None]
-        rows = np.clip(np.searchsorted(upto, drawn, "right") - 1, starts[own][:, None], starts[own + 1][:, None] - 1)
-        rows = np.concatenate([target[:, None], rows], axis=1)
-        vectors = words[rows]
-        error = slope(np.einsum("bd,bnd->bn", predicted, vectors) + word_bias[rows] - inside[rows] - real(np.log(WORD_NOISE)))
-        error[:, 0] -= 1
-        error[sizes[own] == 1] = 0
-        back += np.einsum("bn,bnd->bd", error, vectors)
-
-        _add_rows(classes, moved[3], class_rows, class_slopes[0] / BATCH, rate)
-        _add_rows(class_bias, moved[4], class_rows, class_slopes[1] / BATCH, rate)
-        _add_rows(words, moved[1], rows.ravel(), (error[:, :, None] * predicted[:, None]).reshape(-1, DIMENSIONS) / BATCH, rate)
-        _add_rows(word_bias, moved[2], rows.ravel(), error.ravel() / BATCH, rate)
-        slopes = np.stack([back @ position[i].T for i in range(CONTEXT)], axis=1) / BATCH
-        for i in range(CONTEXT):
-            turn = seen[:, i].T @ back / BATCH
-            turn_moved[i] += (turn * turn).mean()
-            position[i] -= (rate / 10 / np.sqrt(turn_moved[i]) * turn).astype(real)
-        _add_rows(context, moved[0], before.ravel(), slopes.reshape(-1, DIMENSIONS), rate)
-    one = lambda i: np.full((len(share), 1), i == 0, real)
-    turned = np.stack([np.hstack([context @ p, one(i)]) for i, p in enumerate(position)])
-    return LogBilinear(turned, np.hstack([words, word_bias[:, None]]), np.hstack([classes, class_bias[:, None]]), starts)
+    context, classes = rng.normal(0, 0.1, (len(share), DIMENSIONS)), rng.normal(0, 0.01, (len(class_share), DIMENSIONS))
+    words = np.zeros((len(share), DIMENSIONS))
+    words[:, -1] = np.log(share / np.repeat(class_share, np.diff(starts)))
+    classes[:, -1] = np.log(class_share)
+    position = np.stack([np.eye(DIMENSIONS).reshape(-1) / (i + 1) for i in range(CONTEXT)])
+    tables = [context, words, classes, position]
+    return Training(share, starts, [t.astype(np.float32) for t in tables], [np.ones(len(t), np.float32) for t in tables])
+
+
+def fit_log_bilinear(often: np.ndarray, examples: np.ndarray, presentations: int, seed: int = 5) -> LogBilinear:
+    """Learn from ``examples`` in memory: rows of ``CONTEXT`` words, the nearest first, and the word after them."""
+    training, rng = begin_training(often, seed), np.random.default_rng(seed)
+    passes = math.ceil(presentations / len(examples)) if len(examples) else 0
+    for i in range(passes):
+        training.learn(examples[:, :CONTEXT], examples[:, CONTEXT], RATE * (1 - i / passes), rng)
+    return training.model()
