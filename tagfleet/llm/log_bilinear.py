@@ -126,34 +126,40 @@ class Training:
         own = np.searchsorted(self.starts, target, "right") - 1
         other = rng.choice(len(sizes), CLASS_NOISE, p=class_share)
         noise = np.log(CLASS_NOISE * class_share).astype(np.float32)
-        vectors = np.take(classes, own, axis=0)
+        vectors, drawn = np.take(classes, own, axis=0), classes[other]
+        drawn[:, -1] -= noise[other]
         right = _slope(np.einsum("bd,bd->b", predicted, vectors) - noise[own]) - 1
-        wrong = _slope(predicted @ classes[other].T - noise[other])
-        back = right[:, None] * vectors + wrong @ classes[other]
-        _add_up(slopes[2], np.r_[own, other], np.concatenate([right[:, None] * predicted, wrong.T @ predicted]))
+        wrong = _slope(predicted @ drawn.T)
+        back = wrong @ drawn
+        vectors *= right[:, None]
+        back += vectors
+        _add_up(slopes[2], other, wrong.T @ predicted)
+        border = np.searchsorted(own, np.arange(len(sizes) + 1))
+        for i in np.flatnonzero(np.diff(border)):
+            slopes[2][i] += right[border[i] : border[i + 1]] @ predicted[border[i] : border[i + 1]]
 
         noise = np.log(WORD_NOISE * self.share / np.repeat(class_share, sizes)).astype(np.float32)
         vectors = np.take(words, target, axis=0)
         right = _slope(np.einsum("bd,bd->b", predicted, vectors) - noise[target]) - 1
         right[sizes[own] == 1] = 0
-        back += right[:, None] * vectors
+        vectors *= right[:, None]
+        back += vectors
         _add_up(slopes[1], target, right[:, None] * predicted)
-        border = np.searchsorted(own, np.arange(len(sizes) + 1))
         upto = np.r_[0, np.cumsum(self.share)]
         many = np.flatnonzero((np.diff(border) > 0) & (sizes > 1))
         drawn = upto[self.starts[many]][:, None] + rng.random((len(many), WORD_NOISE)) * class_share[many][:, None]
         rows = np.clip(np.searchsorted(upto, drawn, "right") - 1, self.starts[many][:, None], self.starts[many + 1][:, None] - 1)
         vectors, turned = words[rows], np.empty((*rows.shape, DIMENSIONS), np.float32)
+        vectors[:, :, -1] -= noise[rows]
         for i, (a, b) in enumerate(zip(border[many], border[many + 1])):
-            wrong = _slope(predicted[a:b] @ vectors[i].T - noise[rows[i]])
+            wrong = _slope(predicted[a:b] @ vectors[i].T)
             back[a:b] += wrong @ vectors[i]
             turned[i] = wrong.T @ predicted[a:b]
         _add_up(slopes[1], rows.reshape(-1), turned.reshape(-1, DIMENSIONS))
 
         back[:, -1] = 0
-        for i, turn in enumerate(turns):
-            _add_up(slopes[0], before[:, i], back @ turn.T)
-            slopes[3][i] = (seen[i].T @ back).reshape(-1)
+        _add_up(slopes[0], before.T.reshape(-1), np.concatenate([back @ turn.T for turn in turns]))
+        slopes[3][:] = [(s.T @ back).reshape(-1) for s in seen]
         for table, moved, slope, length in zip(self.tables, self.moved, slopes, (rate, rate, rate, rate / 10)):
             moved += np.einsum("rd,rd->r", slope, slope) / slope.shape[1]
             slope *= (length / np.sqrt(moved))[:, None]
