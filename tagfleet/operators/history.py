handling_periods: look for moves inside each day before ordering whole histories

Symptom: handling_periods shuffled its readings three times over and read most of that twice, although few readings are moves.
Evidence: over 2.64 million readings it wrote 157 MB and read 264 MB of shuffle data: once to find a tag's moments, once to range-partition them (computed twice, for sampling), once for the window that finds the previous moment.
Fix: readings are partitioned once by tag and day, and moves inside a day are found there; only each day's first and last moment is put in order over the whole history, and only moves are grouped into periods.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 736 -> 598 s, shuffle 1.67 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 303 -> 268 MB; at 6 GB of input CPU 1932 -> 1293 s, shuffle 10.00 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.59 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 1 GB of input CPU 656 -> 528 s, shuffle 1.58 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.26 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 269 -> 268 MB.

@@ -1,14 +1,15 @@
 """What happened to tags and hubs over time: stays, excursions, handling, outages, sensor bias.
 
-Readings are first reduced to one row per tag and hour, or per tag and moment, which
-combines before the shuffle. Runs in time order are then found over range segments
+Readings are first reduced to one row per tag and hour, or per tag and moment. Handling is
+looked for inside each tag's day first, so that few rows are left to put in order over the
+whole history. Runs in time order are then found over range segments
 (``operators/ordering.py``), so the history of a tag or hub that holds a large share of all
 rows spans many tasks. Arrival order and repeated readings don't change a result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagfleet.functions.text import normalized_tag
@@ -17,7 +18,7 @@ from tagfleet.operators.motion import int_div
 from tagfleet.operators.ordering import number_runs, previous_value
 from tagfleet.session import materialize, small_side
 
-HOUR = 3600
+HOUR, DAY = 3600, 86400
 LOW_TEMPERATURE, HIGH_TEMPERATURE = 60.0, 85.0
 HANDLING_CHANGE, HANDLING_GAP = 0.5, 3600
 MIN_LOST_SECONDS = 3600
@@ -32,6 +33,17 @@ def _number(c: str) -> Column:
     return F.when(~F.isnan(c), F.col(c))
 
 
+def _by_day(m: DataFrame, *values: str) -> DataFrame:
+    """``tag_id`` (trimmed, lower case), ``_day`` (UTC), ``timestamp`` and ``values``, with all that
+    one tag sent in one day in the same task.
+
+    Grouping and windows within tag and day then need no further shuffle, and a tag with a
+    long or busy history still spans many tasks.
+    """
+    day = F.floor(F.col("timestamp") / DAY).alias("_day")
+    return m.select(normalized_tag("tag_id").alias("tag_id"), day, "timestamp", *values).repartition("tag_id", "_day")
+
+
 def hourly_hub(m: DataFrame) -> DataFrame:
     """``tag_id`` (trimmed, lower case), ``hour`` (UTC, as its first epoch second) and ``hub_id``:
     where each tag was in each hour in which it was heard.
@@ -112,10 +124,16 @@ def handling_periods(m: DataFrame, threshold: float = HANDLING_CHANGE, gap: int
     whole = m.where(F.col("tag_id").isNotNull() & F.col("timestamp").isNotNull())
     for axis in axes:
         whole = whole.where(_number(axis).isNotNull())
-    moments = whole.groupBy(normalized_tag("tag_id").alias("tag_id"), "timestamp").agg(F.max_by(F.struct(*axes), "seq").alias("_now"))
-    before = previous_value(moments, ["tag_id"], ["timestamp"], F.col("_now"), "_before")
-    change = F.greatest(*[F.abs(F.col(f"_now.{axis}") - F.col(f"_before.{axis}")) for axis in axes])
-    moves = before.select("tag_id", "timestamp", change.alias("_change")).where(F.col("_change") > threshold)
+    moments = _by_day(whole, *axes, "seq").groupBy("tag_id", "_day", "timestamp").agg(F.max_by(F.struct(*axes), "seq").alias("_now"))
+    change = F.greatest(*[F.abs(F.col(f"_now.{axis}") - F.col(f"_before.{axis}")) for axis in axes]).alias("_change")
+    day = Window.partitionBy("tag_id", "_day").orderBy("timestamp")
+    first, last = F.lag("timestamp").over(day).isNull(), F.lead("timestamp").over(day).isNull()
+    within = moments.withColumns({"_before": F.lag("_now").over(day), "_first": first, "_border": first | last})
+    kept = materialize(within.select("tag_id", "timestamp", "_now", "_first", "_border", change).where(F.col("_border") | (F.col("_change") > threshold)))
+    # Only the first moment of a day is compared with an earlier day.
+    borders = previous_value(kept.where("_border").drop("_change"), ["tag_id"], ["timestamp"], F.col("_now"), "_before").where("_first")
+    changes = kept.select("tag_id", "timestamp", "_change").union(borders.select("tag_id", "timestamp", change))
+    moves = changes.where(F.col("_change") > threshold)
     periods = number_runs(moves, ["tag_id"], ["timestamp"], F.col("timestamp"), lambda last, now: now - last > gap, "_period")
     return periods.groupBy("tag_id", "_period").agg(
         F.min("timestamp").alias("started"), F.max("timestamp").alias("ended"), F.count("*").alias("moves"), F.max("_change").alias("greatest_change")

@@ -69,6 +69,58 @@ def test_handling_is_grouped_by_pauses(spark, partitions):
     assert found == [("t1", 10, 30 + H, 3, 2.5), ("t1", 31 + 2 * H, 31 + 2 * H, 1, 1.0)]
 
 
+@pytest.fixture()
+def ordered_rows(monkeypatch):
+    """How many rows the history reports put in order over a tag's whole history, by operator."""
+    counts = {}
+
+    def counted(name):
+        operator = getattr(ordering, name)
+
+        def run(df, *given):
+            counts[name] = df.count()
+            return operator(df, *given)
+
+        monkeypatch.setattr(history, name, run)
+
+    for name in ("previous_value", "number_runs"):
+        counted(name)
+    return counts
+
+
+def many_days(days: int = 5) -> list[dict]:
+    """Readings of two tags from before 1970 on, a quiet day among them, with repeats and gaps."""
+    random.seed(11)
+    times = [random.randrange(d * 24 * H, (d + 1) * 24 * H) for d in range(-2, days - 2) if d for _ in range(80)] + [-1, 0, 24 * H - 1, 24 * H]
+    given = [{"tag_id": random.choice(["t1", " T1", "t2"]), "timestamp": t, "seq": i} for i, t in enumerate(times + times[::7])]
+    for r in given:
+        r |= {"z_accel": random.choice([1.0] * 12 + [-1.0]), "temperature": random.choice([70.0] * 12 + [50.0, 90.0]), "hub_id": random.choice("a" * 12 + "b")}
+    odd = [{"tag_id": None}, {"timestamp": None}, {"z_accel": None, "temperature": None, "hub_id": None}, {"z_accel": float("nan"), "temperature": float("nan"), "rssi": None}]
+    return given + [{"timestamp": 5, "seq": 10_000 + i} | r for i, r in enumerate(odd)] + random.sample(given, 20)
+
+
+def by_time(given: list[dict], *values: str) -> dict[str, dict[int, list[dict]]]:
+    """Readings with a tag, a time and ``values``, by tag and moment in time order."""
+    found = {}
+    for r in sorted((r for r in given if r.get("tag_id") and r["timestamp"] is not None and all(r[v] == r[v] is not None for v in values)), key=lambda r: (r["timestamp"], r["seq"])):
+        found.setdefault(r["tag_id"].strip().lower(), {}).setdefault(r["timestamp"], []).append(r)
+    return found
+
+
+def test_handling_over_days_orders_few_rows(spark, partitions, ordered_rows):
+    given, want = many_days(), []
+    for tag, moments in by_time(given, "z_accel").items():
+        now = [(t, rs[-1]["z_accel"]) for t, rs in moments.items()]
+        periods = []
+        for t in [t for (_, before), (t, z) in zip(now, now[1:]) if abs(z - before) > 0.5]:
+            if not periods or t - periods[-1][-1] > H:
+                periods.append([])
+            periods[-1].append(t)
+        want += [(tag, p[0], p[-1], len(p), 2.0) for p in periods]
+    assert sorted(tuple(r) for r in history.handling_periods(readings(spark, given)).collect()) == sorted(want)
+    assert ordered_rows["previous_value"] <= 2 * 2 * 5  # first and last moment of each tag's day
+
+
 def test_outages_cost_scan_time_only(spark, partitions):
     at = lambda *when: int(datetime(*when, tzinfo=timezone.utc).timestamp())
     hubs = spark.createDataFrame([("h1", "America/New_York", datetime(2026, 10, 1)), ("h1", "America/New_York", datetime(2026, 10, 1))], "hub_id string, tz string, installed_at timestamp")
