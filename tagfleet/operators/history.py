temperature_excursions: sum up each day's runs before joining them over time

Symptom: temperature_excursions shuffled every moment of every tag four times, although a tag's temperature rarely leaves or re-enters its range.
Evidence: over 2.64 million readings it wrote 199 MB and read 259 MB of shuffle data: to group moments, to range-partition them (computed twice, for sampling), and for the two windows that number the runs.
Fix: readings are partitioned once by tag and day; runs inside a day are found and summed up there, and only these sums are put in order over the whole history to join runs that go on over midnight.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 604 -> 479 s, shuffle 1.95 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.16 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 342 -> 315 MB; at 6 GB of input CPU 1961 -> 1009 s, shuffle 11.61 -> 3.45 GB, spill 0.64 -> 0.00 GB, read 0.99 -> 0.98 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 1016 -> 528 MB; with hot keys, at 1 GB of input CPU 563 -> 474 s, shuffle 1.83 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 342 -> 315 MB.

@@ -1,8 +1,8 @@
 """What happened to tags and hubs over time: stays, excursions, handling, outages, sensor bias.
 
-Readings are first reduced to one row per tag and hour, or per tag and moment. Handling is
-looked for inside each tag's day first, so that few rows are left to put in order over the
-whole history. Runs in time order are then found over range segments
+Readings are first reduced to one row per tag and hour, or per tag and moment. Handling and
+excursions are looked for inside each tag's day first, so that few rows are left to put in
+order over the whole history. Runs in time order are then found over range segments
 (``operators/ordering.py``), so the history of a tag or hub that holds a large share of all
 rows spans many tasks. Arrival order and repeated readings don't change a result.
 """
@@ -96,16 +96,19 @@ def temperature_excursions(m: DataFrame, low: float = LOW_TEMPERATURE, high: flo
     any temperature then was. Null and NaN temperatures don't count.
     """
     whole = m.where(F.col("tag_id").isNotNull() & F.col("timestamp").isNotNull()).withColumn("temperature", _number("temperature"))
-    moments = whole.where(F.col("temperature").isNotNull()).groupBy(normalized_tag("tag_id").alias("tag_id"), "timestamp").agg(
-        F.min("temperature").alias("_coldest"), F.max("temperature").alias("_warmest")
-    )
-    marked = moments.withColumn("_out", (F.col("_coldest") < low) | (F.col("_warmest") > high))
-    runs = number_runs(marked, ["tag_id"], ["timestamp"], F.col("_out"), lambda before, now: before != now, "_run")
-    summed = materialize(
-        runs.groupBy("tag_id", "_run", "_out").agg(
-            F.min("timestamp").alias("started"), F.max("timestamp").alias("ended"), F.min("_coldest").alias("coldest"), F.max("_warmest").alias("warmest")
-        )
+    heard = _by_day(whole.where(F.col("temperature").isNotNull()), "temperature")
+    moment, day = Window.partitionBy("tag_id", "_day", "timestamp"), Window.partitionBy("tag_id", "_day").orderBy("timestamp")
+    marked = heard.withColumn("_out", F.bool_or((F.col("temperature") < low) | (F.col("temperature") > high)).over(moment))
+    changed = marked.withColumn("_changed", F.col("_out") != F.lag("_out").over(day))
+    extremes = lambda first, last, coldest, warmest: [
+        F.min(first).alias("started"), F.max(last).alias("ended"), F.min(coldest).alias("coldest"), F.max(warmest).alias("warmest")
+    ]
+    # Runs are summed up within each day, then joined where they go on over midnight.
+    parts = changed.withColumn("_part", F.count_if("_changed").over(day)).groupBy("tag_id", "_day", "_part", "_out").agg(
+        *extremes("timestamp", "timestamp", "temperature", "temperature")
     )
+    runs = number_runs(materialize(parts.drop("_day", "_part")), ["tag_id"], ["started"], F.col("_out"), lambda before, now: before != now, "_run")
+    summed = materialize(runs.groupBy("tag_id", "_run", "_out").agg(*extremes("started", "ended", "coldest", "warmest")))
     last = summed.groupBy("tag_id").agg(F.max("ended").alias("_last"))
     return summed.where("_out").join(last, "tag_id").select(
         "tag_id", "started", "ended", (F.col("ended") - F.col("started")).alias("seconds"), "coldest", "warmest",

@@ -121,6 +121,23 @@ def test_handling_over_days_orders_few_rows(spark, partitions, ordered_rows):
     assert ordered_rows["previous_value"] <= 2 * 2 * 5  # first and last moment of each tag's day
 
 
+def test_excursions_over_days_order_few_rows(spark, partitions, ordered_rows):
+    given, want, changes = many_days(), [], 0
+    for tag, moments in by_time(given, "temperature").items():
+        runs = []
+        for t, rs in moments.items():
+            heard = [r["temperature"] for r in rs]
+            out = min(heard) < 60 or max(heard) > 85
+            if not runs or runs[-1][0] != out:
+                runs.append((out, [], []))
+            runs[-1][1].append(t)
+            runs[-1][2].extend(heard)
+        changes += len(runs)
+        want += [(tag, at[0], at[-1], at[-1] - at[0], min(heard), max(heard), at is runs[-1][1]) for out, at, heard in runs if out]
+    assert sorted(tuple(r) for r in history.temperature_excursions(readings(spark, given)).collect()) == sorted(want)
+    assert ordered_rows["number_runs"] <= changes + 2 * 5  # each run, once more for each tag's day
+
+
 def test_outages_cost_scan_time_only(spark, partitions):
     at = lambda *when: int(datetime(*when, tzinfo=timezone.utc).timestamp())
     hubs = spark.createDataFrame([("h1", "America/New_York", datetime(2026, 10, 1)), ("h1", "America/New_York", datetime(2026, 10, 1))], "hub_id string, tz string, installed_at timestamp")
