@@ -49,13 +49,14 @@ def hourly_hub(m: DataFrame) -> DataFrame:
     where each tag was in each hour in which it was heard.
 
     That is the hub with the greatest mean signal over the hour, the least ``hub_id`` among
-    equals. Readings with a null hub, tag, signal or time don't count.
+    equals. Readings with a null hub, tag, signal or time don't count. A tag's hours are
+    returned in one task; they are at most 24 a day, however often it was heard.
     """
     whole = m.where(F.col("hub_id").isNotNull() & F.col("tag_id").isNotNull() & F.col("rssi").isNotNull() & F.col("timestamp").isNotNull())
     hour = int_div(F.col("timestamp"), HOUR) * HOUR
     means = whole.groupBy(normalized_tag("tag_id").alias("tag_id"), hour.alias("hour"), "hub_id").agg(F.avg("rssi").alias("_mean"))
     nearest = F.min(F.struct((-F.col("_mean")).alias("_far"), F.col("hub_id").alias("hub_id")))
-    return means.groupBy("tag_id", "hour").agg(nearest["hub_id"].alias("hub_id"))
+    return means.repartition("tag_id").groupBy("tag_id", "hour").agg(nearest["hub_id"].alias("hub_id"))
 
 
 def tag_stays(m: DataFrame) -> DataFrame:
@@ -78,10 +79,9 @@ def assets_moved_together(m: DataFrame, min_together: int = MIN_TOGETHER) -> Dat
     A tag moves in an hour if it was at another hub in the last hour it was heard. Only tags
     with enough moves are paired, and only those that made the same move.
     """
-    before = previous_value(hourly_hub(m), ["tag_id"], ["hour"], F.col("hub_id"), "_from")
-    moves = materialize(before.where(F.col("_from") != F.col("hub_id")))
-    totals = moves.groupBy("tag_id").agg(F.count("*").alias("_moves")).where(F.col("_moves") >= min_together)
-    mobile = moves.join(totals, "tag_id")
+    before = previous_value(hourly_hub(m), ["tag_id"], ["hour"], F.col("hub_id"), "_from", short_groups=True)
+    moves = before.where(F.col("_from") != F.col("hub_id")).withColumn("_moves", F.count("*").over(Window.partitionBy("tag_id")))
+    mobile = materialize(moves.where(F.col("_moves") >= min_together))
     side = lambda s: mobile.select(F.col("tag_id").alias(f"tag_{s}"), "hour", "_from", "hub_id", F.col("_moves").alias(f"moves_{s}"))
     shared = side("a").join(side("b"), ["hour", "_from", "hub_id"]).where(F.col("tag_a") < F.col("tag_b"))
     pairs = shared.groupBy("tag_a", "tag_b", "moves_a", "moves_b").agg(F.count("*").alias("together"))

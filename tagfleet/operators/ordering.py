@@ -139,9 +139,17 @@ def _add_previous(ranged: DataFrame, keys: Sequence[str], value: Column, name: s
     return carried.withColumn(name, F.when(F.col("_opens"), F.col("_carry")).otherwise(F.col(name))).drop("_opens", "_carry")
 
 
-def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column, name: str) -> DataFrame:
+def previous_value(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column, name: str, short_groups: bool = False
+) -> DataFrame:
     """Add ``name``: ``value`` of the row before each row within its group, following
-    ``order``; null for a group's first row."""
+    ``order``; null for a group's first row.
+
+    With ``short_groups`` each group is handled in one task, without cutting it into
+    segments. That is for groups that stay short at any data size, such as one row an hour.
+    """
+    if short_groups:
+        return df.withColumn(name, F.lag(value).over(Window.partitionBy(*keys).orderBy(*order)))
     return _add_previous(_ordered_segments(df, keys, order), keys, value, name).drop(SEGMENT, POSITION)
 
 

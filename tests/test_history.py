@@ -169,6 +169,27 @@ def test_tags_on_one_pallet_move_together(spark):
     assert found == [("p", "q", 2, 3, 5), ("p", "s", 3, 3, 3), ("q", "s", 2, 5, 3)]
 
 
+def test_moves_are_found_where_hours_lie_together(spark, monkeypatch):
+    random.seed(5)
+    path = {t: {hour: random.choice("aabc") for hour in range(-20, 60) if random.random() < 0.9} for t in ("p", "q", "r")}
+    path["r"] |= {hour: hub for hour, hub in path["p"].items() if hour > 20}
+    given = [{"tag_id": t, "hub_id": hub, "timestamp": hour * H} for t, hubs in path.items() for hour, hub in hubs.items()]
+    given += random.sample(given, 30) + [{"tag_id": t, "hub_id": None} for t in path] + [{"tag_id": None}, {"tag_id": "p", "rssi": None}, {"tag_id": "q", "timestamp": None}]
+    moves = {}
+    for t, hubs in path.items():
+        heard = sorted(hubs.items())
+        moves[t] = {(hour, before, hub) for (_, before), (hour, hub) in zip(heard, heard[1:]) if hub != before}
+    want = [(a, b, len(moves[a] & moves[b]), len(moves[a]), len(moves[b])) for a, b in (("p", "q"), ("p", "r"), ("q", "r"))]
+
+    plans = []
+    for module in (history, ordering):
+        written = module.materialize
+        monkeypatch.setattr(module, "materialize", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or written(df))
+    assert sorted(tuple(r) for r in history.assets_moved_together(readings(spark, given)).collect()) == [w for w in want if w[2] >= 2]
+    # One shuffle for the mean signals and one for each tag's hours, which then give the moves and their number.
+    assert [plan.count("Exchange") for plan in plans] == [2]
+
+
 def test_no_readings_no_history(spark):
     none = readings(spark, [{}]).where("false")
     hubs = spark.createDataFrame([], "hub_id string, tz string, installed_at timestamp")
