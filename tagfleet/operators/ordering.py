Runs over time: broadcast a value for each segment border, not for each tag

Symptom: handling_periods and temperature_excursions sent every task a table with a row for each tag, which would grow with the number of tags until it no longer fits a broadcast and the join needs a shuffle.
Evidence: over 26.4 million readings of 25,000 tags the broadcasts held 75,468 rows in handling_periods and 50,312 in temperature_excursions, nearly all without a value to carry.
Fix: previous_value and number_runs join only the values that an earlier segment hands on; only the first group of a segment can have one, so there are fewer than there are segments.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 736 -> 598 s, shuffle 1.67 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 303 -> 268 MB; at 6 GB of input CPU 1932 -> 1293 s, shuffle 10.00 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.59 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 1 GB of input CPU 656 -> 528 s, shuffle 1.58 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.26 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 269 -> 268 MB.

@@ -42,7 +42,7 @@ def _ordered_segments(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     return materialize(ranged)
 
 
-def _join_segments(big: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _join_segments(big: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     renamed = summary
     for i, k in enumerate(keys):
         renamed = renamed.withColumnRenamed(k, f"_key{i}")
@@ -50,7 +50,7 @@ def _join_segments(big: DataFrame, summary: DataFrame, keys: Sequence[str]) -> D
     cond = big[SEGMENT] == F.col("_seg")
     for i, k in enumerate(keys):
         cond = cond & big[k].eqNullSafe(F.col(f"_key{i}"))
-    joined = big.join(small_side(renamed), cond, "inner")
+    joined = big.join(small_side(renamed), cond, how)
     return joined.drop("_seg", *[f"_key{i}" for i in range(len(keys))])
 
 
@@ -135,7 +135,8 @@ def _add_previous(ranged: DataFrame, keys: Sequence[str], value: Column, name: s
     local = ranged.withColumn(name, F.lag(value).over(inside)).withColumn("_opens", F.row_number().over(inside) == 1)
     last = ranged.groupBy(*keys, SEGMENT).agg(F.max_by(value, POSITION).alias("_last"))
     summary = last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy(SEGMENT))).drop("_last")
-    carried = _join_segments(local, summary, keys)
+    # Of a segment's groups only the first can have begun earlier, so few rows carry a value.
+    carried = _join_segments(local, summary.where(F.col("_carry").isNotNull()), keys, "left")
     return carried.withColumn(name, F.when(F.col("_opens"), F.col("_carry")).otherwise(F.col(name))).drop("_opens", "_carry")
 
 
@@ -173,8 +174,8 @@ def number_runs(
     summary = (
         flagged.groupBy(*keys, SEGMENT)
         .agg(F.sum("_begins").alias("_begun"))
-        .withColumn("_offset", F.coalesce(F.sum("_begun").over(earlier), F.lit(0)))
+        .withColumn("_offset", F.sum("_begun").over(earlier))
         .drop("_begun")
     )
-    numbered = _join_segments(local, summary, keys)
-    return numbered.withColumn(name, F.col("_runs") + F.col("_offset")).drop(SEGMENT, POSITION, "_begins", "_runs", "_offset")
+    numbered = _join_segments(local, summary.where(F.col("_offset").isNotNull()), keys, "left")
+    return numbered.withColumn(name, F.col("_runs") + F.coalesce("_offset", F.lit(0))).drop(SEGMENT, POSITION, "_begins", "_runs", "_offset")

@@ -42,6 +42,15 @@ def test_runs_cross_segments(spark, partitions):
     assert {(r.k, r.at): r.before for r in previous} == {(k, at): at - 1 if at and k == "hot" or (k, at) == (None, 2) else None for k, at, _ in values}
 
 
+def test_tables_sent_to_all_tasks_do_not_grow_with_groups(spark, partitions, monkeypatch):
+    sizes, small_side = [], ordering.small_side
+    monkeypatch.setattr(ordering, "small_side", lambda df: sizes.append(df.count()) or small_side(df))
+    table = spark.range(900).selectExpr("case when id < 600 then 'long' else concat('short ', id div 2) end k", "id at", "id % 3 = 0 v")
+    found = ordering.number_runs(table, ["k"], ["at"], F.col("v"), lambda a, b: a != b, "run")
+    assert found.where("k = 'long'").agg(F.max("run")).first()[0] == 400 and found.count() == 900
+    assert len(sizes) == 2 and max(sizes) < partitions  # a value for each border between tasks at most, not for each group
+
+
 def test_stays_end_only_at_another_hub(spark, partitions):
     given = [
         {"hub_id": "b", "timestamp": 0}, {"hub_id": "a", "timestamp": 10, "rssi": -60}, {"hub_id": "c", "timestamp": 20, "rssi": -61},
